@@ -1,69 +1,80 @@
 """Strict reading of JSON objects, in the JVM.
 
-``from_json`` with a struct is too forgiving to validate a feed: it ignores whatever follows the
-first value and cannot tell a missing key from a null. These expressions read a body once, as a
-map of its top-level members, and close both gaps.
+``from_json`` alone is too forgiving to validate a feed: it ignores whatever follows the first
+value, and salvages what it can from a broken one.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+from feedmart.schemas import STRING, schema_of
 
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
-_OBJECTS = ArrayType(MapType(StringType(), StringType()))
 
 
-def parse_object(text: Column) -> Column:
-    """The members of the text as a map, or null unless the text is exactly one JSON object.
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with the values of these keys, or null unless the text is exactly one JSON object.
 
-    String values are unescaped and other values keep their JSON form. The text is parsed as the
-    first item of an array that ends in a seal. Trailing content breaks the array or displaces the
-    seal, and no text can bring its own, because the seal is the hash of that very text.
+    Strings are unescaped and other values keep their JSON form. Of a repeated key the last value
+    counts. A missing key gives null, like a null value; ``has_keys`` tells the two apart.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
-
-    def unseal(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1)["seal"] == seal), F.get(items, 0))
+    return _parse_sealed(text, schema_of(**dict.fromkeys(keys, STRING), _seal=STRING))
 
-    # As a lambda variable the parsed array is computed once, however often it is mentioned.
-    return F.transform(F.array(F.from_json(sealed, _OBJECTS, STRICT_OPTIONS)), unseal)[0]
 
-
-def member(members: Column, key: str) -> Column:
-    """A key's value in a parsed object, null if it is absent. Of a repeated key, the last counts."""
-    return F.get(F.map_values(members), _last_index(F.map_keys(members), F.lit(key)))
-
-
-def has_keys(members: Column, keys: tuple[str, ...]) -> Column:
-    """Whether a parsed object has all these keys, be their values null or not."""
-    return F.size(F.array_except(F.lit(list(keys)), F.map_keys(members))) == 0
+def has_keys(text: Column, keys: Sequence[str]) -> Column:
+    """Whether a JSON object has all these keys at its top level."""
+    return F.size(F.array_except(F.lit(list(keys)), F.json_object_keys(text))) == 0
 
 
 def member_types(text: Column) -> Column:
     """An array of ``(key_name, json_type)``, one per distinct top-level key; null for no object."""
+    members = MapType(STRING, STRING)
     # With a space after every quotation mark the structure stays the same, and the string values
     # are exactly those that begin with a space. That tells the string "1" from the number 1.
-    marked = parse_object(F.replace(text, F.lit('"'), F.lit('" ')))
-    both = F.struct(F.map_keys(parse_object(text)).alias("keys"), F.map_values(marked).alias("values"))
+    marked = F.replace(text, F.lit('"'), F.lit('" '))
+    last_first = F.struct(
+        F.reverse(F.map_keys(_parse_sealed(text, members))).alias("keys"),
+        F.reverse(F.map_values(_parse_sealed(marked, members))).alias("values"),
+    )
 
     def describe(parsed: Column) -> Column:
         def typed(key: Column) -> Column:
-            value = F.get(parsed["values"], _last_index(parsed["keys"], key))
+            value = F.element_at(parsed["values"], F.array_position(parsed["keys"], key).cast("int"))
             return F.struct(key.alias("key_name"), _type_name(value).alias("json_type"))
 
         return F.transform(F.array_distinct(parsed["keys"]), typed)
 
-    return F.transform(F.array(both), describe)[0]
+    return _let(last_first, describe)
+
+
+def _parse_sealed(text: Column, shape: StructType | MapType) -> Column:
+    """Parse the text as the middle of three array items, between two seals.
+
+    Anything but a single object breaks the array or displaces a seal. No text can bring seals of
+    its own, because they hold the hash of that very text.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "broken"}
+
+    def unseal(parsed: Column) -> Column:
+        items = parsed["items"]
+        intact = (F.size(items) == 3) & (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
+        return F.when(parsed["broken"].isNull() & intact, F.get(items, 1))
+
+    return _let(F.from_json(sealed, schema_of(items=ArrayType(shape), broken=STRING), options), unseal)
 
 
-def _last_index(keys: Column, key: Column) -> Column:
-    """The index of the key's last occurrence, or one past the end if there is none."""
-    return (F.size(keys) - F.array_position(F.reverse(keys), key)).cast("int")
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _type_name(marked_value: Column) -> Column:

@@ -1,11 +1,15 @@
 """Validating feed documents and mapping them to the raw schema."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.functions.dates import assemble_date
-from feedmart.functions.strict_json import has_keys, member, parse_object
+from feedmart.functions.strict_json import has_keys, parse_object
 from feedmart.functions.text import matching
 
 # The keys that a document must have, and the raw columns that they fill.
@@ -43,27 +47,28 @@ def received_body() -> Column:
 def with_document(rows: DataFrame, body: Column) -> DataFrame:
     """Add ``document``, a struct of the raw columns in the body, or else the ``reason`` for none.
 
-    No body makes the job fail, and each is parsed once.
+    No body makes the job fail. Each is parsed once, and again only if a key is null or missing.
     """
-    members = F.col("_members")
-    numbers = F.struct(*(_integer(members, key).alias(name) for key, name in NUMBER_KEYS.items()))
-    number = {name: F.col("_numbers")[name] for name in NUMBER_KEYS.values()}
-    date = assemble_date(number["year"], number["month"], number["day"])
+    sent = {key: F.col(f"_sent.{key}") for key in DOCUMENT_KEYS}
+    numbers = {name: F.col(f"_numbers.{name}") for name in NUMBER_KEYS.values()}
+    date = F.col("_date")
     reason = (
         F.when(body.isNull(), FETCH_FAILED)
-        .when(members.isNull(), BAD_JSON)
-        .when(~has_keys(members, DOCUMENT_KEYS), MISSING_KEY)
-        .when(F.greatest(*(value.isNull() for value in number.values())), BAD_NUMBER)
+        .when(F.isnull("_sent"), BAD_JSON)
+        .when(_any_null(sent.values()) & ~has_keys(body, DOCUMENT_KEYS), MISSING_KEY)
+        .when(_any_null(numbers.values()), BAD_NUMBER)
         .when(date.isNull(), BAD_DATE)
     )
-    document = F.struct(
-        *(value.alias(name) for name, value in number.items()),
-        *(member(members, key).alias(name) for key, name in TEXT_KEYS.items()),
-        date.alias("published_date"),
+    judged = _compute_once(
+        rows,
+        _sent=parse_object(body, DOCUMENT_KEYS),
+        _numbers=F.struct(*(_integer(sent[key]).alias(name) for key, name in NUMBER_KEYS.items())),
+        _date=assemble_date(numbers["year"], numbers["month"], numbers["day"]),
+        reason=reason,
     )
-    parsed = _compute_once(_compute_once(rows, "_members", parse_object(body)), "_numbers", numbers)
-    judged = _compute_once(parsed, "reason", reason)
-    return judged.withColumn("document", F.when(is_valid(), document)).drop("_members", "_numbers")
+    texts = (sent[key].alias(name) for key, name in TEXT_KEYS.items())
+    document = F.struct(*numbers.values(), *texts, date.alias("published_date"))
+    return judged.withColumn("document", F.when(is_valid(), document)).drop("_sent", "_numbers", "_date")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -89,15 +94,21 @@ def raw_rows(parsed: DataFrame) -> DataFrame:
 
 def with_announced_id(polls: DataFrame) -> DataFrame:
     """Add ``announced_id``: the ``num`` of a poll's document, whose other keys do not matter."""
-    parsed = _compute_once(polls, "_members", parse_object(received_body()))
-    return _compute_once(parsed, "announced_id", _integer(F.col("_members"), "num")).drop("_members")
+    sent = parse_object(received_body(), ["num"])["num"]
+    return _compute_once(polls, _num=sent, announced_id=_integer(F.col("_num"))).drop("_num")
 
 
-def _integer(members: Column, key: str) -> Column:
+def _integer(sent: Column) -> Column:
     """The feed sends numbers bare or quoted, at times with a sign or with outer spaces."""
-    return matching(member(members, key), " *[+-]?[0-9]+ *").try_cast("long")
+    return matching(sent, " *[+-]?[0-9]+ *").try_cast("long")
+
+
+def _any_null(values: Iterable[Column]) -> Column:
+    return reduce(or_, map(F.isnull, values))
 
 
-def _compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Spark would copy a plain one into every later filter that mentions it."""
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in turn. Spark would copy plain ones into every filter that mentions them."""
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows
