@@ -1,5 +1,7 @@
 """Exact arithmetic, so that no figure depends on row order or on binary rounding."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     return F.coalesce(whole_quotient(away_from_zero, 2) / 100, wide)
 
 
+def is_among(column: str, numbers: Collection[int]) -> Column:
+    """``isin`` for integers. As SQL text the list takes one call into the JVM, not several per number."""
+    return F.expr(f"`{column}` IN ({', '.join(f'{number:d}L' for number in numbers)})") if numbers else F.lit(False)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum, which is 0 rather than null without any value."""
     return F.coalesce(F.sum(value), F.lit(0))

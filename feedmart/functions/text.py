@@ -1,6 +1,6 @@
 """Cleaning and measuring text."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,13 @@ def matching(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
+def digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of these columns' texts. Their lengths go first, so no two rows spell the same."""
+    texts = [F.col(name).cast("string") for name in columns]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(":", *lengths, *texts), 256))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, joined by commas in the order given; null if none is."""
     names = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]

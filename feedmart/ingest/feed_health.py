@@ -7,7 +7,7 @@ from feedmart.functions.dates import utc_date
 from feedmart.functions.strict_json import member_types
 from feedmart.ingest.documents import DOCUMENT_KEYS, FETCH_FAILED, is_valid, parse_responses, received_body
 from feedmart.ingest.feed import RESPONSE_ORDER
-from feedmart.operators.ordered import Next, OrderedGroups, Previous, RunningSum
+from feedmart.operators.ordered import Next, Previous, RunningSum, scan_in_order
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
@@ -30,11 +30,12 @@ def failure_streaks(responses: DataFrame) -> DataFrame:
     """Each run of consecutive invalid responses to one id, and when a valid one ended it."""
     verdicts = response_verdicts(responses).drop("comic_id").distinct()
     starts_streak = ~is_valid() & F.coalesce("after_valid", F.lit(True))
-    numbered = (
-        OrderedGroups.of(verdicts, "requested_id", RESPONSE_ORDER)
-        .scan(after_valid=Previous(is_valid()), next_at=Next(F.col("fetched_at")))
-        .scan(streak_no=RunningSum(starts_streak.cast("long")))
-        .rows
+    numbered = scan_in_order(
+        verdicts,
+        "requested_id",
+        RESPONSE_ORDER,
+        {"after_valid": Previous(is_valid()), "next_at": Next(F.col("fetched_at"))},
+        {"streak_no": RunningSum(starts_streak.cast("long"))},
     )
     position = F.struct(*RESPONSE_ORDER)
     return numbered.where(~is_valid()).groupBy("requested_id", "streak_no").agg(

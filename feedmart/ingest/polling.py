@@ -7,7 +7,7 @@ from feedmart.functions.arithmetic import whole_quotient
 from feedmart.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, period_number
 from feedmart.ingest.documents import is_valid, parse_responses, with_announced_id
 from feedmart.operators.joins import union_all
-from feedmart.operators.ordered import OrderedGroups, Previous
+from feedmart.operators.ordered import Previous, scan_in_order
 
 # A scheduled run polls every half hour, for twelve hours.
 POLL_SECONDS = 1_800
@@ -106,8 +106,8 @@ def fetch_lags(events: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> Dat
         "is_sighting": is_sighting,
         "falling_id": F.bitwise_not(F.coalesce("poll_id", "response_id")),
     }
-    ordered = OrderedGroups.of(events.withColumns(backwards), "comic_id", list(backwards))
-    matched = ordered.scan(delivery=Previous(F.when(~is_sighting, F.struct("at", "response_id")))).rows
+    next_delivery = Previous(F.when(~is_sighting, F.struct("at", "response_id")))
+    matched = scan_in_order(events.withColumns(backwards), "comic_id", list(backwards), {"delivery": next_delivery})
     micros = F.unix_micros("delivery.at") - F.unix_micros("at")
     in_time = micros <= max_lag_seconds * MICROS_PER_SECOND
     return matched.where(is_sighting).select(

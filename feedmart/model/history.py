@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.functions.dates import utc_date
-from feedmart.functions.text import names_where
+from feedmart.functions.text import digest, letter_count, names_where
 from feedmart.ingest.documents import parse_responses
 from feedmart.ingest.feed import last_responses
 from feedmart.model.star import FETCH_ORDER, KEY, clean_fetches, identified, staging, title_cost
-from feedmart.operators.ordered import Next, OrderedGroups, Previous, RunningSum
+from feedmart.operators.ordered import Next, Previous, RunningSum, scan_in_order
 from feedmart.operators.per_key import latest_per_key
+from feedmart.sources.scratch import materialize
 
 # A comic is edited if any of these differs after cleaning.
 CONTENT_COLUMNS = tuple(sorted((*schemas.TEXT_COLUMNS, "published_date")))
@@ -22,23 +23,24 @@ def comic_versions(raw: DataFrame) -> DataFrame:
     A fetch starts a version if its content differs from the fetch before it. Contents are compared
     by their SHA-256, so the long texts stay out of the sort.
     """
-    shown = ("title", "published_date", "title_letter_count")
-    fetches = clean_fetches(latest_per_key(_timed(raw), [KEY, "fetched_at"], ["raw_json"])).select(
-        KEY, "fetched_at", *shown, F.unhex(F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS)), 256)).alias("content")
-    )
+    shown = ("title", "published_date")
+    fetches = clean_fetches(latest_per_key(_timed(raw), [KEY, "fetched_at"], ["raw_json"]))
+    fetches = materialize(fetches.select(KEY, "fetched_at", *shown, digest(CONTENT_COLUMNS).alias("content")))
     starts_version = ~F.col("content").eqNullSafe(F.col("previous_content"))
-    numbered = (
-        OrderedGroups.of(fetches, KEY, ["fetched_at"])
-        .scan(previous_content=Previous(F.col("content")), next_at=Next(F.col("fetched_at")))
-        .scan(version_no=RunningSum(starts_version.cast("long")))
-        .rows
+    numbered = scan_in_order(
+        fetches,
+        KEY,
+        ["fetched_at"],
+        {"previous_content": Previous(F.col("content")), "next_at": Next(F.col("fetched_at"))},
+        {"version_no": RunningSum(starts_version.cast("long"))},
     )
     versions = numbered.groupBy(KEY, "version_no", *shown).agg(
         F.min("fetched_at").alias("valid_from"),
         F.max_by("next_at", "fetched_at").alias("valid_to"),
         F.count("*").alias("fetches"),
     )
-    return versions.select(KEY, "version_no", "valid_from", "valid_to", *shown, "fetches")
+    letters = letter_count("title").alias("title_letter_count")
+    return versions.select(KEY, "version_no", "valid_from", "valid_to", *shown, letters, "fetches")
 
 
 def kpis_by_load_month(raw: DataFrame) -> DataFrame:

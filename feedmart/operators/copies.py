@@ -1,5 +1,7 @@
 """Turning counted rows back into single rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +13,23 @@ def repeat_rows(
 ) -> DataFrame:
     """Each row as often as its positive count ``copies`` says, numbered from 1 in ``number`` if named.
 
-    Large counts are cut into chunks and dealt out, so that no task writes all copies of a row.
-    The number of partitions is fixed: by their size in bytes Spark would merge the chunks again.
+    A large count is cut into chunks that are dealt out, so that no task writes all copies of a row.
+    All other rows are repeated where they are. ``rows`` is read once for either kind.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first, total = F.col("_first_copy"), F.col(copies)
-    chunks = rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), total, F.lit(chunk))))
+    few = rows.where(total <= chunk).withColumn("_first_copy", F.lit(1))
+    many = rows.where(total > chunk).withColumn("_first_copy", F.explode(F.sequence(F.lit(1), total, F.lit(chunk))))
     copy_numbers = F.sequence(first, F.least(first + chunk - 1, total))
-    repeated = chunks.repartition(width, *chunks.columns).withColumn("_copy", F.explode(copy_numbers))
+    repeated = few.union(spread(many, many.columns)).withColumn("_copy", F.explode(copy_numbers))
     repeated = repeated.drop("_first_copy", copies)
     return repeated.withColumnRenamed("_copy", number) if number else repeated.drop("_copy")
 
 
+def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply. Going by their size, Spark would merge the partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
     """The rows, less one copy for each removed row. ``exceptAll`` builds a row's copies in one task."""
     signed = rows.withColumn("_copies", F.lit(1)).unionByName(removed.withColumn("_copies", F.lit(-1)))

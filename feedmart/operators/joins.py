@@ -35,11 +35,17 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The child rows whose key no parent row has. A null key is always an orphan."""
-    return lookup(child, distinct_keys(parent, key), [key], "left_anti")
+    """The child rows whose key no parent row has. A null key is always an orphan.
+
+    Only distinct keys are shuffled to find the orphaned ones, which are usually few.
+    """
+    orphaned = child.select(key).distinct().join(distinct_keys(parent, key), key, "left_anti")
+    return lookup(child, broadcast_if_few(materialize(orphaned)), [key], "left_semi")
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count rows of fixed width and mark them for broadcast if they are few; else a join shuffles."""
-    counted = materialize(rows)
-    return F.broadcast(counted) if counted.count() <= limit else counted
+    """Count rows of fixed width and mark them for broadcast if they are few; else a join shuffles.
+
+    The join reads the rows again, so they should be stored or cheap to compute.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows

@@ -5,13 +5,14 @@ overwhelms. Here the sorted rows are cut into even slices, wherever the cuts fal
 within slices, and the few groups that a cut divides get a carry from their other slices.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedmart.functions.arithmetic import is_among
 from feedmart.sources.scratch import materialize
 
 _SLICE, _GROUP = "_slice", "_group"
@@ -74,52 +75,43 @@ class Next:
         return F.coalesce(local, carried)
 
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows in ascending order within their groups. Build it with ``of``, then call ``scan``."""
-
-    sliced: DataFrame
-    order: Sequence[str]
-    slice_count: int
-    divided_groups: list
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> "OrderedGroups":
-        """Slice the rows, now. ``key`` must not be null; without one, the table is one group.
-
-        ``order`` must tell all rows of a group apart.
-        """
-        grouped = rows.withColumn(_GROUP, F.col(key) if key else F.lit(0))
-        sliced = materialize(
-            grouped.repartitionByRange(_GROUP, *order).withColumn(_SLICE, F.spark_partition_id())
-        )
-        # One row per shuffle partition.
-        edges = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias("first"), F.max(_GROUP).alias("last"))
-        edges = sorted(edges.collect())
-        divided = {right["first"] for left, right in pairwise(edges) if left["last"] == right["first"]}
-        return cls(sliced, order, edges[-1][_SLICE] + 1 if edges else 1, sorted(divided))
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _GROUP)
-
-    def scan(self, **columns: RunningSum | Previous | Next) -> "OrderedGroups":
-        """Add columns that look along each group."""
-        in_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(*self.order)
-        scanned = self.sliced.withColumns({name: scan.within(in_slice) for name, scan in columns.items()})
-        if not self.divided_groups:
-            return replace(self, sliced=scanned)
-
-        carried = {name: f"_carried_{name}" for name in columns}
-        position, slices = F.struct(*self.order), Window.partitionBy(_GROUP).orderBy(_SLICE)
-        carries = (
-            self.sliced.where(F.col(_GROUP).isin(self.divided_groups))
-            .groupBy(_SLICE, _GROUP)
-            .agg(*(scan.summary(position).alias(carried[name]) for name, scan in columns.items()))
-            .withColumns({carried[n]: scan.carry(F.col(carried[n]), slices) for n, scan in columns.items()})
-        )
-        # Only the first and the last group of a slice can be divided: two carries per slice at most.
-        combined = scanned.join(F.broadcast(carries), [_SLICE, _GROUP], "left").withColumns(
-            {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in columns.items()}
-        )
-        return replace(self, sliced=combined.drop(*carried.values()))
+Scan = RunningSum | Previous | Next
+
+
+def scan_in_order(rows: DataFrame, key: str | None, order: Sequence[str], *passes: Mapping[str, Scan]) -> DataFrame:
+    """Add columns that look along each group, in ascending ``order``. A pass may use earlier ones.
+
+    ``key`` is an integer column without nulls, or none if the table is one group. ``order`` must
+    tell all rows of a group apart. The rows are sorted and stored at once, which reads them twice.
+    """
+    grouped = rows.withColumn(_GROUP, F.col(key) if key else F.lit(0))
+    sliced = materialize(grouped.repartitionByRange(_GROUP, *order).withColumn(_SLICE, F.spark_partition_id()))
+
+    # One row per shuffle partition.
+    edges = sorted(sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias("first"), F.max(_GROUP).alias("last")).collect())
+    divided = {right["first"] for left, right in pairwise(edges) if left["last"] == right["first"]}
+
+    scanned = sliced.repartitionById(edges[-1][_SLICE] + 1 if edges else 1, _SLICE)
+    summarised = sliced
+    for scans in passes:
+        in_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(*order)
+        scanned = scanned.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
+        if divided:
+            scanned = _add_carries(scanned, summarised.where(is_among(_GROUP, divided)), order, scans)
+        summarised = scanned
+    return scanned.drop(_SLICE, _GROUP)
+
+
+def _add_carries(scanned: DataFrame, divided: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """Correct what was computed within slices by what the group's other slices hold."""
+    carried = {name: f"_carried_{name}" for name in scans}
+    position, slices = F.struct(*order), Window.partitionBy(_GROUP).orderBy(_SLICE)
+    carries = (
+        divided.groupBy(_SLICE, _GROUP)
+        .agg(*(scan.summary(position).alias(carried[name]) for name, scan in scans.items()))
+        .withColumns({carried[name]: scan.carry(F.col(carried[name]), slices) for name, scan in scans.items()})
+    )
+    # Only the first and the last group of a slice can be divided: two carries per slice at most.
+    joined = scanned.join(F.broadcast(materialize(carries)), [_SLICE, _GROUP], "left")
+    corrected = {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
+    return joined.withColumns(corrected).drop(*carried.values())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.errors import ChecksFailed
-from feedmart.operators.joins import union_all
+from feedmart.quality.audits import by_table
 from feedmart.quality.rules import RowRule, count_failures, mark_failures
 from feedmart.quality.suites import DIM_SUITE, FACT_SUITE, RAW_SUITE, RELATIONSHIP_SUITE
 from feedmart.schemas import BOOLEAN, LONG, STRING, schema_of
@@ -19,6 +19,9 @@ MODEL_REPORT = schema_of(
     suite=STRING, check_name=STRING, failed_records=LONG, checked_rows=LONG, passed=BOOLEAN, gate_passed=BOOLEAN
 )
 
+# Each suite's name, the table whose rows it checks, and its rules.
+_MODEL_SUITES = (("dim", "dim", DIM_SUITE), ("fact", "fact", FACT_SUITE), ("relationship", "fact", RELATIONSHIP_SUITE))
+
 # Counts the checked rows in the scan that the row rules need anyway.
 _EVERY_ROW = RowRule("every_row", "true")
 
@@ -45,19 +48,20 @@ class Split:
 
 def check_model(dim: DataFrame, fact: DataFrame, report_path: str) -> CheckReport:
     """Run all twelve checks in one query and store their report. No failure hides another."""
-    suites = {
-        "dim": count_failures(dim, (*DIM_SUITE, _EVERY_ROW)),
-        "fact": count_failures(fact, (*FACT_SUITE, _EVERY_ROW)),
-        "relationship": count_failures(fact, RELATIONSHIP_SUITE, parent=dim),
-    }
-    found = union_all(counts.select(F.lit(suite).alias("suite"), "*") for suite, counts in suites.items())
-    counts = {(suite, name): failed for suite, name, failed in sorted(found.collect())}
-    dim_rows, fact_rows = counts.pop(("dim", _EVERY_ROW.name)), counts.pop(("fact", _EVERY_ROW.name))
-    failures = {f"{suite}.{name}": failed for (suite, name), failed in counts.items() if failed}
-    report = [
-        (suite, name, failed, dim_rows if suite == "dim" else fact_rows, not failed, not failures)
-        for (suite, name), failed in counts.items()
+    found = by_table(
+        {
+            "dim": count_failures(dim, (*DIM_SUITE, _EVERY_ROW)),
+            "fact": count_failures(fact, (*FACT_SUITE, *RELATIONSHIP_SUITE, _EVERY_ROW), parent=dim),
+        }
+    )
+    counts = {(table, name): failed for table, name, failed in found.collect()}
+    checks = [
+        (suite, rule.name, counts[table, rule.name], counts[table, _EVERY_ROW.name])
+        for suite, table, rules in _MODEL_SUITES
+        for rule in rules
     ]
+    failures = {f"{suite}.{name}": failed for suite, name, failed, _ in checks if failed}
+    report = [(suite, name, failed, rows, not failed, not failures) for suite, name, failed, rows in checks]
     return CheckReport(replace_table(local_rows(dim.sparkSession, report, MODEL_REPORT), report_path), failures)
 
 

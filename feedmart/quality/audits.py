@@ -10,8 +10,9 @@ from feedmart.functions.text import names_where, trim_text
 from feedmart.ingest.documents import with_document
 from feedmart.model.star import FETCH_ORDER, KEY, identified, title_cost
 from feedmart.operators.copies import repeat_rows
-from feedmart.operators.joins import union_all
+from feedmart.operators.joins import broadcast_if_few, union_all
 from feedmart.operators.per_key import key_counts
+from feedmart.sources.scratch import materialize
 
 
 def by_table(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,12 +67,14 @@ def key_coverage(dim: DataFrame, fact: DataFrame) -> DataFrame:
 def cost_mismatches(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per pair of a dimension row and a fact row whose cost is not what the title should cost.
 
-    A dimension row meets each distinct cost of its id once, so agreeing pairs are never formed.
+    The distinct wrong costs are found first, without the titles. Agreeing pairs are never formed.
     """
     comics = dim.select(KEY, "title", "title_letter_count", title_cost().alias("expected_cost_eur"))
-    costs = key_counts(fact, [KEY, "cost_eur"], "copies")
     cost, expected = F.col("cost_eur"), F.col("expected_cost_eur")
-    wrong = repeat_rows(comics.join(costs, KEY).where(cost != expected), "copies")
+    expectations = comics.select(KEY, expected).distinct()
+    wrong_costs = expectations.join(key_counts(fact, [KEY, cost], "copies"), KEY).where(cost != expected)
+    paired = comics.join(broadcast_if_few(materialize(wrong_costs)), [KEY, "expected_cost_eur"])
+    wrong = repeat_rows(paired, "copies")
     difference = (cost - expected).alias("difference_eur")
     return wrong.select(KEY, "title", "title_letter_count", cost, expected, difference)
 

@@ -8,24 +8,26 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.arithmetic import sum_or_zero
 from feedmart.functions.text import names_where
-from feedmart.operators.joins import broadcast_if_few, distinct_keys, lookup, union_all
-from feedmart.operators.per_key import duplicate_keys, key_counts
-
-FAILED = "failed_records"
+from feedmart.operators.joins import broadcast_if_few, lookup, union_all
+from feedmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class RowRule:
-    """Each row for which the condition ``broken`` is true is one failure."""
+    """Each row for which the condition ``fails_when`` is true is one failure."""
 
     name: str
-    broken: str
+    fails_when: str
+
+    def broken(self) -> Column:
+        return F.expr(self.fails_when)
 
 
 def not_null(name: str, column: str) -> RowRule:
@@ -42,92 +44,125 @@ def in_range(name: str, column: str, low: float, high: float) -> RowRule:
 
 
 @dataclass(frozen=True)
-class GroupRule(ABC):
-    """A rule that a row can only break together with other rows, or for want of them."""
+class KeyRule(ABC):
+    """A rule about all rows of one key. It reads the columns that ``_key_profile`` gives the key."""
 
     name: str
+    keys: tuple[str, ...]
 
     @abstractmethod
-    def offenders(self, rows: DataFrame, parent: DataFrame | None) -> DataFrame:
-        """The distinct column values that identify failing rows, each with its ``failed_records``."""
+    def failures(self) -> Column:
+        """The key's number of failures."""
 
+    def broken(self) -> Column:
+        """Whether a row, seen beside its key's profile, takes part in a failure."""
+        return self.failures() > 0
 
-@dataclass(frozen=True)
-class Unique(GroupRule):
-    """Each value of the keys that several rows share is one failure. Null equals null."""
 
-    keys: tuple[str, ...]
+class Unique(KeyRule):
+    """Each key that several rows share is one failure. Null equals null."""
 
-    def offenders(self, rows: DataFrame, parent: DataFrame | None) -> DataFrame:
-        return duplicate_keys(rows, self.keys).select(*self.keys, F.lit(1).alias(FAILED))
+    def failures(self) -> Column:
+        return (F.col("_rows") > 1).cast("long")
 
 
-@dataclass(frozen=True)
-class HasParent(GroupRule):
-    """Each row whose key no parent row has is one failure. A null key always is."""
+class HasParent(KeyRule):
+    """Each row whose key no parent row has is one failure. A key with a null always is."""
 
-    key: str
-
-    def offenders(self, rows: DataFrame, parent: DataFrame | None) -> DataFrame:
-        return key_counts(rows, [self.key], FAILED).join(distinct_keys(parent, self.key), self.key, "left_anti")
+    def failures(self) -> Column:
+        return F.when(F.col("_parents") == 0, F.col("_rows")).otherwise(0)
 
 
 @dataclass(frozen=True)
-class AgreesWithParent(GroupRule):
+class AgreesWithParent(KeyRule):
     """Each pair of a row and a parent row of its key is a failure if ``column`` is not ``expected``.
 
-    ``expected`` is an expression over the parent. Pairs are counted without being formed: a row
-    disagrees with all parents of its key but those that expect its value.
+    ``expected`` is an expression over the parent. The pairs are counted without being formed.
     """
 
-    key: str
     column: str
     expected: str
 
-    def offenders(self, rows: DataFrame, parent: DataFrame | None) -> DataFrame:
-        both = [self.key, self.column]
-        values = key_counts(rows.dropna(subset=both), both, "rows")
-        expectations = parent.select(self.key, F.expr(self.expected).alias(self.column)).dropna()
-        agreeing = key_counts(expectations, both, "agreeing")
-        parents = agreeing.groupBy(self.key).agg(F.sum("agreeing").alias("parents"))
-        pairs = F.col("rows") * (F.col("parents") - F.coalesce("agreeing", F.lit(0)))
-        counted = values.join(agreeing, both, "left").join(parents, self.key)
-        return counted.select(*both, pairs.alias(FAILED)).where(F.col(FAILED) > 0)
+    def failures(self) -> Column:
+        return F.col("_disagreeing_pairs")
+
+    def broken(self) -> Column:
+        value = F.col(self.column)
+        return (value != F.col("_least_expected")) | (value != F.col("_greatest_expected"))
 
 
-Rule = RowRule | GroupRule
+Rule = RowRule | KeyRule
 
 
 def count_failures(rows: DataFrame, rules: Sequence[Rule], parent: DataFrame | None = None) -> DataFrame:
-    """One row ``(check_name, failed_records)`` per rule. All row rules share one scan."""
+    """One row ``(check_name, failed_records)`` per rule.
+
+    All row rules share one scan, and the rules on one key share their shuffles.
+    """
     counts = [
-        rule.offenders(rows, parent).agg(sum_or_zero(FAILED).alias(rule.name))
-        for rule in rules
-        if isinstance(rule, GroupRule)
+        _key_profile(rows, group, parent).agg(*(sum_or_zero(rule.failures()).alias(rule.name) for rule in group))
+        for group in _key_rule_groups(rules)
     ]
     if row_rules := [rule for rule in rules if isinstance(rule, RowRule)]:
-        counts.append(rows.agg(*(F.count_if(F.expr(rule.broken)).alias(rule.name) for rule in row_rules)))
-    return union_all(wide.unpivot([], None, "check_name", FAILED) for wide in counts)
+        counts.append(rows.agg(*(F.count_if(rule.broken()).alias(rule.name) for rule in row_rules)))
+    return union_all(wide.unpivot([], None, "check_name", "failed_records") for wide in counts)
 
 
 def mark_failures(rows: DataFrame, rules: Sequence[Rule], parent: DataFrame | None = None) -> DataFrame:
     """Add ``failed_checks``: the names of the rules that a row breaks, sorted; null if it passes.
 
-    The offenders of group rules are found first. They are usually few enough to broadcast, and
-    the table itself is then not shuffled.
+    The failing keys are found first. They are usually few enough to broadcast, and the table
+    itself is then not shuffled.
+    """
+    flags = {rule.name: f"_breaks_{rule.name}" for rule in rules}
+    marked = rows.withColumns({flags[rule.name]: rule.broken() for rule in rules if isinstance(rule, RowRule)})
+    for group in _key_rule_groups(rules):
+        keys = group[0].keys
+        failing = _key_profile(rows, group, parent).where(sum(rule.failures() for rule in group) > 0)
+        marked = (
+            lookup(marked, broadcast_if_few(materialize(failing)), keys)
+            .withColumns({flags[rule.name]: rule.broken() for rule in group})
+            .drop(*failing.drop(*keys).columns)
+        )
+    failed_checks = names_where({name: F.col(flags[name]) for name in sorted(flags)})
+    return marked.select(*rows.columns, failed_checks.alias("failed_checks"))
+
+
+def _key_rule_groups(rules: Sequence[Rule]) -> list[list[KeyRule]]:
+    """The key rules that can share a profile: those on the same keys, with one agreement at most."""
+    groups, agreements = defaultdict(list), defaultdict(count)
+    for rule in rules:
+        if isinstance(rule, KeyRule):
+            number = next(agreements[rule.keys]) if isinstance(rule, AgreesWithParent) else 0
+            groups[rule.keys, number].append(rule)
+    return list(groups.values())
+
+
+def _key_profile(rows: DataFrame, group: Sequence[KeyRule], parent: DataFrame | None) -> DataFrame:
+    """Per key, its rows and its parent rows, and for an agreement how their values compare.
+
+    The two tables are stacked and aggregated, so a key that is hot in both costs no more than any other.
     """
-    broken, offenders_by_keys = {}, defaultdict(list)
-    for rule in sorted(rules, key=lambda rule: rule.name):
-        if isinstance(rule, RowRule):
-            broken[rule.name] = F.expr(rule.broken)
-        else:
-            flag, offenders = f"_breaks_{rule.name}", rule.offenders(rows, parent).drop(FAILED)
-            offenders_by_keys[tuple(offenders.columns)].append(offenders.withColumn(flag, F.lit(True)))
-            broken[rule.name] = F.col(flag)
-
-    marked = rows
-    for keys, parts in offenders_by_keys.items():
-        listed = union_all(parts)
-        flags = listed.groupBy(*keys).agg(*(F.max(flag).alias(flag) for flag in listed.drop(*keys).columns))
-        marked = lookup(marked, broadcast_if_few(flags), keys)
-    return marked.select(*rows.columns, names_where(broken).alias("failed_checks"))
+    keys = group[0].keys
+    agreement = next((rule for rule in group if isinstance(rule, AgreesWithParent)), None)
+    value, expected = (f"`{agreement.column}`", agreement.expected) if agreement else ("0", "0")
+    stacked = rows.selectExpr(*keys, f"{value} AS _value", "1 AS _rows", "0 AS _parents")
+    if not all(isinstance(rule, Unique) for rule in group):
+        if parent is None:
+            raise ValueError(f"the rules on {', '.join(keys)} need a parent table")
+        stacked = stacked.union(parent.dropna(subset=list(keys)).selectExpr(*keys, expected, "0", "1"))
+
+    sums = [F.sum(name).alias(name) for name in ("_rows", "_parents")]
+    if not agreement:
+        return stacked.groupBy(*keys).agg(*sums)
+
+    with_value, parents = F.col("_value").isNotNull().cast("long"), F.col("_parents")
+    holding, expecting = F.col("_rows") * with_value, parents * with_value
+    expectation = F.when(parents > 0, F.col("_value"))
+    by_value = stacked.groupBy(*keys, "_value").agg(*sums)
+    return by_value.groupBy(*keys).agg(
+        *sums,
+        (F.sum(holding) * F.sum(expecting) - F.sum(holding * expecting)).alias("_disagreeing_pairs"),
+        F.min(expectation).alias("_least_expected"),
+        F.max(expectation).alias("_greatest_expected"),
+    )

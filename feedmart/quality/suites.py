@@ -11,9 +11,9 @@ INVALID_LETTER_COUNT = at_least("invalid_title_letter_count", "title_letter_coun
 INVALID_VIEWS = in_range("invalid_views", "views", MIN_VIEWS, MAX_VIEWS)
 INVALID_REVIEW = in_range("invalid_review_score", "review_score", MIN_SCORE, MAX_SCORE)
 INVALID_COST = at_least("invalid_cost_eur", "cost_eur", 0)
-MISSING_IN_DIM = HasParent("fact_row_missing_in_dim", "comic_id")
+MISSING_IN_DIM = HasParent("fact_row_missing_in_dim", ("comic_id",))
 COST_MISMATCH = AgreesWithParent(
-    "invalid_cost_logic", "comic_id", "cost_eur", expected=f"{EUR_PER_LETTER} * title_letter_count"
+    "invalid_cost_logic", ("comic_id",), "cost_eur", expected=f"{EUR_PER_LETTER} * title_letter_count"
 )
 
 DIM_SUITE = (NULL_ID, DUPLICATE_ID, NULL_DATE, NULL_TITLE, INVALID_LETTER_COUNT)

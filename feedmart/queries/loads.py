@@ -56,7 +56,8 @@ def incremental_load_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 INCREMENTAL_LOAD_RESTART_SQL = f"""
 WITH {sql.POLLS}, {sql.PARSED},
-{sql.strict_load("raw_comics", "one", "from_first")}, {sql.strict_load("one", "two")}, {sql.strict_load("two", "three")},
+{sql.strict_load("raw_comics", "one", "from_first")},
+{sql.strict_load("one", "two")}, {sql.strict_load("two", "three")},
 runs AS (
     SELECT 1 AS run_no, {_summary_sql("raw_comics", "one")}, (SELECT count(*) FROM one) AS raw_rows_after
     UNION ALL SELECT 2, {_summary_sql("one", "two")}, (SELECT count(*) FROM two)

@@ -165,9 +165,11 @@ def raw_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_raw(data.raw, data.output("check_report")).rows
 
 
+_REQUIRED = ("comic_id", "title", "published_date", "fetched_at")
+
 RAW_CHECK_SUITE_SQL = sql.counts_of(
     {
-        **{f"null_{name}": f"raw_comics WHERE {name} IS NULL" for name in (KEY, "title", "published_date", "fetched_at")},
+        **{f"null_{name}": f"raw_comics WHERE {name} IS NULL" for name in _REQUIRED},
         "duplicate_fetch": "(SELECT count(*) AS copies FROM raw_comics GROUP BY comic_id, fetched_at) WHERE copies > 1",
         "invalid_comic_id": "raw_comics WHERE comic_id < 1",
         "date_mismatch": """raw_comics

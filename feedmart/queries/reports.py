@@ -200,7 +200,8 @@ daily AS (
     SELECT published_date AS day, count(*) AS dated FROM staging
     WHERE comic_id IS NOT NULL AND published_date IS NOT NULL GROUP BY 1),
 days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM daily),
-calendar AS (SELECT day, isodow(day) IN (1, 3, 5) AS due, coalesce(dated, 0) AS dated FROM days LEFT JOIN daily USING (day))
+calendar AS (
+    SELECT day, isodow(day) IN (1, 3, 5) AS due, coalesce(dated, 0) AS dated FROM days LEFT JOIN daily USING (day))
 SELECT year(day)::INTEGER AS calendar_year, sum(dated)::BIGINT AS comics,
     sum(CASE WHEN due THEN 0 ELSE dated END)::BIGINT AS off_schedule_comics,
     count(*) FILTER (due) AS scheduled_days, count(*) FILTER (due AND dated = 0) AS empty_days

@@ -21,7 +21,8 @@ from feedmart.streaming.replay import in_any_order, in_time_order, replay
 from feedmart.streaming.runner import Progress
 
 _FIRST_VALID_SQL = f"""{sql.PARSED},
-first_valid AS (FROM parsed WHERE reason IS NULL QUALIFY from_first = min(from_first) OVER (PARTITION BY requested_id))"""
+first_valid AS (
+    FROM parsed WHERE reason IS NULL QUALIFY from_first = min(from_first) OVER (PARTITION BY requested_id))"""
 
 
 def _progress(data: Dataset) -> Progress:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_date
 from feedmart.model.star import KEY, identified
+from feedmart.operators.hot_keys import frequent_keys
 from feedmart.operators.joins import lookup
 from feedmart.operators.per_key import key_counts, top_per_key
 from feedmart.sources.scratch import materialize
@@ -19,9 +20,6 @@ _HLL_BITS = 14
 # The rank of a percentile is off by about one part in this many.
 _QUANTILE_ACCURACY = 10_000
 
-# With this many counters, an id's count is off by less than 0.03 percent of all rows.
-_TRACKED_IDS = 10_000
-
 
 def distinct_ids_by_period(raw: DataFrame) -> DataFrame:
     """Fetches and estimated distinct comics per UTC month, per year and overall.
@@ -62,14 +60,7 @@ def measure_quantiles(rows: DataFrame, measures: Sequence[str], percents: Sequen
 
 def refetch_leaders(raw: DataFrame, share: float = 0.009) -> DataFrame:
     """The comics estimated to hold more than this share of the raw rows that have an id."""
-    most_leaders = int(1 / share) + 1
-    sketch = F.call_function("approx_top_k", F.col(KEY), F.lit(most_leaders), F.lit(_TRACKED_IDS))
-    return (
-        identified(raw)
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_rows"))
-        .select(F.inline_outer("frequent").alias(KEY, "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") > F.col("total_rows") * share)
-    )
+    return frequent_keys(raw, KEY, share)
 
 
 def sample_per_year(dim: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:

@@ -6,15 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.arithmetic import is_among
 from feedmart.functions.measures import views_per_euro
 from feedmart.model.star import KEY, identified
 from feedmart.operators.copies import repeat_rows
-from feedmart.operators.ordered import OrderedGroups, RunningSum
+from feedmart.operators.hot_keys import skew_join
+from feedmart.operators.ordered import RunningSum, scan_in_order
 from feedmart.operators.per_key import key_counts, top_per_key
 
 # How many leading rows are tried per place before a ranking falls back on the full join.
 SHORTLIST_FACTOR = 20
 
+_TITLE_COLUMNS = (KEY, "title", "title_letter_count")
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -35,14 +39,14 @@ BY_DATE = Ranking(("published_date",), ("title", "published_date", "views", "rev
 
 
 def star_join(dim: DataFrame, fact: DataFrame) -> DataFrame:
-    """Each comic's title beside its measures. Adaptive execution splits a hot id."""
-    return dim.select(KEY, "title", "title_letter_count").join(fact, KEY)
+    """Each comic's title beside its measures. A repeated id gives every pair of its rows."""
+    return skew_join(dim.select(*_TITLE_COLUMNS), fact, KEY)
 
 
 def preview(dim: DataFrame, fact: DataFrame, size: int = 10) -> DataFrame:
     """Any ``size`` rows of the joined model."""
     fact, dim = _narrow_to_leaders(fact, dim, [], size)
-    return star_join(dim, fact).limit(size)
+    return dim.select(*_TITLE_COLUMNS).join(fact, KEY).limit(size)
 
 
 def top_comics(dim: DataFrame, fact: DataFrame, ranking: Ranking) -> DataFrame:
@@ -89,8 +93,8 @@ def value_ranking(dim: DataFrame, fact: DataFrame) -> DataFrame:
         (F.col("fact_rows") * F.col("dim_rows")).alias("pairs"),
     )
     steps = {"position": F.lit(1), "cumulative_views": views, "cumulative_cost_eur": cost}
-    ranked = OrderedGroups.of(distinct_pairs, None, ["negated_value", KEY, "views", "cost_eur"])
-    totals = ranked.scan(**{name: RunningSum(step * pairs) for name, step in steps.items()}).rows
+    sums = {name: RunningSum(step * pairs) for name, step in steps.items()}
+    totals = scan_in_order(distinct_pairs, None, ["negated_value", KEY, "views", "cost_eur"], sums)
 
     # The sums hold for the last of several equal pairs; the others count back from it.
     counted_back = {name: F.col(name) - step * (F.col("copy") - 1) for name, step in steps.items()}
@@ -109,12 +113,8 @@ def _narrow_to_leaders(
     """
     candidates = identified(scored).orderBy(*order) if order else identified(scored)
     shortlist = list(dict.fromkeys(row[KEY] for row in candidates.select(KEY).take(size * SHORTLIST_FACTOR)))
-    partnered = {row[KEY] for row in other.where(_id_among(shortlist)).select(KEY).distinct().collect()}
+    partnered = {row[KEY] for row in other.where(is_among(KEY, shortlist)).select(KEY).distinct().collect()}
     if len(partnered) < size:
         return scored, other
-    leading = _id_among([comic_id for comic_id in shortlist if comic_id in partnered][:size])
+    leading = is_among(KEY, [comic_id for comic_id in shortlist if comic_id in partnered][:size])
     return scored.where(leading), other.where(leading)
-
-
-def _id_among(ids: Sequence[int]) -> Column:
-    return F.col(KEY).isin(ids)

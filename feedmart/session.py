@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame refers to it; streams make one per batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run compiles several hundred classes, and a stream needs its own again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression slows the building of wide plans.

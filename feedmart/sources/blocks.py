@@ -17,7 +17,8 @@ from feedmart.schemas import LONG, columns_of, schema_of
 from feedmart.sources import files
 from feedmart.sources.tables import PartitionedTable
 
-IDS_PER_BLOCK = 1_000_000
+# For a table of more than a few billion ids, choose larger blocks, so that they do not wrap around.
+IDS_PER_BLOCK = 100_000
 
 # Block numbers wrap around here. That bounds the folders of a table, and any list of its blocks.
 MAX_BLOCKS = 65_536

@@ -1,5 +1,6 @@
 """Parquet tables with declared schemas. Each table expects one writer at a time."""
 
+import threading
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -13,6 +14,9 @@ from feedmart.sources.scratch import local_rows
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Jobs that share a session must each get back the view that they published themselves.
+_VIEW_LOCK = threading.Lock()
+
 
 def scan(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read the Parquet files at or anywhere below these paths. A missing path is an error."""
@@ -23,8 +27,9 @@ def scan(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view for the session's SQL users, and return it."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _VIEW_LOCK:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
