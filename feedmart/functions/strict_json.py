@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from feedmart.schemas import STRING, schema_of
+from feedmart.schemas import STRING, columns_of, schema_of
 
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -19,13 +19,13 @@ STRICT_OPTIONS = {
 }
 
 
-def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with the values of these keys, or null unless the text is exactly one JSON object.
+def parse_object(text: Column, schema: StructType) -> Column:
+    """A struct of the schema's keys, or null unless the text is exactly one JSON object that fits it.
 
-    Strings are unescaped and other values keep their JSON form. Of a repeated key the last value
-    counts. A missing key gives null, like a null value; ``has_keys`` tells the two apart.
+    A string field takes any value: strings are unescaped and others keep their JSON form. Of a
+    repeated key the last value counts. A missing key gives null; ``has_keys`` tells it from a null.
     """
-    return _parse_sealed(text, schema_of(**dict.fromkeys(keys, STRING), _seal=STRING))
+    return _parse_sealed(text, schema_of(**columns_of(schema), _seal=STRING))
 
 
 def has_keys(text: Column, keys: Sequence[str]) -> Column:

@@ -11,6 +11,8 @@ from feedmart import schemas
 from feedmart.functions.dates import assemble_date
 from feedmart.functions.strict_json import has_keys, parse_object
 from feedmart.functions.text import matching
+from feedmart.operators.columns import compute_once
+from feedmart.schemas import STRING, schema_of
 
 # The keys that a document must have, and the raw columns that they fill.
 NUMBER_KEYS = {"num": "comic_id", "month": "month", "day": "day", "year": "year"}
@@ -25,6 +27,9 @@ TEXT_KEYS = {
 }
 DOCUMENT_KEYS = (*NUMBER_KEYS, *TEXT_KEYS)
 
+# Every value is read as text first, because numbers may come in quotes.
+_AS_SENT = schema_of(**dict.fromkeys(DOCUMENT_KEYS, STRING))
+
 # Why an id has no usable document. The first reason that applies is given.
 NO_RESPONSE = "no_response"
 FETCH_FAILED = "fetch_failed"
@@ -59,9 +64,9 @@ def with_document(rows: DataFrame, body: Column) -> DataFrame:
         .when(_any_null(numbers.values()), BAD_NUMBER)
         .when(date.isNull(), BAD_DATE)
     )
-    judged = _compute_once(
+    judged = compute_once(
         rows,
-        _sent=parse_object(body, DOCUMENT_KEYS),
+        _sent=parse_object(body, _AS_SENT),
         _numbers=F.struct(*(_integer(sent[key]).alias(name) for key, name in NUMBER_KEYS.items())),
         _date=assemble_date(numbers["year"], numbers["month"], numbers["day"]),
         reason=reason,
@@ -94,8 +99,8 @@ def raw_rows(parsed: DataFrame) -> DataFrame:
 
 def with_announced_id(polls: DataFrame) -> DataFrame:
     """Add ``announced_id``: the ``num`` of a poll's document, whose other keys do not matter."""
-    sent = parse_object(received_body(), ["num"])["num"]
-    return _compute_once(polls, _num=sent, announced_id=_integer(F.col("_num"))).drop("_num")
+    sent = parse_object(received_body(), schema_of(num=STRING))["num"]
+    return compute_once(polls, _num=sent, announced_id=_integer(F.col("_num"))).drop("_num")
 
 
 def _integer(sent: Column) -> Column:
@@ -105,10 +110,3 @@ def _integer(sent: Column) -> Column:
 
 def _any_null(values: Iterable[Column]) -> Column:
     return reduce(or_, map(F.isnull, values))
-
-
-def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in turn. Spark would copy plain ones into every filter that mentions them."""
-    for name, value in columns.items():
-        rows = rows.withColumn(name, F.explode_outer(F.array(value)))
-    return rows

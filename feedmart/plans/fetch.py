@@ -1,7 +1,7 @@
 """Asking the live feed, and landing its answers for the loads."""
 
-import time
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ class LiveFeed:
         run_id, last_poll_id = _largest(self.polls, "run_id") + 1, _largest(self.polls, "poll_id")
         head = known_id
         for attempt in range(1, attempts + 1):
-            time.sleep(pause_seconds if attempt > 1 else 0)
+            if attempt > 1:
+                sleep(pause_seconds)
             answer = http.request(self.head_url, self.timeout_seconds)
             row = (last_poll_id + attempt, run_id, attempt, answer.fetched_at, known_id, answer.body, answer.error)
             landed = self.polls.append(local_rows(self.polls.spark, [row], schemas.POLLS))

@@ -1,19 +1,27 @@
 """Newline-delimited JSON load files that carry typed rows without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.functions.strict_json import STRICT_OPTIONS
-
-_FORMAT = {"timeZone": "UTC", "lineSep": "\n"}
-_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+from feedmart.functions.strict_json import parse_object
+from feedmart.operators.columns import compute_once
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Write one object per row to a new folder, with explicit nulls and instants in UTC."""
-    rows.write.options(**_FORMAT, timestampFormat=_INSTANT, ignoreNullFields=False).json(folder)
+    instants = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    rows.write.options(**instants, ignoreNullFields=False).json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read load files. A line that does not fit the schema fails the job that reads it."""
-    return spark.read.schema(schema).options(**_FORMAT, **STRICT_OPTIONS, mode="FAILFAST").json(folder)
+    """Read load files. A line that is not one object of the schema fails the job that reads it.
+
+    Spark's JSON source would drop, even in FAILFAST mode, whatever follows a line's first object.
+    """
+    line = F.col("value")
+    unreadable = F.raise_error(F.concat(F.lit("unreadable line in "), "_metadata.file_path", F.lit(": "), line))
+    lines = spark.read.text(folder).where(line != "")
+    return compute_once(lines, row=F.coalesce(parse_object(line, schema), unreadable)).select(
+        *(f"row.{name}" for name in schema.names)
+    )
