@@ -3,7 +3,7 @@
 from dataclasses import asdict
 from typing import Annotated
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import queries, schemas
 from feedmart.cli.options import (
@@ -28,13 +28,16 @@ from feedmart.ingest.polling import POLL_SECONDS
 from feedmart.model import history, star
 from feedmart.plans import checks, inserts, loads, maintenance, publish
 from feedmart.plans import refresh as runs
+from feedmart.plans.build import StoredModel
 from feedmart.plans.fetch import LiveFeed
+from feedmart.plans.views import open_for_sql
 from feedmart.reports.forecast import backtest_cost_forecast
 from feedmart.sources.blocks import IDS_PER_BLOCK
 from feedmart.sources.json_lines import write_json_lines
 from feedmart.sources.tables import AppendTable, replace_table, scan
 
 Untyped = Annotated[str, "the table of untyped rows"]
+OutputOrScreen = Annotated[str | None, "where to write the result; without it, the first rows are shown"]
 NewFetches = Annotated[str, "the newly fetched raw rows, such as the folder of one load"]
 
 
@@ -210,13 +213,28 @@ def query(
     spark: SparkSession,
     name: Annotated[str, "the name of a query in feedmart.queries"],
     dataset: Annotated[str, "a folder that holds the feed's tables"],
-    output: Annotated[str | None, "where to write the result; without it, the first rows are shown"] = None,
+    output: OutputOrScreen = None,
 ) -> None:
     """Run a named query on a dataset folder."""
     known = queries.catalogue()
     if name not in known:
         raise JobFailure(f"there is no query {name}; choose from {', '.join(sorted(known))}")
-    result = known[name](spark, dataset)
+    _deliver(known[name](spark, dataset), output)
+
+
+def sql(
+    spark: SparkSession,
+    statement: Annotated[str, "Spark SQL over dim_comic and fact_comic_metrics"],
+    model: Model,
+    raw: Annotated[str | None, "the raw table, to query raw_comics and staged_comics too"] = None,
+    output: OutputOrScreen = None,
+) -> None:
+    """Ask a question of your own about a model."""
+    open_for_sql(StoredModel(spark, model), raw_rows(spark, raw) if raw else None)
+    _deliver(spark.sql(statement), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         summarise(rows=replace_table(result, output).count())
     else:
@@ -251,4 +269,5 @@ COMMANDS = (
     publish_reports,
     forecast,
     query,
+    sql,
 )

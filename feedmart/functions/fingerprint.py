@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -30,6 +30,11 @@ def fingerprint64(text: Column) -> Column:
     return F.arrow_udf(_fingerprint_batch, LongType())(text)
 
 
+def register_fingerprint(spark: SparkSession, name: str) -> None:
+    """Make ``fingerprint64`` a SQL function of the session."""
+    spark.udf.register(name, F.arrow_udf(_fingerprint_batch, LongType()))
+
+
 def _fingerprint_batch(texts: pa.Array) -> pa.Array:
     """Hash the texts of each length together, as one matrix of bytes."""
     filled = pc.fill_null(texts, "").cast(pa.large_binary())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.arithmetic import sum_or_zero
 from feedmart.ingest.feed import ID_PLACEHOLDER, document_url
 from feedmart.model.star import KEY, identified, title_cost
-from feedmart.operators.joins import lookup
+from feedmart.operators.joins import broadcast_if_few, lookup
 from feedmart.operators.link_groups import link_anchors
 from feedmart.sources.scratch import materialize
 
@@ -27,15 +27,19 @@ def comic_series(staged: DataFrame, link_template: str) -> DataFrame:
     links = comics.where(F.col("target") != F.col("node")).join(
         comics.select(F.col("node").alias("target")), "target", "left_semi"
     )
-    members = comics.join(link_anchors(links), "node", "left").select(
-        F.col("node").alias(KEY), F.coalesce("anchor", "node").alias("series"), "cost"
+    anchors = link_anchors(links)
+    # The comic at the end of a chain has no link of its own, and is its own anchor.
+    linked = anchors.union(anchors.select("anchor", "anchor")).distinct().join(comics, "node")
+    totals = linked.groupBy("anchor").agg(
+        F.min("node").alias("first"), F.count("*").alias("size"), sum_or_zero("cost").alias("total")
     )
-    totals = members.groupBy("series").agg(
-        F.min(KEY).alias("series_id"),
-        F.count("*").alias("series_size"),
-        sum_or_zero("cost").alias("series_cost_eur"),
+    in_series = lookup(linked.select("node", "anchor"), broadcast_if_few(materialize(totals)), ["anchor"])
+    return comics.join(in_series, "node", "left").select(
+        F.col("node").alias(KEY),
+        F.coalesce("first", "node").alias("series_id"),
+        F.coalesce("size", F.lit(1)).alias("series_size"),
+        F.coalesce("total", "cost", F.lit(0)).alias("series_cost_eur"),
     )
-    return lookup(members, totals, ["series"]).drop("series", "cost")
 
 
 def _linked_id(template: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmart import schemas
 from feedmart.functions.measures import stable_review_score, stable_views, unit_cost
 from feedmart.functions.text import blank_to_null, character_count, letter_count, trim_text
-from feedmart.operators.joins import lookup
+from feedmart.operators.joins import lookup, rows_with_keys
 from feedmart.operators.per_key import latest_per_key
 
 KEY = "comic_id"
@@ -91,8 +91,10 @@ def dimension_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming dimension rows that differ from the stored row of their id, or have none.
 
     ``action`` is ``inserted`` or ``updated``, and ``stored`` is the row that an update replaces.
+    ``incoming`` is read more than once.
     """
     whole_row = F.struct(*schemas.DIMENSION.names)
-    compared = lookup(incoming, stored.select(KEY, whole_row.alias("stored")), [KEY])
+    replaceable = rows_with_keys(stored, incoming.select(KEY))
+    compared = lookup(incoming, replaceable.select(KEY, whole_row.alias("stored")), [KEY])
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     return compared.where(~whole_row.eqNullSafe(F.col("stored"))).withColumn("action", action)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.arithmetic import is_among
 from feedmart.operators.copies import repeat_rows, spread
 from feedmart.operators.per_key import key_counts
+from feedmart.operators.sketches import frequent_keys
 
 # A key with more rows than this, in both tables together, is not joined in one task.
 HOT_KEY_ROWS = 5_000
@@ -13,23 +14,6 @@ HOT_KEY_ROWS = 5_000
 # Into how many lanes each side of a hot key is split.
 LANES = 16
 
-# With this many counters, a key's count is off by less than 0.03 percent of all rows.
-_COUNTERS = 10_000
-
-
-def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """The non-null keys estimated to hold more than this share of such rows, from one scan.
-
-    Each comes with ``approx_rows`` and the exact ``total_rows``. There are at most 1 / share.
-    """
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / share) + 1), F.lit(_COUNTERS))
-    return (
-        rows.where(F.col(key).isNotNull())
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_rows"))
-        .select(F.inline_outer("frequent").alias(key, "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") > F.col("total_rows") * share)
-    )
-
 
 def skew_join(
     left: DataFrame, right: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, lanes: int = LANES

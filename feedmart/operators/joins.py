@@ -40,7 +40,17 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     Only distinct keys are shuffled to find the orphaned ones, which are usually few.
     """
     orphaned = child.select(key).distinct().join(distinct_keys(parent, key), key, "left_anti")
-    return lookup(child, broadcast_if_few(materialize(orphaned)), [key], "left_semi")
+    return rows_with_keys(child, materialize(orphaned))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in its columns. They are not shuffled if the keys are few."""
+    return lookup(rows, broadcast_if_few(keys), keys.columns, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``rows_with_keys`` leaves out."""
+    return lookup(rows, broadcast_if_few(keys), keys.columns, "left_anti")
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

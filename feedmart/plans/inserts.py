@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.ingest.typed_rows import TYPED_COLUMNS, batch_verdicts, with_errors, with_types
-from feedmart.operators.joins import broadcast_if_few, lookup
+from feedmart.operators.joins import rows_without_keys
 from feedmart.sources.json_lines import read_json_lines
 from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import AppendTable, Load, replace_table
@@ -33,8 +33,8 @@ def insert_batches(untyped: DataFrame, raw: AppendTable) -> Insert:
     """Append every batch that has no bad row. All such batches go in together, as one load."""
     checked = with_errors(untyped)
     verdicts = materialize(batch_verdicts(checked))
-    refused = broadcast_if_few(verdicts.where(F.col("bad_rows") > 0).select("batch_id"))
-    return Insert(raw.append(with_types(lookup(checked, refused, ["batch_id"], "left_anti"))), verdicts)
+    refused = verdicts.where(F.col("bad_rows") > 0).select("batch_id")
+    return Insert(raw.append(with_types(rows_without_keys(checked, refused))), verdicts)
 
 
 def import_json_lines(folder: str, raw: AppendTable) -> Load:

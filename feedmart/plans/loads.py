@@ -1,7 +1,8 @@
 """Loading landed documents into the raw table: strictly for new comics, leniently for history."""
 
+import logging
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from feedmart.schemas import INT, LONG, schema_of
 from feedmart.sources.scratch import local_rows, materialize
 from feedmart.sources.tables import AppendTable, Load, replace_table
 
+log = logging.getLogger(__name__)
+
 PASSES = schema_of(round_no=INT, ids_requested=LONG, rows_loaded=LONG, ids_left=LONG)
 
 
@@ -57,14 +60,17 @@ def load_pending(feed: LandedFeed, raw: AppendTable, load_name: str | None = Non
     Later runs start above the largest id, so a comic that was skipped now would be lost unnoticed.
     """
     mark = largest_loaded_id(raw.read())
-    if feed.head <= mark:
-        return LoadSummary(mark, feed.head)
-    documents = feed.documents_between(mark + 1, feed.head).where(is_valid())
-    valid = materialize(documents.select("requested_id", *schemas.RAW.names))
-    first_missing = first_missing_id(valid, "requested_id", mark + 1)
-    if first_missing <= feed.head:
-        return LoadSummary(mark, feed.head, failed_id=first_missing)
-    return LoadSummary(mark, feed.head, raw.append(valid, load_name).row_count)
+    summary = LoadSummary(mark, feed.head)
+    if feed.head > mark:
+        documents = feed.documents_between(mark + 1, feed.head).where(is_valid())
+        valid = materialize(documents.select("requested_id", *schemas.RAW.names))
+        first_missing = first_missing_id(valid, "requested_id", mark + 1)
+        if first_missing <= feed.head:
+            summary = replace(summary, failed_id=first_missing)
+        else:
+            summary = replace(summary, rows_loaded=raw.append(valid, load_name).row_count)
+    log.log(logging.INFO if summary.failed_id is None else logging.WARNING, "%s: %s", summary.status, summary)
+    return summary
 
 
 def backfill(feed: LandedFeed, raw: AppendTable, rejects_path: str) -> Backfill:

@@ -7,7 +7,7 @@ from feedmart import schemas
 from feedmart.model import star
 from feedmart.model.star import KEY
 from feedmart.operators.copies import subtract_rows
-from feedmart.operators.joins import lookup
+from feedmart.operators.joins import lookup, rows_without_keys
 from feedmart.operators.per_key import key_counts
 from feedmart.schemas import BOOLEAN, LONG, schema_of
 from feedmart.sources.scratch import local_rows, materialize
@@ -41,11 +41,12 @@ def refresh_changed_years(new_fetches: DataFrame, dim: PartitionedTable) -> Data
     """
     dim.recover()
     before = _rows_per_year(dim)
-    changes = materialize(star.dimension_changes(dim.read_or_empty(), star.dimension(star.staging(new_fetches))))
+    incoming = materialize(star.dimension(star.staging(new_fetches)))
+    changes = materialize(star.dimension_changes(dim.read_or_empty(), incoming))
     left_years = changes.where(F.col("stored").isNotNull()).select("stored.publish_year")
     years = {row[0] for row in changes.select("publish_year").union(left_years).distinct().collect()}
     if years:
-        unchanged = lookup(dim.read_partitions(years), changes.select(KEY), [KEY], "left_anti")
+        unchanged = rows_without_keys(dim.read_partitions(years), changes.select(KEY))
         dim.rewrite_partitions(unchanged.unionByName(changes.select(*schemas.DIMENSION.names)), years)
 
     after = _rows_per_year(dim)

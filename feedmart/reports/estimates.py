@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_date
 from feedmart.model.star import KEY, identified
-from feedmart.operators.hot_keys import frequent_keys
 from feedmart.operators.joins import lookup
 from feedmart.operators.per_key import key_counts, top_per_key
+from feedmart.operators.sketches import frequent_keys, in_bounded_tasks
 from feedmart.sources.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -18,7 +18,7 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 _HLL_BITS = 14
 
 # The rank of a percentile is off by about one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_500
 
 
 def distinct_ids_by_period(raw: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def distinct_ids_by_period(raw: DataFrame) -> DataFrame:
     Rows are sketched once, by month. The longer periods merge those sketches.
     """
     day, year, month = utc_date("fetched_at"), F.col("fetch_year"), F.col("fetch_month")
-    monthly = identified(raw).groupBy(F.year(day).alias("fetch_year"), F.month(day).alias("fetch_month")).agg(
+    fetches = in_bounded_tasks(identified(raw))
+    monthly = fetches.groupBy(F.year(day).alias("fetch_year"), F.month(day).alias("fetch_month")).agg(
         F.count("*").alias("fetches"), F.hll_sketch_agg(KEY, _HLL_BITS).alias("ids")
     )
     dated = F.array(F.format_string("%04d-%02d", year, month), F.format_string("%04d", year), F.lit("all"))
@@ -51,7 +52,8 @@ def measure_quantiles(rows: DataFrame, measures: Sequence[str], percents: Sequen
         for name in measures
     ]
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        in_bounded_tasks(rows)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline_outer("summaries"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
         .select("measure", "percent", "value_count", F.get("estimates", "index").alias("estimate"))

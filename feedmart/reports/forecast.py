@@ -1,6 +1,7 @@
 """A forecast of monthly creation cost, tested on the latest year."""
 
 import datetime
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from feedmart.model.star import identified, title_cost
 from feedmart.schemas import DATE, DOUBLE, LONG, schema_of
 from feedmart.sources.scratch import local_rows
 
+log = logging.getLogger(__name__)
+
 HELD_OUT_MONTHS = 12
 MIN_TRAINING_MONTHS = 24
 
@@ -51,11 +54,9 @@ def backtest_cost_forecast(staged: DataFrame) -> Backtest:
         (datetime.date(month // 12, month % 12 + 1, 1), cost, baseline, predicted)
         for month, cost, predicted in zip(months[-HELD_OUT_MONTHS:], actual, forecast, strict=True)
     ]
-    return Backtest(
-        local_rows(staged.sparkSession, rows, FORECAST),
-        forecast_error=float(np.abs(np.subtract(actual, forecast)).mean()),
-        baseline_error=float(np.abs(np.subtract(actual, baseline)).mean()),
-    )
+    errors = [float(np.abs(np.subtract(actual, predicted)).mean()) for predicted in (forecast, baseline)]
+    log.info("mean absolute error: %.2f euros for the forecast, %.2f for the baseline", *errors)
+    return Backtest(local_rows(staged.sparkSession, rows, FORECAST), *errors)
 
 
 def _extend_trend(history: Sequence[int], steps: int) -> list[float]:

@@ -13,6 +13,7 @@ from feedmart.operators.copies import repeat_rows
 from feedmart.operators.hot_keys import skew_join
 from feedmart.operators.ordered import RunningSum, scan_in_order
 from feedmart.operators.per_key import key_counts, top_per_key
+from feedmart.operators.sketches import in_bounded_tasks
 
 # How many leading rows are tried per place before a ranking falls back on the full join.
 SHORTLIST_FACTOR = 20
@@ -111,7 +112,7 @@ def _narrow_to_leaders(
     The first ``size`` ids of ``scored`` that have a partner fill all places, and finding them takes
     two scans and no shuffle. If the shortlist holds too few of them, the tables are returned whole.
     """
-    candidates = identified(scored).orderBy(*order) if order else identified(scored)
+    candidates = in_bounded_tasks(identified(scored)).orderBy(*order) if order else identified(scored)
     shortlist = list(dict.fromkeys(row[KEY] for row in candidates.select(KEY).take(size * SHORTLIST_FACTOR)))
     partnered = {row[KEY] for row in other.where(is_among(KEY, shortlist)).select(KEY).distinct().collect()}
     if len(partnered) < size:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmart.functions.arithmetic import whole_quotient
-from feedmart.operators.joins import lookup
+from feedmart.operators.joins import rows_without_keys
 from feedmart.schemas import LONG, columns_of, schema_of
 from feedmart.sources import files
 from feedmart.sources.tables import PartitionedTable
@@ -91,11 +91,7 @@ class BlockTable:
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Merge rows that replace the stored rows of their ids, or are added. Null matches null."""
-
-        def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return lookup(stored, new.select(self.key), [self.key], "left_anti").unionByName(new)
-
-        return self.merge(changes, overwrite)
+        return self.merge(changes, lambda stored, new: rows_without_keys(stored, new.select(self.key)).union(new))
 
     def add_distinct(self, changes: DataFrame) -> DataFrame:
         """Merge rows into a table that holds every distinct row once."""

@@ -41,4 +41,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A short summary as a DataFrame. Going through Arrow starts no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

@@ -1,5 +1,7 @@
 """Parquet tables with declared schemas. Each table expects one writer at a time."""
 
+import logging
+import re
 import threading
 import uuid
 from collections.abc import Iterable
@@ -11,9 +13,14 @@ from pyspark.sql.types import StructType
 from feedmart.sources import files
 from feedmart.sources.scratch import local_rows
 
+log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# What a replaceable table consists of: Spark's data files, or partitions of an integer column.
+_REPLACEABLE = re.compile(rf"part-.*\.parquet|(?!load=)\w+=(-?[0-9]+|{_NULL_PARTITION})")
+
 # Jobs that share a session must each get back the view that they published themselves.
 _VIEW_LOCK = threading.Lock()
 
@@ -56,9 +63,16 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the table's only content, and return them as read back."""
+        self._refuse_other_content()
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self.path)
         return self.read()
 
+    def _refuse_other_content(self) -> None:
+        """Spark's overwrite clears any folder. A mistyped path must not cost a raw table or other files."""
+        for name in files.visible_names(self.spark, self.path):
+            if not _REPLACEABLE.fullmatch(name):
+                raise FileExistsError(f"{self.path} holds {name}, so it is not a table that may be replaced")
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -104,6 +118,7 @@ class AppendTable:
             row_count = scan(self.spark, self.schema, draft).count()
             if row_count:
                 files.rename(self.spark, draft, self._load_path(name))
+        log.info("appended %d rows to %s", row_count, self.path)
         return Load(self, name, row_count)
 
     def _load_path(self, name: str) -> str:
@@ -138,6 +153,7 @@ class PartitionedTable(Table):
         return reader.parquet(*(files.join(self.path, name) for name in stored)).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
+        self._refuse_other_content()
         self._writer(self._clustered(rows), "static").parquet(self.path)
         return self.read()
 

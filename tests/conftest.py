@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
+            # On rows this few, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

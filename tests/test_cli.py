@@ -43,6 +43,10 @@ def test_from_a_live_feed_to_published_reports(spark, run, tmp_path):
 
     assert run("publish-reports", model=model, output=tmp_path / "reports")[0] == 0
     assert values(spark.read.parquet(str(tmp_path / "reports" / "most_recent")), "comic_id") == [1, 3, 4]
+    drawn_again = """SELECT comic_id FROM staged_comics JOIN fact_comic_metrics USING (comic_id)
+        WHERE views = abs(farm_fingerprint(comic_id || '_views')) % 10001"""
+    answer = run("sql", statement=drawn_again, model=model, raw=tables["raw"], output=tmp_path / "answer")
+    assert answer == (0, {"rows": 3})
     assert run("check", model=model, output=tmp_path / "report")[0] == 1
     quarantined = {"dim_rows_quarantined": 1, "fact_rows_quarantined": 0}
     assert run("quarantine", model=model, output=tmp_path / "split") == (0, quarantined)

@@ -50,6 +50,14 @@ def test_replacing_leaves_nothing_of_the_earlier_content(spark, tmp_path):
     assert table.replace(rows_of(spark, {})).isEmpty()
 
 
+def test_neither_an_append_table_nor_a_folder_of_other_things_is_replaced(spark, appended, tmp_path):
+    appended.append(rows_of(spark, {1: "a"}), "1")
+    for path in (appended.path, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            Table(spark, path, SCHEMA).replace(rows_of(spark, {}))
+    assert values(appended.read(), "id") == [1]
+
+
 def test_reading_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         Table(spark, str(tmp_path / "mistyped"), SCHEMA).read()
