@@ -11,7 +11,7 @@ from feedmart.ingest.feed import last_responses
 from feedmart.model.star import FETCH_ORDER, KEY, clean_fetches, identified, staging, title_cost
 from feedmart.operators.ordered import Next, Previous, RunningSum, scan_in_order
 from feedmart.operators.per_key import latest_per_key
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 # A comic is edited if any of these differs after cleaning.
 CONTENT_COLUMNS = tuple(sorted((*schemas.TEXT_COLUMNS, "published_date")))

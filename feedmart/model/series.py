@@ -10,7 +10,7 @@ from feedmart.ingest.feed import ID_PLACEHOLDER, document_url
 from feedmart.model.star import KEY, identified, title_cost
 from feedmart.operators.joins import broadcast_if_few, lookup
 from feedmart.operators.link_groups import link_anchors
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 
 def comic_series(staged: DataFrame, link_template: str) -> DataFrame:

@@ -17,9 +17,11 @@ def repeat_rows(
     All other rows are repeated where they are. ``rows`` is read once for either kind.
     """
     first, total = F.col("_first_copy"), F.col(copies)
+    # Both the list of chunks and each chunk are arrays. The square root keeps both short.
+    step = F.greatest(F.lit(chunk), F.ceil(F.sqrt(total)))
     few = rows.where(total <= chunk).withColumn("_first_copy", F.lit(1))
-    many = rows.where(total > chunk).withColumn("_first_copy", F.explode(F.sequence(F.lit(1), total, F.lit(chunk))))
-    copy_numbers = F.sequence(first, F.least(first + chunk - 1, total))
+    many = rows.where(total > chunk).withColumn("_first_copy", F.explode(F.sequence(F.lit(1), total, step)))
+    copy_numbers = F.sequence(first, F.least(first + step - 1, total))
     repeated = few.union(spread(many, many.columns)).withColumn("_copy", F.explode(copy_numbers))
     repeated = repeated.drop("_first_copy", copies)
     return repeated.withColumnRenamed("_copy", number) if number else repeated.drop("_copy")
@@ -27,7 +29,11 @@ def repeat_rows(
 
 def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle rows that are about to multiply. Going by their size, Spark would merge the partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_width(rows), *columns)
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:

@@ -1,48 +1,59 @@
 """An inner join whose keys may be hot on either side, or on both."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.arithmetic import is_among
-from feedmart.operators.copies import repeat_rows, spread
+from feedmart.operators.copies import repeat_rows, shuffle_width, spread
+from feedmart.operators.joins import union_all
 from feedmart.operators.per_key import key_counts
 from feedmart.operators.sketches import frequent_keys
 
-# A key with more rows than this, in both tables together, is not joined in one task.
-HOT_KEY_ROWS = 5_000
+# A key is hot if it has more rows than fit in one lane, and this share of one of the tables.
+ROWS_PER_LANE = 2_500
+HOT_SHARE = 0.001
 
-# Into how many lanes each side of a hot key is split.
-LANES = 16
+# Lanes reach their tasks by hash. Several for each task even out the load.
+_LANES_PER_TASK = 8
 
 
-def skew_join(
-    left: DataFrame, right: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, lanes: int = LANES
-) -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
     """The inner join on an integer key, with the pairs of each hot key spread over many tasks.
 
     Adaptive execution splits a partition by its bytes, and so misses a key whose few megabytes
-    multiply into billions of pairs. Here a hot key's rows are salted into lanes on both sides, and
-    each combination of two lanes is joined apart. The estimate decides only the route of a row.
+    multiply into billions of pairs. Here each side of a hot key is salted into as many lanes as its
+    size calls for, and every two lanes are joined apart. The estimate decides only a row's route.
     """
-    frequent = frequent_keys(left.select(key).union(right.select(key)), key, share=0.001)
-    hot_keys = [row[key] for row in frequent.collect() if row["approx_rows"] > hot_rows]
-    if not hot_keys:
+    sides = {"left": left, "right": right}
+    frequent = union_all(
+        frequent_keys(rows, key, HOT_SHARE).select(F.lit(side).alias("side"), key, "approx_rows")
+        for side, rows in sides.items()
+    )
+    lanes = {side: {} for side in sides}
+    for side, hot_key, size in frequent.where(F.col("approx_rows") > rows_per_lane).collect():
+        lanes[side][hot_key] = min(ceil(size / rows_per_lane), _LANES_PER_TASK * shuffle_width(left))
+    if not any(lanes.values()):
         return left.join(right, key)
 
-    is_hot, tile = is_among(key, hot_keys), [key, "_left_lane", "_right_lane"]
+    is_hot, tile = is_among(key, lanes["left"] | lanes["right"]), [key, "_left_lane", "_right_lane"]
 
-    def in_lanes(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+    def in_lanes(side: str, other_side: str) -> DataFrame:
         # The salt comes from the content, so a retried task gives a row the same lane. Exact copies
         # would all share a lane, and travel as one counted row instead.
+        rows = sides[side]
+        own_lane = F.pmod(F.xxhash64(*rows.columns), _lane_count(key, lanes[side])).cast("int")
+        every_other_lane = F.explode(F.sequence(F.lit(0), _lane_count(key, lanes[other_side]) - 1))
         counted = key_counts(rows.where(is_hot), rows.columns, f"_{side}_copies")
-        salted = counted.withColumn(f"_{side}_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
-        return spread(salted.withColumn(f"_{other_side}_lane", _each_below(lanes)), tile)
+        return spread(counted.withColumns({f"_{side}_lane": own_lane, f"_{other_side}_lane": every_other_lane}), tile)
 
-    pairs = in_lanes(left, "left", "right").join(in_lanes(right, "right", "left"), tile)
+    pairs = in_lanes("left", "right").join(in_lanes("right", "left"), tile)
     others = left.where(~is_hot).join(right.where(~is_hot), key)
     copies = (F.col("_left_copies") * F.col("_right_copies")).alias("_copies")
     return others.union(repeat_rows(pairs.select(*others.columns, copies), "_copies"))
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _lane_count(key: str, lanes: dict[int, int]) -> Column:
+    entries = ", ".join(f"{hot_key}L, {count}" for hot_key, count in lanes.items())
+    return F.expr(f"coalesce(map({entries})[`{key}`], 1)") if lanes else F.lit(1)

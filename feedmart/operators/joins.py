@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 # Some tens of megabytes, for rows of a few numbers.
 BROADCAST_ROWS = 500_000

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 
 def link_anchors(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmart.functions.arithmetic import is_among
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 _SLICE, _GROUP = "_slice", "_group"
 

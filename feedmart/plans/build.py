@@ -10,9 +10,9 @@ from feedmart.model import star
 from feedmart.model.star import KEY, LETTER_RULES, ModelRules
 from feedmart.operators.joins import lookup
 from feedmart.plans.checks import MODEL_REPORT, CheckReport, check_model
+from feedmart.scratch import materialize
 from feedmart.sources import files
 from feedmart.sources.blocks import BlockTable
-from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import Table, publish_view
 
 STAGING_VIEW = "staged_comics"

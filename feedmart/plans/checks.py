@@ -11,8 +11,8 @@ from feedmart.quality.audits import by_table
 from feedmart.quality.rules import RowRule, count_failures, mark_failures
 from feedmart.quality.suites import DIM_SUITE, FACT_SUITE, RAW_SUITE, RELATIONSHIP_SUITE
 from feedmart.schemas import BOOLEAN, LONG, STRING, schema_of
+from feedmart.scratch import local_rows
 from feedmart.sources import files
-from feedmart.sources.scratch import local_rows
 from feedmart.sources.tables import replace_table
 
 MODEL_REPORT = schema_of(

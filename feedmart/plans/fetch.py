@@ -12,8 +12,8 @@ from feedmart.ingest.documents import with_announced_id
 from feedmart.ingest.feed import document_url
 from feedmart.ingest.polling import POLL_SECONDS
 from feedmart.ingest.position import absent_ids, largest_loaded_id, pending_ids
+from feedmart.scratch import local_rows
 from feedmart.sources import http
-from feedmart.sources.scratch import local_rows
 from feedmart.sources.tables import AppendTable, Load
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmart.ingest.typed_rows import TYPED_COLUMNS, batch_verdicts, with_errors, with_types
 from feedmart.operators.joins import rows_without_keys
+from feedmart.scratch import materialize
 from feedmart.sources.json_lines import read_json_lines
-from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import AppendTable, Load, replace_table
 
 

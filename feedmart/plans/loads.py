@@ -12,13 +12,15 @@ from feedmart import schemas
 from feedmart.errors import LoadBlocked
 from feedmart.ingest.documents import is_valid, parse_polls, parse_responses, raw_rows
 from feedmart.ingest.feed import RESPONSE_ORDER, LandedFeed, first_responses
+from feedmart.ingest.feed_health import response_verdicts
 from feedmart.ingest.position import absent_ids, largest_loaded_id
 from feedmart.model.history import edits_at_source
 from feedmart.operators.gaps import first_missing_id
-from feedmart.operators.joins import lookup
+from feedmart.operators.hot_keys import skew_join
+from feedmart.operators.joins import rows_with_keys
 from feedmart.operators.per_key import key_counts
 from feedmart.schemas import INT, LONG, schema_of
-from feedmart.sources.scratch import local_rows, materialize
+from feedmart.scratch import local_rows, materialize
 from feedmart.sources.tables import AppendTable, Load, replace_table
 
 log = logging.getLogger(__name__)
@@ -97,22 +99,12 @@ def backfill_until_stable(feed: LandedFeed, raw: AppendTable, open_ids_path: str
     response, so counting the failures before that response settles all passes at once.
     Returns one row per pass.
     """
-    open_ids = absent_ids(raw.read(), feed.head)
-    parsed = parse_responses(lookup(feed.responses, open_ids, ["requested_id"], "left_semi"))
-    parsed = materialize(parsed.select("requested_id", "response_id", "reason", *schemas.RAW.names))
-    closing = first_responses(parsed.where(is_valid()))
-
-    position = F.struct(*RESPONSE_ORDER)
-    failures = parsed.where(~is_valid()).select("requested_id", *RESPONSE_ORDER).distinct()
-    failures = lookup(failures, closing.select("requested_id", position.alias("closed_at")), ["requested_id"])
-    delays = key_counts(failures.where(position < F.col("closed_at")), ["requested_id"], "delay")
-    closing = closing.join(delays, "requested_id", "left").withColumn("pass", F.coalesce("delay", F.lit(0)) + 1)
-    fates = materialize(open_ids.join(closing, "requested_id", "left"))
-
+    fates = materialize(absent_ids(raw.read(), feed.head).join(_closing_passes(feed), "requested_id", "left"))
     # Pass n needs an id with n responses, so r responses give fewer than sqrt(2r) different passes.
     passes = list(_tally_passes(dict(key_counts(fates, ["pass"]).collect())))
     loaded = F.coalesce(F.col("pass") < len(passes), F.lit(False))
-    raw.append(fates.where(loaded))
+    closing_responses = rows_with_keys(feed.responses, fates.where(loaded).select("response_id"))
+    raw.append(parse_responses(closing_responses.distinct()))
     replace_table(fates.where(~loaded).select("requested_id"), open_ids_path)
     return local_rows(raw.spark, passes, PASSES)
 
@@ -124,6 +116,18 @@ def reload_edited(responses: DataFrame, raw: AppendTable) -> DataFrame:
     return edits.drop("raw_row")
 
 
+def _closing_passes(feed: LandedFeed) -> DataFrame:
+    """Each id's first valid response, and the ``pass`` that reaches it."""
+    verdicts = materialize(response_verdicts(feed.responses).drop("comic_id").distinct())
+    position = F.struct(*RESPONSE_ORDER)
+    closing = first_responses(verdicts.where(is_valid())).select("requested_id", position.alias("closed_by"))
+    failures = verdicts.where(~is_valid()).select("requested_id", *RESPONSE_ORDER)
+    earlier_failures = skew_join(failures, closing, "requested_id").where(position < F.col("closed_by"))
+    return closing.join(key_counts(earlier_failures, ["requested_id"], "delay"), "requested_id", "left").select(
+        "requested_id", "closed_by.response_id", (F.coalesce("delay", F.lit(0)) + 1).alias("pass")
+    )
+
+
 def _tally_passes(ids_by_pass: Mapping[int | None, int]) -> Iterator[tuple[int, int, int, int]]:
     still_open = sum(ids_by_pass.values())
     for number in count(1):

@@ -10,7 +10,7 @@ from feedmart.operators.copies import subtract_rows
 from feedmart.operators.joins import lookup, rows_without_keys
 from feedmart.operators.per_key import key_counts
 from feedmart.schemas import BOOLEAN, LONG, schema_of
-from feedmart.sources.scratch import local_rows, materialize
+from feedmart.scratch import local_rows, materialize
 from feedmart.sources.tables import AppendTable, PartitionedTable
 
 YEAR_CHANGES = schema_of(publish_year=LONG, rows_before=LONG, rows_after=LONG, rewritten=BOOLEAN)

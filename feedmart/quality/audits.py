@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from feedmart import schemas
 from feedmart.functions.text import names_where, trim_text
 from feedmart.ingest.documents import with_document
-from feedmart.model.star import FETCH_ORDER, KEY, identified, title_cost
+from feedmart.model.star import KEY, identified, title_cost
 from feedmart.operators.copies import repeat_rows
 from feedmart.operators.joins import broadcast_if_few, union_all
 from feedmart.operators.per_key import key_counts
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 
 def by_table(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,16 +84,10 @@ def payload_findings(raw: DataFrame) -> DataFrame:
     payload, document = F.col("raw_json"), F.col("document")
     differences = {name: ~F.col(name).eqNullSafe(document[name]) for name in schemas.DOCUMENT.names}
     finding = F.when(payload.isNull(), "no_payload").otherwise(F.coalesce("reason", F.lit("differs")))
-    return (
-        with_document(raw, payload)
-        .where(~F.struct(*schemas.DOCUMENT.names).eqNullSafe(document))
-        .select(
-            KEY,
-            *FETCH_ORDER,
-            finding.alias("finding"),
-            F.when(document.isNotNull(), names_where(differences)).alias("differing_columns"),
-            document[KEY].alias("payload_id"),
-        )
-        .distinct()
-        .drop("raw_json")
-    )
+    findings = {
+        "finding": finding,
+        "differing_columns": F.when(document.isNotNull(), names_where(differences)),
+        "payload_id": document[KEY],
+    }
+    unexplained = with_document(raw, payload).where(~F.struct(*schemas.DOCUMENT.names).eqNullSafe(document))
+    return unexplained.withColumns(findings).drop("document").distinct().select(KEY, "fetched_at", *findings)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.arithmetic import sum_or_zero
 from feedmart.functions.text import names_where
 from feedmart.operators.joins import broadcast_if_few, lookup, union_all
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 
 @dataclass(frozen=True)

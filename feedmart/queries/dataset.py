@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart import schemas
 from feedmart.ingest.feed import LandedFeed
 from feedmart.plans.build import StoredModel
+from feedmart.scratch import new_folder
 from feedmart.sources import files
-from feedmart.sources.scratch import new_folder
 from feedmart.sources.tables import AppendTable, scan
 
 TABLES = {

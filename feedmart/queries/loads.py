@@ -10,8 +10,8 @@ from feedmart.plans import inserts, loads
 from feedmart.queries import shared_sql as sql
 from feedmart.queries.dataset import Dataset
 from feedmart.schemas import INT, LONG, STRING, columns_of, schema_of
+from feedmart.scratch import local_rows
 from feedmart.sources.json_lines import write_json_lines
-from feedmart.sources.scratch import local_rows
 
 _SUMMARY = schema_of(latest_loaded_before_run=LONG, latest_api_comic_id=LONG, rows_loaded=LONG, failed_id=LONG)
 

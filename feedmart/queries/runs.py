@@ -9,7 +9,7 @@ from feedmart.queries import shared_sql as sql
 from feedmart.queries.dataset import HEAD_URL, Dataset
 from feedmart.reports.trends import yearly_trend
 from feedmart.schemas import INT, LONG, STRING, columns_of, schema_of
-from feedmart.sources.scratch import local_rows
+from feedmart.scratch import local_rows
 
 _REFRESHED_SQL = f"""{sql.POLLS}, {sql.PARSED}, {sql.strict_load("raw_comics", "loaded")},
 {sql.model_of("loaded")}, {sql.checks_of("dim", "fact")}"""

@@ -3,10 +3,7 @@
 Each job stops after a delivery and resumes from its progress folder for the next.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from feedmart import schemas
 from feedmart.queries import shared_sql as sql
@@ -29,15 +26,11 @@ def _progress(data: Dataset) -> Progress:
     return Progress(data.spark, data.output("progress"))
 
 
-def _replay(data: Dataset, start: Callable[..., StreamingQuery], *inputs: DataFrame) -> None:
-    replay(start, inputs, data.output("replay"))
-
-
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The new comics that are appended as responses land, up to the first id without a valid one."""
     data = Dataset(spark, folder)
     job = OrderedIngest(data.working_raw(), _progress(data))
-    _replay(data, job.start, in_time_order(data.responses, "fetched_at"))
+    replay(job.start, in_time_order(data.responses, "fetched_at"))
     return data.working_raw(empty=True).read()
 
 
@@ -52,7 +45,7 @@ def stream_backfill(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     quarantine = AppendTable(spark, data.output("quarantine"), schemas.REJECTS)
     job = ContinuousBackfill(data.working_raw(), quarantine, _progress(data))
-    _replay(data, job.start, in_time_order(data.responses, "fetched_at"))
+    replay(job.start, in_time_order(data.responses, "fetched_at"))
     return job.outcomes()
 
 
@@ -70,7 +63,7 @@ def stream_model_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The model that upserts leave when raw rows arrive in any order."""
     data = Dataset(spark, folder)
     job = LiveModel(data.working_model(IDS_PER_BLOCK), _progress(data))
-    _replay(data, job.start, in_any_order(data.raw))
+    replay(job.start, in_any_order(data.raw))
     return job.model.overview()
 
 
@@ -81,7 +74,7 @@ def stream_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The live count and cost of comics per year."""
     data = Dataset(spark, folder)
     job = LiveYearlyTrend(data.output("trend"), _progress(data))
-    _replay(data, job.start, in_any_order(data.raw.select(*REPORT_INPUT)))
+    replay(job.start, in_any_order(data.raw.select(*REPORT_INPUT)))
     return job.table.read_or_empty()
 
 
@@ -95,7 +88,7 @@ def stream_top_by_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The live list of the ten most expensive comics."""
     data = Dataset(spark, folder)
     job = LiveTopByCost(data.output("ranking"), _progress(data))
-    _replay(data, job.start, in_any_order(data.raw.select(*REPORT_INPUT)))
+    replay(job.start, in_any_order(data.raw.select(*REPORT_INPUT)))
     return job.table.read_or_empty()
 
 
@@ -110,7 +103,7 @@ def stream_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The fact and relationship checks, kept current as fact rows arrive."""
     data = Dataset(spark, folder)
     job = LiveFactChecks(data.dim, data.output("check_report"), _progress(data))
-    _replay(data, job.start, in_any_order(data.fact))
+    replay(job.start, in_any_order(data.fact))
     return job.table.read()
 
 
@@ -123,7 +116,7 @@ def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of valid, failed and malformed responses, kept current as they land."""
     data = Dataset(spark, folder)
     job = FetchHealth(data.output("health"), _progress(data))
-    _replay(data, job.start, in_any_order(data.responses))
+    replay(job.start, in_any_order(data.responses))
     return job.table.read_or_empty()
 
 
@@ -139,7 +132,7 @@ def stream_poll_waits(spark: SparkSession, folder: str) -> DataFrame:
     """Each stretch of polling without a new comic, and whether it used up the polling window."""
     data = Dataset(spark, folder)
     job = PollWaits(data.output("waits"), _progress(data))
-    _replay(data, job.start, in_any_order(data.polls))
+    replay(job.start, in_any_order(data.polls))
     return job.table.read()
 
 
@@ -159,7 +152,7 @@ def stream_fetch_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll that saw a new comic, with the fetch that delivered it within a day."""
     data = Dataset(spark, folder)
     job = FetchLag(data.output("lags"), _progress(data))
-    _replay(data, job.start, in_any_order(data.polls), in_any_order(data.responses))
+    replay(job.start, in_any_order(data.polls), in_any_order(data.responses))
     return job.table.read()
 
 

@@ -10,7 +10,7 @@ from feedmart.model.star import KEY, identified
 from feedmart.operators.joins import lookup
 from feedmart.operators.per_key import key_counts, top_per_key
 from feedmart.operators.sketches import frequent_keys, in_bounded_tasks
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 

@@ -13,7 +13,7 @@ from feedmart.functions.arithmetic import sum_or_zero
 from feedmart.functions.dates import month_number
 from feedmart.model.star import identified, title_cost
 from feedmart.schemas import DATE, DOUBLE, LONG, schema_of
-from feedmart.sources.scratch import local_rows
+from feedmart.scratch import local_rows
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from feedmart.functions.measures import MAX_SCORE, MAX_VIEWS, MIN_SCORE, MIN_VIE
 from feedmart.model.star import KEY
 from feedmart.operators.per_key import key_counts
 from feedmart.schemas import DOUBLE, LONG, STRING, schema_of
-from feedmart.sources.scratch import local_rows
+from feedmart.scratch import local_rows
 
 TERMS = ("intercept", "title_letter_count", "review_score", "years_since_2000", "has_transcript")
 FIT = schema_of(term=STRING, coefficient=DOUBLE, training_rows=LONG, r_squared=DOUBLE)

@@ -1 +1 @@
-"""Where rows come from and go to: Parquet tables, load files, the live feed and scratch space."""
+"""Where rows come from and go to: Parquet tables, load files, progress records and the live feed."""

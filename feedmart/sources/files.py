@@ -54,18 +54,22 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 @contextmanager
-def draft_for(spark: SparkSession, path: str) -> Iterator[str]:
-    """A place beside ``path``, hidden from readers, to write what is then renamed to ``path``.
-
-    It lies in a new folder with a random name. That folder, and nothing else, is removed at the end.
-    """
-    draft = join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
-    system, own_folder = _locate(spark, draft)
-    system.mkdirs(own_folder)
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name that Spark's readers pass over, and remove it afterwards."""
+    path = join(parent, f"_draft-{uuid.uuid4().hex}")
+    system, made_here = _locate(spark, path)
+    system.mkdirs(made_here)
     try:
-        yield join(draft, "content")
+        yield path
     finally:
-        system.delete(own_folder, True)
+        system.delete(made_here, True)
+
+
+@contextmanager
+def draft_for(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden place beside ``path``, to write what is then renamed to ``path``."""
+    with own_folder(spark, posixpath.dirname(path.rstrip("/"))) as folder:
+        yield join(folder, "content")
 
 
 def _locate(spark: SparkSession, path: str):

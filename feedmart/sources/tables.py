@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from feedmart.scratch import local_rows
 from feedmart.sources import files
-from feedmart.sources.scratch import local_rows
 
 log = logging.getLogger(__name__)
 

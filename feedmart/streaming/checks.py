@@ -13,9 +13,9 @@ from feedmart.operators.per_key import key_counts
 from feedmart.quality.rules import count_failures
 from feedmart.quality.suites import DUPLICATE_ID, FACT_SUITE, RELATIONSHIP_SUITE
 from feedmart.schemas import LONG, schema_of
+from feedmart.scratch import local_rows
 from feedmart.sources.blocks import BlockTable
 from feedmart.sources.ledger import Ledger
-from feedmart.sources.scratch import local_rows
 from feedmart.sources.tables import Table
 from feedmart.streaming.runner import Progress
 

@@ -12,12 +12,12 @@ from feedmart.ingest.documents import is_valid, parse_responses, raw_rows
 from feedmart.ingest.feed import RESPONSE_ORDER, first_responses
 from feedmart.ingest.position import largest_loaded_id
 from feedmart.operators.gaps import first_missing_id
-from feedmart.operators.joins import distinct_keys, lookup
+from feedmart.operators.joins import distinct_keys, lookup, rows_without_keys
 from feedmart.operators.per_key import earliest_per_key
 from feedmart.schemas import LONG, STRING, columns_of, schema_of
+from feedmart.scratch import materialize
 from feedmart.sources.blocks import BlockTable
 from feedmart.sources.ledger import Ledger
-from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import AppendTable
 from feedmart.streaming.runner import Progress
 
@@ -108,7 +108,7 @@ class ContinuousBackfill:
 
     def _load(self, responses: DataFrame, batch_id: int) -> None:
         blocks = self._handled.blocks_of(responses)
-        wanted = responses.join(self._known.read_blocks(blocks), "requested_id", "left_anti")
+        wanted = rows_without_keys(responses, self._known.read_blocks(blocks))
         unhandled = materialize(_not_yet_handled(parse_responses(wanted), self._handled.read_blocks(blocks)))
         self.raw.append(raw_rows(unhandled), self.progress.load_name(batch_id))
         self.quarantine.append(unhandled.where(~is_valid()), self.progress.load_name(batch_id))

@@ -1,11 +1,13 @@
 """Replaying stored tables through a stream job, to rebuild its results from history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmart.scratch import shared_folder
 from feedmart.sources import files
 from feedmart.streaming.runner import read_landed
 
@@ -26,22 +28,36 @@ def in_time_order(rows: DataFrame, time: str, deliveries: int = DELIVERIES) -> D
     return timed.withColumn(_DELIVERY, cuts_passed)
 
 
-def replay(start: Callable[..., StreamingQuery], inputs: Sequence[DataFrame], folder: str) -> None:
-    """Land the deliveries of the inputs in a new folder, one at a time, and run the job after each.
+def replay(start: Callable[..., StreamingQuery], *inputs: DataFrame) -> None:
+    """Land the deliveries of the inputs one at a time, and start the job anew after each.
 
-    ``start`` gets one stream per input, and must end by itself when it has worked off what has landed.
+    ``start`` gets one stream per input, and its job must end when it has worked off what has landed.
+    The landed copies lie in the shared folder, and only while the replay runs.
     """
-    spark, landings, streams = inputs[0].sparkSession, {}, []
-    for number, rows in enumerate(inputs):
-        waiting, landing = (files.join(folder, f"{stage}-{number}") for stage in ("waiting", "landing"))
-        rows.write.partitionBy(_DELIVERY).parquet(waiting)
-        files.make_folder(spark, landing)
-        streams.append(read_landed(spark, landing, rows.drop(_DELIVERY).schema))
-        for name in files.visible_names(spark, waiting):
-            delivery = name.removeprefix(f"{_DELIVERY}=")
-            landings.setdefault(int(delivery), []).append((files.join(waiting, name), files.join(landing, delivery)))
-
-    for delivery in sorted(landings) or [None]:
-        for waiting, landed in landings.get(delivery, []):
-            files.rename(spark, waiting, landed)
-        start(*streams).awaitTermination()
+    spark = inputs[0].sparkSession
+    with files.own_folder(spark, shared_folder(spark)) as folder:
+        landings = [_Landing(rows, files.join(folder, str(number))) for number, rows in enumerate(inputs)]
+        deliveries = {delivery for landing in landings for delivery in landing.prepare()}
+        for delivery in sorted(deliveries or {0}):
+            start(*(landing.land(delivery) for landing in landings)).awaitTermination()
+
+
+@dataclass(frozen=True)
+class _Landing:
+    rows: DataFrame
+    folder: str
+
+    def prepare(self) -> list[int]:
+        """Write all deliveries out of the stream's sight, and return their numbers."""
+        waiting = files.join(self.folder, "waiting")
+        self.rows.write.partitionBy(_DELIVERY).parquet(waiting)
+        return [int(name.partition("=")[2]) for name in files.visible_names(self.rows.sparkSession, waiting)]
+
+    def land(self, delivery: int) -> DataFrame:
+        """Move a delivery into sight, if this input has it, and return the stream."""
+        spark, landed = self.rows.sparkSession, files.join(self.folder, "landed")
+        waiting = files.join(self.folder, "waiting", f"{_DELIVERY}={delivery}")
+        files.make_folder(spark, landed)
+        if files.exists(spark, waiting):
+            files.rename(spark, waiting, files.join(landed, str(delivery)))
+        return read_landed(spark, landed, self.rows.drop(_DELIVERY).schema)

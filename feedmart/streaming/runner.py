@@ -1,7 +1,7 @@
 """What all stream jobs share: their source, their progress folder and their start."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedmart.scratch import is_local
 from feedmart.sources import files
 from feedmart.sources.blocks import IDS_PER_BLOCK, BlockTable
 from feedmart.sources.ledger import Ledger
@@ -73,7 +74,7 @@ class Progress:
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .trigger(**trigger)
         )
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        with _state_defaults(self.spark):
             return writer.start()
 
     @cached_property
@@ -85,8 +86,12 @@ class Progress:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream keeps those that held when it started."""
+    settings = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Partitions of state are never merged, and Spark's 200 are far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from feedmart import schemas
 from feedmart.ingest.feed import LandedFeed
-from feedmart.sources.scratch import local_rows
+from feedmart.scratch import local_rows
 from feedmart.sources.tables import AppendTable
 
 _START = datetime.datetime(2025, 1, 6, 9, tzinfo=datetime.UTC)

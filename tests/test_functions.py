@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import arithmetic, dates, measures, text
 from feedmart.functions.fingerprint import MAX_BYTES, fingerprint64
 from feedmart.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from feedmart.sources.scratch import local_rows
+from feedmart.scratch import local_rows
 
 
 def evaluate(spark, expression, rows, **columns):

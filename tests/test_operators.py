@@ -16,7 +16,7 @@ from feedmart.operators.link_groups import link_anchors
 from feedmart.operators.ordered import Next, Previous, RunningSum, scan_in_order
 from feedmart.operators.per_key import duplicate_keys, latest_per_key
 from feedmart.schemas import LONG, STRING, schema_of
-from feedmart.sources.scratch import local_rows
+from feedmart.scratch import local_rows
 from tests.support.rows import bag, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -93,7 +93,7 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_whole_and_by_several_tasks(sp
         return numbers(spark, [(key, rng.choice([None, *range(90)])) for key in keys], "key", name)
 
     left, right = side("a", 2), side("b", 3)
-    joined = skew_join(left, right, "key", hot_rows=50)
+    joined = skew_join(left, right, "key", rows_per_lane=20)
     assert bag(joined) == bag(left.join(right, "key"))
     assert largest_share_of_a_task(joined) < 0.5
 

@@ -9,7 +9,7 @@ from feedmart import schemas
 from feedmart.plans import checks
 from feedmart.quality.rules import AgreesWithParent, HasParent, Unique, count_failures, mark_failures
 from feedmart.schemas import LONG, STRING, schema_of
-from feedmart.sources.scratch import local_rows
+from feedmart.scratch import local_rows
 from tests.support.rows import bag, frame
 
 DAY = datetime.date(2024, 1, 1)

@@ -12,10 +12,9 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from feedmart import schemas
+from feedmart import schemas, scratch
 from feedmart.plans.inserts import import_json_lines
 from feedmart.schemas import LONG, STRING, schema_of
-from feedmart.sources import scratch
 from feedmart.sources.blocks import BlockTable
 from feedmart.sources.json_lines import write_json_lines
 from feedmart.sources.ledger import Ledger
