@@ -36,6 +36,11 @@ def is_among(column: str, numbers: Collection[int]) -> Column:
     return F.expr(f"`{column}` IN ({', '.join(f'{number:d}L' for number in numbers)})") if numbers else F.lit(False)
 
 
+def wide_sum(integer: Column) -> Column:
+    """Aggregate: the sum as a decimal, which a few corrupt values cannot make overflow."""
+    return F.sum(integer.cast(WIDE_INTEGER))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum, which is 0 rather than null without any value."""
     return F.coalesce(F.sum(value), F.lit(0))

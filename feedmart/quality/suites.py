@@ -3,6 +3,9 @@
 from feedmart.functions.measures import EUR_PER_LETTER, MAX_SCORE, MAX_VIEWS, MIN_SCORE, MIN_VIEWS
 from feedmart.quality.rules import AgreesWithParent, HasParent, RowRule, Unique, at_least, in_range, not_null
 
+# As a decimal, so that an absurd letter count fails its check instead of overflowing.
+_EXPECTED_COST = f"{EUR_PER_LETTER} * CAST(title_letter_count AS DECIMAL(19))"
+
 NULL_ID = not_null("null_comic_id", "comic_id")
 DUPLICATE_ID = Unique("duplicate_comic_id", ("comic_id",))
 NULL_DATE = not_null("null_published_date", "published_date")
@@ -12,9 +15,7 @@ INVALID_VIEWS = in_range("invalid_views", "views", MIN_VIEWS, MAX_VIEWS)
 INVALID_REVIEW = in_range("invalid_review_score", "review_score", MIN_SCORE, MAX_SCORE)
 INVALID_COST = at_least("invalid_cost_eur", "cost_eur", 0)
 MISSING_IN_DIM = HasParent("fact_row_missing_in_dim", ("comic_id",))
-COST_MISMATCH = AgreesWithParent(
-    "invalid_cost_logic", ("comic_id",), "cost_eur", expected=f"{EUR_PER_LETTER} * title_letter_count"
-)
+COST_MISMATCH = AgreesWithParent("invalid_cost_logic", ("comic_id",), "cost_eur", _EXPECTED_COST)
 
 DIM_SUITE = (NULL_ID, DUPLICATE_ID, NULL_DATE, NULL_TITLE, INVALID_LETTER_COUNT)
 FACT_SUITE = (NULL_ID, DUPLICATE_ID, INVALID_VIEWS, INVALID_REVIEW, INVALID_COST)

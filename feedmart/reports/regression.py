@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.arithmetic import WIDE_INTEGER, sum_or_zero
+from feedmart.functions.arithmetic import WIDE_INTEGER, sum_or_zero, wide_sum
 from feedmart.functions.measures import MAX_SCORE, MAX_VIEWS, MIN_SCORE, MIN_VIEWS
 from feedmart.model.star import KEY
 from feedmart.operators.per_key import key_counts
@@ -66,7 +66,7 @@ def _cross_products(dim: DataFrame, fact: DataFrame) -> Matrix:
         "sum_review_score_views": whole_score * views,
         "sum_views_views": views * views,
     }
-    per_id = sound.groupBy(KEY).agg(*(F.sum(part.cast(WIDE_INTEGER)).alias(name) for name, part in fact_parts.items()))
+    per_id = sound.groupBy(KEY).agg(*(wide_sum(part).alias(name) for name, part in fact_parts.items()))
     per_kind = (
         key_counts(comics, comics.columns, "dim_rows")
         .join(per_id, KEY)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.arithmetic import hundredths, rounded_quotient
+from feedmart.functions.arithmetic import hundredths, rounded_quotient, wide_sum
 from feedmart.model.star import KEY
 from feedmart.operators.joins import union_all
 from feedmart.operators.per_key import key_counts
@@ -49,7 +49,7 @@ def year_over_year(dim: DataFrame, fact: DataFrame) -> DataFrame:
     monthly = _joined_totals(dated, fact, ["month_start"]).select(
         "month_start",
         F.col("comics").alias("total_comics"),
-        F.coalesce("cost_sum", F.lit(0)).alias("total_cost_eur"),
+        F.coalesce("cost_sum", F.lit(0)).cast("long").alias("total_cost_eur"),
     )
     # This window holds one row per calendar month.
     months = Window.orderBy(F.year("month_start") * 12 + F.month("month_start"))
@@ -69,11 +69,11 @@ def _totals(measures: DataFrame, groups: Sequence[str]) -> DataFrame:
     score = hundredths(F.col("review_score"))
     return measures.groupBy(*groups).agg(
         F.count("*").alias("comics"),
-        F.sum("views").alias("views_sum"),
+        wide_sum(F.col("views")).alias("views_sum"),
         F.count("views").alias("views_count"),
-        F.sum(score).alias("score_sum"),
+        wide_sum(score).alias("score_sum"),
         F.count(score).alias("score_count"),
-        F.sum("cost_eur").alias("cost_sum"),
+        wide_sum(F.col("cost_eur")).alias("cost_sum"),
         F.count("cost_eur").alias("cost_count"),
     )
 

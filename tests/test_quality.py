@@ -8,6 +8,7 @@ import pytest
 from feedmart import schemas
 from feedmart.plans import checks
 from feedmart.quality.rules import AgreesWithParent, HasParent, Unique, count_failures, mark_failures
+from feedmart.quality.suites import COST_MISMATCH
 from feedmart.schemas import LONG, STRING, schema_of
 from feedmart.scratch import local_rows
 from tests.support.rows import bag, frame
@@ -52,6 +53,11 @@ def test_passing_and_quarantined_rows_make_up_the_input(dim, fact, tmp_path):
         assert bag(split.passing) + bag(split.quarantined.drop("failed_checks")) == bag(rows)
 
 
+def test_an_absurd_letter_count_fails_its_check_and_not_the_job(spark, fact):
+    dim = frame(spark, schemas.DIMENSION, [{"comic_id": 1, "title_letter_count": 2**63 - 1}])
+    assert bag(count_failures(fact, [COST_MISMATCH], dim)) == Counter([("invalid_cost_logic", 1)])
+
+
 def test_pairs_of_a_key_that_is_hot_in_both_tables_are_counted_not_formed(spark):
     rows = spark.range(300_000).selectExpr("1 AS key", "id % 3 AS value")
     rule = AgreesWithParent("differs", ("key",), "value", expected="value")

@@ -50,6 +50,11 @@ def test_reports_count_the_pairs_of_an_id_that_is_hot_in_both_tables_without_for
     assert rankings.top_per_year(dim, fact).count() == 20
 
 
+def test_the_headline_figures_survive_sums_beyond_64_bits(spark):
+    fact = frame(spark, schemas.FACT, [{"views": 2**62, "cost_eur": -(2**63)}] * 4)
+    assert tuple(trends.kpi_summary(fact).first()) == (4, 2.0**62, None, -(2.0**65), -(2.0**63))
+
+
 def test_distinct_ids_are_estimated_within_five_percent_whatever_the_order_and_copies(data):
     ids_by_period = defaultdict(list)
     for (comic_id, at), copies in bag(star.identified(data.raw), "comic_id", "fetched_at").items():
