@@ -45,13 +45,15 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         kind, explanation = typing.get_args(parameter.annotation)
         if kind is bool:
-            parser.add_argument(f"--{_dashed(name)}", action="store_true", help=explanation)
+            reading = {"action": "store_true"}
+        elif typing.get_origin(kind) is typing.Literal:
+            reading = {"choices": typing.get_args(kind)}
         else:
-            required = parameter.default is parameter.empty
-            parse = int if kind in (int, int | None) else str
-            parser.add_argument(
-                f"--{_dashed(name)}", type=parse, required=required, default=parameter.default, help=explanation
-            )
+            reading = {"type": int if kind in (int, int | None) else str}
+        required = parameter.default is parameter.empty
+        parser.add_argument(
+            f"--{_dashed(name)}", **reading, required=required, default=parameter.default, help=explanation
+        )
 
 
 def _dashed(name: str) -> str:

@@ -1,7 +1,7 @@
 """The commands that run a batch job."""
 
 from dataclasses import asdict
-from typing import Annotated
+from typing import Annotated, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,15 +48,21 @@ def fetch(
     responses: Responses,
     polls: Polls,
     raw: Raw,
-    all_absent: Annotated[bool, "also fetch the gaps below the largest loaded id, without waiting"] = False,
-    attempts: Annotated[int, "how often to poll for a new comic"] = 1,
+    ids: Annotated[Literal["pending", "absent", "loaded"], "the new ids, the gaps too, or the loaded ids"] = "pending",
+    attempts: Annotated[int, "how often to poll until an id is pending"] = 1,
     pause: Annotated[int, "seconds between polls"] = POLL_SECONDS,
     tasks: Annotated[int, "how many tasks send requests"] = LiveFeed.tasks,
 ) -> None:
-    """Land the live feed's head and its answers for the ids that are not loaded."""
+    """Request documents from the live feed, and land every body or error."""
     landing = AppendTable(spark, polls, schemas.POLLS), AppendTable(spark, responses, schemas.RESPONSES)
     feed, loaded = LiveFeed(head_url, url_template, *landing, tasks), raw_table(spark, raw).read()
-    landed = feed.fetch_absent(loaded) if all_absent else feed.fetch_pending(loaded, attempts, pause)
+    match ids:
+        case "pending":
+            landed = feed.fetch_pending(loaded, attempts, pause)
+        case "absent":
+            landed = feed.fetch_absent(loaded)
+        case "loaded":
+            landed = feed.fetch_loaded(loaded)
     summarise(responses_landed=landed.row_count)
 
 

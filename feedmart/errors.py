@@ -1,30 +1,20 @@
-"""The ways in which a job can refuse its data."""
+"""How a job says that its data has failed the run."""
 
+from abc import ABC, abstractmethod
 
-class JobFailure(Exception):
-    """A job ran to its end and found that the run must count as failed."""
-
-
-class LoadBlocked(JobFailure):
-    """A strict load met an id without a valid document, and appended nothing."""
-
-    def __init__(self, comic_id: int):
-        super().__init__(f"comic {comic_id} has no valid document; nothing was loaded")
-        self.comic_id = comic_id
-
-
-class NothingNew(JobFailure):
-    """A scheduled run found no comic above the largest loaded id."""
 
+class JobFailure(Exception):
+    """The run must count as failed because of its data, not because of a fault in the job."""
 
-class FeedUnavailable(JobFailure):
-    """The feed's head address did not announce an id."""
 
+class Verdict(ABC):
+    """A job's result that can fail the run. The caller decides whether, and when, to raise."""
 
-class ChecksFailed(JobFailure):
-    """At least one quality check counted failed records."""
+    @property
+    @abstractmethod
+    def failure(self) -> str | None:
+        """Why the run has failed, if it has."""
 
-    def __init__(self, failures: dict[str, int]):
-        listed = ", ".join(f"{name} ({count})" for name, count in sorted(failures.items()))
-        super().__init__(f"failed checks: {listed}")
-        self.failures = failures
+    def raise_for_failure(self) -> None:
+        if self.failure:
+            raise JobFailure(self.failure)

@@ -1,5 +1,5 @@
 """The batch jobs: what each reads, what it writes, in which order, and when it has failed.
 
-A job returns its findings and does not raise over bad data. Results that can fail a run have
-``raise_for_failure``, which the command line calls once everything is written.
+A job returns its findings and does not raise over bad data. A result that can fail the run is a
+``Verdict``, which the command line raises once everything is written.
 """

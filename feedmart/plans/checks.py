@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart import schemas
-from feedmart.errors import ChecksFailed
+from feedmart.errors import Verdict
 from feedmart.quality.audits import by_table
 from feedmart.quality.rules import RowRule, count_failures, mark_failures
 from feedmart.quality.suites import DIM_SUITE, FACT_SUITE, RAW_SUITE, RELATIONSHIP_SUITE
@@ -27,15 +27,16 @@ _EVERY_ROW = RowRule("every_row", "true")
 
 
 @dataclass(frozen=True)
-class CheckReport:
+class CheckReport(Verdict):
     """The stored report, and the count of each check that failed."""
 
     rows: DataFrame
     failures: dict[str, int]
 
-    def raise_for_failure(self) -> None:
-        if self.failures:
-            raise ChecksFailed(self.failures)
+    @property
+    def failure(self) -> str | None:
+        listed = ", ".join(f"{name} ({count})" for name, count in self.failures.items())
+        return f"failed checks: {listed}" if listed else None
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart import schemas
-from feedmart.errors import FeedUnavailable
+from feedmart.errors import JobFailure
 from feedmart.ingest.documents import with_announced_id
 from feedmart.ingest.feed import document_url
 from feedmart.ingest.polling import POLL_SECONDS
 from feedmart.ingest.position import absent_ids, largest_loaded_id, pending_ids
+from feedmart.operators.joins import distinct_keys
 from feedmart.scratch import local_rows
 from feedmart.sources import http
 from feedmart.sources.tables import AppendTable, Load
@@ -40,6 +41,10 @@ class LiveFeed:
         """Wait for a new comic, then land an answer for every id above the largest loaded one."""
         return self.fetch(pending_ids(raw, self.poll(largest_loaded_id(raw), attempts, pause_seconds)))
 
+    def fetch_loaded(self, raw: DataFrame) -> Load:
+        """Land a fresh answer for every loaded id, from which edits at the source can be found."""
+        return self.fetch(distinct_keys(raw.where(F.col("comic_id") >= 1), "comic_id").toDF("requested_id"))
+
     def poll(self, known_id: int, attempts: int = 1, pause_seconds: float = POLL_SECONDS) -> int:
         """Ask for the newest id until it exceeds ``known_id`` or the attempts are used up.
 
@@ -55,7 +60,7 @@ class LiveFeed:
             landed = self.polls.append(local_rows(self.polls.spark, [row], schemas.POLLS))
             head = with_announced_id(landed.read()).first()["announced_id"]
             if head is None:
-                raise FeedUnavailable(f"{self.head_url}: {answer.error or 'the answer announces no id'}")
+                raise JobFailure(f"{self.head_url}: {answer.error or 'the answer announces no id'}")
             if head > known_id:
                 break
         return head

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart import schemas
-from feedmart.errors import LoadBlocked
+from feedmart.errors import Verdict
 from feedmart.ingest.documents import is_valid, parse_polls, parse_responses, raw_rows
 from feedmart.ingest.feed import RESPONSE_ORDER, LandedFeed, first_responses
 from feedmart.ingest.feed_health import response_verdicts
@@ -29,7 +29,7 @@ PASSES = schema_of(round_no=INT, ids_requested=LONG, rows_loaded=LONG, ids_left=
 
 
 @dataclass(frozen=True)
-class LoadSummary:
+class LoadSummary(Verdict):
     """How a strict load went. ``failed_id`` is the smallest pending id without a valid document."""
 
     latest_loaded_before_run: int
@@ -43,9 +43,9 @@ class LoadSummary:
             return "failed"
         return "loaded" if self.rows_loaded else "nothing_new"
 
-    def raise_for_failure(self) -> None:
-        if self.failed_id is not None:
-            raise LoadBlocked(self.failed_id)
+    @property
+    def failure(self) -> str | None:
+        return None if self.failed_id is None else f"comic {self.failed_id} has no valid document; nothing was loaded"
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def load_pending(feed: LandedFeed, raw: AppendTable, load_name: str | None = Non
             summary = replace(summary, failed_id=first_missing)
         else:
             summary = replace(summary, rows_loaded=raw.append(valid, load_name).row_count)
-    log.log(logging.INFO if summary.failed_id is None else logging.WARNING, "%s: %s", summary.status, summary)
+    log.log(logging.WARNING if summary.failure else logging.INFO, "%s: %s", summary.status, summary)
     return summary
 
 

@@ -1,8 +1,10 @@
 """The runs from feed to checked model: the first one, and the scheduled one."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from feedmart.errors import ChecksFailed, JobFailure, LoadBlocked, NothingNew
+from feedmart.errors import Verdict
 from feedmart.ingest.feed import LandedFeed
 from feedmart.ingest.position import loaded_key_count
 from feedmart.plans.build import StoredModel
@@ -12,11 +14,12 @@ from feedmart.sources import files
 from feedmart.sources.ledger import Ledger
 from feedmart.sources.tables import AppendTable
 
-TASKS = ("load_raw", "refresh_staging", "refresh_dim", "refresh_fact", "run_all_checks")
+log = logging.getLogger(__name__)
+
 DONE, FAILED, BLOCKED = "done", "failed", "blocked"
 
 # A task's row count, and why it failed if it did.
-_Outcome = tuple[int, JobFailure | None]
+_Outcome = tuple[int, str | None]
 
 
 def set_up(
@@ -41,15 +44,14 @@ class TaskResult:
 
 
 @dataclass(frozen=True)
-class RunReport:
+class RunReport(Verdict):
     """The state of a run's tasks, in their order."""
 
     tasks: list[TaskResult]
 
-    def raise_for_failure(self) -> None:
-        for result in self.tasks:
-            if result.status == FAILED:
-                raise JobFailure(f"{result.task}: {result.failure}")
+    @property
+    def failure(self) -> str | None:
+        return next((f"{result.task}: {result.failure}" for result in self.tasks if result.failure), None)
 
 
 @dataclass(frozen=True)
@@ -65,32 +67,47 @@ class ScheduledRun:
     model: StoredModel
     run_id: str
 
-    def run(self, last_task: str = TASKS[-1]) -> RunReport:
-        """Make one attempt, up to ``last_task``. A failed task blocks those after it."""
-        ledger = Ledger(self.raw.spark, files.join(self.model.folder, "runs", self.run_id))
-        records = [TaskResult(**ledger.read(number)) for number in ledger.numbers()]
-        attempt = max((record.attempt for record in records), default=0) + 1
-        done = {record.task for record in records if record.status == DONE}
-        steps = (self._load_raw, self._refresh_staging, self._refresh_dim, self._refresh_fact, self._check)
-
-        for task, step in list(zip(TASKS, steps, strict=True))[len(done) : TASKS.index(last_task) + 1]:
-            row_count, failure = step()
-            records.append(TaskResult(task, FAILED if failure else DONE, attempt, row_count, failure and str(failure)))
-            ledger.write(len(records), asdict(records[-1]))
-            if failure:
+    def run(self, last_task: str | None = None) -> RunReport:
+        """Make one attempt, to the end or up to ``last_task``. A failed task blocks those after it."""
+        ledger = Ledger(self.raw.spark, files.join(self.model.folder, "runs", files.safe_name(self._name)))
+        results = [TaskResult(**ledger.read(number)) for number in ledger.numbers()]
+        attempt = max((result.attempt for result in results), default=0) + 1
+        done = {result.task for result in results if result.status == DONE}
+
+        for task, step in self._tasks.items():
+            if task not in done:
+                row_count, failure = step()
+                results.append(TaskResult(task, FAILED if failure else DONE, attempt, row_count, failure))
+                ledger.write(len(results), asdict(results[-1]))
+                log.info("%s: %s", self._name, results[-1])
+                if failure:
+                    break
+            if task == last_task:
                 break
-        latest = {record.task: record for record in records}
-        return RunReport([latest.get(task, TaskResult(task)) for task in TASKS])
+        latest = {result.task: result for result in results}
+        return RunReport([latest.get(task, TaskResult(task)) for task in self._tasks])
+
+    @property
+    def _name(self) -> str:
+        return f"run-{self.run_id}"
+
+    @property
+    def _tasks(self) -> dict[str, Callable[[], _Outcome]]:
+        return {
+            "load_raw": self._load_raw,
+            "refresh_staging": self._refresh_staging,
+            "refresh_dim": self._refresh_dim,
+            "refresh_fact": self._refresh_fact,
+            "run_all_checks": self._run_all_checks,
+        }
 
     def _load_raw(self) -> _Outcome:
-        load_name, failure = f"run-{self.run_id}", None
+        failure = None
         # The load can be in the table although the attempt was stopped before recording it.
-        if not self.raw.has_load(load_name):
-            summary = load_pending(self.feed, self.raw, load_name)
-            if summary.failed_id is not None:
-                failure = LoadBlocked(summary.failed_id)
-            elif not summary.rows_loaded:
-                failure = NothingNew(f"the feed has no comic above {summary.latest_loaded_before_run}")
+        if not self.raw.has_load(self._name):
+            summary = load_pending(self.feed, self.raw, self._name)
+            if not summary.rows_loaded:
+                failure = summary.failure or f"the feed has no comic above {summary.latest_loaded_before_run}"
         return self.raw.read().count(), failure
 
     def _refresh_staging(self) -> _Outcome:
@@ -105,6 +122,6 @@ class ScheduledRun:
     def _refresh_fact(self) -> _Outcome:
         return self.model.refresh_fact().count(), None
 
-    def _check(self) -> _Outcome:
-        failures = self.model.check().failures
-        return sum(failures.values()), ChecksFailed(failures) if failures else None
+    def _run_all_checks(self) -> _Outcome:
+        report = self.model.check()
+        return sum(report.failures.values()), report.failure

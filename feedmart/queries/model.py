@@ -111,17 +111,6 @@ def publish_view(spark: SparkSession, folder: str) -> DataFrame:
 PUBLISH_VIEW_SQL = f"WITH {sql.MODEL} {sql.OVERVIEW}"
 
 
-def replace_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A table that held the stored dimension, after a full refresh from the raw table."""
-    data = Dataset(spark, folder)
-    model = data.working_model()
-    model.dim.replace(data.dim)
-    return model.refresh_dim(star.staging(data.raw))
-
-
-REPLACE_TABLE_SQL = BUILD_DIMENSION_SQL
-
-
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The latest fetch of each comic, unchanged."""
     return star.latest_fetches(Dataset(spark, folder).raw)

@@ -8,6 +8,7 @@ from feedmart.queries import shared_sql as sql
 from feedmart.queries.dataset import Dataset
 from feedmart.queries.model import BUILD_STAGING_SQL
 from feedmart.reports import rankings, schedule, trends
+from feedmart.sources import tables
 
 _VALUED_PAIRS = f"""{sql.PAIRS},
 valued AS (SELECT *, {sql.two_decimals("views", "cost_eur")} AS views_per_euro FROM pairs)"""
@@ -28,6 +29,15 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 STAR_JOIN_SQL = f"WITH {sql.PAIRS} SELECT comic_id, title, title_letter_count, views, review_score, cost_eur FROM pairs"
 
 
+def replace_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The joined model, stored as a table of its own by a full refresh and read back."""
+    data = Dataset(spark, folder)
+    return tables.replace_table(rankings.star_join(*data.star), data.output("joined_model"))
+
+
+REPLACE_TABLE_SQL = STAR_JOIN_SQL
+
+
 def preview_model(spark: SparkSession, folder: str) -> DataFrame:
     """Any ten rows of the joined model."""
     return rankings.preview(*Dataset(spark, folder).star)

@@ -83,7 +83,7 @@ class BlockTable:
         changes = changes.select(*self.schema.names)
         blocks = self.blocks_of(changes)
         stored = self.read_blocks(blocks)
-        if stored.inputFiles():
+        if self._stored.folders_of(blocks):
             self._stored.rewrite_partitions(self.with_block(combine(stored, changes)), blocks)
         elif blocks:
             self.replace_blocks(combine(stored, changes))

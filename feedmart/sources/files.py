@@ -4,12 +4,19 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 join = posixpath.join
 
 
+def safe_name(name: str) -> str:
+    """Any text as the name of one file. Slashes, colons and wildcards mean something to Hadoop."""
+    return quote(name, safe="")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -20,8 +27,11 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # A table can have very many files. As one text, their names take one call into the JVM.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = map(posixpath.basename, listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -72,6 +82,11 @@ def draft_for(spark: SparkSession, path: str) -> Iterator[str]:
         yield join(folder, "content")
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the path, and the path as Hadoop takes it."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

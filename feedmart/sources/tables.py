@@ -122,7 +122,7 @@ class AppendTable:
         return Load(self, name, row_count)
 
     def _load_path(self, name: str) -> str:
-        return files.join(self.path, f"load={name}")
+        return files.join(self.path, f"load={files.safe_name(name)}")
 
 
 @dataclass(frozen=True)
@@ -143,14 +143,18 @@ class PartitionedTable(Table):
 
     partition_by: str
 
+    def folders_of(self, values: Iterable[int | None]) -> list[str]:
+        """The folders that exist for these partitions."""
+        wanted = {self._folder_name(value) for value in values}
+        return [files.join(self.path, name) for name in files.visible_names(self.spark, self.path) if name in wanted]
+
     def read_partitions(self, values: Iterable[int | None]) -> DataFrame:
         """The rows of these partitions. The files of the others are not even listed."""
-        wanted = {self._folder_name(value) for value in values}
-        stored = wanted.intersection(files.visible_names(self.spark, self.path))
-        if not stored:
+        folders = self.folders_of(values)
+        if not folders:
             return scan(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(files.join(self.path, name) for name in stored)).select(*self.schema.names)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         self._refuse_other_content()

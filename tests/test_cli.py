@@ -12,9 +12,9 @@ from tests.support.rows import document, values
 def run(spark, capsys):
     """Run a command, and give its exit status and its printed summary."""
 
-    def run(command, *flags, **options):
+    def run(command, **options):
         arguments = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-        status = cli.main([command, *flags, *arguments], spark)
+        status = cli.main([command, *arguments], spark)
         printed = capsys.readouterr()
         return status, json.loads(printed.out or "{}") | ({"stderr": printed.err} if status else {})
 
@@ -30,7 +30,7 @@ def test_from_a_live_feed_to_published_reports(spark, run, tmp_path):
     tables, model = {name: tmp_path / name for name in ("responses", "polls", "raw")}, tmp_path / "model"
     publish(1)
     publish(3)
-    assert run("fetch", "--all-absent", **feed, **tables, tasks=2) == (0, {"responses_landed": 3})
+    assert run("fetch", ids="absent", **feed, **tables, tasks=2) == (0, {"responses_landed": 3})
     assert run("set-up", **tables, model=model, rejects=tmp_path / "rejects") == (0, {"failed_checks": {}})
 
     status, summary = run("refresh", **tables, model=model, run_id="monday")

@@ -7,7 +7,7 @@ from urllib.error import HTTPError
 import pytest
 
 from feedmart import schemas
-from feedmart.errors import FeedUnavailable, LoadBlocked
+from feedmart.errors import JobFailure
 from feedmart.ingest.feed import LandedFeed
 from feedmart.ingest.polling import run_outcomes
 from feedmart.plans import inserts, loads
@@ -44,7 +44,7 @@ def test_a_strict_load_ignores_gaps_below_the_mark(spark, raw):
 def test_one_bad_id_stops_a_strict_load_and_the_smallest_is_named(spark, raw, answers_to_7):
     written = data_files(raw.path)
     summary = loads.load_pending(feed_of(spark, 9, [response(6), *answers_to_7, response(8)]), raw)
-    with pytest.raises(LoadBlocked, match="comic 7"):
+    with pytest.raises(JobFailure, match="comic 7"):
         summary.raise_for_failure()
     assert (summary.status, data_files(raw.path)) == ("failed", written)
 
@@ -135,6 +135,10 @@ def test_a_live_fetch_lands_one_answer_per_absent_id_for_the_backfill(live, raw,
     assert len(set(values(live.responses.read(), "response_id"))) == 5
 
 
+def test_loaded_ids_can_be_fetched_again(live, raw):
+    assert values(live.fetch_loaded(raw.read()).read(), "body") == [document(n) for n in (1, 2, 5)]
+
+
 def test_polling_waits_until_a_new_comic_appears(live, raw, mirror):
     (mirror / "head.json").write_text(document(5))
     assert live.fetch_pending(raw.read(), attempts=2, pause_seconds=0).row_count == 0
@@ -147,7 +151,7 @@ def test_polling_waits_until_a_new_comic_appears(live, raw, mirror):
 
 def test_an_unreadable_head_ends_the_fetch_but_is_landed(live, raw, mirror):
     (mirror / "head.json").write_bytes(b"\xff not text")
-    with pytest.raises(FeedUnavailable):
+    with pytest.raises(JobFailure, match="head.json"):
         live.fetch_absent(raw.read())
     assert (live.polls.read().count(), live.responses.read().count()) == (1, 0)
 

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 
 from feedmart import schemas
-from feedmart.errors import ChecksFailed, JobFailure
+from feedmart.errors import JobFailure
 from feedmart.model import star
 from feedmart.plans import maintenance, publish
 from feedmart.plans.build import STAGING_VIEW, StoredModel
@@ -43,7 +43,7 @@ def statuses(report):
 def test_a_rebuild_replaces_the_model_and_failed_checks_undo_nothing(spark, model):
     model.rebuild(frame(spark, schemas.RAW, [fetch(99)])).raise_for_failure()
     raw = frame(spark, schemas.RAW, [fetch(1, " "), fetch(2, None)])
-    with pytest.raises(ChecksFailed, match=r"^failed checks: dim.null_title \(1\)$"):
+    with pytest.raises(JobFailure, match=r"^failed checks: dim.null_title \(1\)$"):
         model.rebuild(raw).raise_for_failure()
     assert_built_from(model, raw)
     assert (model.check_report.read().count(), values(spark.table(STAGING_VIEW), "title")) == (12, [None, ""])
@@ -60,7 +60,7 @@ def test_setting_up_twice_loads_each_comic_once(spark, model, tmp_path):
 @pytest.fixture
 def run(spark, model, tmp_path):
     feed = feed_of(spark, 3, map(response, (2, 3)))
-    return ScheduledRun(feed, raw_table(spark, tmp_path, [fetch(1)]), model, run_id="monday")
+    return ScheduledRun(feed, raw_table(spark, tmp_path, [fetch(1)]), model, run_id="daily/2025-01-06T09:00:00+00:00")
 
 
 def test_a_run_that_crashed_between_its_load_and_the_record_of_it_goes_on(run):
