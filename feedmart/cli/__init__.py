@@ -5,7 +5,8 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 
 from pyspark.sql import SparkSession
 
@@ -18,12 +19,12 @@ COMMANDS = (*batch.COMMANDS, *streams.COMMANDS)
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    command = options.pop("command")
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedmart").setLevel(logging.INFO)
+    spark = spark or build_session(f"feedmart {options.command.__name__}")
     try:
-        command(spark or build_session(f"feedmart {command.__name__}"), **options)
+        _call(options.command, vars(options) | {"spark": spark})
     except JobFailure as failure:
         print(f"failed: {failure}", file=sys.stderr)
         return 1
@@ -34,26 +35,40 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        summary = command.__doc__.partition("\n")[0]
-        _add_options(commands.add_parser(_dashed(command.__name__), help=summary, description=command.__doc__), command)
+        command_parser = commands.add_parser(_dashed(command.__name__), help=command.__doc__)
+        command_parser.description = command.__doc__
+        command_parser.set_defaults(command=command)
+        _add_options(command_parser, command)
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    """Make an option of each parameter after the session; its annotation gives type and help."""
-    parser.set_defaults(command=command)
-    for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-        kind, explanation = typing.get_args(parameter.annotation)
-        if kind is bool:
-            reading = {"action": "store_true"}
-        elif typing.get_origin(kind) is typing.Literal:
-            reading = {"choices": typing.get_args(kind)}
-        else:
-            reading = {"type": int if kind in (int, int | None) else str}
-        required = parameter.default is parameter.empty
-        parser.add_argument(
-            f"--{_dashed(name)}", **reading, required=required, default=parameter.default, help=explanation
-        )
+def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
+    """Make an option of each ``Annotated[type, help]`` parameter. A dataclass is a group of them."""
+    for name, parameter in inspect.signature(target).parameters.items():
+        if is_dataclass(parameter.annotation):
+            _add_options(parser, parameter.annotation)
+        elif parameter.annotation is not SparkSession:
+            kind, explanation = typing.get_args(parameter.annotation)
+            required = parameter.default is parameter.empty
+            parser.add_argument(
+                f"--{_dashed(name)}", **_reading(kind), required=required, default=parameter.default, help=explanation
+            )
+
+
+def _reading(kind: type) -> dict[str, object]:
+    if kind is bool:
+        return {"action": "store_true"}
+    if typing.get_origin(kind) is typing.Literal:
+        return {"choices": typing.get_args(kind)}
+    return {"type": int if kind in (int, int | None) else str}
+
+
+def _call(target: Callable, values: Mapping[str, object]) -> object:
+    arguments = {
+        name: _call(parameter.annotation, values) if is_dataclass(parameter.annotation) else values[name]
+        for name, parameter in inspect.signature(target).parameters.items()
+    }
+    return target(**arguments)
 
 
 def _dashed(name: str) -> str:

@@ -7,35 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import queries, schemas
 from feedmart.cli.options import (
-    Blocks,
-    CountCharacters,
-    Model,
+    FeedOptions,
+    ModelOptions,
     Output,
     Polls,
     Raw,
     Rejects,
     Responses,
-    RunId,
-    dim_and_fact,
-    landed_feed,
     raw_rows,
     raw_table,
-    stored_model,
     summarise,
 )
 from feedmart.errors import JobFailure
+from feedmart.functions.arithmetic import sum_or_zero
 from feedmart.ingest.polling import POLL_SECONDS
+from feedmart.ingest.position import absent_ranges, load_position
 from feedmart.model import history, star
 from feedmart.plans import checks, inserts, loads, maintenance, publish
 from feedmart.plans import refresh as runs
-from feedmart.plans.build import StoredModel
 from feedmart.plans.fetch import LiveFeed
 from feedmart.plans.views import open_for_sql
 from feedmart.reports.forecast import backtest_cost_forecast
-from feedmart.sources.blocks import IDS_PER_BLOCK
 from feedmart.sources.json_lines import write_json_lines
 from feedmart.sources.tables import AppendTable, replace_table, scan
 
+RunId = Annotated[str, "a name for this run; give the same one to resume it"]
 Untyped = Annotated[str, "the table of untyped rows"]
 OutputOrScreen = Annotated[str | None, "where to write the result; without it, the first rows are shown"]
 NewFetches = Annotated[str, "the newly fetched raw rows, such as the folder of one load"]
@@ -66,56 +62,44 @@ def fetch(
     summarise(responses_landed=landed.row_count)
 
 
-def set_up(
-    spark: SparkSession,
-    responses: Responses,
-    polls: Polls,
-    raw: Raw,
-    model: Model,
-    rejects: Rejects,
-    ids_per_block: Blocks = None,
-    count_characters: CountCharacters = False,
-) -> None:
+def status(spark: SparkSession, polls: Polls, raw: Raw) -> None:
+    """Show where the load stands against the feed, and how many ids only a backfill can fetch."""
+    loaded = raw_table(spark, raw).read()
+    standing = load_position(loaded, scan(spark, schemas.POLLS, polls)).first()
+    gaps = absent_ranges(loaded, standing["head"]).where("below_mark")
+    summarise(**standing.asDict(), ids_in_gaps=gaps.agg(sum_or_zero("missing_count")).first()[0])
+
+
+def set_up(spark: SparkSession, feed: FeedOptions, raw: Raw, model: ModelOptions, rejects: Rejects) -> None:
     """Start from nothing: trial insert, backfill, model and checks."""
-    target = stored_model(spark, model, ids_per_block, count_characters)
-    _conclude(runs.set_up(landed_feed(spark, responses, polls), raw_table(spark, raw), target, rejects))
+    _conclude(runs.set_up(feed.landed, raw_table(spark, raw), model.stored, rejects))
 
 
-def refresh(
-    spark: SparkSession,
-    responses: Responses,
-    polls: Polls,
-    raw: Raw,
-    model: Model,
-    run_id: RunId,
-    ids_per_block: Blocks = None,
-    count_characters: CountCharacters = False,
-) -> None:
+def refresh(spark: SparkSession, feed: FeedOptions, raw: Raw, model: ModelOptions, run_id: RunId) -> None:
     """The scheduled run: load the new comics, rebuild the model and check it."""
-    target = stored_model(spark, model, ids_per_block, count_characters)
-    report = runs.ScheduledRun(landed_feed(spark, responses, polls), raw_table(spark, raw), target, run_id).run()
+    report = runs.ScheduledRun(feed.landed, raw_table(spark, raw), model.stored, run_id).run()
     summarise(**asdict(report))
     report.raise_for_failure()
 
 
-def load(spark: SparkSession, responses: Responses, polls: Polls, raw: Raw) -> None:
+def load(spark: SparkSession, feed: FeedOptions, raw: Raw) -> None:
     """Append all comics above the largest loaded id, or none if one is bad."""
-    summary = loads.load_pending(landed_feed(spark, responses, polls), raw_table(spark, raw))
+    summary = loads.load_pending(feed.landed, raw_table(spark, raw))
     summarise(status=summary.status, **asdict(summary))
     summary.raise_for_failure()
 
 
-def backfill(spark: SparkSession, responses: Responses, polls: Polls, raw: Raw, rejects: Rejects) -> None:
+def backfill(spark: SparkSession, feed: FeedOptions, raw: Raw, rejects: Rejects) -> None:
     """Append every absent comic that has a valid document, and list the others."""
-    result = loads.backfill(landed_feed(spark, responses, polls), raw_table(spark, raw), rejects)
+    result = loads.backfill(feed.landed, raw_table(spark, raw), rejects)
     summarise(rows_loaded=result.load.row_count, ids_skipped=result.rejects.count())
 
 
 def backfill_until_stable(
-    spark: SparkSession, responses: Responses, polls: Polls, raw: Raw, open_ids: Annotated[str, "the ids left open"]
+    spark: SparkSession, feed: FeedOptions, raw: Raw, open_ids: Annotated[str, "where to write the ids left open"]
 ) -> None:
     """Repeat the backfill with each id's next response until a pass loads nothing."""
-    passes = loads.backfill_until_stable(landed_feed(spark, responses, polls), raw_table(spark, raw), open_ids)
+    passes = loads.backfill_until_stable(feed.landed, raw_table(spark, raw), open_ids)
     summarise(passes=[row.asDict() for row in passes.collect()])
 
 
@@ -149,22 +133,14 @@ def import_json(spark: SparkSession, files: Annotated[str, "a folder of load fil
     summarise(rows_loaded=inserts.import_json_lines(files, raw_table(spark, raw)).row_count)
 
 
-def rebuild(
-    spark: SparkSession, raw: Raw, model: Model, ids_per_block: Blocks = None, count_characters: CountCharacters = False
-) -> None:
+def rebuild(spark: SparkSession, raw: Raw, model: ModelOptions) -> None:
     """Replace dimension and fact from the raw table, then check them."""
-    _conclude(stored_model(spark, model, ids_per_block, count_characters).rebuild(raw_rows(spark, raw)))
+    _conclude(model.stored.rebuild(raw_rows(spark, raw)))
 
 
-def merge(
-    spark: SparkSession,
-    new_fetches: NewFetches,
-    model: Model,
-    ids_per_block: Blocks = IDS_PER_BLOCK,
-    count_characters: CountCharacters = False,
-) -> None:
+def merge(spark: SparkSession, new_fetches: NewFetches, model: ModelOptions) -> None:
     """Merge new fetches into a model that was built with --ids-per-block."""
-    changes = stored_model(spark, model, ids_per_block, count_characters).merge(raw_rows(spark, new_fetches))
+    changes = model.mergeable.merge(raw_rows(spark, new_fetches))
     summarise(**dict(changes.groupBy("action").count().collect()))
 
 
@@ -187,9 +163,9 @@ def write_history(spark: SparkSession, raw: Raw, output: Output) -> None:
     summarise(versions=replace_table(history.comic_versions(raw_rows(spark, raw)), output).count())
 
 
-def check(spark: SparkSession, model: Model, output: Output) -> None:
+def check(spark: SparkSession, model: ModelOptions, output: Output) -> None:
     """Run the twelve checks on a model, and fail if one does."""
-    _conclude(checks.check_model(*dim_and_fact(spark, model), output))
+    _conclude(checks.check_model(*model.dim_and_fact, output))
 
 
 def check_raw(spark: SparkSession, raw: Raw, output: Output) -> None:
@@ -197,15 +173,15 @@ def check_raw(spark: SparkSession, raw: Raw, output: Output) -> None:
     _conclude(checks.check_raw(raw_rows(spark, raw), output))
 
 
-def quarantine(spark: SparkSession, model: Model, output: Output) -> None:
+def quarantine(spark: SparkSession, model: ModelOptions, output: Output) -> None:
     """Split a model into its passing and its failing rows."""
-    dim, fact = checks.quarantine_model(*dim_and_fact(spark, model), output)
+    dim, fact = checks.quarantine_model(*model.dim_and_fact, output)
     summarise(dim_rows_quarantined=dim.quarantined.count(), fact_rows_quarantined=fact.quarantined.count())
 
 
-def publish_reports(spark: SparkSession, model: Model, output: Output) -> None:
+def publish_reports(spark: SparkSession, model: ModelOptions, output: Output) -> None:
     """Write the seven business reports, each to a folder of its own."""
-    summarise(reports=list(publish.publish_reports(*dim_and_fact(spark, model), output)))
+    summarise(reports=list(publish.publish_reports(*model.dim_and_fact, output)))
 
 
 def forecast(spark: SparkSession, raw: Raw, output: Output) -> None:
@@ -231,12 +207,12 @@ def query(
 def sql(
     spark: SparkSession,
     statement: Annotated[str, "Spark SQL over dim_comic and fact_comic_metrics"],
-    model: Model,
+    model: ModelOptions,
     raw: Annotated[str | None, "the raw table, to query raw_comics and staged_comics too"] = None,
     output: OutputOrScreen = None,
 ) -> None:
     """Ask a question of your own about a model."""
-    open_for_sql(StoredModel(spark, model), raw_rows(spark, raw) if raw else None)
+    open_for_sql(model.stored, raw_rows(spark, raw) if raw else None)
     _deliver(spark.sql(statement), output)
 
 
@@ -254,6 +230,7 @@ def _conclude(report: checks.CheckReport) -> None:
 
 COMMANDS = (
     fetch,
+    status,
     set_up,
     refresh,
     load,

@@ -1,52 +1,86 @@
 """The options that commands share, and the tables behind them."""
 
 import json
+from dataclasses import dataclass, replace
 from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedmart import schemas
 from feedmart.ingest.feed import LandedFeed
 from feedmart.model.star import CHARACTER_RULES, LETTER_RULES
 from feedmart.plans.build import StoredModel
+from feedmart.sources.blocks import IDS_PER_BLOCK
 from feedmart.sources.tables import AppendTable, scan
+from feedmart.streaming.runner import Progress, read_landed
 
 Raw = Annotated[str, "the raw table"]
 Responses = Annotated[str, "the table of landed responses"]
 Polls = Annotated[str, "the table of landed polls"]
-Model = Annotated[str, "the folder of dimension, fact and check report"]
 Rejects = Annotated[str, "the table to write rejected rows to"]
 Output = Annotated[str, "where to write the result"]
-RunId = Annotated[str, "a name for this run; give the same one to resume it"]
-Blocks = Annotated[int | None, "partition the model into blocks of this many ids, which allows merges"]
-CountCharacters = Annotated[bool, "use the alternative rules, under which every character of a title is paid for"]
-Landing = Annotated[str, "the folder in which files land"]
-ProgressFolder = Annotated[str, "a folder of this job's own, from which it resumes"]
-Interval = Annotated[str | None, "run until stopped, with a batch every so often, such as '30 minutes'"]
-BatchBytes = Annotated[int | None, "read at most about this many bytes per batch"]
 
 
-def raw_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, schemas.RAW)
+@dataclass(frozen=True)
+class FeedOptions:
+    spark: SparkSession
+    responses: Responses
+    polls: Polls
 
+    @property
+    def landed(self) -> LandedFeed:
+        responses = AppendTable(self.spark, self.responses, schemas.RESPONSES)
+        return LandedFeed(responses.read(), scan(self.spark, schemas.POLLS, self.polls))
 
-def raw_rows(spark: SparkSession, path: str) -> DataFrame:
-    """A raw table that has to exist. A mistyped path must not replace a model by an empty one."""
-    return scan(spark, schemas.RAW, path)
 
+@dataclass(frozen=True)
+class ModelOptions:
+    spark: SparkSession
+    model: Annotated[str, "the folder of dimension, fact and check report"]
+    database: Annotated[str | None, "keep dimension and fact as bucketed tables of this catalog database"] = None
+    ids_per_block: Annotated[int | None, "keep them in blocks of this many ids, which allows merges"] = None
+    count_characters: Annotated[bool, "use the alternative rules, which pay for every character of a title"] = False
+
+    @property
+    def stored(self) -> StoredModel:
+        rules = CHARACTER_RULES if self.count_characters else LETTER_RULES
+        return StoredModel(self.spark, self.model, rules, self.ids_per_block, self.database)
+
+    @property
+    def mergeable(self) -> StoredModel:
+        return replace(self.stored, ids_per_block=self.ids_per_block or IDS_PER_BLOCK)
+
+    @property
+    def dim_and_fact(self) -> tuple[DataFrame, DataFrame]:
+        """The two tables, which have to exist. Reading them does not need their block size."""
+        existing = replace(self.stored, ids_per_block=None)
+        return existing.dim.read(), existing.fact.read()
 
-def landed_feed(spark: SparkSession, responses: str, polls: str) -> LandedFeed:
-    return LandedFeed(AppendTable(spark, responses, schemas.RESPONSES).read(), scan(spark, schemas.POLLS, polls))
 
+@dataclass(frozen=True)
+class StreamOptions:
+    spark: SparkSession
+    progress: Annotated[str, "a folder of this job's own, from which it resumes"]
+    interval: Annotated[str | None, "run until stopped, with a batch every so often, such as '30 minutes'"] = None
+    batch_bytes: Annotated[int | None, "read at most about this many bytes per batch"] = None
+    state_block: Annotated[int, "how many ids share a block of the job's own tables"] = IDS_PER_BLOCK
 
-def stored_model(spark: SparkSession, folder: str, ids_per_block: int | None, count_characters: bool) -> StoredModel:
-    return StoredModel(spark, folder, CHARACTER_RULES if count_characters else LETTER_RULES, ids_per_block)
+    @property
+    def kept_progress(self) -> Progress:
+        return Progress(self.spark, self.progress, self.interval, self.state_block)
 
+    def read(self, folder: str, schema: StructType) -> DataFrame:
+        return read_landed(self.spark, folder, schema, self.batch_bytes)
 
-def dim_and_fact(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The two tables of an existing model, whether or not they are stored in blocks."""
-    model = StoredModel(spark, folder)
-    return model.dim.read(), model.fact.read()
+
+def raw_table(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(spark, path, schemas.RAW)
+
+
+def raw_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A raw table that has to exist. A mistyped path must not replace a model by an empty one."""
+    return scan(spark, schemas.RAW, path)
 
 
 def summarise(**figures: object) -> None:

@@ -1,166 +1,86 @@
 """The commands that run a stream job. Without --interval, one ends when it has caught up."""
 
+from typing import Annotated
+
 from pyspark.sql import SparkSession
 
 from feedmart import schemas
 from feedmart.cli.options import (
-    BatchBytes,
-    Blocks,
-    CountCharacters,
-    Interval,
-    Landing,
-    Model,
+    ModelOptions,
     Output,
     Polls,
-    ProgressFolder,
     Raw,
     Rejects,
     Responses,
+    StreamOptions,
     raw_table,
-    stored_model,
     summarise,
 )
-from feedmart.plans.build import StoredModel
-from feedmart.sources.blocks import IDS_PER_BLOCK
 from feedmart.sources.tables import AppendTable
 from feedmart.streaming.checks import LiveFactChecks
 from feedmart.streaming.loads import ContinuousBackfill, OrderedIngest
 from feedmart.streaming.model import LiveModel, LiveTopByCost, LiveYearlyTrend
 from feedmart.streaming.monitors import FetchHealth, FetchLag, PollWaits
-from feedmart.streaming.runner import Progress, read_landed
+
+Landing = Annotated[str, "the folder in which files land"]
 
 
-def stream_ingest(
-    spark: SparkSession,
-    landing: Landing,
-    raw: Raw,
-    progress: ProgressFolder,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+def stream_ingest(spark: SparkSession, landing: Landing, raw: Raw, stream: StreamOptions) -> None:
     """Append new comics as their responses land, never skipping one."""
-    job = OrderedIngest(raw_table(spark, raw), Progress(spark, progress, interval))
-    job.start(read_landed(spark, landing, schemas.RESPONSES, batch_bytes)).awaitTermination()
+    job = OrderedIngest(raw_table(spark, raw), stream.kept_progress)
+    job.start(stream.read(landing, schemas.RESPONSES)).awaitTermination()
     summarise(blocking_id=job.blocking_id())
 
 
-def stream_backfill(
-    spark: SparkSession,
-    landing: Landing,
-    raw: Raw,
-    rejects: Rejects,
-    progress: ProgressFolder,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+def stream_backfill(spark: SparkSession, landing: Landing, raw: Raw, rejects: Rejects, stream: StreamOptions) -> None:
     """Fill gaps as responses land, and quarantine the invalid ones."""
     quarantine = AppendTable(spark, rejects, schemas.REJECTS)
-    job = ContinuousBackfill(raw_table(spark, raw), quarantine, Progress(spark, progress, interval))
-    job.start(read_landed(spark, landing, schemas.RESPONSES, batch_bytes)).awaitTermination()
+    job = ContinuousBackfill(raw_table(spark, raw), quarantine, stream.kept_progress)
+    job.start(stream.read(landing, schemas.RESPONSES)).awaitTermination()
     summarise(responses_quarantined=quarantine.read().count())
 
 
-def stream_model(
-    spark: SparkSession,
-    raw: Raw,
-    model: Model,
-    progress: ProgressFolder,
-    ids_per_block: Blocks = IDS_PER_BLOCK,
-    count_characters: CountCharacters = False,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+def stream_model(raw: Raw, model: ModelOptions, stream: StreamOptions) -> None:
     """Upsert dimension and fact as rows are appended to the raw table."""
-    job = LiveModel(stored_model(spark, model, ids_per_block, count_characters), Progress(spark, progress, interval))
-    job.start(read_landed(spark, raw, schemas.RAW, batch_bytes)).awaitTermination()
-    summarise(written=model)
-
-
-def stream_trend(
-    spark: SparkSession,
-    raw: Raw,
-    output: Output,
-    progress: ProgressFolder,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+    LiveModel(model.mergeable, stream.kept_progress).start(stream.read(raw, schemas.RAW)).awaitTermination()
+    summarise(written=model.model)
+
+
+def stream_trend(raw: Raw, output: Output, stream: StreamOptions) -> None:
     """Keep the count and cost of comics per year current."""
-    job = LiveYearlyTrend(output, Progress(spark, progress, interval))
-    job.start(read_landed(spark, raw, schemas.RAW, batch_bytes)).awaitTermination()
+    LiveYearlyTrend(output, stream.kept_progress).start(stream.read(raw, schemas.RAW)).awaitTermination()
     summarise(written=output)
 
 
-def stream_top_by_cost(
-    spark: SparkSession,
-    raw: Raw,
-    output: Output,
-    progress: ProgressFolder,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+def stream_top_by_cost(raw: Raw, output: Output, stream: StreamOptions) -> None:
     """Keep the list of the ten most expensive comics current."""
-    job = LiveTopByCost(output, Progress(spark, progress, interval))
-    job.start(read_landed(spark, raw, schemas.RAW, batch_bytes)).awaitTermination()
+    LiveTopByCost(output, stream.kept_progress).start(stream.read(raw, schemas.RAW)).awaitTermination()
     summarise(written=output)
 
 
-def stream_checks(
-    spark: SparkSession,
-    landing: Landing,
-    model: Model,
-    output: Output,
-    progress: ProgressFolder,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+def stream_checks(landing: Landing, model: ModelOptions, output: Output, stream: StreamOptions) -> None:
     """Check fact rows against a model's dimension as they land."""
-    job = LiveFactChecks(StoredModel(spark, model).dim.read(), output, Progress(spark, progress, interval))
-    job.start(read_landed(spark, landing, schemas.FACT, batch_bytes)).awaitTermination()
+    job = LiveFactChecks(model.stored.dim.read(), output, stream.kept_progress)
+    job.start(stream.read(landing, schemas.FACT)).awaitTermination()
     summarise(**dict(job.table.read().collect()))
 
 
-def stream_health(
-    spark: SparkSession,
-    responses: Responses,
-    output: Output,
-    progress: ProgressFolder,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+def stream_health(responses: Responses, output: Output, stream: StreamOptions) -> None:
     """Keep daily counts of valid, failed and malformed responses."""
-    job = FetchHealth(output, Progress(spark, progress, interval))
-    job.start(read_landed(spark, responses, schemas.RESPONSES, batch_bytes)).awaitTermination()
+    FetchHealth(output, stream.kept_progress).start(stream.read(responses, schemas.RESPONSES)).awaitTermination()
     summarise(written=output)
 
 
-def stream_waits(
-    spark: SparkSession,
-    polls: Polls,
-    output: Output,
-    progress: ProgressFolder,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+def stream_waits(polls: Polls, output: Output, stream: StreamOptions) -> None:
     """Keep a table of the stretches in which polling saw nothing new."""
-    job = PollWaits(output, Progress(spark, progress, interval))
-    job.start(read_landed(spark, polls, schemas.POLLS, batch_bytes)).awaitTermination()
+    PollWaits(output, stream.kept_progress).start(stream.read(polls, schemas.POLLS)).awaitTermination()
     summarise(written=output)
 
 
-def stream_lag(
-    spark: SparkSession,
-    polls: Polls,
-    responses: Responses,
-    output: Output,
-    progress: ProgressFolder,
-    interval: Interval = None,
-    batch_bytes: BatchBytes = None,
-) -> None:
+def stream_lag(polls: Polls, responses: Responses, output: Output, stream: StreamOptions) -> None:
     """Keep a table of how long each new comic took from a poll to its fetch."""
-    FetchLag(output, Progress(spark, progress, interval)).start(
-        read_landed(spark, polls, schemas.POLLS, batch_bytes),
-        read_landed(spark, responses, schemas.RESPONSES, batch_bytes),
-    ).awaitTermination()
+    job = FetchLag(output, stream.kept_progress)
+    job.start(stream.read(polls, schemas.POLLS), stream.read(responses, schemas.RESPONSES)).awaitTermination()
     summarise(written=output)
 
 

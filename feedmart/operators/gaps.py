@@ -8,10 +8,13 @@ from feedmart.operators.joins import distinct_keys
 # A window of ``missing_ranges`` holds at most 2 ** 16 rows.
 LEVEL_BITS = 16
 
+_IDS_PER_TASK = 16_000_000
+
 
 def id_range(spark: SparkSession, first: int, last: int, name: str) -> DataFrame:
     """The ids from ``first`` to ``last``, inclusive; none if ``last`` is the smaller."""
-    return spark.range(first, max(first, last + 1)).toDF(name)
+    tasks = max(spark.sparkContext.defaultParallelism, (last - first) // _IDS_PER_TASK)
+    return spark.range(first, max(first, last + 1), numPartitions=tasks).toDF(name)
 
 
 def missing_ids(rows: DataFrame, key: str, first: int, last: int) -> DataFrame:

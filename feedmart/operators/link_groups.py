@@ -25,7 +25,10 @@ def link_anchors(links: DataFrame) -> DataFrame:
 
 
 def _hop(state: DataFrame) -> DataFrame:
-    """Let every node without an anchor take over what its target has seen."""
+    """Let every node without an anchor take over what its target has seen.
+
+    Both sides come straight from a checkpoint, so adaptive execution can split a hot target.
+    """
     searching = state.where(F.col("anchor").isNull()).alias("near")
     joined = searching.join(state.alias("far"), F.col("near.target") == F.col("far.node"), "left")
     chain_end = F.when(F.col("far.node").isNull(), F.col("near.target"))

@@ -13,31 +13,40 @@ from feedmart.plans.checks import MODEL_REPORT, CheckReport, check_model
 from feedmart.scratch import materialize
 from feedmart.sources import files
 from feedmart.sources.blocks import BlockTable
+from feedmart.sources.catalog import BucketedTable
 from feedmart.sources.tables import Table, publish_view
 
 STAGING_VIEW = "staged_comics"
+DIM_TABLE = "dim_comic"
+FACT_TABLE = "fact_comic_metrics"
 
 
 @dataclass(frozen=True)
 class StoredModel:
-    """The tables ``dim``, ``fact`` and ``check_report`` in one folder.
+    """The dimension, the fact and their check report, in one folder.
 
-    With ``ids_per_block``, dimension and fact are partitioned by ranges of ids. That costs a
-    rebuild one more shuffle, and is what allows ``merge``.
+    Dimension and fact are plain Parquet, unless one of two layouts is chosen. With ``database``
+    they are bucketed tables of that catalog database, which reports join without a shuffle. With
+    ``ids_per_block`` they are partitioned by ranges of ids, which is what allows ``merge``.
     """
 
     spark: SparkSession
     folder: str
     rules: ModelRules = LETTER_RULES
     ids_per_block: int | None = None
+    database: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.ids_per_block and self.database:
+            raise ValueError("a model is stored either in blocks of ids or in a database, not both")
 
     @property
     def dim(self) -> Table | BlockTable:
-        return self._table("dim", schemas.DIMENSION)
+        return self._table(DIM_TABLE, schemas.DIMENSION)
 
     @property
     def fact(self) -> Table | BlockTable:
-        return self._table("fact", schemas.FACT)
+        return self._table(FACT_TABLE, schemas.FACT)
 
     @property
     def check_report(self) -> Table:
@@ -92,6 +101,8 @@ class StoredModel:
 
     def _table(self, name: str, schema: StructType) -> Table | BlockTable:
         path = files.join(self.folder, name)
-        if self.ids_per_block is None:
-            return Table(self.spark, path, schema)
-        return BlockTable(self.spark, path, schema, KEY, self.ids_per_block)
+        if self.database:
+            return BucketedTable(self.spark, path, schema, f"{self.database}.{name}", KEY)
+        if self.ids_per_block:
+            return BlockTable(self.spark, path, schema, KEY, self.ids_per_block)
+        return Table(self.spark, path, schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from feedmart.functions.fingerprint import register_fingerprint
-from feedmart.plans.build import StoredModel
+from feedmart.plans.build import DIM_TABLE, FACT_TABLE, StoredModel
 from feedmart.sources.tables import publish_view
 
 
@@ -12,8 +12,8 @@ def open_for_sql(model: StoredModel, raw: DataFrame | None = None) -> None:
 
     With the raw rows, ``raw_comics`` and the staging view are published too.
     """
-    publish_view(model.dim.read(), "dim_comic")
-    publish_view(model.fact.read(), "fact_comic_metrics")
+    publish_view(model.dim.read(), DIM_TABLE)
+    publish_view(model.fact.read(), FACT_TABLE)
     register_fingerprint(model.spark, "farm_fingerprint")
     if raw is not None:
         model.refresh_staging(publish_view(raw, "raw_comics"))

@@ -51,12 +51,16 @@ class BlockTable:
         """All rows; none if nothing has been written yet."""
         return self._stored.read_or_empty().drop(self.block_column)
 
-    def read_blocks(self, blocks: list[int]) -> DataFrame:
-        """The rows of these blocks, for the table's writer: an interrupted merge is finished first."""
+    def recover(self) -> None:
+        """What the table's writer does before reading: check the layout, and finish an interrupted merge."""
         for name in files.visible_names(self.spark, self.path):
             if not name.startswith(f"{self.block_column}="):
                 raise ValueError(f"{self.path} is not stored in blocks of {self.ids_per_block} ids")
         self._stored.recover()
+
+    def read_blocks(self, blocks: list[int]) -> DataFrame:
+        """The rows of these blocks, for the table's writer."""
+        self.recover()
         return self._stored.read_partitions(blocks).drop(self.block_column)
 
     def replace(self, rows: DataFrame) -> DataFrame:

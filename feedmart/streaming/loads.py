@@ -62,14 +62,17 @@ class OrderedIngest:
             return
         next_id = self._positions.read(batch_id)["next_id"]
         not_loaded = F.col("requested_id") >= next_id
-        table = self.progress.table("waiting", _WAITING, "requested_id")
-        table.merge(
-            documents.where(not_loaded), lambda stored, new: first_responses(stored.where(not_loaded).union(new))
-        )
-        waiting = table.read().where(not_loaded)
-        blocking_id = first_missing_id(waiting, "requested_id", next_id)
+        waiting = self.progress.table("waiting", _WAITING, "requested_id")
+        waiting.recover()
+        at_hand = first_responses(waiting.read().union(documents).where(not_loaded))
+        blocking_id = first_missing_id(at_hand, "requested_id", next_id)
+        held_back = F.col("requested_id") > blocking_id
         if blocking_id > next_id:
-            self.raw.append(waiting.where(F.col("requested_id") < blocking_id), self.progress.load_name(batch_id))
+            self.raw.append(at_hand.where(~held_back), self.progress.load_name(batch_id))
+        # What this batch released stays in the table for now, in case the batch is run again.
+        waiting.merge(
+            documents.where(held_back), lambda stored, new: first_responses(stored.where(not_loaded).union(new))
+        )
         self._positions.write(batch_id + 1, {"next_id": blocking_id})
         log.info("batch %d loaded %d comics; the load waits for id %d", batch_id, blocking_id - next_id, blocking_id)
 

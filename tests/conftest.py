@@ -1,10 +1,13 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from feedmart.session import build_session
 from tests.support import hostile
+from tests.support.crashes import Saboteur
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -36,6 +40,12 @@ def hostile_folder(tmp_path_factory):
     return hostile.write_dataset(tmp_path_factory.mktemp("hostile"), hostile.make_tables(seed=7))
 
 
+@pytest.fixture(scope="module")
+def saboteur():
+    with Saboteur().watching() as watching:
+        yield watching
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -55,3 +65,33 @@ def configure(spark):
 def as_if_large(configure):
     """Plan small rows like large ones: nothing is broadcast unasked, and no partitions are merged."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory):
+    """Run the module's selected tests at the same time. On rows this few, one alone leaves the cores idle.
+
+    Such tests may take their parameters, ``tmp_path``, and fixtures of module or session scope.
+    """
+
+    def argument(test, name):
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if name in parameters:
+            return parameters[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    def start(test):
+        names = inspect.signature(test.function).parameters
+        return pool.submit(test.function, *(argument(test, name) for name in names))
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {test: start(test) for test in request.session.items if test.module is request.module}
+        pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that runs side by side with others has been started already; wait for its outcome."""
+    if "side_by_side" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["side_by_side"][pyfuncitem].result()
+    return True

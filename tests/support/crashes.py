@@ -1,6 +1,8 @@
 """Stopping a job at each of its writes in turn."""
 
 import re
+from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 from pyspark.errors import StreamingQueryException
@@ -13,27 +15,37 @@ class Crash(Exception):
     """Stands for the loss of the whole application."""
 
 
-def finish_despite_crashes(job):
-    """Start the job again and again until it ends. It crashes after its first write or rename to any path."""
-    reached = set()
+class Saboteur:
+    """Crashes a job after its first write or rename to each path below the job's folder."""
 
-    def crashing(step):
-        def run(*arguments):
-            step(*arguments)
-            path = re.sub("_draft-[0-9a-f]+", "_draft", arguments[-1])
-            if path not in reached:
-                reached.add(path)
-                raise Crash
+    def __init__(self):
+        self._reached = {}
 
-        return run
+    @contextmanager
+    def watching(self):
+        with (
+            mock.patch.object(DataFrameWriter, "parquet", self._crashing(DataFrameWriter.parquet)),
+            mock.patch.object(files, "rename", self._crashing(files.rename)),
+        ):
+            yield self
 
-    with (
-        mock.patch.object(DataFrameWriter, "parquet", crashing(DataFrameWriter.parquet)),
-        mock.patch.object(files, "rename", crashing(files.rename)),
-    ):
+    def finish(self, job, folder):
+        """Start the job again and again, until it ends without a crash."""
+        self._reached[folder] = set()
         while not _finishes(job):
             pass
-    assert reached, "the job wrote nothing"
+        assert self._reached.pop(folder), "the job wrote nothing"
+
+    def _crashing(self, step):
+        def run(*arguments):
+            step(*arguments)
+            path = Path(re.sub("_draft-[0-9a-f]+", "_draft", arguments[-1]))
+            for folder in path.parents:
+                if folder in self._reached and path not in self._reached[folder]:
+                    self._reached[folder].add(path)
+                    raise Crash
+
+        return run
 
 
 def _finishes(job):

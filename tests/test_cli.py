@@ -38,6 +38,8 @@ def test_from_a_live_feed_to_published_reports(spark, run, tmp_path):
 
     publish(4, title=None)
     assert run("fetch", **feed, **tables, tasks=2) == (0, {"responses_landed": 1})
+    _, standing = run("status", polls=tables["polls"], raw=tables["raw"])
+    assert (standing["pending_count"], standing["ids_in_gaps"]) == (1, 1)
     status, summary = run("refresh", **tables, model=model, run_id="wednesday")
     assert status == 1 and "dim.null_title (1)" in summary["stderr"]
 
@@ -51,7 +53,7 @@ def test_from_a_live_feed_to_published_reports(spark, run, tmp_path):
     quarantined = {"dim_rows_quarantined": 1, "fact_rows_quarantined": 0}
     assert run("quarantine", model=model, output=tmp_path / "split") == (0, quarantined)
     folders = {name: tmp_path / name for name in ("output", "progress")}
-    status, counts = run("stream-checks", landing=model / "fact", model=model, **folders)
+    status, counts = run("stream-checks", landing=model / "fact_comic_metrics", model=model, **folders)
     assert status == 0 and set(counts.values()) == {0}
 
 
@@ -109,6 +111,12 @@ def test_a_raw_table_is_moved_through_load_files_and_compacted(spark, run, hosti
     assert compacted == (0, {"rows_kept": len(set(ids))})
 
 
+def test_a_model_in_blocks_is_read_without_naming_its_block_size(run, hostile_folder, tmp_path):
+    _, built = run("rebuild", raw=f"{hostile_folder}/raw_comics.parquet", model=tmp_path / "model", ids_per_block=25)
+    _, checked = run("check", model=tmp_path / "model", output=tmp_path / "report")
+    assert checked["failed_checks"] == built["failed_checks"] != {}
+
+
 def test_a_query_is_run_by_its_name(run, hostile_folder, tmp_path):
     assert run("query", name="top_by_views", dataset=hostile_folder, output=tmp_path) == (0, {"rows": 5})
     status, summary = run("query", name="mistyped", dataset=hostile_folder)

@@ -13,7 +13,7 @@ from feedmart.plans import maintenance, publish
 from feedmart.plans.build import STAGING_VIEW, StoredModel
 from feedmart.plans.refresh import ScheduledRun, set_up
 from feedmart.sources.ledger import Ledger
-from tests.support.crashes import Crash, finish_despite_crashes
+from tests.support.crashes import Crash
 from tests.support.rows import bag, data_files, feed_of, fetch, frame, raw_table, response, values
 
 EARLIER = [fetch(1, year=2020), fetch(2, year=2021), fetch(3, year=2022), fetch(25, year=2022), fetch(None, year=None)]
@@ -94,10 +94,10 @@ def test_a_failed_load_is_tried_again_by_the_next_attempt(spark, run):
     assert (load.status, load.attempt, load.row_count) == ("done", 2, 3)
 
 
-def test_a_merge_equals_a_rebuild_wherever_it_is_stopped_and_then_changes_nothing(spark, model):
+def test_a_merge_equals_a_rebuild_wherever_it_is_stopped_and_then_changes_nothing(spark, model, saboteur, tmp_path):
     model, new = replace(model, ids_per_block=10), frame(spark, schemas.RAW, NEW)
     model.build(frame(spark, schemas.RAW, EARLIER))
-    finish_despite_crashes(lambda: model.merge(new))
+    saboteur.finish(lambda: model.merge(new), tmp_path)
     assert_built_from(model, frame(spark, schemas.RAW, EARLIER + NEW))
 
     written = data_files(model.folder)
@@ -116,10 +116,10 @@ def test_only_changed_years_are_rewritten_and_emptied_years_lose_their_rows(spar
     assert bag(dim.read()) == bag(star.dimension(star.staging(frame(spark, schemas.RAW, EARLIER + NEW))))
 
 
-def test_compaction_loses_no_row_and_a_second_one_removes_nothing(spark, tmp_path):
+def test_compaction_loses_no_row_and_a_second_one_removes_nothing(spark, saboteur, tmp_path):
     raw = frame(spark, schemas.RAW, EARLIER + NEW * 3)
     compacted, again, archive = (raw_table(spark, tmp_path / name) for name in ("compacted", "again", "archive"))
-    finish_despite_crashes(lambda: maintenance.compact_raw(raw, compacted, archive, "first"))
+    saboteur.finish(lambda: maintenance.compact_raw(raw, compacted, archive, "first"), tmp_path)
     assert bag(star.staging(compacted.read())) == bag(star.staging(raw))
     assert set(values(maintenance.compact_raw(compacted.read(), again, archive, "second"), "superseded_rows")) == {0}
     assert bag(again.read()) + bag(archive.read()) == bag(raw)

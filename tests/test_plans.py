@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from feedmart.ingest.documents import parse_responses, raw_rows
 from feedmart.operators.joins import broadcast_if_few, lookup
+from feedmart.plans.build import StoredModel
 from feedmart.queries import catalogue
 from feedmart.queries.dataset import Dataset
+from feedmart.reports.trends import yearly_trend
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -49,6 +51,15 @@ def test_the_yearly_trend_reads_no_text_and_aggregates_both_sides_before_joining
     assert len(re.findall(r"HashAggregate\(keys=\[comic_id.*partial_count", text.partition("Join")[2])) == 2
 
 
+def test_a_bucketed_model_is_replaced_like_any_other_and_joined_without_a_shuffle(spark, data, tmp_path):
+    model = StoredModel(spark, str(tmp_path), database="default")
+    for raw in (data.raw.withColumn("comic_id", -F.col("comic_id")), data.raw):
+        model.build(raw)
+    trend = yearly_trend(spark.table("default.dim_comic"), model.fact.read())
+    assert "hashpartitioning(comic_id" not in plan_of(trend)
+    assert trend.collect() == catalogue()["raw_to_yearly_trend"](spark, data.folder).collect()
+
+
 @pytest.mark.parametrize("name", ["top_by_views", "top_by_value", "most_recent"])
 def test_a_ranking_pushes_its_leading_ids_into_both_scans(plan, name):
     text = plan(name)

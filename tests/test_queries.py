@@ -1,13 +1,13 @@
 """Every query that has SQL returns what its SQL says, on realistic, hostile and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from feedmart.queries import catalogue, sql_of
 from tests.support import hostile
 from tests.support.sql import assert_same_result, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 QUERIES = catalogue()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
@@ -18,23 +18,11 @@ def folders(data_root, hostile_folder, tmp_path_factory):
     return {"realistic": str(data_root / "sf0.01"), "hostile": hostile_folder, "empty": empty}
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """Start the selected queries side by side. On tables this small, one alone leaves the cores idle."""
-
-    def run(name, dataset):
-        return QUERIES[name](spark, folders[dataset]).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("dataset", ["realistic", "hostile", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(results, folders, name, dataset):
-    assert_same_result(results[name, dataset].result(), run_sql(folders[dataset], sql_of(QUERIES[name])))
+def test_query_matches_its_sql(spark, folders, name, dataset):
+    query, folder = QUERIES[name], folders[dataset]
+    assert_same_result(query(spark, folder).toArrow(), run_sql(folder, sql_of(query)))
 
 
 def test_only_queries_with_open_results_lack_sql():

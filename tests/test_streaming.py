@@ -5,8 +5,9 @@ writes in turn, and is started again from its progress folder.
 """
 
 import datetime
+import tempfile
 from collections import Counter
-from dataclasses import dataclass, field
+from pathlib import Path
 
 import pytest
 
@@ -21,51 +22,50 @@ from feedmart.streaming.loads import ContinuousBackfill, OrderedIngest
 from feedmart.streaming.model import LiveModel, LiveTopByCost, LiveYearlyTrend
 from feedmart.streaming.monitors import FetchHealth, FetchLag, PollWaits
 from feedmart.streaming.runner import Progress, read_landed
-from tests.support.crashes import finish_despite_crashes
 from tests.support.rows import at, bag, data_files, document, fetch, frame, poll, raw_table, response, values
 
+pytestmark = pytest.mark.usefixtures("saboteur", "side_by_side")
+
 
-@dataclass
 class Landing:
-    table: AppendTable
-    rows: list = field(default_factory=list)
+    """A folder in which a test lands one file per delivery."""
+
+    def __init__(self, spark, tmp_path, schema):
+        self.table = AppendTable(spark, tempfile.mkdtemp(prefix="landing-", dir=tmp_path), schema)
+        self.rows = []
 
     def deliver(self, *rows):
         self.rows += rows
-        self.table.append(frame(self.table.spark, self.table.schema, rows).coalesce(1))
+        self.table.append(frame(self.table.spark, self.table.schema, rows))
 
     def stream(self, batch_bytes=None):
         return read_landed(self.table.spark, self.table.path, self.table.schema, batch_bytes)
 
 
-@pytest.fixture
-def landing(spark, tmp_path_factory):
-    return lambda schema: Landing(AppendTable(spark, str(tmp_path_factory.mktemp("landing")), schema))
-
-
-@pytest.fixture
 def progress(spark, tmp_path):
     return Progress(spark, str(tmp_path / "progress"), ids_per_block=10)
 
 
-def catch_up(job, *landings):
-    job.start(*(landing.stream() for landing in landings)).awaitTermination()
-
+def catch_up(job, *landings, despite=None):
+    def run():
+        job.start(*(landing.stream() for landing in landings)).awaitTermination()
 
-def catch_up_despite_crashes(job, *landings):
-    finish_despite_crashes(lambda: catch_up(job, *landings))
+    if despite:
+        despite.finish(run, Path(job.progress.folder).parent)
+    else:
+        run()
 
 
-def test_ingest_holds_ids_back_behind_a_gap_and_appends_each_once(spark, tmp_path, landing, progress):
-    responses, raw = landing(schemas.RESPONSES), raw_table(spark, tmp_path, [fetch(7)])
-    job = OrderedIngest(raw, progress)
+def test_ingest_holds_ids_back_behind_a_gap_and_appends_each_once(spark, tmp_path, saboteur):
+    responses, raw = Landing(spark, tmp_path, schemas.RESPONSES), raw_table(spark, tmp_path, [fetch(7)])
+    job = OrderedIngest(raw, progress(spark, tmp_path))
     neighbours_document = response(8, body=document(10, title="Asked for 8"))
     responses.deliver(response(6), neighbours_document, response(9, body=""), response(10), response(12))
     catch_up(job, responses)
     assert (values(raw.read(), "title"), job.blocking_id()) == (["Asked for 8", "Title"], 9)
 
     responses.deliver(neighbours_document, response(9, 1), response(10, 1, body=document(10, title="Too late")))
-    catch_up_despite_crashes(job, responses)
+    catch_up(job, responses, despite=saboteur)
     assert (values(raw.read(), "title"), job.blocking_id()) == (["Asked for 8", "Comic 10", "Comic 9", "Title"], 11)
 
     responses.deliver(response(11, 2))
@@ -73,48 +73,52 @@ def test_ingest_holds_ids_back_behind_a_gap_and_appends_each_once(spark, tmp_pat
     assert (values(raw.read(), "comic_id"), job.blocking_id()) == ([7, 9, 10, 10, 11, 12], 13)
 
 
-def test_backfill_loads_first_valid_responses_and_quarantines_each_bad_one_once(spark, tmp_path, landing, progress):
-    responses, raw = landing(schemas.RESPONSES), raw_table(spark, tmp_path, [fetch(2)])
-    job = ContinuousBackfill(raw, AppendTable(spark, str(tmp_path / "quarantine"), schemas.REJECTS), progress)
+def test_backfill_loads_first_valid_responses_and_quarantines_each_bad_one_once(spark, tmp_path, saboteur):
+    responses, raw = Landing(spark, tmp_path, schemas.RESPONSES), raw_table(spark, tmp_path, [fetch(2)])
+    quarantine = AppendTable(spark, str(tmp_path / "quarantine"), schemas.REJECTS)
+    job = ContinuousBackfill(raw, quarantine, progress(spark, tmp_path))
     bad = response(15, body="[]")
     responses.deliver(response(0), response(2, body=""), response(1, body=document(3)), bad, bad)
     catch_up(job, responses)
 
     responses.deliver(bad, response(1, 1), response(1, 2, error="timed out"), response(3, 1), response(15, 1))
-    catch_up_despite_crashes(job, responses)
+    catch_up(job, responses, despite=saboteur)
     assert values(raw.read(), "comic_id") == [2, 3, 3, 15]
     assert bag(job.quarantine.read(), "requested_id", "reason") == Counter([(15, "bad_json"), (1, "fetch_failed")])
     outcomes = bag(job.outcomes(), "requested_id", "comic_id", "quarantined")
     assert outcomes == Counter([(1, 3, 1), (3, 3, 0), (15, 15, 1)])
 
 
-def test_the_live_model_equals_a_rebuild_although_older_fetches_come_late(spark, tmp_path, landing, progress):
-    raw, model = landing(schemas.RAW), StoredModel(spark, str(tmp_path / "model"), ids_per_block=10)
-    job = LiveModel(model, progress)
+def test_the_live_model_equals_a_rebuild_although_older_fetches_come_late(spark, tmp_path, saboteur):
+    raw = Landing(spark, tmp_path, schemas.RAW)
+    model = StoredModel(spark, str(tmp_path / "model"), ids_per_block=10)
+    job = LiveModel(model, progress(spark, tmp_path))
     raw.deliver(fetch(1, "Newest", 9), fetch(2, "Tie a"), fetch(3, fetched_at=None), fetch(None, "Old"), fetch(25))
     catch_up(job, raw)
     untouched = {name for name in data_files(model.folder) if "block_of_10=2" in name}
 
     raw.deliver(fetch(1, "Stale", 1), fetch(2, "Tie b"), fetch(3, None), fetch(None, "Newer", 1), fetch(14))
-    catch_up_despite_crashes(job, raw)
+    catch_up(job, raw, despite=saboteur)
     dim = star.dimension(star.staging(raw.table.read()))
     assert (bag(model.dim.read()), bag(model.fact.read())) == (bag(dim), bag(star.fact(dim)))
     assert untouched and untouched <= data_files(model.folder)
 
 
-def test_an_edit_moves_a_comic_out_of_its_year_in_the_live_trend(tmp_path, landing, progress):
-    raw, job = landing(schemas.RAW), LiveYearlyTrend(str(tmp_path / "trend"), progress)
+def test_an_edit_moves_a_comic_out_of_its_year_in_the_live_trend(spark, tmp_path, saboteur):
+    raw = Landing(spark, tmp_path, schemas.RAW)
+    job = LiveYearlyTrend(str(tmp_path / "trend"), progress(spark, tmp_path))
     raw.deliver(fetch(1, "Ab", year=2020), fetch(2, "Abc", 5, year=2021), fetch(15, "A", year=2021), fetch(None))
     catch_up(job, raw)
     assert bag(job.table.read()) == Counter([(2020, 1, 10.0), (2021, 2, 20.0)])
 
     raw.deliver(fetch(1, None, 1, year=None), fetch(2, "Stale", 1, year=2019))
-    catch_up_despite_crashes(job, raw)
+    catch_up(job, raw, despite=saboteur)
     assert bag(job.table.read()) == Counter([(None, 1, None), (2021, 2, 20.0)])
 
 
-def test_a_comic_returns_to_the_live_ranking_when_another_gets_cheaper(tmp_path, landing, progress):
-    raw, job = landing(schemas.RAW), LiveTopByCost(str(tmp_path / "ranking"), progress, size=2)
+def test_a_comic_returns_to_the_live_ranking_when_another_gets_cheaper(spark, tmp_path):
+    raw = Landing(spark, tmp_path, schemas.RAW)
+    job = LiveTopByCost(str(tmp_path / "ranking"), progress(spark, tmp_path), size=2)
     raw.deliver(fetch(1, "aaaaa"), fetch(2, "aaaa"), fetch(3, "aaa"), fetch(15, "aaa"), fetch(16, None))
     catch_up(job, raw)
     assert bag(job.table.read(), "position", "comic_id") == Counter([(1, 1), (2, 2)])
@@ -124,50 +128,53 @@ def test_a_comic_returns_to_the_live_ranking_when_another_gets_cheaper(tmp_path,
     assert bag(job.table.read(), "position", "comic_id") == Counter([(1, 3), (2, 15)])
 
 
-def test_live_checks_equal_the_batch_checks_after_every_delivery(spark, tmp_path, landing, progress):
+def test_live_checks_equal_the_batch_checks_after_every_delivery(spark, tmp_path, saboteur):
     def measures(comic_id, cost=10, views=0):
         return {"comic_id": comic_id, "views": views, "review_score": 1.0, "cost_eur": cost}
 
     dim = frame(spark, schemas.DIMENSION, [{"comic_id": n, "title_letter_count": 2} for n in (1, 1, 2, 15, None)])
-    fact, job = landing(schemas.FACT), LiveFactChecks(dim, str(tmp_path / "report"), progress)
+    fact = Landing(spark, tmp_path, schemas.FACT)
+    job = LiveFactChecks(dim, str(tmp_path / "report"), progress(spark, tmp_path))
     deliveries = [
-        (catch_up, [measures(1, cost=11), measures(2), measures(2), measures(None), measures(15)]),
-        (catch_up_despite_crashes, [measures(1, cost=11), measures(2, cost=-1), measures(None), measures(7)]),
-        (catch_up, [measures(1), measures(15, views=-1)]),
+        (None, [measures(1, cost=11), measures(2), measures(2), measures(None), measures(15)]),
+        (saboteur, [measures(1, cost=11), measures(2, cost=-1), measures(None), measures(7)]),
+        (None, [measures(1), measures(15, views=-1)]),
     ]
-    for work_off, rows in deliveries:
+    for despite, rows in deliveries:
         fact.deliver(*rows)
-        work_off(job, fact)
+        catch_up(job, fact, despite=despite)
         assert bag(job.table.read()) == bag(count_failures(fact.table.read(), FACT_SUITE + RELATIONSHIP_SUITE, dim))
 
 
-def test_daily_health_counts_a_response_once_however_late_its_copy(tmp_path, landing, progress):
-    responses, job = landing(schemas.RESPONSES), FetchHealth(str(tmp_path / "health"), progress)
+def test_daily_health_counts_a_response_once_however_late_its_copy(spark, tmp_path, saboteur):
+    responses = Landing(spark, tmp_path, schemas.RESPONSES)
+    job = FetchHealth(str(tmp_path / "health"), progress(spark, tmp_path))
     a_year = 365 * 24 * 60
     responses.deliver(response(4), response(9, a_year, error="timed out"))
     catch_up(job, responses)
 
     responses.deliver(*responses.rows, response(5, body="{}"))
-    catch_up_despite_crashes(job, responses)
+    catch_up(job, responses, despite=saboteur)
     expected = [(datetime.date(2025, 1, 6), 2, 1, 0, 1, 4), (datetime.date(2026, 1, 6), 1, 0, 1, 0, None)]
     assert bag(job.table.read()) == Counter(expected)
 
 
-def test_a_late_poll_joins_two_waits(tmp_path, landing, progress):
-    polls, job = landing(schemas.POLLS), PollWaits(str(tmp_path / "waits"), progress)
+def test_a_late_poll_joins_two_waits(spark, tmp_path, saboteur):
+    polls = Landing(spark, tmp_path, schemas.POLLS)
+    job = PollWaits(str(tmp_path / "waits"), progress(spark, tmp_path))
     idle = [poll(5, 30 * attempt, known_id=5) for attempt in range(24)]
     polls.deliver(idle[0], *idle[2:], poll(6, 30, known_id=5), poll(5, 30, known_id=5, error="timed out"))
     catch_up(job, polls)
     assert bag(job.table.read()) == Counter([(1, at(0), at(0), 1, False), (1, at(60), at(690), 22, False)])
 
     polls.deliver(idle[0], idle[1])
-    catch_up_despite_crashes(job, polls)
+    catch_up(job, polls, despite=saboteur)
     assert bag(job.table.read()) == Counter([(1, at(0), at(690), 24, True)])
 
 
-def test_a_late_response_replaces_a_slower_match(tmp_path, landing, progress):
-    polls, responses = landing(schemas.POLLS), landing(schemas.RESPONSES)
-    job, a_day = FetchLag(str(tmp_path / "lags"), progress), 24 * 60
+def test_a_late_response_replaces_a_slower_match(spark, tmp_path, saboteur):
+    polls, responses = Landing(spark, tmp_path, schemas.POLLS), Landing(spark, tmp_path, schemas.RESPONSES)
+    job, a_day = FetchLag(str(tmp_path / "lags"), progress(spark, tmp_path)), 24 * 60
     polls.deliver(poll(1), poll(2), poll(15))
     responses.deliver(response(1, -1), response(1, a_day), response(3), response(15, fetched_at=at(a_day, 1)))
     catch_up(job, polls, responses)
@@ -175,12 +182,12 @@ def test_a_late_response_replaces_a_slower_match(tmp_path, landing, progress):
 
     polls.deliver(*polls.rows, poll(3))
     responses.deliver(response(1, fetched_at=at(1, -1)), response(2, body=""), response(2, 2))
-    catch_up_despite_crashes(job, polls, responses)
+    catch_up(job, polls, responses, despite=saboteur)
     assert bag(job.table.read(), "announced_id", "lag_seconds") == Counter([(1, 59), (2, 120), (3, 0), (15, None)])
 
 
-def test_a_job_with_an_interval_keeps_running_and_cuts_its_input_into_batches(spark, tmp_path, landing):
-    responses, raw = landing(schemas.RESPONSES), raw_table(spark, tmp_path)
+def test_a_job_with_an_interval_keeps_running_and_cuts_its_input_into_batches(spark, tmp_path):
+    responses, raw = Landing(spark, tmp_path, schemas.RESPONSES), raw_table(spark, tmp_path)
     job = OrderedIngest(raw, Progress(spark, str(tmp_path / "progress"), interval="100 milliseconds"))
     query = job.start(responses.stream(batch_bytes=1))
     try:
