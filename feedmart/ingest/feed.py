@@ -25,7 +25,9 @@ def document_url(template: str, comic_id: Column) -> Column:
 
 def feed_head(polls: DataFrame) -> DataFrame:
     """One row: ``head``, the largest id that any poll announced, or 0."""
-    return with_announced_id(polls).agg(F.coalesce(F.max("announced_id"), F.lit(0)).alias("head"))
+    # Most polls bring back the same few documents, which need to be parsed only once.
+    answers = polls.select("body", "error").distinct()
+    return with_announced_id(answers).agg(F.coalesce(F.max("announced_id"), F.lit(0)).alias("head"))
 
 
 def first_responses(responses: DataFrame) -> DataFrame:

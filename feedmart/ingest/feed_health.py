@@ -28,7 +28,7 @@ def daily_health(verdicts: DataFrame) -> DataFrame:
 
 def failure_streaks(responses: DataFrame) -> DataFrame:
     """Each run of consecutive invalid responses to one id, and when a valid one ended it."""
-    verdicts = response_verdicts(responses).drop("comic_id").distinct()
+    verdicts = response_verdicts(responses).distinct()
     starts_streak = ~is_valid() & F.coalesce("after_valid", F.lit(True))
     numbered = scan_in_order(
         verdicts,

@@ -18,7 +18,7 @@ from feedmart.model.history import edits_at_source
 from feedmart.operators.gaps import first_missing_id
 from feedmart.operators.hot_keys import skew_join
 from feedmart.operators.joins import rows_with_keys
-from feedmart.operators.per_key import key_counts
+from feedmart.operators.per_key import key_counts, latest_per_key
 from feedmart.schemas import INT, LONG, schema_of
 from feedmart.scratch import local_rows, materialize
 from feedmart.sources.tables import AppendTable, Load, replace_table
@@ -88,7 +88,8 @@ def store_rejects(documents: DataFrame, path: str) -> DataFrame:
 
 def insert_trial_row(feed: LandedFeed, raw: AppendTable, head_url: str | None = None) -> Load:
     """Prove the way into a new raw table with one row: the newest valid document of any poll."""
-    polled = parse_polls(feed.polls, head_url).where(is_valid())
+    last_poll_per_body = latest_per_key(feed.polls, ["body", "error"], ["poll_id"])
+    polled = parse_polls(last_poll_per_body, head_url).where(is_valid())
     return raw.append(polled.orderBy(F.desc("comic_id"), F.desc("poll_id")).limit(1), "trial")
 
 
@@ -118,7 +119,7 @@ def reload_edited(responses: DataFrame, raw: AppendTable) -> DataFrame:
 
 def _closing_passes(feed: LandedFeed) -> DataFrame:
     """Each id's first valid response, and the ``pass`` that reaches it."""
-    verdicts = materialize(response_verdicts(feed.responses).drop("comic_id").distinct())
+    verdicts = materialize(response_verdicts(feed.responses).distinct())
     position = F.struct(*RESPONSE_ORDER)
     closing = first_responses(verdicts.where(is_valid())).select("requested_id", position.alias("closed_by"))
     failures = verdicts.where(~is_valid()).select("requested_id", *RESPONSE_ORDER)

@@ -64,13 +64,14 @@ def test_ingest_holds_ids_back_behind_a_gap_and_appends_each_once(spark, tmp_pat
     catch_up(job, responses)
     assert (values(raw.read(), "title"), job.blocking_id()) == (["Asked for 8", "Title"], 9)
 
-    responses.deliver(neighbours_document, response(9, 1), response(10, 1, body=document(10, title="Too late")))
+    second_answer = response(10, 1, body=document(10, title="Too late"))
+    responses.deliver(neighbours_document, response(9, 1), second_answer, response(13, 1))
     catch_up(job, responses, despite=saboteur)
     assert (values(raw.read(), "title"), job.blocking_id()) == (["Asked for 8", "Comic 10", "Comic 9", "Title"], 11)
 
     responses.deliver(response(11, 2))
     catch_up(job, responses)
-    assert (values(raw.read(), "comic_id"), job.blocking_id()) == ([7, 9, 10, 10, 11, 12], 13)
+    assert (values(raw.read(), "comic_id"), job.blocking_id()) == ([7, 9, 10, 10, 11, 12, 13], 14)
 
 
 def test_backfill_loads_first_valid_responses_and_quarantines_each_bad_one_once(spark, tmp_path, saboteur):
