@@ -91,14 +91,10 @@ class StoredModel:
         incoming = materialize(star.dimension(star.staging(new_fetches, self.rules)))
         stored = self.dim.read_blocks(self.dim.blocks_of(incoming))
         changes = materialize(star.dimension_changes(stored, incoming).drop("stored"))
-        self.upsert(changes)
+        self.fact.upsert(star.fact(changes, self.rules))
+        self.dim.upsert(changes)
         return changes.select(KEY, "action")
 
-    def upsert(self, dim_rows: DataFrame) -> None:
-        """Put these dimension rows, and their measures, in place of the stored rows of their ids."""
-        self.fact.upsert(star.fact(dim_rows, self.rules))
-        self.dim.upsert(dim_rows)
-
     def _table(self, name: str, schema: StructType) -> Table | BlockTable:
         path = files.join(self.folder, name)
         if self.database:

@@ -1,14 +1,16 @@
 """Running the quality checks, storing their report, and setting failing rows aside."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart import schemas
+from feedmart.concurrency import run_together
 from feedmart.errors import Verdict
 from feedmart.quality.audits import by_table
-from feedmart.quality.rules import RowRule, count_failures, mark_failures
+from feedmart.quality.rules import RowRule, Rule, count_failures, mark_failures
 from feedmart.quality.suites import DIM_SUITE, FACT_SUITE, RAW_SUITE, RELATIONSHIP_SUITE
 from feedmart.schemas import BOOLEAN, LONG, STRING, schema_of
 from feedmart.scratch import local_rows
@@ -76,14 +78,16 @@ def check_raw(raw: DataFrame, report_path: str) -> CheckReport:
 def quarantine_model(dim: DataFrame, fact: DataFrame, folder: str) -> tuple[Split, Split]:
     """Write the passing and the failing rows of dimension and fact to separate tables."""
 
-    def split(name: str, marked: DataFrame) -> Split:
-        passes = F.col("failed_checks").isNull()
+    def split(name: str, rows: DataFrame, rules: Sequence[Rule]) -> Split:
+        marked, passes = mark_failures(rows, rules, parent=dim), F.col("failed_checks").isNull()
         return Split(
             replace_table(marked.where(passes).drop("failed_checks"), files.join(folder, "passing", name)),
             replace_table(marked.where(~passes), files.join(folder, "quarantine", name)),
         )
 
-    return (
-        split("dim", mark_failures(dim, DIM_SUITE)),
-        split("fact", mark_failures(fact, (*FACT_SUITE, *RELATIONSHIP_SUITE), parent=dim)),
+    dim_split, fact_split = run_together(
+        dim.sparkSession,
+        lambda: split("dim", dim, DIM_SUITE),
+        lambda: split("fact", fact, (*FACT_SUITE, *RELATIONSHIP_SUITE)),
     )
+    return dim_split, fact_split

@@ -1,13 +1,12 @@
 """Delivering the seven business reports together."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.concurrency import run_together
 from feedmart.operators.joins import union_all
 from feedmart.reports import rankings, trends
 from feedmart.sources import files
@@ -27,16 +26,14 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 def publish_reports(dim: DataFrame, fact: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace each report in a folder of its name, and return them as read back.
 
-    A DataFrame keeps the files that it listed when it was made, so all reports see one state of
-    the model. They run side by side, because each ends in stages too small to fill a cluster.
+    A DataFrame keeps the files that it listed when it was made, so all reports see one state of the model.
     """
 
     def publish(name: str) -> DataFrame:
         return replace_table(REPORTS[name](dim, fact), files.join(folder, name))
 
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(dim.sparkSession)(publish), name) for name in REPORTS}
-    return {name: report.result() for name, report in running.items()}
+    written = run_together(dim.sparkSession, *(partial(publish, name) for name in REPORTS))
+    return dict(zip(REPORTS, written, strict=True))
 
 
 def report_index(reports: Mapping[str, DataFrame]) -> DataFrame:

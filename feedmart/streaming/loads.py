@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmart import schemas
+from feedmart.concurrency import run_together
 from feedmart.ingest.documents import is_valid, parse_responses, raw_rows
 from feedmart.ingest.feed import RESPONSE_ORDER, first_responses
 from feedmart.ingest.position import largest_loaded_id
@@ -113,8 +114,12 @@ class ContinuousBackfill:
         blocks = self._handled.blocks_of(responses)
         wanted = rows_without_keys(responses, self._known.read_blocks(blocks))
         unhandled = materialize(_not_yet_handled(parse_responses(wanted), self._handled.read_blocks(blocks)))
-        self.raw.append(raw_rows(unhandled), self.progress.load_name(batch_id))
-        self.quarantine.append(unhandled.where(~is_valid()), self.progress.load_name(batch_id))
+        load_name = self.progress.load_name(batch_id)
+        run_together(
+            self.progress.spark,
+            lambda: self.raw.append(raw_rows(unhandled), load_name),
+            lambda: self.quarantine.append(unhandled.where(~is_valid()), load_name),
+        )
         # Recorded last: until then, a batch that is run again finds the same responses unhandled.
         self._handled.merge(unhandled, DataFrame.unionByName)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedmart.concurrency import run_together
 from feedmart.model import star
 from feedmart.model.star import FETCH_ORDER, KEY
 from feedmart.operators.per_key import top_per_key
@@ -35,7 +36,11 @@ class LiveModel:
 
     def start(self, raw: DataFrame) -> StreamingQuery:
         comics = star.dimension(star.staging(raw, self.model.rules))
-        return self.progress.start(comics, lambda touched, _: self.model.upsert(touched), "update")
+        return self.progress.start(comics, self._upsert, "update")
+
+    def _upsert(self, touched: DataFrame, batch_id: int) -> None:
+        measures = star.fact(touched, self.model.rules)
+        run_together(self.model.spark, lambda: self.model.dim.upsert(touched), lambda: self.model.fact.upsert(measures))
 
 
 @dataclass(frozen=True)
