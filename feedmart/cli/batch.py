@@ -70,9 +70,16 @@ def status(spark: SparkSession, polls: Polls, raw: Raw) -> None:
     summarise(**standing.asDict(), ids_in_gaps=gaps.agg(sum_or_zero("missing_count")).first()[0])
 
 
-def set_up(spark: SparkSession, feed: FeedOptions, raw: Raw, model: ModelOptions, rejects: Rejects) -> None:
+def set_up(
+    spark: SparkSession,
+    feed: FeedOptions,
+    raw: Raw,
+    model: ModelOptions,
+    rejects: Rejects,
+    head_url: Annotated[str | None, "the polled address, to record with the trial row"] = None,
+) -> None:
     """Start from nothing: trial insert, backfill, model and checks."""
-    _conclude(runs.set_up(feed.landed, raw_table(spark, raw), model.stored, rejects))
+    _conclude(runs.set_up(feed.landed, raw_table(spark, raw), model.stored, rejects, head_url))
 
 
 def refresh(spark: SparkSession, feed: FeedOptions, raw: Raw, model: ModelOptions, run_id: RunId) -> None:

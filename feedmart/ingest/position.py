@@ -50,5 +50,5 @@ def absent_ranges(raw: DataFrame, head: int) -> DataFrame:
     """The absent ids as runs. Only a backfill can fill a run that is ``below_mark``."""
     first, last = F.col("first_id"), F.col("last_id")
     return gaps.missing_ranges(raw, "comic_id", 1, head).withColumns(
-        {"missing_count": last - first + 1, "below_mark": last < high_water_mark(raw).scalar()}
+        {"missing_count": last - first + 1, "below_mark": last < largest_loaded_id(raw)}
     )

@@ -9,6 +9,8 @@ from feedmart.functions.arithmetic import hundredths, rounded_quotient, wide_sum
 from feedmart.model.star import KEY
 from feedmart.operators.joins import union_all
 from feedmart.operators.per_key import key_counts
+from feedmart.schemas import STRING, schema_of
+from feedmart.scratch import local_rows
 
 # The sums and counts behind the figures. Unlike means, they can be weighted and added up.
 _TOTALS = ("comics", "views_sum", "views_count", "score_sum", "score_count", "cost_sum", "cost_count")
@@ -31,16 +33,18 @@ def yearly_trend_of_comics(comics: DataFrame) -> DataFrame:
 
 
 def period_rollup(dim: DataFrame, fact: DataFrame) -> DataFrame:
-    """The headline figures per month, per year and overall, told apart by ``level``.
-
-    Unlike Spark's ``rollup``, this gives the overall row for an empty model too.
-    """
-    levels = {"month": ["publish_year", "publish_month"], "year": ["publish_year"], "all": []}
-    monthly = _joined_totals(dim, fact, levels["month"])
-    return union_all(
-        _add_up(monthly, groups).select(F.lit(level).alias("level"), *groups, *_figures())
-        for level, groups in levels.items()
+    """The headline figures per month, per year and overall, told apart by ``level``."""
+    periods, level = ["publish_year", "publish_month"], F.col("level")
+    each_level = _joined_totals(dim, fact, periods).withColumn("level", F.explode(F.lit(["month", "year", "all"])))
+    coarsened = each_level.withColumns(
+        {
+            "publish_year": F.when(level != "all", F.col("publish_year")),
+            "publish_month": F.when(level == "month", F.col("publish_month")),
+        }
     )
+    # An empty model has an overall row too, which Spark's ``rollup`` would leave out.
+    with_overall = union_all([coarsened, local_rows(dim.sparkSession, [("all",)], schema_of(level=STRING))])
+    return _add_up(with_overall, ["level", *periods]).select("level", *periods, *_figures())
 
 
 def year_over_year(dim: DataFrame, fact: DataFrame) -> DataFrame:

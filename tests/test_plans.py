@@ -51,6 +51,10 @@ def test_the_yearly_trend_reads_no_text_and_aggregates_both_sides_before_joining
     assert len(re.findall(r"HashAggregate\(keys=\[comic_id.*partial_count", text.partition("Join")[2])) == 2
 
 
+def test_all_levels_of_the_rollup_come_from_one_join(plan):
+    assert plan("period_rollup").count("Join") == 1
+
+
 def test_a_bucketed_model_is_replaced_like_any_other_and_joined_without_a_shuffle(spark, data, tmp_path):
     model = StoredModel(spark, str(tmp_path), database="default")
     for raw in (data.raw.withColumn("comic_id", -F.col("comic_id")), data.raw):

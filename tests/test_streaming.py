@@ -1,7 +1,7 @@
 """Stream jobs give one result whatever the order of arrival, the batches, and where they crash.
 
-Each test lands several deliveries. While a job works off the second, it crashes after each of its
-writes in turn, and is started again from its progress folder.
+Each test lands several deliveries. A job that catches up despite the saboteur crashes after each of
+its writes in turn, and is started again from its progress folder.
 """
 
 import datetime
