@@ -24,6 +24,8 @@ Output = Annotated[str, "where to write the result"]
 
 @dataclass(frozen=True)
 class FeedOptions:
+    """Where the feed's answers have landed."""
+
     spark: SparkSession
     responses: Responses
     polls: Polls
@@ -36,6 +38,8 @@ class FeedOptions:
 
 @dataclass(frozen=True)
 class ModelOptions:
+    """Where a model is stored, in which layout, and by which rules it is built."""
+
     spark: SparkSession
     model: Annotated[str, "the folder of dimension, fact and check report"]
     database: Annotated[str | None, "keep dimension and fact as bucketed tables of this catalog database"] = None
@@ -49,6 +53,7 @@ class ModelOptions:
 
     @property
     def mergeable(self) -> StoredModel:
+        """The model in blocks, of the default size unless one was given."""
         return replace(self.stored, ids_per_block=self.ids_per_block or IDS_PER_BLOCK)
 
     @property
@@ -60,6 +65,8 @@ class ModelOptions:
 
 @dataclass(frozen=True)
 class StreamOptions:
+    """Where a stream job keeps its progress, and how it cuts its input into batches."""
+
     spark: SparkSession
     progress: Annotated[str, "a folder of this job's own, from which it resumes"]
     interval: Annotated[str | None, "run until stopped, with a batch every so often, such as '30 minutes'"] = None
@@ -84,4 +91,5 @@ def raw_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def summarise(**figures: object) -> None:
+    """Print a command's summary as one line of JSON."""
     print(json.dumps(figures, default=str))

@@ -31,10 +31,12 @@ def feed_head(polls: DataFrame) -> DataFrame:
 
 
 def first_responses(responses: DataFrame) -> DataFrame:
+    """The earliest response to each requested id."""
     return earliest_per_key(responses, ["requested_id"], RESPONSE_ORDER)
 
 
 def last_responses(responses: DataFrame) -> DataFrame:
+    """The latest response to each requested id."""
     return latest_per_key(responses, ["requested_id"], RESPONSE_ORDER)
 
 

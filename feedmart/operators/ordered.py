@@ -5,6 +5,7 @@ overwhelms. Here the sorted rows are cut into even slices, wherever the cuts fal
 within slices, and the few groups that a cut divides get a carry from their other slices.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,11 +20,31 @@ _SLICE, _GROUP = "_slice", "_group"
 
 
 @dataclass(frozen=True)
-class RunningSum:
-    """The sum of a non-null value over this row and all before it."""
+class Scan(ABC):
+    """A window function of ``value``, in the four parts that let it run slice by slice."""
 
     value: Column
 
+    @abstractmethod
+    def within(self, rows: WindowSpec) -> Column:
+        """A row's result if its slice were the whole group."""
+
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """Aggregate: what a slice has to tell the other slices of its group."""
+
+    @abstractmethod
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice learns from the summaries of the others."""
+
+    def combine(self, local: Column, carried: Column) -> Column:
+        """A row's result, from its result within the slice and the slice's carry."""
+        return F.coalesce(local, carried)
+
+
+class RunningSum(Scan):
+    """The sum of a non-null value over this row and all before it."""
+
     def within(self, rows: WindowSpec) -> Column:
         return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
 
@@ -37,12 +58,9 @@ class RunningSum:
         return local + F.coalesce(carried, F.lit(0))
 
 
-@dataclass(frozen=True)
-class Previous:
+class Previous(Scan):
     """The nearest non-null value before this row."""
 
-    value: Column
-
     def within(self, rows: WindowSpec) -> Column:
         return self.carry(self.value, rows)
 
@@ -52,16 +70,10 @@ class Previous:
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.last(summary, ignorenulls=True).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
-    def combine(self, local: Column, carried: Column) -> Column:
-        return F.coalesce(local, carried)
 
-
-@dataclass(frozen=True)
-class Next:
+class Next(Scan):
     """A non-null value as the following row has it."""
 
-    value: Column
-
     def within(self, rows: WindowSpec) -> Column:
         return self.carry(self.value, rows)
 
@@ -71,12 +83,6 @@ class Next:
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.lead(summary).over(slices)
 
-    def combine(self, local: Column, carried: Column) -> Column:
-        return F.coalesce(local, carried)
-
-
-Scan = RunningSum | Previous | Next
-
 
 def scan_in_order(rows: DataFrame, key: str | None, order: Sequence[str], *passes: Mapping[str, Scan]) -> DataFrame:
     """Add columns that look along each group, in ascending ``order``. A pass may use earlier ones.

@@ -61,6 +61,7 @@ class StoredModel:
         return publish_view(star.staging(raw, self.rules), STAGING_VIEW)
 
     def refresh_dim(self, staged: DataFrame) -> DataFrame:
+        """Replace the dimension from the staged rows, and return it as read back."""
         return self.dim.replace(star.dimension(staged))
 
     def refresh_fact(self) -> DataFrame:
@@ -68,6 +69,7 @@ class StoredModel:
         return self.fact.replace(star.fact(self.dim.read(), self.rules))
 
     def check(self) -> CheckReport:
+        """Run the twelve checks on the written tables, and replace the check report."""
         return check_model(self.dim.read(), self.fact.read(), self.check_report.path)
 
     def build(self, raw: DataFrame) -> None:

@@ -39,6 +39,7 @@ class LoadSummary(Verdict):
 
     @property
     def status(self) -> str:
+        """``loaded``, ``nothing_new`` or ``failed``."""
         if self.failed_id is not None:
             return "failed"
         return "loaded" if self.rows_loaded else "nothing_new"

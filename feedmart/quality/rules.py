@@ -31,15 +31,17 @@ class RowRule:
 
 
 def not_null(name: str, column: str) -> RowRule:
+    """A row fails if the column is null. An empty text passes."""
     return RowRule(name, f"`{column}` IS NULL")
 
 
 def at_least(name: str, column: str, low: float) -> RowRule:
+    """A row fails if the column is below ``low``."""
     return RowRule(name, f"`{column}` < {low}")
 
 
 def in_range(name: str, column: str, low: float, high: float) -> RowRule:
-    """Both limits are allowed."""
+    """A row fails if the column is below ``low`` or above ``high``."""
     return RowRule(name, f"`{column}` NOT BETWEEN {low} AND {high}")
 
 

@@ -29,6 +29,7 @@ def two_decimals(dividend: str, divisor: str) -> str:
 
 
 def names_if(conditions: dict[str, str]) -> str:
+    """The names whose condition holds, joined by commas; null if none does."""
     names = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in conditions.items())
     return f"nullif(concat_ws(',', {names}), '')"
 
@@ -48,10 +49,12 @@ def cleaned(rows: str) -> str:
 
 
 def latest(raw: str) -> str:
+    """A subquery of each comic's latest raw row."""
     return f"(FROM {raw} QUALIFY row_number() OVER (PARTITION BY comic_id ORDER BY {LATEST_FIRST}) = 1)"
 
 
 def dimension_of(raw: str) -> str:
+    """A select of the dimension that a raw table gives."""
     return f"""SELECT comic_id, title, safe_title, alt, img_url, transcript, news, link, published_date,
         year AS publish_year, month AS publish_month, day AS publish_day, title_letter_count
         FROM ({cleaned(latest(raw))})"""
@@ -101,6 +104,7 @@ def fingerprints(ids: str, salt: str) -> str:
 
 
 def fact_of(dim: str, views_salt: str = "_views", review_salt: str = "_review") -> str:
+    """A select of the fact that a dimension with unique ids gives."""
     return f"""SELECT comic_id, (v.size % 10001)::BIGINT AS views,
         (100 + r.size % 901)::DOUBLE / 100 AS review_score, 5 * title_letter_count AS cost_eur
         FROM {dim}
@@ -173,10 +177,12 @@ def mark_of(raw: str) -> str:
 
 
 def pending_in(raw: str) -> str:
+    """A select of the ids above a raw table's largest, up to the head. It needs ``POLLS``."""
     return f"SELECT unnest(generate_series({mark_of(raw)} + 1, {HEAD})) AS requested_id"
 
 
 def absent_in(raw: str) -> str:
+    """A select of the ids up to the head that a raw table lacks. It needs ``POLLS``."""
     return f"SELECT unnest(generate_series(1, {HEAD})) AS requested_id EXCEPT SELECT comic_id FROM {raw}"
 
 

@@ -109,13 +109,13 @@ def _narrow_to_leaders(
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables, less the ids that cannot be among the first ``size`` rows of their join.
 
-    The first ``size`` ids of ``scored`` that have a partner fill all places, and finding them takes
-    two scans and no shuffle. If the shortlist holds too few of them, the tables are returned whole.
+    The first ``size`` rows of ``scored`` that have a partner fill all places, and finding them takes
+    two scans. If the shortlist holds too few of them, the tables are returned whole.
     """
     candidates = in_bounded_tasks(identified(scored)).orderBy(*order) if order else identified(scored)
-    shortlist = list(dict.fromkeys(row[KEY] for row in candidates.select(KEY).take(size * SHORTLIST_FACTOR)))
+    shortlist = [row[KEY] for row in candidates.select(KEY).take(size * SHORTLIST_FACTOR)]
     partnered = {row[KEY] for row in other.where(is_among(KEY, shortlist)).select(KEY).distinct().collect()}
-    if len(partnered) < size:
+    leaders = [comic_id for comic_id in shortlist if comic_id in partnered][:size]
+    if len(leaders) < size:
         return scored, other
-    leading = is_among(KEY, [comic_id for comic_id in shortlist if comic_id in partnered][:size])
-    return scored.where(leading), other.where(leading)
+    return scored.where(is_among(KEY, leaders)), other.where(is_among(KEY, leaders))

@@ -40,6 +40,7 @@ class BlockTable:
         return f"block_of_{self.ids_per_block}"
 
     def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add the number of the block in which each row belongs."""
         number = whole_quotient(F.coalesce(self.key, F.lit(0)), self.ids_per_block)
         return rows.withColumn(self.block_column, F.pmod(number, F.lit(MAX_BLOCKS)))
 

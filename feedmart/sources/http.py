@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Answer(NamedTuple):
+    """What came of one request. ``error`` is null unless it failed."""
+
     fetched_at: datetime.datetime
     http_status: int | None
     body: str | None

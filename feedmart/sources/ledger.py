@@ -16,6 +16,7 @@ class Ledger:
     folder: str
 
     def numbers(self) -> list[int]:
+        """The numbers of the records, ascending."""
         return sorted(int(name.removesuffix(".json")) for name in files.visible_names(self.spark, self.folder))
 
     def has(self, number: int) -> bool:
@@ -25,6 +26,7 @@ class Ledger:
         return json.loads(files.read_text(self.spark, self._path(number)))
 
     def write(self, number: int, record: dict) -> None:
+        """Add a record. A number that is taken is an error."""
         files.write_text(self.spark, self._path(number), json.dumps(record))
 
     def _path(self, number: int) -> str:

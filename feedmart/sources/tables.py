@@ -56,6 +56,7 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        """The rows as they are now. A missing table is an error."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def read_or_empty(self) -> DataFrame:
@@ -91,6 +92,7 @@ class AppendTable:
     base: str | None = None
 
     def read(self) -> DataFrame:
+        """The rows of all loads so far. Later loads do not show in this DataFrame."""
         paths = [self.base] if self.base else []
         if files.exists(self.spark, self.path):
             paths.append(self.path)

@@ -42,6 +42,7 @@ class LiveFactChecks:
         return Table(self.progress.spark, self.path, schemas.CHECK_COUNTS)
 
     def start(self, fact: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of fact rows."""
         self._letter_counts.create(self.dim)
         if not self._totals.has(0):
             self._publish(0, {rule.name: 0 for rule in _RULES})

@@ -45,6 +45,7 @@ class OrderedIngest:
     progress: Progress
 
     def start(self, responses: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of responses. The first start fixes which ids are new."""
         if not self._positions.has(0):
             self._positions.write(0, {"next_id": largest_loaded_id(self.raw.read()) + 1})
         new = responses.where(F.col("requested_id") >= self._positions.read(0)["next_id"])
@@ -90,6 +91,7 @@ class ContinuousBackfill:
     progress: Progress
 
     def start(self, responses: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of responses."""
         self._known.create(distinct_keys(self.raw.read(), "comic_id").toDF("requested_id"))
         return self.progress.start(responses.where(F.col("requested_id") >= 1), self._load)
 

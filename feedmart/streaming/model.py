@@ -35,6 +35,7 @@ class LiveModel:
     progress: Progress
 
     def start(self, raw: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of raw rows."""
         comics = star.dimension(star.staging(raw, self.model.rules))
         return self.progress.start(comics, self._upsert, "update")
 
@@ -70,6 +71,7 @@ class LiveReport(ABC):
         return Table(self.progress.spark, self.path, self.schema)
 
     def start(self, raw: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of raw rows."""
         latest = star.latest_fetches(star.identified(raw).select(*REPORT_INPUT))
         comics = star.clean_fetches(latest).withColumn("cost_eur", star.title_cost())
         return self.progress.start(comics.select(KEY, *self.comic_columns), self._update, "update")

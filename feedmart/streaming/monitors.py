@@ -32,6 +32,7 @@ class FetchHealth:
         return Table(self.progress.spark, self.path, DAILY_HEALTH)
 
     def start(self, responses: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of responses."""
         # Copies are first dropped per input partition, so that a flood of them meets in no one task.
         distinct = (
             response_verdicts(responses)
@@ -58,6 +59,7 @@ class PollWaits:
         return BlockTable(self.progress.spark, self.path, WAITS, "run_id", self.progress.ids_per_block)
 
     def start(self, polls: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of polls."""
         return self.progress.start(polling.idle_polls(polls), self._update)
 
     def _update(self, idle: DataFrame, batch_id: int) -> None:
@@ -81,6 +83,7 @@ class FetchLag:
         return BlockTable(self.progress.spark, self.path, LAGS, "announced_id", self.progress.ids_per_block)
 
     def start(self, polls: DataFrame, responses: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of polls and one of responses."""
         return self.progress.start(polling.sightings_and_deliveries(polls, responses), self._update)
 
     def _update(self, events: DataFrame, batch_id: int) -> None:

@@ -49,9 +49,11 @@ class Progress:
     ids_per_block: int = IDS_PER_BLOCK
 
     def table(self, name: str, schema: StructType, key: str) -> BlockTable:
+        """A table in which the job keeps state by id."""
         return BlockTable(self.spark, files.join(self.folder, name), schema, key, self.ids_per_block)
 
     def ledger(self, name: str) -> Ledger:
+        """A ledger in which the job keeps small records."""
         return Ledger(self.spark, files.join(self.folder, name))
 
     def load_name(self, batch_id: int) -> str:

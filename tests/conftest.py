@@ -9,6 +9,9 @@ from feedmart.session import build_session
 from tests.support import hostile
 from tests.support.crashes import Saboteur
 
+# Plan small rows like large ones: nothing is broadcast unasked, and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -63,8 +66,15 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small rows like large ones: nothing is broadcast unasked, and no partitions are merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def session_as_if_large(spark):
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="module")

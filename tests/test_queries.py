@@ -20,9 +20,10 @@ def folders(data_root, hostile_folder, tmp_path_factory):
 
 @pytest.mark.parametrize("dataset", ["realistic", "hostile", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, folders, name, dataset):
+def test_query_matches_its_sql(spark, session_as_if_large, folders, name, dataset):
     query, folder = QUERIES[name], folders[dataset]
-    assert_same_result(query(spark, folder).toArrow(), run_sql(folder, sql_of(query)))
+    session = session_as_if_large if dataset == "hostile" else spark
+    assert_same_result(query(session, folder).toArrow(), run_sql(folder, sql_of(query)))
 
 
 def test_only_queries_with_open_results_lack_sql():
