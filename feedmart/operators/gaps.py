@@ -13,8 +13,10 @@ _IDS_PER_TASK = 16_000_000
 
 def id_range(spark: SparkSession, first: int, last: int, name: str) -> DataFrame:
     """The ids from ``first`` to ``last``, inclusive; none if ``last`` is the smaller."""
+    if last < first:
+        return spark.range(0).toDF(name)
     tasks = max(spark.sparkContext.defaultParallelism, (last - first) // _IDS_PER_TASK)
-    return spark.range(first, max(first, last + 1), numPartitions=tasks).toDF(name)
+    return spark.range(first, last + 1, numPartitions=tasks).toDF(name)
 
 
 def missing_ids(rows: DataFrame, key: str, first: int, last: int) -> DataFrame:
@@ -50,10 +52,10 @@ def missing_ranges(
     return ranges.where(F.col("first_id") <= F.col("last_id"))
 
 
-def first_missing_id(rows: DataFrame, key: str, first: int) -> int:
-    """The smallest id from ``first`` upwards that no row has. The ids must not repeat."""
-    candidates = rows.where(F.col(key) >= first)
+def end_of_run(rows: DataFrame, key: str, after: int) -> int:
+    """The last id of the unbroken run that follows ``after``, or ``after`` itself. Ids must not repeat."""
+    candidates = rows.where(F.col(key) > after)
     count, largest = candidates.agg(F.count("*"), F.max(key)).first()
-    if largest is None or largest == first + count - 1:
-        return first + count
-    return missing_ranges(candidates, key, first, first + count).agg(F.min("first_id")).first()[0]
+    if largest is None or largest == after + count:
+        return after + count
+    return missing_ranges(candidates, key, after + 1, after + count).agg(F.min("first_id")).first()[0] - 1

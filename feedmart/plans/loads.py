@@ -15,7 +15,7 @@ from feedmart.ingest.feed import RESPONSE_ORDER, LandedFeed, first_responses
 from feedmart.ingest.feed_health import response_verdicts
 from feedmart.ingest.position import absent_ids, largest_loaded_id
 from feedmart.model.history import edits_at_source
-from feedmart.operators.gaps import first_missing_id
+from feedmart.operators.gaps import end_of_run
 from feedmart.operators.hot_keys import skew_join
 from feedmart.operators.joins import rows_with_keys
 from feedmart.operators.per_key import key_counts, latest_per_key
@@ -67,9 +67,9 @@ def load_pending(feed: LandedFeed, raw: AppendTable, load_name: str | None = Non
     if feed.head > mark:
         documents = feed.documents_between(mark + 1, feed.head).where(is_valid())
         valid = materialize(documents.select("requested_id", *schemas.RAW.names))
-        first_missing = first_missing_id(valid, "requested_id", mark + 1)
-        if first_missing <= feed.head:
-            summary = replace(summary, failed_id=first_missing)
+        valid_up_to = end_of_run(valid, "requested_id", after=mark)
+        if valid_up_to < feed.head:
+            summary = replace(summary, failed_id=valid_up_to + 1)
         else:
             summary = replace(summary, rows_loaded=raw.append(valid, load_name).row_count)
     log.log(logging.WARNING if summary.failure else logging.INFO, "%s: %s", summary.status, summary)

@@ -178,7 +178,7 @@ def mark_of(raw: str) -> str:
 
 def pending_in(raw: str) -> str:
     """A select of the ids above a raw table's largest, up to the head. It needs ``POLLS``."""
-    return f"SELECT unnest(generate_series({mark_of(raw)} + 1, {HEAD})) AS requested_id"
+    return f"SELECT unnest(range({mark_of(raw)}, {HEAD})) + 1 AS requested_id"
 
 
 def absent_in(raw: str) -> str:

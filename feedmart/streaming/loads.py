@@ -12,7 +12,7 @@ from feedmart.concurrency import run_together
 from feedmart.ingest.documents import is_valid, parse_responses, raw_rows
 from feedmart.ingest.feed import RESPONSE_ORDER, first_responses
 from feedmart.ingest.position import largest_loaded_id
-from feedmart.operators.gaps import first_missing_id
+from feedmart.operators.gaps import end_of_run
 from feedmart.operators.joins import distinct_keys, lookup, rows_without_keys
 from feedmart.operators.per_key import earliest_per_key
 from feedmart.schemas import LONG, STRING, columns_of, schema_of
@@ -37,8 +37,8 @@ _HANDLED = schema_of(
 class OrderedIngest:
     """Append each new id once, from its first valid response, and never past an id that has none.
 
-    Valid documents wait in a table until all lower ids are in. Record n of the ledger says which
-    id the load needs next when batch n begins.
+    Valid documents wait in a table until all lower ids are in. Record n of the ledger says up to
+    which id the load has come when batch n begins.
     """
 
     raw: AppendTable
@@ -47,13 +47,13 @@ class OrderedIngest:
     def start(self, responses: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of responses. The first start fixes which ids are new."""
         if not self._positions.has(0):
-            self._positions.write(0, {"next_id": largest_loaded_id(self.raw.read()) + 1})
-        new = responses.where(F.col("requested_id") >= self._positions.read(0)["next_id"])
+            self._positions.write(0, {"mark": largest_loaded_id(self.raw.read())})
+        new = responses.where(F.col("requested_id") > self._positions.read(0)["mark"])
         return self.progress.start(parse_responses(new).where(is_valid()).select(*_WAITING.names), self._load)
 
     def blocking_id(self) -> int:
         """The id that holds the load back: the smallest new one without a valid response so far."""
-        return self._positions.read(self._positions.numbers()[-1])["next_id"]
+        return self._positions.read(self._positions.numbers()[-1])["mark"] + 1
 
     @property
     def _positions(self) -> Ledger:
@@ -62,21 +62,21 @@ class OrderedIngest:
     def _load(self, documents: DataFrame, batch_id: int) -> None:
         if self._positions.has(batch_id + 1):
             return
-        next_id = self._positions.read(batch_id)["next_id"]
-        not_loaded = F.col("requested_id") >= next_id
+        mark = self._positions.read(batch_id)["mark"]
+        not_loaded = F.col("requested_id") > mark
         waiting = self.progress.table("waiting", _WAITING, "requested_id")
         waiting.recover()
         at_hand = first_responses(waiting.read().union(documents).where(not_loaded))
-        blocking_id = first_missing_id(at_hand, "requested_id", next_id)
-        held_back = F.col("requested_id") > blocking_id
-        if blocking_id > next_id:
+        new_mark = end_of_run(at_hand, "requested_id", after=mark)
+        held_back = F.col("requested_id") > new_mark
+        if new_mark > mark:
             self.raw.append(at_hand.where(~held_back), self.progress.load_name(batch_id))
         # What this batch released stays in the table for now, in case the batch is run again.
         waiting.merge(
             documents.where(held_back), lambda stored, new: first_responses(stored.where(not_loaded).union(new))
         )
-        self._positions.write(batch_id + 1, {"next_id": blocking_id})
-        log.info("batch %d loaded %d comics; the load waits for id %d", batch_id, blocking_id - next_id, blocking_id)
+        self._positions.write(batch_id + 1, {"mark": new_mark})
+        log.info("batch %d loaded %d comics; the load waits for id %d", batch_id, new_mark - mark, new_mark + 1)
 
 
 @dataclass(frozen=True)

@@ -67,9 +67,15 @@ def test_ranges_up_to_the_largest_integer_are_found_without_listing_them(spark):
     assert bag(gaps.missing_ranges(rows, "id", 1, top)) == Counter([(1, 2), (4, 2**40 - 1), (2**40 + 1, top - 1)])
 
 
-@pytest.mark.parametrize(("ids", "expected"), [([], 4), ([1, 4, 5, 6], 7), ([5, 6], 4), ([4, 5, 7, 2**62], 6)])
-def test_first_missing_id(spark, ids, expected):
-    assert gaps.first_missing_id(numbers(spark, [(value,) for value in ids], "id"), "id", 4) == expected
+@pytest.mark.parametrize(("ids", "end"), [([], 3), ([1, 4, 5, 6], 6), ([5, 6], 3), ([4, 5, 7, 2**62], 5), ([9], 3)])
+def test_an_unbroken_run_ends_before_the_first_missing_id(spark, ids, end):
+    assert gaps.end_of_run(numbers(spark, [(value,) for value in ids], "id"), "id", after=3) == end
+
+
+def test_nothing_follows_the_largest_integer(spark):
+    top = 2**63 - 1
+    assert gaps.id_range(spark, top + 1, 9, "id").isEmpty()
+    assert gaps.end_of_run(numbers(spark, [(top,)], "id"), "id", after=top) == top
 
 
 def test_the_copies_of_one_row_are_numbered_and_made_by_several_tasks(spark):
