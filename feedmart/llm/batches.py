@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# How token ids are stored as bytes.
+ID_TYPE = np.dtype("<u4")
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts in the flat array, and where the last one ends."""

@@ -94,7 +94,7 @@ class Shingles:
         return scramble(minima).astype(np.int32)
 
 
-def sketch(batches: Iterator[pa.Array], similarity: Similarity) -> Iterator[pa.Array]:
+def sketch_texts(batches: Iterator[pa.Array], similarity: Similarity) -> Iterator[pa.Array]:
     """For each text, the ``size`` of its shingle set and its ``signature``."""
     for texts in text_blocks(batches, _BLOCK_BYTES):
         shingles = Shingles(texts, similarity.shingle_words)

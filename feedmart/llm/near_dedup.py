@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm import minhash
 from feedmart.llm.components import connected_components
 from feedmart.llm.frames import attach, keep_winners, positions, row_key, salted_lookup, stored, text_of
-from feedmart.llm.minhash import Similarity, confirm_links, count_collisions
+from feedmart.llm.minhash import Similarity, confirm_links, count_collisions, sketch_texts
 from feedmart.operators.copies import spread
 from feedmart.operators.joins import broadcast_if_few
 from feedmart.operators.per_key import key_counts
@@ -59,7 +58,7 @@ def drop_near_duplicates(
 def _decide(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
     @F.arrow_udf("size long, signature array<int>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return minhash.sketch(batches, similarity)
+        return sketch_texts(batches, similarity)
 
     spark = docs.sparkSession
     texts = docs.select(row_key(key, text).alias("row"), text_of(text).alias("text"))

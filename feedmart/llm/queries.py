@@ -4,27 +4,85 @@ The results are compact: counts, verdicts and digests stand for the texts, spans
 operators return, so that two runs over a large corpus are cheap to compare.
 """
 
+import math
+import os
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import exact_dedup, near_dedup, pii, quality_rules
+from feedmart.concurrency import run_together
+from feedmart.llm import bpe, chat, exact_dedup, language_id, near_dedup, packing, pii, quality_classifier, quality_rules
+from feedmart.llm.batches import ID_TYPE
+from feedmart.llm.context_tree import ContextTreeModel
 from feedmart.llm.frames import text_of
+from feedmart.llm.language_model import UnigramModel, score_texts
+from feedmart.llm.merge_replay import Vocabulary
 from feedmart.llm.minhash import Similarity
 from feedmart.sources import files
 
+# Files in the folder that the environment variable TOKENIZER_DIR names, and the id that ends a packed document.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a ``doc_id`` lies in the one of so many folds that no model learns from. A null id does."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a context tree, beside a unigram baseline. A tenth is held out."""
+    docs = read_table(spark, folder)
+    training = docs.where(~is_held_out(10))
+    unigram, tree = run_together(spark, lambda: UnigramModel(training), lambda: ContextTreeModel(training))
+    return score_texts(docs, {"words": unigram, "bytes": tree}).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        F.col("words.n_items").alias("n_tokens"),
+        "words.n_known",
+        F.lit(unigram.n_tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("bytes.log10_p").alias("score"),
+        (-math.log2(10) * F.col("bytes.log10_p") / F.col("bytes.n_items")).alias("bits_per_byte"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, by a Jaccard index of 0.8 on word pairs. The smallest id stays."""
     marked = near_dedup.mark_near_duplicates(read_table(spark, folder), Similarity(shingle_words=2))
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of their ids and of what these decode to."""
+    vocabulary = Vocabulary.from_rank_file(_tokenizer_file(RANK_FILE))
+    return bpe.round_trip(read_table(spark, folder), vocabulary).select(
+        "doc_id",
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Digests of the turns and of the loss text that each conversation gives back once it is formatted."""
+    return chat.read_back(chat.format_conversations(turns, chat.turn_markup()))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, and into how many spans of one language it falls. A fifth is held out."""
+    docs = read_table(spark, folder)
+    identified = language_id.identify(docs, language_id.fit_profiles(docs.where(~is_held_out(5))))
+    n_spans = F.size("lang_spans").alias("n_spans")
+    return identified.select("doc_id", is_held_out(5).alias("held_out"), "lang_pred", "score", n_spans)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the four base kinds, and all spans."""
     kinds = dict.fromkeys(recognizer.kind for recognizer in pii.RECOGNIZERS)
@@ -62,8 +120,30 @@ EXACT_DUPLICATES_SQL = f"""
 """
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being labelled good. The labels of a fifth are held out."""
+    docs, labels = read_table(spark, folder), read_table(spark, folder, "labels")
+    scored = quality_classifier.classify(docs, quality_classifier.fit_classifier(docs, labels.where(~is_held_out(5))))
+    return scored.select("doc_id", is_held_out(5).alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics, and whether it passes them and outlasts the removal of boilerplate."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assessed = quality_rules.assess(read_table(spark, folder))
     return assessed.select("doc_id", *counts, "base_failed", "kept", "n_removed_lines", "n_words_left", "depleted")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in training sequences of 4,096 tokens."""
+    return packing_manifest(read_table(spark, folder))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Pack documents, with a checksum in place of each piece's ids, so that no token is shuffled."""
+    pieces = packing.cut_pieces(docs, _tokenizer_file(PACKING_TOKENIZER), END_ID, by_word=True)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
