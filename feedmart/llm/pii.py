@@ -3,8 +3,10 @@
 A pattern proposes spans, a validator confirms them, and the words around a span raise or lower its score.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,44 +147,58 @@ def _all_spans(text: Column, recognizers: Sequence[Recognizer], min_score: float
     triggers = "[" + "".join(sorted({recognizer.trigger for recognizer in recognizers})) + "]"
 
     def search(whole: Column) -> Column:
-        spans = F.concat(*(_spans(whole, recognizer) for recognizer in recognizers))
+        searches = F.array(*(_search(whole, recognizer) for recognizer in recognizers))
+        spans = F.flatten(F.transform(F.filter(searches, lambda found: found.isNotNull()), _spans))
         accepted = F.sort_array(F.filter(spans, lambda span: span["score"] >= min_score))
         return F.when(whole.rlike(triggers), accepted).otherwise(F.array())
 
     return bind(text, search)
 
 
-def _spans(text: Column, recognizer: Recognizer) -> Column:
-    """Spark tells no match positions. They follow from the lengths of the matches and of the gaps between."""
+def _search(text: Column, recognizer: Recognizer) -> Column:
+    """All ``matches``, whether each is ``confirmed``, and the ``gaps`` around them; null without a match."""
+
+    def described(matches: Column) -> Column:
+        fields = {
+            "kind": F.lit(recognizer.kind),
+            "recognizer": F.lit(recognizer.name),
+            "score": F.lit(recognizer.score),
+            "support": F.lit(_any_word(recognizer.supporting_words)),
+            "matches": matches,
+            "confirmed": F.transform(matches, recognizer.confirm),
+            "gaps": F.split(text, recognizer.pattern),
+        }
+        return F.when(F.size(matches) > 0, F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    def locate(matches: Column, gaps: Column) -> Column:
-        def span(end: Column, number: Column) -> Column:
-            before, after = F.right(gaps[number], F.lit(CONTEXT_CHARS)), F.left(gaps[number + 1], F.lit(CONTEXT_CHARS))
-            found = F.struct(
-                (end - F.length(matches[number])).alias("start"),
-                end.alias("end"),
-                F.lit(recognizer.kind).alias("kind"),
-                F.lit(recognizer.name).alias("recognizer"),
-                bind(F.concat_ws(" ", before, after), lambda context: _score(context, recognizer)).alias("score"),
-            )
-            return F.when(recognizer.confirm(matches[number]), found)
+    return bind(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), described)
 
-        steps = F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match))
-        return F.transform(bind(steps, _running_totals), span)
 
-    def locate_any(matches: Column) -> Column:
-        located = bind(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))
-        return F.when(F.size(matches) > 0, located).otherwise(F.array())
+def _spans(search: Column) -> Column:
+    """Spark tells no match positions. They follow from the lengths of the matches and of the gaps between."""
+    matches, gaps, reach = search["matches"], search["gaps"], F.lit(CONTEXT_CHARS)
+
+    def score(context: Column) -> Column:
+        support = F.when(F.regexp_like(context, search["support"]), SUPPORT).otherwise(0.0)
+        doubt = F.when(context.rlike(_any_word(DOUBTING_WORDS)), DOUBT).otherwise(0.0)
+        return F.least(F.round(search["score"] + support - doubt, 2), F.lit(1.0))
 
-    return bind(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate_any)
+    def span(end: Column, number: Column) -> Column:
+        context = F.concat_ws(" ", F.right(gaps[number], reach), F.left(gaps[number + 1], reach))
+        found = F.struct(
+            (end - F.length(matches[number])).alias("start"),
+            end.alias("end"),
+            search["kind"].alias("kind"),
+            search["recognizer"].alias("recognizer"),
+            bind(context, score).alias("score"),
+        )
+        return F.when(search["confirmed"][number], found)
 
+    steps = F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match))
+    return F.transform(bind(steps, _running_totals), span)
 
-def _score(context: Column, recognizer: Recognizer) -> Column:
-    def weight(words: Sequence[str], amount: float) -> Column:
-        return F.when(context.rlike(rf"(?iU)\b(?:{'|'.join(words) or '(?!)'})\b"), amount).otherwise(0.0)
 
-    score = recognizer.score + weight(recognizer.supporting_words, SUPPORT) - weight(DOUBTING_WORDS, DOUBT)
-    return F.least(F.round(score, 2), F.lit(1.0))
+def _any_word(words: Sequence[str]) -> str:
+    return rf"(?iU)\b(?:{'|'.join(map(re.escape, words)) or '(?!)'})\b"
 
 
 def _total(values: Column) -> Column:
@@ -223,4 +239,4 @@ def _mask(text: Column, spans: Column) -> Column:
 
         return F.concat_ws("", F.transform(spans, gap_and_mark), between(F.element_at(ends, -1), F.length(text)))
 
-    return bind(F.encode(text, "UTF-32"), lambda wide: bind(F.sort_array(spans["end"]), lambda ends: rewrite(wide, ends)))
+    return bind(F.encode(text, "UTF-32"), lambda wide: bind(F.sort_array(spans["end"]), partial(rewrite, wide)))
