@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import ID_TYPE, as_lists, from_bytes, list_sums, offsets_of, text_blocks, to_bytes
-from feedmart.llm.frames import column, text_of
+from feedmart.llm.frames import column, text_of, with_fields
 from feedmart.llm.merge_replay import Vocabulary, replay_merges
 
 # The words that merges stay within: English contractions, and runs of letters, digits, other signs or spaces.
+# What counts as a letter or a digit follows the Unicode version of the regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A block of texts shares its distinct words. A replay needs about 50 bytes of memory for each of their bytes.

@@ -133,7 +133,8 @@ def _cut(batches: Iterator[pa.RecordBatch], polynomial: Polynomial) -> Iterator[
         counts = np.maximum(1, -(-lengths // size))
         rows, starts = owners(counts), ranges(0, counts) * size
         chunks = from_bytes(data, np.minimum(size, lengths[rows] - starts))
-        yield batch.drop_columns("text").take(rows).append_column("start", pa.array(starts)).append_column("chunk", chunks)
+        others = batch.drop_columns("text").take(rows)
+        yield others.append_column("start", pa.array(starts)).append_column("chunk", chunks)
 
 
 def _hash(batches: Iterator[pa.RecordBatch], polynomial: Polynomial) -> Iterator[pa.RecordBatch]:

@@ -107,7 +107,8 @@ def _hub_lists(suspects: DataFrame) -> DataFrame:
     hubs = postings.groupBy("list").agg(
         F.max(F.struct("central", "node", "size")).alias("hub"), F.count("*").alias("length")
     )
-    met = salted_lookup(postings.drop("central"), materialize(hubs.where(F.col("length") > 1)), "list", "length", "node")
+    hubs = materialize(hubs.where(F.col("length") > 1))
+    met = salted_lookup(postings.drop("central"), hubs, "list", "length", "node")
     collisions = key_counts(met.where(F.col("node") != F.col("hub.node")), ["node", "size", "hub"])
     chosen = collisions.groupBy("node", "size").agg(F.max(F.struct("cnt", "hub"))["hub"].alias("hub"))
     members = chosen.select(F.col("hub.node").alias("list"), "node", "size", F.lit(False).alias("probing"))

@@ -140,7 +140,9 @@ def _removals(rows: DataFrame, limits: Limits) -> DataFrame:
     boilerplate = materialize(boilerplate.select("line", "uses"))
 
     found = salted_lookup(lines, boilerplate, "line", "uses", "row").select("row", "number", "words").distinct()
-    removals = found.groupBy("row").agg(F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words"))
+    removals = found.groupBy("row").agg(
+        F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words")
+    )
     removed_lines = boilerplate.agg(F.sum("uses")).first()[0] or 0
     return F.broadcast(materialize(removals)) if removed_lines <= BROADCAST_ROWS else removals
 

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.concurrency import run_together
-from feedmart.llm import bpe, chat, exact_dedup, language_id, near_dedup, packing, pii, quality_classifier, quality_rules
+from feedmart.llm import bpe, chat, exact_dedup, language_id, near_dedup, packing, pii, quality_rules
 from feedmart.llm.batches import ID_TYPE
 from feedmart.llm.context_tree import ContextTreeModel
 from feedmart.llm.frames import text_of
 from feedmart.llm.language_model import UnigramModel, score_texts
 from feedmart.llm.merge_replay import Vocabulary
 from feedmart.llm.minhash import Similarity
+from feedmart.llm.quality_classifier import classify, fit_classifier
 from feedmart.sources import files
 
 # Files in the folder that the environment variable TOKENIZER_DIR names, and the id that ends a packed document.
@@ -123,7 +124,7 @@ EXACT_DUPLICATES_SQL = f"""
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being labelled good. The labels of a fifth are held out."""
     docs, labels = read_table(spark, folder), read_table(spark, folder, "labels")
-    scored = quality_classifier.classify(docs, quality_classifier.fit_classifier(docs, labels.where(~is_held_out(5))))
+    scored = classify(docs, fit_classifier(docs, labels.where(~is_held_out(5))))
     return scored.select("doc_id", is_held_out(5).alias("held_out"), "score", "predicted")
 
 
