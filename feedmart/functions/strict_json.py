@@ -15,9 +15,16 @@ from feedmart.schemas import STRING, columns_of, schema_of
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
+# No option lifts the parser's limit of 50,000 characters for a key, so a longer one is read by its start.
+# The pattern walks from string to string, and stops at a well-formed key of more than 25,000 characters.
+_KEY_LIMIT = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_KEY_START, _KEY_END = f'"{_CHARACTER}{{{_KEY_LIMIT // 2}}}+', rf'{_CHARACTER}++(?="\s*+:)'
+_LONG_KEY = rf'\G((?:[^"]++|(?!{_KEY_START}{_KEY_END})"{_CHARACTER}*+")*+{_KEY_START}){_KEY_END}"'
+
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """A struct of the schema's keys, or null unless the text is exactly one JSON object that fits it.
@@ -30,7 +37,11 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 def has_keys(text: Column, keys: Sequence[str]) -> Column:
     """Whether a JSON object has all these keys at its top level."""
-    return F.size(F.array_except(F.lit(list(keys)), F.json_object_keys(text))) == 0
+    # Once no value is null, a null field can only be a missing key.
+    names = [key.replace("null", "true") for key in keys]
+    filled = F.replace(_readable(text), F.lit("null"), F.lit("true"))
+    members = F.from_json(filled, schema_of(**dict.fromkeys(names, STRING)), STRICT_OPTIONS)
+    return _let(members, lambda parsed: F.forall(F.array(*(parsed[name] for name in names)), F.isnotnull))
 
 
 def member_types(text: Column) -> Column:
@@ -61,7 +72,8 @@ def _parse_sealed(text: Column, shape: StructType | MapType) -> Column:
     its own, because they hold the hash of that very text.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    opening, closing = F.lit('{"items":[{"_seal":'), F.lit(',{"_seal":')
+    sealed = F.concat(opening, seal, F.lit("},"), _readable(text), closing, seal, F.lit("}]}"))
     options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "broken"}
 
     def unseal(parsed: Column) -> Column:
@@ -72,6 +84,10 @@ def _parse_sealed(text: Column, shape: StructType | MapType) -> Column:
     return _let(F.from_json(sealed, schema_of(items=ArrayType(shape), broken=STRING), options), unseal)
 
 
+def _readable(text: Column) -> Column:
+    return F.when(F.octet_length(text) > _KEY_LIMIT, F.regexp_replace(text, _LONG_KEY, '$1"')).otherwise(text)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is mentioned."""
     return F.transform(F.array(value), use)[0]

@@ -24,6 +24,9 @@ CASES = {
     document(7, transcript="long " * 100_000): None,
     '{"num": "x", ' + GOOD[1:]: None,
     GOOD.replace('"num"', '"\\u006eum"').replace('"Comic 7"', "null"): None,
+    document(7, title=None, extra=10**2_000): None,
+    document(7, without=["link"], extra=10**2_000): "missing_key",
+    document(10**2_000): "bad_number",
     None: "fetch_failed",
     "": "bad_json",
     "null": "bad_json",
@@ -120,6 +123,15 @@ def test_each_fault_has_its_reason(spark):
     assert {row["body"]: row["reason"] for row in parse(spark, CASES)} == CASES
 
 
+def test_neither_deep_nesting_nor_a_long_key_changes_the_reason(spark):
+    cases = {
+        document(7, title=None, extra="DEEP").replace('"DEEP"', "[" * 1_500 + "]" * 1_500): None,
+        document(7, title=None, alt='": ' * 30_000, **{"k\n" * 40_000: 1, "K" * 60_000: 2}): None,
+        document(7, **{"k" * 60_000 + "!": 1}).replace("!", "\n"): "bad_json",
+    }
+    assert {row["body"]: row["reason"] for row in parse(spark, cases)} == cases
+
+
 def test_validation_and_mapping_agree_with_python(spark, bodies):
     for row in parse(spark, bodies):
         assert row["reason"] == reason_for(row["body"]), row["body"]
