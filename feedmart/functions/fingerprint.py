@@ -1,10 +1,11 @@
-"""FarmHash Fingerprint64 of short texts, vectorised over Arrow batches.
+"""FarmHash Fingerprint64 of texts, vectorised over Arrow batches.
 
 Spark has no such function, and its 64-bit arithmetic raises where the hash must wrap around.
-An id with its salt takes at most 27 bytes, so only the algorithm's short inputs are covered.
 """
 
 import sys
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-MAX_BYTES = 32
-
 # The three primes of FarmHash.
 _K0 = np.uint64(0xC3A5C85C97CB3127)
 _K1 = np.uint64(0xB492B66FBE98F273)
@@ -42,8 +41,6 @@ def _fingerprint_batch(texts: pa.Array) -> pa.Array:
     offsets = np.frombuffer(offset_buffer, np.int64)[filled.offset : filled.offset + len(filled) + 1]
     data = np.frombuffer(byte_buffer, np.uint8)
     lengths = np.diff(offsets)
-    if lengths.max(initial=0) > MAX_BYTES:
-        raise ValueError(f"cannot fingerprint a text of more than {MAX_BYTES} bytes")
 
     hashes = np.full(len(filled), _K2)
     for length in np.unique(lengths[lengths > 0]):
@@ -59,9 +56,9 @@ def _hash_rows(matrix: np.ndarray) -> np.ndarray:
     def word(start: int, width: int = 8) -> np.ndarray:
         return matrix[:, start : start + width].copy().view(f"<u{width}")[:, 0].astype(np.uint64)
 
-    def blend(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return _fold((second ^ _fold((first ^ second) * factor)) * factor) * factor
-
+    blend = partial(_blend, factor=factor)
+    if size > 64:
+        return _hash_long_rows(word, size)
     if size < 4:
         front = word(0, 1) + (word(size // 2, 1) << 8)
         back = size + (word(size - 1, 1) << 2)
@@ -71,13 +68,50 @@ def _hash_rows(matrix: np.ndarray) -> np.ndarray:
     if size <= 16:
         front, back = word(0) + _K2, word(size - 8)
         return blend(_rotate(back, 37) * factor + front, (_rotate(front, 25) + back) * factor)
-    front, second, back = word(0) * _K1, word(8), word(size - 8) * factor
+    front, second, back = word(0) * (_K1 if size <= 32 else _K2), word(8), word(size - 8) * factor
+    outer = _rotate(front + second, 43) + _rotate(back, 30) + word(size - 16) * _K2
+    ends = blend(outer, front + _rotate(second + _K2, 18) + back)
+    if size <= 32:
+        return ends
+    third, fourth, inner = word(16) * factor, word(24), (outer + word(size - 32)) * factor
     return blend(
-        _rotate(front + second, 43) + _rotate(back, 30) + word(size - 16) * _K2,
-        front + _rotate(second + _K2, 18) + back,
+        _rotate(third + fourth, 43) + _rotate(inner, 30) + (ends + word(size - 24)) * factor,
+        third + _rotate(fourth + front, 18) + inner,
     )
 
 
+def _hash_long_rows(word: Callable[[int], np.ndarray], size: int) -> np.ndarray:
+    """Seven words of state take in 64 bytes at a time. The last 64 come with a factor of their own."""
+
+    def absorb(at: int, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        opened, last = low + word(at), word(at + 24)
+        total = opened + word(at + 8) + word(at + 16)
+        return total + last, _rotate(high + opened + last, 21) + _rotate(total, 44) + opened
+
+    seed = np.full_like(word(0), 81)
+    x, y = seed * _K2 + word(0), seed * _K1 + 113
+    z = _fold(y * _K2 + 113) * _K2
+    v_low = v_high = w_low = w_high = np.zeros_like(seed)
+    factor, weight = _K1, 1
+    for at in (*range(0, size - 64, 64), size - 64):
+        if at == size - 64:
+            factor, weight = _K1 + ((z & 0xFF) << 1), 9
+            w_low = w_low + (size - 1) % 64
+            v_low = v_low + w_low
+            w_low = w_low + v_low
+        x = (_rotate(x + y + v_low + word(at + 8), 37) * factor) ^ (w_high * weight)
+        y = _rotate(y + v_high + word(at + 48), 42) * factor + v_low * weight + word(at + 40)
+        z = _rotate(z + w_low, 33) * factor
+        v_low, v_high = absorb(at, v_high * factor, x + w_low)
+        w_low, w_high = absorb(at + 32, z + w_high, y + word(at + 16))
+        x, z = z, x
+    return _blend(_blend(v_low, w_low, factor) + _fold(y) * _K0 + z, _blend(v_high, w_high, factor) + x, factor)
+
+
+def _blend(first: np.ndarray, second: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    return _fold((second ^ _fold((first ^ second) * factor)) * factor) * factor
+
+
 def _rotate(words: np.ndarray, bits: int) -> np.ndarray:
     return (words >> bits) | (words << (64 - bits))
 

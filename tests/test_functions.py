@@ -7,11 +7,10 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from feedmart.functions import arithmetic, dates, measures, text
-from feedmart.functions.fingerprint import MAX_BYTES, fingerprint64
+from feedmart.functions.fingerprint import fingerprint64
 from feedmart.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from feedmart.scratch import local_rows
 
@@ -93,7 +92,7 @@ def test_the_utc_day_ignores_the_session_zone(spark):
 
 def test_fingerprints_equal_those_of_guava_at_every_length(spark):
     rng = random.Random(1)
-    texts = ["".join(rng.choices(string.printable, k=size)) for size in range(MAX_BYTES + 1) for _ in range(8)]
+    texts = ["".join(rng.choices(string.printable, k=size)) for size in (*range(260), 5_000) for _ in range(4)]
     texts += ["\xe9", "\N{GRINNING FACE}" * 8]
     rng.shuffle(texts)
     farm_hash = spark._jvm.com.google.common.hash.Hashing.farmHashFingerprint64()
@@ -101,11 +100,6 @@ def test_fingerprints_equal_those_of_guava_at_every_length(spark):
     assert on_texts(spark, fingerprint64, [None, *texts]) == [None, *expected]
 
 
-def test_a_text_too_long_to_fingerprint_is_refused_rather_than_cut(spark):
-    with pytest.raises(PythonException, match="more than 32 bytes"):
-        spark.range(1).select(fingerprint64(F.lit("x" * (MAX_BYTES + 1)))).collect()
-
-
 @pytest.mark.parametrize(
     ("salts", "views", "score"), [(("_views", "_review"), 1316, 3.99), (("", "-review"), 7545, 3.73)]
 )
