@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SUMMARIES = 2_048
+MIN_SUMMARIES = 2_048
+SUMMARIES_PER_CORE = 2
 
 # With this many counters, a key's count is off by less than 0.03 percent of all rows.
 _COUNTERS = 10_000
 
 
 def in_bounded_tasks(rows: DataFrame) -> DataFrame:
-    """All rows, read by at most ``MAX_SUMMARIES`` tasks and without a shuffle.
+    """All rows, read without a shuffle by a number of tasks that follows the cluster and not the table.
 
     A huge table has a million file splits. One summary of each would swamp whoever merges them.
     """
-    return rows.coalesce(MAX_SUMMARIES)
+    return rows.coalesce(max(MIN_SUMMARIES, SUMMARIES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
