@@ -152,12 +152,11 @@ class _WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
         letters = stem.decode()
-        if not letters.isalpha() or not is_normalized("NFC", letters):
+        spelled = letters.translate(self.spelling) if letters.isalpha() and is_normalized("NFC", letters) else " "
+        if " " in spelled:
             ids = self.encode_whole(word)
         elif stem != word:
             ids = self[stem] + self[word[len(stem) :]]
-        elif " " in (spelled := letters.translate(self.spelling)):
-            ids = self.encode_whole(word)
         else:
             ids = _as_bytes([token.id for token in self.tokenize_word(spelled)])
         if len(self) >= _CACHED_WORDS:
