@@ -4,6 +4,7 @@ import datetime
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,8 +21,12 @@ log = logging.getLogger(__name__)
 HELD_OUT_MONTHS = 12
 MIN_TRAINING_MONTHS = 24
 
-# Output grows faster than linearly, so a line through all history would lag behind it.
-TREND_MONTHS = 36
+# In how many months a month's weight halves, and how much of the trend is carried on. Hindsight picks the pair.
+HALF_LIVES = (32, 16, 8, 4, 2)
+TREND_SHARES = (1.0, 0.5, 0.0)
+
+# A slope is measured between every two months that lie at most this far apart.
+_LONGEST_LAG = 24
 
 FORECAST = schema_of(month_start=DATE, actual_cost_eur=LONG, baseline_eur=DOUBLE, forecast_eur=DOUBLE)
 
@@ -49,7 +54,7 @@ def backtest_cost_forecast(staged: DataFrame) -> Backtest:
     series = [costs.get(month, 0) for month in months]
     training, actual = series[:-HELD_OUT_MONTHS], series[-HELD_OUT_MONTHS:]
     baseline = sum(training) / len(training)
-    forecast = _extend_trend(training[-TREND_MONTHS:], HELD_OUT_MONTHS)
+    forecast = forecast_months(training, HELD_OUT_MONTHS)
     rows = [
         (datetime.date(month // 12, month % 12 + 1, 1), cost, baseline, predicted)
         for month, cost, predicted in zip(months[-HELD_OUT_MONTHS:], actual, forecast, strict=True)
@@ -59,10 +64,29 @@ def backtest_cost_forecast(staged: DataFrame) -> Backtest:
     return Backtest(local_rows(staged.sparkSession, rows, FORECAST), *errors)
 
 
-def _extend_trend(history: Sequence[int], steps: int) -> list[float]:
-    """Continue the Theil-Sen line of the history, which one very long title cannot tilt."""
-    values, times = np.array(history, dtype=float), np.arange(len(history))
-    earlier, later = np.triu_indices(len(history), k=1)
-    slope = np.median((values[later] - values[earlier]) / (later - earlier))
-    level = np.median(values - slope * times)
-    return np.maximum(level + slope * (len(history) + np.arange(steps)), 0.0).tolist()
+def forecast_months(history: Sequence[int], steps: int) -> list[float]:
+    """Continue a history of more than ``steps + 1`` months by a robust line through all of them.
+
+    Recent months weigh more. How much more is decided by what would have forecast the last ``steps``
+    months best: a steady series keeps a long memory, and one that has jumped or levelled off a short one.
+    """
+    values = np.array(history, dtype=float)
+
+    def error_in_hindsight(setting: tuple[int, float]) -> float:
+        misses = (_extend_line(values[:-left], left, *setting) - values[-left:] for left in range(1, steps + 1))
+        return sum(np.abs(miss).mean() for miss in misses)
+
+    return _extend_line(values, steps, *min(product(HALF_LIVES, TREND_SHARES), key=error_in_hindsight)).tolist()
+
+
+def _extend_line(values: np.ndarray, steps: int, half_life: int, trend_share: float) -> np.ndarray:
+    """Continue a weighted Theil-Sen line, which one very long title cannot tilt."""
+    ages = np.arange(len(values))[::-1]
+    weights, lags = 0.5 ** (ages / half_life), range(1, _LONGEST_LAG + 1)
+    slopes = np.concatenate([(values[lag:] - values[:-lag]) / lag for lag in lags])
+    slope = trend_share * _median(slopes, np.concatenate([weights[lag:] * weights[:-lag] for lag in lags]))
+    return np.maximum(_median(values + slope * ages, weights) + slope * np.arange(1, steps + 1), 0.0)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")

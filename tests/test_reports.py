@@ -147,6 +147,20 @@ def test_the_forecast_continues_a_line_past_an_empty_month_and_never_sees_the_he
     assert tuple(months[0])[:3] == (datetime.date(2022, 1, 1), 35, 5 * sum(training) / 24)
 
 
+@pytest.mark.parametrize(
+    "letters",
+    [
+        pytest.param([2] * 48 + [40] * 24, id="step"),
+        pytest.param([2] * 55 + [40] * 17, id="late step"),
+        pytest.param([2] * 36 + [*range(2, 74, 2)], id="ramp"),
+        pytest.param([2] * 36 + [*range(2, 66, 4)] + [66] * 20, id="ramp that levels off"),
+    ],
+)
+def test_the_forecast_follows_a_change_of_level_or_pace(spark, letters):
+    result = backtest(spark, letters)
+    assert result.forecast_error < 0.2 * result.baseline_error
+
+
 def test_the_forecast_is_never_negative_and_needs_three_years(spark):
     assert set(values(backtest(spark, [*range(24, 0, -1)] + [1] * 12).months, "forecast_eur")) == {0.0}
     assert backtest(spark, [1] * 35).months.isEmpty()
