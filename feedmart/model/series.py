@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.arithmetic import sum_or_zero
 from feedmart.ingest.feed import ID_PLACEHOLDER, document_url
 from feedmart.model.star import KEY, identified, title_cost
-from feedmart.operators.joins import broadcast_if_few, lookup
+from feedmart.operators.hot_keys import skew_join
 from feedmart.operators.link_groups import link_anchors
 from feedmart.scratch import materialize
 
@@ -24,16 +24,14 @@ def comic_series(staged: DataFrame, link_template: str) -> DataFrame:
             F.col(KEY).alias("node"), _linked_id(link_template).alias("target"), title_cost().alias("cost")
         )
     )
-    links = comics.where(F.col("target") != F.col("node")).join(
-        comics.select(F.col("node").alias("target")), "target", "left_semi"
-    )
-    anchors = link_anchors(links)
+    pointing = comics.where(F.col("target") != F.col("node")).select("node", "target")
+    anchors = link_anchors(skew_join(pointing, comics.select(F.col("node").alias("target")), "target"))
     # The comic at the end of a chain has no link of its own, and is its own anchor.
-    linked = anchors.union(anchors.select("anchor", "anchor")).distinct().join(comics, "node")
+    linked = materialize(anchors.union(anchors.select("anchor", "anchor")).distinct().join(comics, "node"))
     totals = linked.groupBy("anchor").agg(
         F.min("node").alias("first"), F.count("*").alias("size"), sum_or_zero("cost").alias("total")
     )
-    in_series = lookup(linked.select("node", "anchor"), broadcast_if_few(materialize(totals)), ["anchor"])
+    in_series = skew_join(linked.select("node", "anchor"), totals, "anchor")
     return comics.join(in_series, "node", "left").select(
         F.col("node").alias(KEY),
         F.coalesce("first", "node").alias("series_id"),

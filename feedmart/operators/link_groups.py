@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.hot_keys import skew_join
+from feedmart.operators.joins import union_all
 from feedmart.scratch import materialize
 
 
@@ -14,31 +16,28 @@ def link_anchors(links: DataFrame) -> DataFrame:
     each node has looked, so a chain of n links takes about log2(n) joins.
     """
     unknown = F.lit(None).cast(links.schema["node"].dataType)
-    state = materialize(
-        links.select("node", "target").withColumns(
-            {"least": F.col("node"), "least_in_last_hop": unknown, "anchor": unknown}
-        )
-    )
-    while not state.where(F.col("anchor").isNull()).isEmpty():
-        state = materialize(_hop(state))
-    return state.select("node", "anchor")
-
-
-def _hop(state: DataFrame) -> DataFrame:
-    """Let every node without an anchor take over what its target has seen.
-
-    Both sides come straight from a checkpoint, so adaptive execution can split a hot target.
-    """
-    searching = state.where(F.col("anchor").isNull()).alias("near")
-    joined = searching.join(state.alias("far"), F.col("near.target") == F.col("far.node"), "left")
-    chain_end = F.when(F.col("far.node").isNull(), F.col("near.target"))
+    start = {"least": F.col("node"), "least_in_last_hop": unknown}
+    searching = materialize(links.select("node", "target").withColumns(start))
+    ends = searching.select(F.col("target").alias("node")).distinct().join(searching, "node", "left_anti")
+    # A node is stored once more when it finds its anchor, and only read from then on.
+    finished = [materialize(ends.withColumn("anchor", F.col("node")))]
+    while True:
+        moved = materialize(_hop(searching, union_all([searching, *finished])))
+        finished.append(moved.where(F.col("anchor").isNotNull()).select("node", "anchor"))
+        searching = moved.where(F.col("anchor").isNull())
+        if searching.isEmpty():
+            return union_all(finished[1:])
+
+
+def _hop(searching: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Let every node take over what its target has seen. A whole tree comes to share one target, which is salted."""
+    targets = nodes.select(F.col("node").alias("target"), F.struct("target", "least", "anchor").alias("far"))
     # Two hops in a row share their smallest node only if they went all the way around a circle.
-    circle = F.when(F.col("far.least") == F.col("near.least_in_last_hop"), F.col("far.least"))
-    moved = joined.select(
-        "near.node",
+    circle = F.when(F.col("far.least") == F.col("least_in_last_hop"), F.col("far.least"))
+    return skew_join(searching, targets, "target").select(
+        "node",
         "far.target",
-        F.least("near.least", "far.least").alias("least"),
+        F.least("least", "far.least").alias("least"),
         F.col("far.least").alias("least_in_last_hop"),
-        F.coalesce(chain_end, "far.anchor", circle).alias("anchor"),
+        F.coalesce("far.anchor", circle).alias("anchor"),
     )
-    return moved.unionByName(state.where(F.col("anchor").isNotNull()))

@@ -10,7 +10,8 @@ from feedmart.functions.text import names_where, trim_text
 from feedmart.ingest.documents import with_document
 from feedmart.model.star import KEY, identified, title_cost
 from feedmart.operators.copies import repeat_rows
-from feedmart.operators.joins import broadcast_if_few, union_all
+from feedmart.operators.hot_keys import skew_join
+from feedmart.operators.joins import rows_with_keys, union_all
 from feedmart.operators.per_key import key_counts
 from feedmart.scratch import materialize
 
@@ -72,9 +73,13 @@ def cost_mismatches(dim: DataFrame, fact: DataFrame) -> DataFrame:
     comics = dim.select(KEY, "title", "title_letter_count", title_cost().alias("expected_cost_eur"))
     cost, expected = F.col("cost_eur"), F.col("expected_cost_eur")
     expectations = comics.select(KEY, expected).distinct()
-    wrong_costs = expectations.join(key_counts(fact, [KEY, cost], "copies"), KEY).where(cost != expected)
-    paired = comics.join(broadcast_if_few(materialize(wrong_costs)), [KEY, "expected_cost_eur"])
-    wrong = repeat_rows(paired, "copies")
+    costs = materialize(key_counts(fact, [KEY, cost], "copies"))
+    wrong_costs = materialize(skew_join(materialize(expectations), costs, KEY).where(cost != expected))
+    # The second join is on two columns, which a hash turns into the one key that can be salted.
+    case = F.struct(KEY, expected)
+    routed = wrong_costs.select(F.xxhash64(case).alias("route"), case.alias("case"), cost, "copies")
+    suspects = rows_with_keys(comics, wrong_costs.select(KEY).distinct()).withColumn("route", F.xxhash64(case))
+    wrong = repeat_rows(skew_join(suspects, routed, "route").where(case == F.col("case")), "copies")
     difference = (cost - expected).alias("difference_eur")
     return wrong.select(KEY, "title", "title_letter_count", cost, expected, difference)
 

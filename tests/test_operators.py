@@ -15,6 +15,7 @@ from feedmart.operators.joins import lookup, orphan_rows
 from feedmart.operators.link_groups import link_anchors
 from feedmart.operators.ordered import Next, Previous, RunningSum, scan_in_order
 from feedmart.operators.per_key import duplicate_keys, latest_per_key
+from feedmart.quality.audits import cost_mismatches
 from feedmart.schemas import LONG, STRING, schema_of
 from feedmart.scratch import local_rows
 from tests.support.rows import bag, values
@@ -143,3 +144,17 @@ def test_chains_trees_and_circles_lead_to_their_anchors(spark):
 
     found = link_anchors(numbers(spark, links.items(), "node", "target"))
     assert bag(found) == Counter((node, anchor(node)) for node in links)
+
+
+def test_the_links_to_one_node_are_shared_by_several_tasks(spark, as_if_large):
+    found = link_anchors(spark.range(1, 60_001).selectExpr("id AS node", "0L AS target"))
+    assert bag(found, "anchor") == Counter({(0,): 60_000})
+    assert largest_share_of_a_task(found) < 0.5
+
+
+def test_the_cost_mismatches_of_one_id_are_shared_by_several_tasks(spark, as_if_large):
+    dim = spark.range(20).selectExpr("1L AS comic_id", "string(id) AS title", "id AS title_letter_count")
+    fact = spark.range(30_000).selectExpr("1L AS comic_id", "id AS cost_eur")
+    wrong = cost_mismatches(dim, fact)
+    assert tuple(wrong.agg(F.count("*"), F.sum("difference_eur")).first()) == (599_980, 600_000 * (14_999.5 - 47.5))
+    assert largest_share_of_a_task(wrong) < 0.5
