@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.functions.measures import stable_review_score, stable_views, unit_cost
-from feedmart.functions.text import blank_to_null, character_count, letter_count, trim_text
+from feedmart.functions.text import WHITE_SPACE, blank_to_null, character_count, letter_count, trim_text
 from feedmart.operators.joins import lookup, rows_with_keys
 from feedmart.operators.per_key import latest_per_key
 
@@ -22,19 +22,38 @@ _DATE_PARTS = {"year": "publish_year", "month": "publish_month", "day": "publish
 
 @dataclass(frozen=True)
 class ModelRules:
-    """How a title is cleaned and counted, and what is added to an id to draw its measures."""
+    """How a title is cleaned and counted, and what is added to an id to draw its measures.
+
+    A view of the catalog has to be SQL, so the title and its count are also given as SQL over ``{trimmed}``.
+    """
 
     clean_title: Callable[[str], Column]
     count_title: Callable[[str], Column]
     views_salt: str
     review_salt: str
+    title_sql: str
+    count_sql: str
 
 
 # A blank title stays empty, and only ASCII letters are paid for.
-LETTER_RULES = ModelRules(trim_text, letter_count, views_salt="_views", review_salt="_review")
+LETTER_RULES = ModelRules(
+    trim_text,
+    letter_count,
+    views_salt="_views",
+    review_salt="_review",
+    title_sql="{trimmed}",
+    count_sql="regexp_count({trimmed}, '[A-Za-z]')",
+)
 
 # The alternative: a blank title is null, and every character is paid for.
-CHARACTER_RULES = ModelRules(blank_to_null, character_count, views_salt="", review_salt="-review")
+CHARACTER_RULES = ModelRules(
+    blank_to_null,
+    character_count,
+    views_salt="",
+    review_salt="-review",
+    title_sql="nullif({trimmed}, '')",
+    count_sql="length(nullif({trimmed}, ''))",
+)
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -61,6 +80,19 @@ def staging(raw: DataFrame, rules: ModelRules = LETTER_RULES) -> DataFrame:
     )
 
 
+def staging_view_sql(raw_table: str, rules: ModelRules = LETTER_RULES) -> str:
+    """``staging`` as Spark SQL over a table."""
+    trimmed = {name: f"btrim({name}, '{WHITE_SPACE}')" for name in schemas.TEXT_COLUMNS}
+    title, count = (sql.format(trimmed=trimmed["title"]) for sql in (rules.title_sql, rules.count_sql))
+    texts = {name: f"nullif({value}, '')" for name, value in trimmed.items()} | {"title": title}
+    latest_first = ", ".join(f"{name} DESC NULLS LAST" for name in FETCH_ORDER)
+    return f"""
+        SELECT {KEY}, {", ".join(f"{value} AS {name}" for name, value in texts.items())},
+            published_date, {", ".join(_DATE_PARTS)}, fetched_at, bigint({count}) AS title_letter_count
+        FROM (SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {latest_first}) AS place FROM {raw_table})
+        WHERE place = 1"""
+
+
 def dimension(staged: DataFrame) -> DataFrame:
     """What describes each comic. Nothing is filtered out: bad rows are for the checks to find."""
     return staged.withColumnsRenamed(_DATE_PARTS).select(*schemas.DIMENSION.names)
@@ -90,11 +122,9 @@ def title_cost() -> Column:
 def dimension_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming dimension rows that differ from the stored row of their id, or have none.
 
-    ``action`` is ``inserted`` or ``updated``, and ``stored`` is the row that an update replaces.
-    ``incoming`` is read more than once.
+    ``stored`` is the row that each replaces. ``incoming`` is read more than once.
     """
     whole_row = F.struct(*schemas.DIMENSION.names)
     replaceable = rows_with_keys(stored, incoming.select(KEY))
     compared = lookup(incoming, replaceable.select(KEY, whole_row.alias("stored")), [KEY])
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    return compared.where(~whole_row.eqNullSafe(F.col("stored"))).withColumn("action", action)
+    return compared.where(~whole_row.eqNullSafe(F.col("stored")))

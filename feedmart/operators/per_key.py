@@ -21,15 +21,8 @@ def top_per_key(
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``order`` columns per key, nulls lowest.
-
-    Null keys form one group. On a stream this keeps the winning row of each key as state.
-    """
-    if not rows.isStreaming:
-        return top_per_key(rows, keys, [F.desc_nulls_last(name) for name in order], 1)
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    """The whole row with the greatest ``order`` columns per key, nulls lowest. Null keys form one group."""
+    return top_per_key(rows, keys, [F.desc_nulls_last(name) for name in order], 1)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmart import schemas
+from feedmart.concurrency import run_together
 from feedmart.model import star
-from feedmart.model.star import KEY, LETTER_RULES, ModelRules
+from feedmart.model.star import FETCH_ORDER, KEY, LETTER_RULES, ModelRules
 from feedmart.operators.joins import lookup
 from feedmart.plans.checks import MODEL_REPORT, CheckReport, check_model
 from feedmart.scratch import materialize
 from feedmart.sources import files
-from feedmart.sources.blocks import BlockTable
 from feedmart.sources.catalog import BucketedTable
 from feedmart.sources.tables import Table, publish_view
+from feedmart.sources.upserts import UNCHANGED, UpsertTable
 
 STAGING_VIEW = "staged_comics"
 DIM_TABLE = "dim_comic"
@@ -27,7 +28,8 @@ class StoredModel:
 
     Dimension and fact are plain Parquet, unless one of two layouts is chosen. With ``database``
     they are bucketed tables of that catalog database, which reports join without a shuffle. With
-    ``ids_per_block`` they are partitioned by ranges of ids, which is what allows ``merge``.
+    ``ids_per_block`` they take upserts, and a third table remembers each comic's latest fetch.
+    That is what allows ``merge``.
     """
 
     spark: SparkSession
@@ -41,11 +43,11 @@ class StoredModel:
             raise ValueError("a model is stored either in blocks of ids or in a database, not both")
 
     @property
-    def dim(self) -> Table | BlockTable:
+    def dim(self) -> Table | UpsertTable:
         return self._table(DIM_TABLE, schemas.DIMENSION)
 
     @property
-    def fact(self) -> Table | BlockTable:
+    def fact(self) -> Table | UpsertTable:
         return self._table(FACT_TABLE, schemas.FACT)
 
     @property
@@ -60,9 +62,12 @@ class StoredModel:
         """Publish the staging view over the raw rows. Nothing is computed yet."""
         return publish_view(star.staging(raw, self.rules), STAGING_VIEW)
 
-    def refresh_dim(self, staged: DataFrame) -> DataFrame:
-        """Replace the dimension from the staged rows, and return it as read back."""
-        return self.dim.replace(star.dimension(staged))
+    def refresh_dim(self, raw: DataFrame) -> DataFrame:
+        """Publish the staging view, replace the dimension from it, and return that as read back."""
+        jobs = [lambda: self.dim.replace(star.dimension(self.refresh_staging(raw)))]
+        if self.ids_per_block:
+            jobs.append(lambda: self._latest_fetch.replace(star.latest_fetches(raw)))
+        return run_together(self.spark, *jobs)[0]
 
     def refresh_fact(self) -> DataFrame:
         """Replace the fact from two columns of the written dimension, sparing the raw table a scan."""
@@ -74,7 +79,7 @@ class StoredModel:
 
     def build(self, raw: DataFrame) -> None:
         """Replace staging, dimension and fact."""
-        self.refresh_dim(self.refresh_staging(raw))
+        self.refresh_dim(raw)
         self.refresh_fact()
 
     def rebuild(self, raw: DataFrame) -> CheckReport:
@@ -83,24 +88,33 @@ class StoredModel:
         return self.check()
 
     def merge(self, new_fetches: DataFrame) -> DataFrame:
-        """Let each comic's latest new fetch replace or add its model row; return the ids that changed.
+        """Merge fetches that come in any order, with the result of a rebuild; return the ids that changed."""
+        return self.merge_latest(materialize(star.latest_fetches(new_fetches)))
+
+    def merge_latest(self, latest: DataFrame) -> DataFrame:
+        """``merge`` for stored rows that are one per comic.
 
-        The fact goes first. Changes are found by comparing with the dimension, so a merge that was
-        stopped between the two tables finds them again.
+        Each table finds its own changes, so a merge that was stopped between two of them can be repeated.
         """
+        incoming = star.dimension(star.clean_fetches(self._latest_fetch.upsert(latest, FETCH_ORDER), self.rules))
+        measures = star.fact(incoming, self.rules)
+        outcome, _ = run_together(self.spark, lambda: self.dim.upsert(incoming), lambda: self.fact.upsert(measures))
+        return outcome.where(outcome["action"] != UNCHANGED).select(KEY, "action")
+
+    def compact(self) -> None:
+        """Fold the changes of all merges into the tables."""
+        run_together(self.spark, self._latest_fetch.compact, self.dim.compact, self.fact.compact)
+
+    @property
+    def _latest_fetch(self) -> UpsertTable:
         if self.ids_per_block is None:
-            raise ValueError("only a model that is stored in blocks of ids can be merged into")
-        incoming = materialize(star.dimension(star.staging(new_fetches, self.rules)))
-        stored = self.dim.read_blocks(self.dim.blocks_of(incoming))
-        changes = materialize(star.dimension_changes(stored, incoming).drop("stored"))
-        self.fact.upsert(star.fact(changes, self.rules))
-        self.dim.upsert(changes)
-        return changes.select(KEY, "action")
-
-    def _table(self, name: str, schema: StructType) -> Table | BlockTable:
+            raise ValueError("only a model that is stored in blocks of ids takes merges")
+        return self._table("latest_fetch", schemas.LATEST_FETCH)
+
+    def _table(self, name: str, schema: StructType) -> Table | UpsertTable:
         path = files.join(self.folder, name)
         if self.database:
             return BucketedTable(self.spark, path, schema, f"{self.database}.{name}", KEY)
         if self.ids_per_block:
-            return BlockTable(self.spark, path, schema, KEY, self.ids_per_block)
+            return UpsertTable(self.spark, path, schema, KEY, self.ids_per_block)
         return Table(self.spark, path, schema)

@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart import schemas
+from feedmart.errors import JobFailure
 from feedmart.model import star
-from feedmart.model.star import KEY
+from feedmart.model.star import FETCH_ORDER, KEY
 from feedmart.operators.copies import subtract_rows
-from feedmart.operators.joins import lookup, rows_without_keys
-from feedmart.operators.per_key import key_counts
+from feedmart.operators.joins import broadcast_if_few, lookup, rows_with_keys, rows_without_keys
+from feedmart.operators.per_key import duplicate_keys, key_counts
 from feedmart.schemas import BOOLEAN, LONG, schema_of
 from feedmart.scratch import local_rows, materialize
+from feedmart.sources import files
 from feedmart.sources.tables import AppendTable, PartitionedTable
+from feedmart.sources.upserts import UpsertTable
 
 YEAR_CHANGES = schema_of(publish_year=LONG, rows_before=LONG, rows_after=LONG, rewritten=BOOLEAN)
 
+# The years 1 to 9999, and null. More folders than that can only come from corrupt rows.
+MAX_YEARS = 10_000
+
 
 def compact_raw(raw: DataFrame, compacted: AppendTable, archive: AppendTable, run_id: str) -> DataFrame:
     """Write each comic's latest fetch to a new raw table, and all other rows to the archive.
@@ -23,10 +29,18 @@ def compact_raw(raw: DataFrame, compacted: AppendTable, archive: AppendTable, ru
     continues under the same ``run_id``. Returns the kept rows with their ``superseded_rows``.
     """
     load_name = f"compaction-{run_id}"
-    kept = compacted.append(star.latest_fetches(raw), load_name).read()
-    superseded = archive.append(subtract_rows(raw, kept), load_name).read()
-    counted = lookup(kept, key_counts(superseded, [KEY], "superseded_rows"), [KEY])
-    return counted.fillna({"superseded_rows": 0})
+    latest, others = split_superseded(raw)
+    kept, superseded = compacted.append(latest, load_name).read(), archive.append(others, load_name).read()
+    counts = broadcast_if_few(materialize(key_counts(superseded, [KEY], "superseded_rows")))
+    return lookup(kept, counts, [KEY]).fillna({"superseded_rows": 0})
+
+
+def split_superseded(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each comic's latest fetch, and all other rows. The id column shows which comics have rows to compare."""
+    repeated = materialize(duplicate_keys(raw, [KEY]).select(KEY))
+    rivals = materialize(rows_with_keys(raw, repeated))
+    winners = materialize(star.latest_fetches(rivals))
+    return rows_without_keys(raw, repeated).union(winners), subtract_rows(rivals, winners)
 
 
 def dimension_by_year(spark: SparkSession, path: str) -> PartitionedTable:
@@ -34,26 +48,42 @@ def dimension_by_year(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.DIMENSION, "publish_year")
 
 
+def store_by_year(raw: DataFrame, dim: PartitionedTable) -> None:
+    """Replace ``dimension_by_year`` from all raw rows."""
+    comics = star.dimension(star.staging(raw))
+    _rows_per_year(comics)
+    dim.replace(comics)
+    _latest_fetch(dim).replace(star.latest_fetches(raw))
+
+
 def refresh_changed_years(new_fetches: DataFrame, dim: PartitionedTable) -> DataFrame:
-    """Merge new fetches into ``dimension_by_year``, rewriting only the years whose rows change.
+    """Merge fetches that come in any order into ``dimension_by_year``, rewriting only the years that change.
 
     Returns each year with its rows before and after, and whether it was rewritten.
     """
     dim.recover()
-    before = _rows_per_year(dim)
-    incoming = materialize(star.dimension(star.staging(new_fetches)))
-    changes = materialize(star.dimension_changes(dim.read_or_empty(), incoming))
+    before = _rows_per_year(dim.read_or_empty())
+    latest = _latest_fetch(dim).upsert(materialize(star.latest_fetches(new_fetches)), FETCH_ORDER)
+    changes = materialize(star.dimension_changes(dim.read_or_empty(), star.dimension(star.clean_fetches(latest))))
     left_years = changes.where(F.col("stored").isNotNull()).select("stored.publish_year")
-    years = {row[0] for row in changes.select("publish_year").union(left_years).distinct().collect()}
+    years = _rows_per_year(changes.select("publish_year").union(left_years))
     if years:
         unchanged = rows_without_keys(dim.read_partitions(years), changes.select(KEY))
         dim.rewrite_partitions(unchanged.unionByName(changes.select(*schemas.DIMENSION.names)), years)
 
-    after = _rows_per_year(dim)
+    after = _rows_per_year(dim.read_or_empty())
     summary = [(year, before.get(year, 0), after.get(year, 0), year in years) for year in before | after]
     return local_rows(dim.spark, summary, YEAR_CHANGES)
 
 
-def _rows_per_year(dim: PartitionedTable) -> dict[int | None, int]:
-    """One entry per folder of the table."""
-    return dict(key_counts(dim.read_or_empty(), ["publish_year"]).collect())
+def _latest_fetch(dim: PartitionedTable) -> UpsertTable:
+    """It lies hidden within the dimension, so that it cannot outlast the rows that it speaks of."""
+    return UpsertTable(dim.spark, files.join(dim.path, "_latest_fetch"), schemas.LATEST_FETCH, KEY)
+
+
+def _rows_per_year(comics: DataFrame) -> dict[int | None, int]:
+    """One entry per folder that the rows need. Too many fail the run before any is made."""
+    counts = dict(key_counts(comics, ["publish_year"]).take(MAX_YEARS + 1))
+    if len(counts) > MAX_YEARS:
+        raise JobFailure(f"the comics have more than {MAX_YEARS} different years")
+    return counts

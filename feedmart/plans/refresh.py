@@ -116,8 +116,7 @@ class ScheduledRun:
         return loaded_key_count(raw).first()["loaded_ids"], None
 
     def _refresh_dim(self) -> _Outcome:
-        # A view ends with its session, so a resumed run has to publish it again.
-        return self.model.refresh_dim(self.model.refresh_staging(self.raw.read())).count(), None
+        return self.model.refresh_dim(self.raw.read()).count(), None
 
     def _refresh_fact(self) -> _Outcome:
         return self.model.refresh_fact().count(), None

@@ -1,10 +1,18 @@
-"""The model as views, for questions that are easiest asked in SQL."""
+"""The model under names, for questions that are easiest asked in SQL."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from feedmart import schemas
 from feedmart.functions.fingerprint import register_fingerprint
-from feedmart.plans.build import DIM_TABLE, FACT_TABLE, StoredModel
-from feedmart.sources.tables import publish_view
+from feedmart.model.star import LETTER_RULES, ModelRules, staging_view_sql
+from feedmart.plans.build import DIM_TABLE, FACT_TABLE, STAGING_VIEW, StoredModel
+from feedmart.sources import catalog, files
+from feedmart.sources.ledger import Ledger
+from feedmart.sources.tables import AppendTable, Load, publish_view, scan
+
+RAW_TABLE = "raw_comics"
 
 
 def open_for_sql(model: StoredModel, raw: DataFrame | None = None) -> None:
@@ -16,4 +24,63 @@ def open_for_sql(model: StoredModel, raw: DataFrame | None = None) -> None:
     publish_view(model.fact.read(), FACT_TABLE)
     register_fingerprint(model.spark, "farm_fingerprint")
     if raw is not None:
-        model.refresh_staging(publish_view(raw, "raw_comics"))
+        model.refresh_staging(publish_view(raw, RAW_TABLE))
+
+
+@dataclass(frozen=True)
+class NamedModel:
+    """Raw table, staging view, dimension and fact as members of a catalog database.
+
+    What the names stand for is recorded in the model's folder, so they outlast a catalog that ends with its
+    process. The view stores no rows and shows every load; dimension and fact show their last build.
+    """
+
+    spark: SparkSession
+    folder: str
+    database: str
+
+    def publish(self, raw_path: str, rules: ModelRules = LETTER_RULES) -> None:
+        """Name an existing raw table, define the view on it, and build dimension and fact."""
+        self._tables(rules).build(scan(self.spark, schemas.RAW, raw_path))
+        definition = {"raw": files.qualified(self.spark, raw_path), "staging": staging_view_sql("{raw}", rules)}
+        self._definitions.write(len(self._definitions.numbers()), definition)
+        self.open()
+
+    def open(self) -> None:
+        """Make all four names work in this session, with the rows that are stored now."""
+        for table in (self._tables().dim, self._tables().fact):
+            table.read()
+        raw, view = self.name_of(RAW_TABLE), catalog.identifier(self.name_of(STAGING_VIEW))
+        catalog.register(self.spark, raw, self._definition["raw"], schemas.RAW, "OPTIONS (recursiveFileLookup true)")
+        query = self._definition["staging"].format(raw=catalog.identifier(raw))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def name_of(self, member: str) -> str:
+        return f"{self.database}.{member}"
+
+    def append(self, rows: DataFrame) -> Load:
+        """Add a load to the named raw table of an opened model, all or nothing."""
+        load = AppendTable(self.spark, self._definition["raw"], schemas.RAW).append(rows)
+        self.spark.catalog.refreshTable(self.name_of(RAW_TABLE))
+        return load
+
+    def close(self) -> None:
+        """Take the four names out of the catalog. No file is touched, and ``open`` brings them back."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {catalog.identifier(self.name_of(STAGING_VIEW))}")
+        for table in (RAW_TABLE, DIM_TABLE, FACT_TABLE):
+            catalog.unregister(self.spark, self.name_of(table))
+
+    @property
+    def is_published(self) -> bool:
+        return self._definitions.has(0)
+
+    @property
+    def _definitions(self) -> Ledger:
+        return Ledger(self.spark, files.join(self.folder, "definitions"))
+
+    @property
+    def _definition(self) -> dict[str, str]:
+        return self._definitions.read(max(self._definitions.numbers(), default=0))
+
+    def _tables(self, rules: ModelRules = LETTER_RULES) -> StoredModel:
+        return StoredModel(self.spark, self.folder, rules, database=self.database)

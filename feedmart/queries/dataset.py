@@ -1,9 +1,11 @@
 """A folder that holds a feed's tables, each as ``<name>.parquet``."""
 
+import datetime
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.ingest.feed import LandedFeed
@@ -41,6 +43,11 @@ class Dataset:
     def raw(self) -> DataFrame:
         return self.read("raw_comics")
 
+    def raw_split_at(self, cut: datetime.datetime) -> tuple[DataFrame, DataFrame]:
+        """The raw rows that were fetched before an instant or at an unknown one, and the others."""
+        is_new = F.col("fetched_at") >= cut
+        return self.raw.where(~is_new | F.col("fetched_at").isNull()), self.raw.where(is_new)
+
     @property
     def responses(self) -> DataFrame:
         return self.read("feed_responses")

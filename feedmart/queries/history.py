@@ -1,15 +1,17 @@
 """What refetches do to the tables: compaction, merges, versions and links."""
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.model import history, series, star
 from feedmart.model.star import KEY
 from feedmart.operators.joins import lookup
 from feedmart.plans import maintenance
+from feedmart.plans.build import DIM_TABLE, FACT_TABLE, STAGING_VIEW
+from feedmart.plans.views import NamedModel
 from feedmart.queries import shared_sql as sql
 from feedmart.queries.dataset import PAGE_URL, Dataset
 from feedmart.sources.blocks import IDS_PER_BLOCK
@@ -20,16 +22,6 @@ MERGE_FROM = datetime.datetime(2024, 7, 1, tzinfo=datetime.UTC)
 REFRESH_FROM = datetime.datetime(2024, 12, 23, tzinfo=datetime.UTC)
 
 
-def _split_at(raw: DataFrame, cut: datetime.datetime) -> tuple[DataFrame, DataFrame]:
-    is_new = F.col("fetched_at") >= cut
-    return raw.where(~is_new | F.col("fetched_at").isNull()), raw.where(is_new)
-
-
-def _earlier_dim_sql(cut: datetime.datetime) -> str:
-    earlier = f"(FROM raw_comics WHERE coalesce(fetched_at < TIMESTAMPTZ '{cut}', true))"
-    return f"earlier AS MATERIALIZED ({sql.dimension_of(earlier)})"
-
-
 def compact_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table shrunk to each comic's latest fetch, with the number of rows archived for it."""
     data = Dataset(spark, folder)
@@ -45,7 +37,7 @@ QUALIFY row_number() OVER (PARTITION BY comic_id ORDER BY {sql.LATEST_FIRST}) =
 def upsert_model(spark: SparkSession, folder: str) -> DataFrame:
     """A model after the fetches since ``MERGE_FROM`` are merged in, with what became of each comic."""
     data = Dataset(spark, folder)
-    earlier, new = _split_at(data.raw, MERGE_FROM)
+    earlier, new = data.raw_split_at(MERGE_FROM)
     model = data.working_model(IDS_PER_BLOCK)
     model.build(earlier)
     changes = model.merge(new)
@@ -53,7 +45,7 @@ def upsert_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UPSERT_MODEL_SQL = f"""
-WITH {sql.MODEL}, {_earlier_dim_sql(MERGE_FROM)}, changed AS (FROM dim EXCEPT FROM earlier)
+WITH {sql.MODEL}, {sql.earlier_dimension(MERGE_FROM)}, changed AS (FROM dim EXCEPT FROM earlier)
 SELECT *, CASE
     WHEN NOT EXISTS (FROM earlier WHERE earlier.comic_id IS NOT DISTINCT FROM merged.comic_id) THEN 'inserted'
     WHEN EXISTS (FROM changed WHERE changed.comic_id IS NOT DISTINCT FROM merged.comic_id) THEN 'updated'
@@ -61,17 +53,53 @@ SELECT *, CASE
 FROM ({sql.OVERVIEW}) merged"""
 
 
+def reopen_model_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """What a later session finds by name once it has appended the fetches since ``MERGE_FROM``.
+
+    The staging view shows them, and dimension and fact are as the publishing session built them.
+    """
+    data, database = Dataset(spark, folder), f"model_{uuid.uuid4().hex}"
+    earlier, new = data.raw_split_at(MERGE_FROM)
+    raw = data.working_raw(empty=True)
+    raw.create()
+    raw.append(earlier)
+    publisher = NamedModel(spark.newSession(), data.output("model"), database)
+    publisher.publish(raw.path)
+    publisher.close()
+
+    model = NamedModel(spark, data.output("model"), database)
+    model.open()
+    model.append(new)
+    found = spark.sql(f"""
+        SELECT staged.comic_id, staged.title AS staged_title, fetched_at, coalesce(in_model, false) AS in_model,
+            dim.title AS model_title, views, review_score, cost_eur
+        FROM {model.name_of(STAGING_VIEW)} staged
+        LEFT JOIN (SELECT *, true AS in_model FROM {model.name_of(DIM_TABLE)}) dim ON staged.comic_id <=> dim.comic_id
+        LEFT JOIN {model.name_of(FACT_TABLE)} fact ON staged.comic_id <=> fact.comic_id""")
+    model.close()
+    return found
+
+
+REOPEN_MODEL_BY_NAME_SQL = f"""
+WITH {sql.STAGING}, {sql.earlier_dimension(MERGE_FROM)}
+SELECT staging.comic_id, staging.title AS staged_title, fetched_at, built IS NOT NULL AS in_model,
+    dim.title AS model_title, views, review_score, cost_eur
+FROM staging
+LEFT JOIN (SELECT *, true AS built FROM earlier) dim ON staging.comic_id IS NOT DISTINCT FROM dim.comic_id
+LEFT JOIN ({sql.fact_of("earlier")}) fact ON staging.comic_id IS NOT DISTINCT FROM fact.comic_id"""
+
+
 def refresh_changed_years(spark: SparkSession, folder: str) -> DataFrame:
     """Which years of a dimension stored by year the fetches since ``REFRESH_FROM`` rewrite."""
     data = Dataset(spark, folder)
-    earlier, new = _split_at(data.raw, REFRESH_FROM)
+    earlier, new = data.raw_split_at(REFRESH_FROM)
     dim = maintenance.dimension_by_year(spark, data.output("dim_by_year"))
-    dim.replace(star.dimension(star.staging(earlier)))
+    maintenance.store_by_year(earlier, dim)
     return maintenance.refresh_changed_years(new, dim)
 
 
 REFRESH_CHANGED_YEARS_SQL = f"""
-WITH {sql.MODEL}, {_earlier_dim_sql(REFRESH_FROM)},
+WITH {sql.MODEL}, {sql.earlier_dimension(REFRESH_FROM)},
 sides AS (
     SELECT * EXCLUDE (is_new), count(*) FILTER (NOT is_new) AS before, count(*) FILTER (is_new) AS after
     FROM (SELECT *, false AS is_new FROM earlier UNION ALL SELECT *, true FROM dim) GROUP BY ALL)

@@ -32,8 +32,7 @@ FROM staging"""
 def build_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension table, written from the staging view and read back."""
     data = Dataset(spark, folder)
-    model = data.working_model()
-    return model.refresh_dim(model.refresh_staging(data.raw))
+    return data.working_model().refresh_dim(data.raw)
 
 
 BUILD_DIMENSION_SQL = sql.dimension_of("raw_comics")

@@ -1,5 +1,7 @@
 """Steps that the SQL of many queries has in common, as entries for a DuckDB ``WITH`` clause."""
 
+import datetime
+
 RAW_COLUMNS = """comic_id, month, day, year, title, safe_title, alt, img_url, transcript, news, link,
     published_date, fetched_at, source_url, raw_json"""
 
@@ -60,6 +62,12 @@ def dimension_of(raw: str) -> str:
         FROM ({cleaned(latest(raw))})"""
 
 
+def earlier_dimension(cut: datetime.datetime) -> str:
+    """The step ``earlier``: the dimension of the rows that were not fetched from the cut on."""
+    earlier = f"(FROM raw_comics WHERE coalesce(fetched_at < TIMESTAMPTZ '{cut}', true))"
+    return f"earlier AS MATERIALIZED ({dimension_of(earlier)})"
+
+
 def fingerprints(ids: str, salt: str) -> str:
     """A select of each ``comic_id`` with the absolute value ``size`` of its salted FarmHash fingerprint."""
     wrap = f"% {2**64}::UHUGEINT"

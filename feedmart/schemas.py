@@ -41,6 +41,9 @@ DOCUMENT = schema_of(comic_id=LONG, month=LONG, day=LONG, year=LONG, **_TEXTS, p
 # One row per fetch: the document, and when and where it was fetched.
 RAW = schema_of(**columns_of(DOCUMENT), fetched_at=TIMESTAMP, source_url=STRING, raw_json=STRING)
 
+# Where the fetch that a comic's model row was made from stands among that comic's fetches.
+LATEST_FETCH = schema_of(**columns_of(RAW, "comic_id", "fetched_at", "raw_json"))
+
 DIMENSION = schema_of(
     comic_id=LONG,
     **_TEXTS,

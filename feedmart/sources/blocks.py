@@ -1,18 +1,17 @@
-"""Tables that take upserts, partitioned into blocks of consecutive ids.
+"""Tables that are partitioned into blocks of consecutive ids.
 
 Ids count up, so new rows gather in few blocks, and a merge reads and rewrites only those.
 Any Parquet reader can open such a table.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmart.functions.arithmetic import whole_quotient
-from feedmart.operators.joins import rows_without_keys
 from feedmart.schemas import LONG, columns_of, schema_of
 from feedmart.sources import files
 from feedmart.sources.tables import PartitionedTable
@@ -25,8 +24,8 @@ MAX_BLOCKS = 65_536
 
 
 @dataclass(frozen=True)
-class BlockTable:
-    """A table partitioned by ranges of the integer column ``key``. Null ids lie in block 0."""
+class BlockLayout:
+    """How a table is partitioned by ranges of the integer column ``key``. Null ids lie in block 0."""
 
     spark: SparkSession
     path: str
@@ -48,6 +47,11 @@ class BlockTable:
         """The blocks in which the ids of these rows belong; at most ``MAX_BLOCKS``."""
         return [row[0] for row in self.with_block(rows).select(self.block_column).distinct().collect()]
 
+
+@dataclass(frozen=True)
+class BlockTable(BlockLayout):
+    """A table whose blocks are rewritten whole, for state that is combined block by block."""
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
         return self._stored.read_or_empty().drop(self.block_column)
@@ -64,10 +68,6 @@ class BlockTable:
         self.recover()
         return self._stored.read_partitions(blocks).drop(self.block_column)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make these rows the table's only content, and return them as read back."""
-        return self._stored.replace(self.with_block(rows)).drop(self.block_column)
-
     def replace_blocks(self, rows: DataFrame) -> None:
         """Replace the blocks that occur in the rows, which must not come from this table."""
         self._stored.replace_partitions(self.with_block(rows))
@@ -76,9 +76,13 @@ class BlockTable:
         """Write the table, all or nothing, unless it exists."""
         if not self._stored.exists():
             with files.draft_for(self.spark, self.path) as draft:
-                replace(self, path=draft).replace(rows)
+                self.write_to(rows, draft)
                 files.rename(self.spark, draft, self.path)
 
+    def write_to(self, rows: DataFrame, new_path: str) -> None:
+        """Write rows in this table's layout to a path that does not exist yet."""
+        self._stored.write_to(self.with_block(rows), new_path)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Rewrite the touched blocks as ``combine(stored, changes)``, and return their new rows.
 
@@ -94,10 +98,6 @@ class BlockTable:
             self.replace_blocks(combine(stored, changes))
         return self._stored.read_partitions(blocks).drop(self.block_column)
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Merge rows that replace the stored rows of their ids, or are added. Null matches null."""
-        return self.merge(changes, lambda stored, new: rows_without_keys(stored, new.select(self.key)).union(new))
-
     def add_distinct(self, changes: DataFrame) -> DataFrame:
         """Merge rows into a table that holds every distinct row once."""
         return self.merge(changes, lambda stored, new: stored.unionByName(new).distinct())

@@ -1,12 +1,49 @@
-"""Tables in Spark's catalog, bucketed by id."""
+"""Tables in Spark's catalog.
 
+The catalog need not outlast the process. All that its entries say is stored with the files, and an
+entry that is missing or out of date is made anew.
+"""
+
+import posixpath
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedmart.operators.copies import shuffle_width
+from feedmart.sources import files
 from feedmart.sources.tables import Table
 
+_BUCKET_COUNT = "_buckets"
+
+
+def identifier(name: str) -> str:
+    """A name such as ``database.table``, quoted for SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register(spark: SparkSession, name: str, path: str, schema: StructType, layout: str) -> None:
+    """Let ``database.table`` stand for the Parquet files at the path as they are now. ``layout`` is SQL."""
+    definition = f"USING parquet {layout} LOCATION {literal(files.qualified(spark, path))}"
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).description != definition:
+        _create_database(spark, name, path)
+        unregister(spark, name)
+        spark.sql(f"CREATE TABLE {identifier(name)} ({schema.toDDL()}) {definition} COMMENT {literal(definition)}")
+    spark.catalog.refreshTable(name)
+
+
+def unregister(spark: SparkSession, name: str) -> None:
+    """Take an external table's name out of the catalog. Its files stay."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} is a view or a table that the catalog owns, so it may not be replaced")
+        spark.sql(f"DROP TABLE {identifier(name)}")
+
 
 @dataclass(frozen=True)
 class BucketedTable(Table):
@@ -20,15 +57,30 @@ class BucketedTable(Table):
     name: str
     key: str
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
     def read(self) -> DataFrame:
+        layout = f"CLUSTERED BY ({self.key}) INTO {self._buckets} BUCKETS"
+        register(self.spark, self.name, files.current(self.spark, self.path), self.schema, layout)
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        self._refuse_other_content()
-        buckets = shuffle_width(rows)
+    def write_to(self, rows: DataFrame, new_path: str) -> None:
+        buckets, draft_name = shuffle_width(rows), f"{self.name}_{uuid.uuid4().hex}"
+        _create_database(self.spark, self.name, self.path)
         writer = rows.select(*self.schema.names).repartition(buckets, self.key).write.bucketBy(buckets, self.key)
-        writer.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.path)
-        return self.read()
+        writer.saveAsTable(draft_name, format="parquet", path=files.qualified(self.spark, new_path))
+        unregister(self.spark, draft_name)
+        files.write_text(self.spark, files.join(new_path, _BUCKET_COUNT), str(buckets))
+        if files.exists(self.spark, files.join(self.path, _BUCKET_COUNT)) and self._buckets != buckets:
+            # No client may read the new files by the old count, not even if this process ends now.
+            unregister(self.spark, self.name)
+
+    @property
+    def _buckets(self) -> int:
+        return int(files.read_text(self.spark, files.join(files.current(self.spark, self.path), _BUCKET_COUNT)))
+
+
+def _create_database(spark: SparkSession, name: str, path: str) -> None:
+    """Make the table's database unless the catalog has it, with a folder of its own beside the table."""
+    database = name.rpartition(".")[0]
+    if not spark.catalog.databaseExists(database):
+        folder = files.qualified(spark, files.join(posixpath.dirname(path), "_database"))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(folder)}")

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can write to."""
 
 import posixpath
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 join = posixpath.join
 
+# The hidden folder beside a table in which its earlier contents stay, for the table's owner to expire.
+REPLACED = "_replaced"
+
 
 def safe_name(name: str) -> str:
     """Any text as the name of one file. Slashes, colons and wildcards mean something to Hadoop."""
@@ -22,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same from anywhere."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder that Spark would read; none if there is no such folder."""
     system, location = _locate(spark, folder)
@@ -82,6 +92,37 @@ def draft_for(spark: SparkSession, path: str) -> Iterator[str]:
         yield join(folder, "content")
 
 
+@contextmanager
+def replacement_for(spark: SparkSession, path: str) -> Iterator[str]:
+    """A draft that takes the place of ``path`` if the block ends well. Nothing that was there is deleted.
+
+    Between the two renames of the switch, and after a crash between them, ``current`` finds the old content.
+    """
+    with draft_for(spark, path) as draft:
+        yield draft
+        settle(spark, path)
+        if exists(spark, path):
+            rename(spark, path, _replaced(path))
+        rename(spark, draft, path)
+        settle(spark, path)
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """Where a reader finds the content of ``path``."""
+    return _replaced(path) if not exists(spark, path) and exists(spark, _replaced(path)) else path
+
+
+def settle(spark: SparkSession, path: str) -> None:
+    """End a switch: file the old content under a name of its own, or put it back if the new one never came."""
+    if exists(spark, _replaced(path)):
+        rename(spark, _replaced(path), _replaced(path, f"until-{time.time_ns()}") if exists(spark, path) else path)
+
+
+def _replaced(path: str, label: str = "outgoing") -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return join(parent, REPLACED, name, label)
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 

@@ -44,35 +44,42 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path, rows.schema).replace(rows)
 
 
+def refuse_other_content(spark: SparkSession, path: str) -> None:
+    """A mistyped path must not displace a raw table or other files."""
+    for name in files.visible_names(spark, path):
+        if not _REPLACEABLE.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, so it is not a table that may be replaced")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced as a whole. After an interrupted write, write it again."""
+    """A table that is replaced as a whole. However that fails or stops, it has all its old rows or all its new."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, files.current(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The rows as they are now. A missing table is an error."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        location = files.current(self.spark, self.path)
+        return self.spark.read.schema(self.schema).parquet(location).select(*self.schema.names)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else scan(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the table's only content, and return them as read back."""
-        self._refuse_other_content()
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.path)
+        refuse_other_content(self.spark, self.path)
+        with files.replacement_for(self.spark, self.path) as draft:
+            self.write_to(rows, draft)
         return self.read()
 
-    def _refuse_other_content(self) -> None:
-        """Spark's overwrite clears any folder. A mistyped path must not cost a raw table or other files."""
-        for name in files.visible_names(self.spark, self.path):
-            if not _REPLACEABLE.fullmatch(name):
-                raise FileExistsError(f"{self.path} holds {name}, so it is not a table that may be replaced")
+    def write_to(self, rows: DataFrame, new_path: str) -> None:
+        """Write rows in this table's layout to a path that does not exist yet."""
+        rows.select(*self.schema.names).write.parquet(new_path)
 
 
 @dataclass(frozen=True)
@@ -110,6 +117,11 @@ class AppendTable:
         paths = [self._load_path(name)] if self.has_load(name) else []
         return scan(self.spark, self.schema, *paths)
 
+    def read_loads(self, prefix: str) -> DataFrame:
+        """The rows of the loads whose names begin like this."""
+        paths = (files.join(self.path, name) for name in files.visible_names(self.spark, self.path))
+        return scan(self.spark, self.schema, *(path for path in paths if path.startswith(self._load_path(prefix))))
+
     def append(self, rows: DataFrame, name: str | None = None) -> "Load":
         """Add the rows, all or nothing. Without any rows, no load is added."""
         name = name or uuid.uuid4().hex
@@ -158,10 +170,8 @@ class PartitionedTable(Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        self._refuse_other_content()
-        self._writer(self._clustered(rows), "static").parquet(self.path)
-        return self.read()
+    def write_to(self, rows: DataFrame, new_path: str) -> None:
+        self._clustered(rows).write.partitionBy(self.partition_by).parquet(new_path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows, which must not come from this table."""
@@ -179,6 +189,7 @@ class PartitionedTable(Table):
 
     def recover(self) -> None:
         """Finish a rewrite whose rows are saved but may not all be in place."""
+        files.settle(self.spark, self.path)
         pending = self._marker("_PENDING")
         if not files.exists(self.spark, pending):
             return

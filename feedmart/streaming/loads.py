@@ -66,11 +66,11 @@ class OrderedIngest:
         not_loaded = F.col("requested_id") > mark
         waiting = self.progress.table("waiting", _WAITING, "requested_id")
         waiting.recover()
-        at_hand = first_responses(waiting.read().union(documents).where(not_loaded))
-        new_mark = end_of_run(at_hand, "requested_id", after=mark)
+        at_hand = waiting.read().union(documents).where(not_loaded)
+        new_mark = end_of_run(distinct_keys(at_hand, "requested_id"), "requested_id", after=mark)
         held_back = F.col("requested_id") > new_mark
         if new_mark > mark:
-            self.raw.append(at_hand.where(~held_back), self.progress.load_name(batch_id))
+            self.raw.append(first_responses(at_hand.where(~held_back)), self.progress.load_name(batch_id))
         # What this batch released stays in the table for now, in case the batch is run again.
         waiting.merge(
             documents.where(held_back), lambda stored, new: first_responses(stored.where(not_loaded).union(new))

@@ -1,7 +1,7 @@
 """The model and its reports, kept current as raw rows arrive in any order.
 
-Spark's state store holds the latest fetch of each comic. A batch passes on the comics that it
-touched, as they now stand, so a fetch that arrives after a later one changes nothing.
+A table that takes upserts remembers the latest fetch of each comic, so a fetch that arrives after a
+later one changes nothing. It is the only state, and a batch writes only the rows that it changes.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedmart.concurrency import run_together
 from feedmart.model import star
 from feedmart.model.star import FETCH_ORDER, KEY
 from feedmart.operators.per_key import top_per_key
@@ -21,6 +20,7 @@ from feedmart.plans.build import StoredModel
 from feedmart.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from feedmart.sources import files
 from feedmart.sources.tables import PartitionedTable, Table
+from feedmart.sources.upserts import UpsertTable
 from feedmart.streaming.runner import Progress
 
 # The raw columns that the live reports need.
@@ -36,12 +36,7 @@ class LiveModel:
 
     def start(self, raw: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of raw rows."""
-        comics = star.dimension(star.staging(raw, self.model.rules))
-        return self.progress.start(comics, self._upsert, "update")
-
-    def _upsert(self, touched: DataFrame, batch_id: int) -> None:
-        measures = star.fact(touched, self.model.rules)
-        run_together(self.model.spark, lambda: self.model.dim.upsert(touched), lambda: self.model.fact.upsert(measures))
+        return self.progress.start(raw, lambda latest, _: self.model.merge_latest(latest), reduce=star.latest_fetches)
 
 
 @dataclass(frozen=True)
@@ -72,13 +67,17 @@ class LiveReport(ABC):
 
     def start(self, raw: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of raw rows."""
-        latest = star.latest_fetches(star.identified(raw).select(*REPORT_INPUT))
-        comics = star.clean_fetches(latest).withColumn("cost_eur", star.title_cost())
-        return self.progress.start(comics.select(KEY, *self.comic_columns), self._update, "update")
+        return self.progress.start(star.identified(raw).select(*REPORT_INPUT), self._update, reduce=self._comics)
+
+    def _comics(self, fetches: DataFrame) -> DataFrame:
+        comics = star.clean_fetches(star.latest_fetches(fetches)).withColumn("cost_eur", star.title_cost())
+        return comics.select(KEY, *FETCH_ORDER, *self.comic_columns)
 
-    def _update(self, touched: DataFrame, batch_id: int) -> None:
-        comics = self.progress.table("comics", touched.schema, KEY)
-        fresh = self.summarise(comics.with_block(comics.upsert(touched)), comics.block_column)
+    def _update(self, latest: DataFrame, batch_id: int) -> None:
+        path = files.join(self.progress.folder, "comics")
+        comics = UpsertTable(self.progress.spark, path, latest.schema, KEY, self.progress.ids_per_block)
+        blocks = comics.blocks_of(comics.upsert(latest, FETCH_ORDER))
+        fresh = self.summarise(comics.with_block(comics.read(blocks)), comics.block_column)
         path = files.join(self.progress.folder, "summaries")
         summaries = PartitionedTable(self.progress.spark, path, fresh.schema, comics.block_column)
         summaries.replace_partitions(fresh)

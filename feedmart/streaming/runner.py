@@ -14,7 +14,7 @@ from feedmart.scratch import is_local
 from feedmart.sources import files
 from feedmart.sources.blocks import IDS_PER_BLOCK, BlockTable
 from feedmart.sources.ledger import Ledger
-from feedmart.sources.tables import Table
+from feedmart.sources.tables import scan
 
 # State grows with the number of ids, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -61,17 +61,27 @@ class Progress:
         return f"stream-{self._stream_id}-{batch_id}"
 
     def start(
-        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        on_batch: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
         """Start or resume the stream.
 
-        ``on_batch`` gets each batch as a written table. It can read that as often as it needs to,
-        and with adaptive execution, which Spark turns off in the session of a stateful stream.
+        ``on_batch`` gets what ``reduce`` makes of each batch, as a written table. It can read that as often as
+        it needs to, and with adaptive execution, which Spark turns off in the session of a stateful stream.
         """
-        current_batch = Table(self.spark, files.join(self.folder, "batch"), stream.schema)
+
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            with files.draft_for(self.spark, files.join(self.folder, "batch")) as path:
+                reduced = reduce(rows)
+                reduced.write.parquet(path)
+                on_batch(scan(self.spark, reduced.schema, path), batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
-            stream.writeStream.foreachBatch(lambda rows, batch_id: on_batch(current_batch.replace(rows), batch_id))
+            stream.writeStream.foreachBatch(handle)
             .outputMode(output_mode)
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .trigger(**trigger)

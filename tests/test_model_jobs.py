@@ -12,6 +12,8 @@ from feedmart.model import star
 from feedmart.plans import maintenance, publish
 from feedmart.plans.build import STAGING_VIEW, StoredModel
 from feedmart.plans.refresh import ScheduledRun, set_up
+from feedmart.plans.views import NamedModel
+from feedmart.sources.files import REPLACED
 from feedmart.sources.ledger import Ledger
 from tests.support.crashes import Crash
 from tests.support.rows import bag, data_files, feed_of, fetch, frame, raw_table, response, values
@@ -105,6 +107,45 @@ def test_a_merge_equals_a_rebuild_wherever_it_is_stopped_and_then_changes_nothin
     assert data_files(model.folder) == written
 
 
+# Comic 1 gets a stale row and comic 2 a tie. Comic 3 is confirmed unchanged after an edit that lands later.
+LOADS = [
+    [fetch(1, "Newest", 9), fetch(2, "Tie b"), fetch(3, "Kept"), fetch(None, "Timed")],
+    [fetch(1, "Stale", 1, year=2019), fetch(3, "Kept", 9), fetch(None, "Untimed", fetched_at=None)],
+    [fetch(2, "Tie a"), fetch(3, "Undone", 5), fetch(14)],
+]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_loads_merged_in_any_order_equal_a_rebuild(spark, model, tmp_path, order):
+    model, by_year = replace(model, ids_per_block=10), maintenance.dimension_by_year(spark, str(tmp_path / "dim"))
+    first, *later = (frame(spark, schemas.RAW, LOADS[number]) for number in order)
+    model.build(first)
+    maintenance.store_by_year(first, by_year)
+    for load in later:
+        model.merge(load)
+        maintenance.refresh_changed_years(load, by_year)
+    assert values(by_year.read(), "title") == ["Kept", "Newest", "Tie b", "Timed", "Title"]
+    assert_built_from(model, frame(spark, schemas.RAW, sum(LOADS, [])))
+
+
+@pytest.mark.parametrize("rules", [star.LETTER_RULES, star.CHARACTER_RULES])
+def test_a_reopened_view_shows_new_loads_and_the_tables_their_last_build(spark, tmp_path, rules):
+    raw, folder = raw_table(spark, tmp_path, EARLIER), str(tmp_path / "model")
+    publisher = NamedModel(spark.newSession(), folder, "lasting")
+    publisher.publish(raw.path, rules)
+    publisher.close()
+    spark.sql("DROP DATABASE lasting")
+
+    model = NamedModel(spark, folder, "lasting")
+    model.open()
+    assert spark.table("lasting.staged_comics").count() == len(EARLIER)
+    model.append(frame(spark, schemas.RAW, [*NEW, fetch(30, "\xa0\n", alt=" "), fetch(31, "\té 1 a\u3000")]))
+    assert bag(spark.table("lasting.staged_comics")) == bag(star.staging(raw.read(), rules))
+    assert bag(spark.table("lasting.raw_comics")) == bag(raw.read())
+    for table in ("lasting.dim_comic", "lasting.fact_comic_metrics"):
+        assert values(spark.table(table), "comic_id") == [None, 1, 2, 3, 25]
+
+
 def test_only_changed_years_are_rewritten_and_emptied_years_lose_their_rows(spark, tmp_path):
     dim = maintenance.dimension_by_year(spark, str(tmp_path / "dim"))
     maintenance.refresh_changed_years(frame(spark, schemas.RAW, EARLIER), dim)
@@ -129,5 +170,5 @@ def test_publishing_again_replaces_the_reports(spark, tmp_path):
     for rows in (EARLIER, NEW):
         dim = star.dimension(star.staging(frame(spark, schemas.RAW, rows)))
         publish.publish_reports(dim, star.fact(dim), str(tmp_path))
-    assert {path.name for path in tmp_path.iterdir()} == set(publish.REPORTS)
+    assert {path.name for path in tmp_path.iterdir()} == {*publish.REPORTS, REPLACED}
     assert values(spark.read.parquet(str(tmp_path / "most_recent")), "comic_id") == [1, 2, 14]

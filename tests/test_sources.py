@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from feedmart import schemas, scratch
 from feedmart.plans.inserts import import_json_lines
 from feedmart.schemas import LONG, STRING, schema_of
+from feedmart.sources import files
 from feedmart.sources.blocks import BlockTable
+from feedmart.sources.catalog import BucketedTable
 from feedmart.sources.json_lines import write_json_lines
 from feedmart.sources.ledger import Ledger
 from feedmart.sources.tables import AppendTable, PartitionedTable, Table, publish_view
-from tests.support.crashes import Crash
+from feedmart.sources.upserts import UpsertTable
+from tests.support.crashes import Crash, Saboteur
 from tests.support.rows import at, bag, data_files, fetch, frame, raw_table, values
 
 SCHEMA = schema_of(id=LONG, text=STRING)
@@ -38,7 +41,7 @@ def appended(spark, tmp_path):
 @pytest.fixture
 def blocks(spark, tmp_path):
     table = BlockTable(spark, str(tmp_path / "table"), SCHEMA, "id", ids_per_block=10)
-    table.replace(rows_of(spark, {None: "old", 1: "old", 2: "old", 15: "old"}))
+    table.create(rows_of(spark, {None: "old", 1: "old", 2: "old", 15: "old"}))
     return table
 
 
@@ -49,6 +52,40 @@ def test_replacing_leaves_nothing_of_the_earlier_content(spark, tmp_path):
     assert table.replace(rows_of(spark, {})).isEmpty()
 
 
+@pytest.fixture(params=["plain", "partitioned", "versioned", "bucketed"])
+def replaceable(request, spark, tmp_path):
+    arguments = spark, str(tmp_path / "table"), SCHEMA
+    table = {
+        "plain": Table(*arguments),
+        "partitioned": PartitionedTable(*arguments, "id"),
+        "versioned": UpsertTable(*arguments, "id"),
+        "bucketed": BucketedTable(*arguments, "default.replaceable", "id"),
+    }[request.param]
+    table.replace(rows_of(spark, {1: "old", 2: "old"}))
+    return table
+
+
+def test_a_replacement_that_fails_in_its_last_task_leaves_the_old_rows(spark, replaceable):
+    text = F.when(F.col("id") < 3, "new").otherwise(F.raise_error("the last row is bad"))
+    with pytest.raises(JOB_ERRORS):
+        replaceable.replace(spark.range(4, numPartitions=4).withColumn("text", text))
+    assert values(replaceable.read(), "text") == ["old", "old"]
+
+
+def test_a_crash_at_any_step_of_a_replacement_leaves_all_old_or_all_new_rows(spark, replaceable, tmp_path):
+    seen = []
+
+    def look_and_replace():
+        seen.append(tuple(values(replaceable.read(), "text")))
+        replaceable.replace(rows_of(spark, dict.fromkeys((2, 3, 4), "new")))
+
+    with Saboteur().watching() as saboteur:
+        saboteur.finish(look_and_replace, tmp_path)
+    assert len(seen) > 3 and set(seen) == {("old",) * 2, ("new",) * 3}
+    earliest = min((tmp_path / files.REPLACED / "table").iterdir())
+    assert values(spark.read.parquet(str(earliest)), "text") == ["old", "old"]
+
+
 def test_neither_an_append_table_nor_a_folder_of_other_things_is_replaced(spark, appended, tmp_path):
     appended.append(rows_of(spark, {1: "a"}), "1")
     for path in (appended.path, str(tmp_path)):
@@ -112,26 +149,47 @@ def test_a_created_table_shows_its_schema_to_any_reader(spark, appended):
     assert spark.read.parquet(appended.path).drop("load").schema == SCHEMA
 
 
-def test_an_upsert_rewrites_only_its_blocks_and_can_be_repeated(spark, blocks):
+def test_a_merge_rewrites_only_its_blocks_and_can_be_repeated(spark, blocks):
     untouched = {name for name in data_files(blocks.path) if name.startswith("block_of_10=1/")}
-    changes = {None: "new", 2: "new", -25: "new"}
+    before, changes = bag(blocks.read()), {None: "new", 2: "new", -25: "new"}
     for _ in range(2):
-        blocks.upsert(rows_of(spark, changes))
-        assert bag(blocks.read()) == Counter(({1: "old", 15: "old"} | changes).items())
+        blocks.add_distinct(rows_of(spark, changes))
+        assert bag(blocks.read()) == before + Counter(changes.items())
     assert untouched and untouched <= data_files(blocks.path)
 
 
 def test_a_block_lost_in_the_middle_of_its_swap_is_restored(spark, blocks, tmp_path):
+    before = bag(blocks.read())
     with mock.patch.object(PartitionedTable, "recover", side_effect=[None, Crash]), pytest.raises(Crash):
-        blocks.upsert(rows_of(spark, {2: "new"}))
+        blocks.add_distinct(rows_of(spark, {3: "new"}))
     shutil.rmtree(tmp_path / "table" / "block_of_10=0")
-    blocks.upsert(rows_of(spark, {16: "new"}))
-    assert bag(blocks.read()) == Counter({None: "old", 1: "old", 2: "new", 15: "old", 16: "new"}.items())
-
-
-def test_an_upsert_with_another_block_size_is_refused(spark, blocks):
-    with pytest.raises(ValueError, match="blocks of 20 ids"):
-        replace(blocks, ids_per_block=20).upsert(rows_of(spark, {15: "new"}))
+    blocks.add_distinct(rows_of(spark, {16: "new"}))
+    assert bag(blocks.read()) == before + Counter([(3, "new"), (16, "new")])
+
+
+def test_an_upsert_spread_over_all_blocks_writes_only_the_rows_that_change(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "table"), SCHEMA, "id", ids_per_block=100)
+    old, changes = dict.fromkeys([None, *range(1_000)], "old"), dict.fromkeys([None, -25, *range(0, 1_000, 50)], "new")
+    table.replace(rows_of(spark, old))
+    untouched = data_files(table.path)
+    outcome = table.upsert(rows_of(spark, changes | {1: "old"}))
+    assert bag(outcome, "action") == Counter({("updated",): 21, ("inserted",): 1, ("unchanged",): 1})
+    table.upsert(rows_of(spark, changes))
+    table.upsert(rows_of(spark, {50: None}))
+    expected = Counter((old | changes | {50: None}).items())
+    assert untouched <= data_files(table.path)
+    assert (bag(table.read()), spark.read.parquet(table.path).count()) == (expected, 1_001 + 22 + 1)
+
+    table.compact()
+    assert (bag(table.read()), spark.read.parquet(table.path).count()) == (expected, 1_002)
+
+
+def test_a_write_with_another_block_size_is_refused(spark, blocks, tmp_path):
+    versioned = UpsertTable(spark, str(tmp_path / "versioned"), SCHEMA, "id", ids_per_block=10)
+    versioned.upsert(blocks.read())
+    for write in (replace(blocks, ids_per_block=20).add_distinct, replace(versioned, ids_per_block=20).upsert):
+        with pytest.raises(ValueError, match="blocks of 20 ids"):
+            write(rows_of(spark, {15: "new"}))
 
 
 def test_a_ledger_keeps_its_order_and_never_overwrites(spark, tmp_path):

@@ -104,6 +104,11 @@ def test_the_live_model_equals_a_rebuild_although_older_fetches_come_late(spark,
     assert (bag(model.dim.read()), bag(model.fact.read())) == (bag(dim), bag(star.fact(dim)))
     assert untouched and untouched <= data_files(model.folder)
 
+    written = data_files(model.dim.path), data_files(model.fact.path)
+    raw.deliver(fetch(1, " Newest ", 20), fetch(25, minutes=20))
+    catch_up(job, raw)
+    assert (data_files(model.dim.path), data_files(model.fact.path)) == written
+
 
 def test_an_edit_moves_a_comic_out_of_its_year_in_the_live_trend(spark, tmp_path, saboteur):
     raw = Landing(spark, tmp_path, schemas.RAW)
