@@ -14,23 +14,25 @@ from feedmart.cli.options import (
     Raw,
     Rejects,
     Responses,
+    SourceOptions,
     raw_rows,
     raw_table,
     summarise,
 )
 from feedmart.errors import JobFailure
 from feedmart.functions.arithmetic import sum_or_zero
-from feedmart.ingest.polling import POLL_SECONDS
+from feedmart.ingest.polling import MAX_ATTEMPTS, POLL_SECONDS
 from feedmart.ingest.position import absent_ranges, load_position
 from feedmart.model import history, star
 from feedmart.plans import checks, inserts, loads, maintenance, publish
 from feedmart.plans import refresh as runs
-from feedmart.plans.fetch import LiveFeed
 from feedmart.plans.views import open_for_sql
 from feedmart.reports.forecast import backtest_cost_forecast
 from feedmart.sources.json_lines import write_json_lines
-from feedmart.sources.tables import AppendTable, replace_table, scan
+from feedmart.sources.tables import replace_table, scan
 
+Attempts = Annotated[int, "how often to poll for a new id before the run fails"]
+Pause = Annotated[int, "seconds between polls"]
 RunId = Annotated[str, "a name for this run; give the same one to resume it"]
 Untyped = Annotated[str, "the table of untyped rows"]
 OutputOrScreen = Annotated[str | None, "where to write the result; without it, the first rows are shown"]
@@ -39,27 +41,30 @@ NewFetches = Annotated[str, "the newly fetched raw rows, such as the folder of o
 
 def fetch(
     spark: SparkSession,
-    head_url: Annotated[str, "the address of the newest document"],
-    url_template: Annotated[str, "the address of a document, with {id} for its id"],
-    responses: Responses,
-    polls: Polls,
+    source: SourceOptions,
     raw: Raw,
     ids: Annotated[Literal["pending", "absent", "loaded"], "the new ids, the gaps too, or the loaded ids"] = "pending",
-    attempts: Annotated[int, "how often to poll until an id is pending"] = 1,
-    pause: Annotated[int, "seconds between polls"] = POLL_SECONDS,
-    tasks: Annotated[int, "how many tasks send requests"] = LiveFeed.tasks,
+    attempts: Attempts = 1,
+    pause: Pause = POLL_SECONDS,
+    run_id: Annotated[str | None, "a name for this fetch; give the same one to resume it"] = None,
 ) -> None:
     """Request documents from the live feed, and land every body or error."""
-    landing = AppendTable(spark, polls, schemas.POLLS), AppendTable(spark, responses, schemas.RESPONSES)
-    feed, loaded = LiveFeed(head_url, url_template, *landing, tasks), raw_table(spark, raw).read()
+    loaded = raw_table(spark, raw).read()
     match ids:
         case "pending":
-            landed = feed.fetch_pending(loaded, attempts, pause)
+            landed = source.live.fetch_pending(loaded, attempts, pause, run_id)
         case "absent":
-            landed = feed.fetch_absent(loaded)
+            landed = source.live.fetch_absent(loaded, run_id)
         case "loaded":
-            landed = feed.fetch_loaded(loaded)
-    summarise(responses_landed=landed.row_count)
+            landed = source.live.fetch_loaded(loaded, run_id)
+    summarise(responses_landed=landed.count())
+
+
+def poll_and_load(
+    spark: SparkSession, source: SourceOptions, raw: Raw, attempts: Attempts = MAX_ATTEMPTS, pause: Pause = POLL_SECONDS
+) -> None:
+    """Wait for new comics, fetch them and load them all, or fail and say why."""
+    _conclude_load(source.live.poll_and_load(raw_table(spark, raw), attempts, pause))
 
 
 def status(spark: SparkSession, polls: Polls, raw: Raw) -> None:
@@ -91,9 +96,7 @@ def refresh(spark: SparkSession, feed: FeedOptions, raw: Raw, model: ModelOption
 
 def load(spark: SparkSession, feed: FeedOptions, raw: Raw) -> None:
     """Append all comics above the largest loaded id, or none if one is bad."""
-    summary = loads.load_pending(feed.landed, raw_table(spark, raw))
-    summarise(status=summary.status, **asdict(summary))
-    summary.raise_for_failure()
+    _conclude_load(loads.load_pending(feed.landed, raw_table(spark, raw)))
 
 
 def backfill(spark: SparkSession, feed: FeedOptions, raw: Raw, rejects: Rejects) -> None:
@@ -112,8 +115,8 @@ def backfill_until_stable(
 
 def reload_edited(spark: SparkSession, responses: Responses, raw: Raw) -> None:
     """Append the new version of each loaded comic that was edited at the source."""
-    edits = loads.reload_edited(scan(spark, schemas.RESPONSES, responses), raw_table(spark, raw))
-    summarise(rows_loaded=edits.count())
+    result = loads.reload_edited(scan(spark, schemas.RESPONSES, responses), raw_table(spark, raw))
+    summarise(rows_loaded=result.load.row_count)
 
 
 def insert_rows(spark: SparkSession, rows: Untyped, raw: Raw, rejects: Rejects) -> None:
@@ -151,6 +154,18 @@ def merge(spark: SparkSession, new_fetches: NewFetches, model: ModelOptions) ->
     summarise(**dict(changes.groupBy("action").count().collect()))
 
 
+def compact_model(model: ModelOptions) -> None:
+    """Fold the changes that merges have added to a model into its tables."""
+    model.mergeable.compact()
+    summarise(written=model.model)
+
+
+def publish_model(raw: Raw, model: ModelOptions) -> None:
+    """Build the model, and give it, the raw table and the staging view lasting names in a database."""
+    model.named.publish(raw, model.stored.rules)
+    summarise(database=model.named.database)
+
+
 def refresh_years(spark: SparkSession, new_fetches: NewFetches, dim: Annotated[str, "the dimension by year"]) -> None:
     """Merge new fetches into a dimension stored by year, rewriting only the years that change."""
     years = maintenance.refresh_changed_years(raw_rows(spark, new_fetches), maintenance.dimension_by_year(spark, dim))
@@ -219,6 +234,8 @@ def sql(
     output: OutputOrScreen = None,
 ) -> None:
     """Ask a question of your own about a model."""
+    if model.database and model.named.is_published:
+        model.named.open()
     open_for_sql(model.stored, raw_rows(spark, raw) if raw else None)
     _deliver(spark.sql(statement), output)
 
@@ -230,6 +247,11 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=40)
 
 
+def _conclude_load(summary: loads.LoadSummary) -> None:
+    summarise(status=summary.status, **asdict(summary))
+    summary.raise_for_failure()
+
+
 def _conclude(report: checks.CheckReport) -> None:
     summarise(failed_checks=report.failures)
     report.raise_for_failure()
@@ -237,6 +259,7 @@ def _conclude(report: checks.CheckReport) -> None:
 
 COMMANDS = (
     fetch,
+    poll_and_load,
     status,
     set_up,
     refresh,
@@ -250,6 +273,8 @@ COMMANDS = (
     import_json,
     rebuild,
     merge,
+    compact_model,
+    publish_model,
     refresh_years,
     compact,
     write_history,

@@ -10,9 +10,14 @@ from pyspark.sql.types import StructType
 from feedmart import schemas
 from feedmart.ingest.feed import LandedFeed
 from feedmart.model.star import CHARACTER_RULES, LETTER_RULES
-from feedmart.plans.build import StoredModel
+from feedmart.plans.build import DIM_TABLE, StoredModel
+from feedmart.plans.fetch import LiveFeed
+from feedmart.plans.views import NamedModel
+from feedmart.sources import files
 from feedmart.sources.blocks import IDS_PER_BLOCK
+from feedmart.sources.http import Client
 from feedmart.sources.tables import AppendTable, scan
+from feedmart.sources.upserts import stored_block_size
 from feedmart.streaming.runner import Progress, read_landed
 
 Raw = Annotated[str, "the raw table"]
@@ -22,6 +27,26 @@ Rejects = Annotated[str, "the table to write rejected rows to"]
 Output = Annotated[str, "where to write the result"]
 
 
+@dataclass(frozen=True)
+class SourceOptions:
+    """Where the live feed is, how it is asked, and where its answers land."""
+
+    spark: SparkSession
+    head_url: Annotated[str, "the address of the newest document"]
+    url_template: Annotated[str, "the address of a document, with {id} for its id"]
+    responses: Responses
+    polls: Polls
+    tasks: Annotated[int, "how many tasks send requests"] = LiveFeed.tasks
+    retries: Annotated[int, "how often to ask again after a transient failure"] = Client.retries
+
+    @property
+    def live(self) -> LiveFeed:
+        polls = AppendTable(self.spark, self.polls, schemas.POLLS)
+        responses = AppendTable(self.spark, self.responses, schemas.RESPONSES)
+        client = Client(retries=self.retries)
+        return LiveFeed(self.head_url, self.url_template, polls, responses, self.tasks, client=client)
+
+
 @dataclass(frozen=True)
 class FeedOptions:
     """Where the feed's answers have landed."""
@@ -48,18 +73,25 @@ class ModelOptions:
 
     @property
     def stored(self) -> StoredModel:
+        """Unless a layout is asked for, a model that is stored in blocks stays so."""
         rules = CHARACTER_RULES if self.count_characters else LETTER_RULES
-        return StoredModel(self.spark, self.model, rules, self.ids_per_block, self.database)
+        found = None if self.database else stored_block_size(self.spark, files.join(self.model, DIM_TABLE))
+        return StoredModel(self.spark, self.model, rules, self.ids_per_block or found, self.database)
+
+    @property
+    def named(self) -> NamedModel:
+        return NamedModel(self.spark, self.model, self.database or "default")
 
     @property
     def mergeable(self) -> StoredModel:
-        """The model in blocks, of the default size unless one was given."""
-        return replace(self.stored, ids_per_block=self.ids_per_block or IDS_PER_BLOCK)
+        """The model in blocks, of the default size unless one was given or found."""
+        model = self.stored
+        return replace(model, ids_per_block=model.ids_per_block or IDS_PER_BLOCK)
 
     @property
     def dim_and_fact(self) -> tuple[DataFrame, DataFrame]:
         """The two tables, which have to exist. Reading them does not need their block size."""
-        existing = replace(self.stored, ids_per_block=None)
+        existing = replace(self, ids_per_block=None).stored
         return existing.dim.read(), existing.fact.read()
 
 

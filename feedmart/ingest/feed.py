@@ -1,6 +1,6 @@
 """The feed as its landed responses and polls show it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Literal
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.ingest.documents import NO_RESPONSE, parse_responses, with_announced_id
+from feedmart.operators.joins import rows_with_keys
 from feedmart.operators.per_key import earliest_per_key, latest_per_key
 
 ID_PLACEHOLDER = "{id}"
@@ -56,6 +57,10 @@ class LandedFeed:
         """The newest id that the feed offers."""
         return feed_head(self.polls).first()["head"]
 
+    def limited_to(self, ids: DataFrame) -> "LandedFeed":
+        """The feed with only the responses to these stored ids, so that no other body is shuffled or parsed."""
+        return replace(self, responses=rows_with_keys(self.responses, ids))
+
     def documents_between(self, first: int, last: int) -> DataFrame:
         """The parsed answer to each id in the inclusive range that has one."""
         return parse_responses(self._answers().where(F.col("requested_id").between(first, last)))

@@ -1,5 +1,7 @@
 """Asking the live feed, and landing its answers for the loads."""
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from time import sleep
 
@@ -8,14 +10,16 @@ from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.errors import JobFailure
+from feedmart.functions.arithmetic import whole_quotient
 from feedmart.ingest.documents import with_announced_id
-from feedmart.ingest.feed import document_url
-from feedmart.ingest.polling import POLL_SECONDS
+from feedmart.ingest.feed import LandedFeed, document_url
+from feedmart.ingest.polling import MAX_ATTEMPTS, POLL_SECONDS
 from feedmart.ingest.position import absent_ids, largest_loaded_id, pending_ids
 from feedmart.operators.joins import distinct_keys
-from feedmart.scratch import local_rows
-from feedmart.sources import http
-from feedmart.sources.tables import AppendTable, Load
+from feedmart.plans.loads import LoadSummary, load_pending
+from feedmart.scratch import local_rows, materialize
+from feedmart.sources import files, http
+from feedmart.sources.tables import AppendTable
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,8 @@ class LiveFeed:
     """A feed's addresses, and the tables in which its answers land.
 
     At most ``tasks`` times ``connections`` requests are open at once, whatever the cluster's size.
+    A fetch lands about ``ids_per_load`` answers at a time and returns all that its run has landed.
+    With the ``run_id`` of a stopped fetch, it asks only for what that one had not landed.
     """
 
     head_url: str
@@ -31,19 +37,36 @@ class LiveFeed:
     responses: AppendTable
     tasks: int = 8
     connections: int = 4
-    timeout_seconds: float = 30.0
+    ids_per_load: int = 100_000
+    client: http.Client = http.Client()
 
-    def fetch_absent(self, raw: DataFrame) -> Load:
+    def fetch_absent(self, raw: DataFrame, run_id: str | None = None) -> DataFrame:
         """Land the head, and an answer for every id up to it that the raw table lacks."""
-        return self.fetch(absent_ids(raw, self.poll(largest_loaded_id(raw))))
+        return self.fetch(absent_ids(raw, self.poll(largest_loaded_id(raw))), run_id)
 
-    def fetch_pending(self, raw: DataFrame, attempts: int = 1, pause_seconds: float = POLL_SECONDS) -> Load:
-        """Wait for a new comic, then land an answer for every id above the largest loaded one."""
-        return self.fetch(pending_ids(raw, self.poll(largest_loaded_id(raw), attempts, pause_seconds)))
+    def fetch_pending(
+        self, raw: DataFrame, attempts: int = 1, pause_seconds: float = POLL_SECONDS, run_id: str | None = None
+    ) -> DataFrame:
+        """Wait for a new comic, then land an answer for every id above the largest loaded one.
 
-    def fetch_loaded(self, raw: DataFrame) -> Load:
+        If none has appeared when the attempts are used up, the run has failed.
+        """
+        mark = largest_loaded_id(raw)
+        head = self.poll(mark, attempts, pause_seconds)
+        if head <= mark:
+            raise JobFailure(f"the feed has no comic above {mark} at attempt {attempts}, the last of this run")
+        return self.fetch(pending_ids(raw, head), run_id)
+
+    def fetch_loaded(self, raw: DataFrame, run_id: str | None = None) -> DataFrame:
         """Land a fresh answer for every loaded id, from which edits at the source can be found."""
-        return self.fetch(distinct_keys(raw.where(F.col("comic_id") >= 1), "comic_id").toDF("requested_id"))
+        return self.fetch(distinct_keys(raw.where(F.col("comic_id") >= 1), "comic_id").toDF("requested_id"), run_id)
+
+    def poll_and_load(
+        self, raw: AppendTable, attempts: int = MAX_ATTEMPTS, pause_seconds: float = POLL_SECONDS
+    ) -> LoadSummary:
+        """The whole polling task: ``fetch_pending``, then a strict load of what it landed."""
+        landed = self.fetch_pending(raw.read(), attempts, pause_seconds)
+        return load_pending(LandedFeed(landed, self.polls.read()), raw)
 
     def poll(self, known_id: int, attempts: int = 1, pause_seconds: float = POLL_SECONDS) -> int:
         """Ask for the newest id until it exceeds ``known_id`` or the attempts are used up.
@@ -55,7 +78,7 @@ class LiveFeed:
         for attempt in range(1, attempts + 1):
             if attempt > 1:
                 sleep(pause_seconds)
-            answer = http.request(self.head_url, self.timeout_seconds)
+            answer = self.client.request(self.head_url)
             row = (last_poll_id + attempt, run_id, attempt, answer.fetched_at, known_id, answer.body, answer.error)
             landed = self.polls.append(local_rows(self.polls.spark, [row], schemas.POLLS))
             head = with_announced_id(landed.read()).first()["announced_id"]
@@ -65,19 +88,40 @@ class LiveFeed:
                 break
         return head
 
-    def fetch(self, ids: DataFrame) -> Load:
+    def fetch(self, ids: DataFrame, run_id: str | None = None) -> DataFrame:
         """Request each distinct, positive ``requested_id`` and land one response for it.
 
         A task that is retried asks again, but only one of its attempts is kept.
         """
-        requested = F.col("requested_id")
-        addresses = ids.withColumns(
+        run, requested = f"fetch/{files.safe_name(run_id or uuid.uuid4().hex)}/", F.col("requested_id")
+        remaining = materialize(ids.join(self.responses.read_loads(run), "requested_id", "left_anti"))
+        addresses = remaining.withColumns(
             {
                 "response_id": requested + _largest(self.responses, "response_id"),
                 "source_url": document_url(self.url_template, requested),
             }
         )
-        return self.responses.append(http.request_all(addresses, self.tasks, self.connections, self.timeout_seconds))
+        for first, last in _id_ranges(remaining, self.ids_per_load):
+            part = addresses.where(requested.between(first, last))
+            answers = http.request_all(part, self.tasks, self.connections, self.client)
+            self.responses.append(answers, f"{run}{first}-{last}")
+        return self.responses.read_loads(run)
+
+
+def _id_ranges(ids: DataFrame, size: int) -> Iterator[tuple[int, int]]:
+    """Ascending ranges that cover the ids, each with fewer than twice ``size`` of them."""
+    requested = F.col("requested_id")
+    blocks = ids.groupBy(whole_quotient(requested, size)).agg(F.min(requested), F.max(requested), F.count("*"))
+    held = 0
+    for _, low, last, count in sorted(blocks.collect()):
+        if not held:
+            first = low
+        held += count
+        if held >= size:
+            yield first, last
+            held = 0
+    if held:
+        yield first, last
 
 
 def _largest(table: AppendTable, column: str) -> int:

@@ -1,12 +1,13 @@
 """Adding raw rows that do not come from the feed: prepared by hand, or moved in load files."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.ingest.typed_rows import TYPED_COLUMNS, batch_verdicts, with_errors, with_types
-from feedmart.operators.joins import rows_without_keys
+from feedmart.operators.joins import rows_without_keys, union_all
+from feedmart.schemas import LONG, columns_of, schema_of
 from feedmart.scratch import materialize
 from feedmart.sources.json_lines import read_json_lines
 from feedmart.sources.tables import AppendTable, Load, replace_table
@@ -21,12 +22,17 @@ class Insert:
 
 
 def insert_rows(untyped: DataFrame, raw: AppendTable, rejects_path: str) -> Insert:
-    """Append each row whose values fit the raw schema; store the others unchanged, with their errors."""
+    """Append each row whose values fit the raw schema; store the others unchanged, with their errors.
+
+    The load's files keep each ``row_id`` beside the raw columns, so the verdicts are read from what was stored.
+    """
     checked, inserted = with_errors(untyped), F.col("bad_columns").isNull()
-    typed = with_types(checked)
-    replace_table(checked.where(~inserted), rejects_path)
-    load = raw.append(typed.where(inserted))
-    return Insert(load, typed.select("row_id", inserted.alias("inserted"), "bad_columns", *TYPED_COLUMNS))
+    rejects = replace_table(checked.where(~inserted), rejects_path)
+    traced = replace(raw, schema=schema_of(**columns_of(raw.schema), row_id=LONG))
+    load = traced.append(with_types(checked).where(inserted))
+    stored = union_all([load.read(), rejects.select("row_id", "bad_columns")])
+    verdicts = stored.select("row_id", inserted.alias("inserted"), "bad_columns", *TYPED_COLUMNS)
+    return Insert(replace(load, table=raw), verdicts)
 
 
 def insert_batches(untyped: DataFrame, raw: AppendTable) -> Insert:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.errors import Verdict
-from feedmart.ingest.documents import is_valid, parse_polls, parse_responses, raw_rows
+from feedmart.ingest.documents import NO_RESPONSE, is_valid, parse_polls, parse_responses, raw_rows
 from feedmart.ingest.feed import RESPONSE_ORDER, LandedFeed, first_responses
 from feedmart.ingest.feed_health import response_verdicts
 from feedmart.ingest.position import absent_ids, largest_loaded_id
 from feedmart.model.history import edits_at_source
 from feedmart.operators.gaps import end_of_run
 from feedmart.operators.hot_keys import skew_join
-from feedmart.operators.joins import rows_with_keys
+from feedmart.operators.joins import lookup, rows_with_keys
 from feedmart.operators.per_key import key_counts, latest_per_key
 from feedmart.schemas import INT, LONG, schema_of
 from feedmart.scratch import local_rows, materialize
@@ -27,15 +27,23 @@ log = logging.getLogger(__name__)
 
 PASSES = schema_of(round_no=INT, ids_requested=LONG, rows_loaded=LONG, ids_left=LONG)
 
+# Raw rows that are equal in these columns are copies of one fetch.
+_FETCH = schemas.LATEST_FETCH.names
+
 
 @dataclass(frozen=True)
 class LoadSummary(Verdict):
-    """How a strict load went. ``failed_id`` is the smallest pending id without a valid document."""
+    """How a strict load went.
+
+    ``failed_id`` is the smallest pending id without a valid document, for this ``reason`` and request ``error``.
+    """
 
     latest_loaded_before_run: int
     latest_api_comic_id: int
     rows_loaded: int = 0
     failed_id: int | None = None
+    reason: str | None = None
+    error: str | None = None
 
     @property
     def status(self) -> str:
@@ -46,7 +54,10 @@ class LoadSummary(Verdict):
 
     @property
     def failure(self) -> str | None:
-        return None if self.failed_id is None else f"comic {self.failed_id} has no valid document; nothing was loaded"
+        if self.failed_id is None:
+            return None
+        why = ": ".join(filter(None, (self.reason, self.error)))
+        return f"comic {self.failed_id} has no valid document ({why}); nothing was loaded"
 
 
 @dataclass(frozen=True)
@@ -57,6 +68,14 @@ class Backfill:
     rejects: DataFrame
 
 
+@dataclass(frozen=True)
+class Reload:
+    """What a reload appended, and how each edited comic differs from its staged row."""
+
+    load: Load
+    edits: DataFrame
+
+
 def load_pending(feed: LandedFeed, raw: AppendTable, load_name: str | None = None) -> LoadSummary:
     """Append every comic above the largest loaded id, or none if one has no valid document.
 
@@ -69,7 +88,10 @@ def load_pending(feed: LandedFeed, raw: AppendTable, load_name: str | None = Non
         valid = materialize(documents.select("requested_id", *schemas.RAW.names))
         valid_up_to = end_of_run(valid, "requested_id", after=mark)
         if valid_up_to < feed.head:
-            summary = replace(summary, failed_id=valid_up_to + 1)
+            failed_id = valid_up_to + 1
+            answer = feed.documents_between(failed_id, failed_id).select("reason", "error").first()
+            reason, error = answer or (NO_RESPONSE, None)
+            summary = replace(summary, failed_id=failed_id, reason=reason, error=error)
         else:
             summary = replace(summary, rows_loaded=raw.append(valid, load_name).row_count)
     log.log(logging.WARNING if summary.failure else logging.INFO, "%s: %s", summary.status, summary)
@@ -78,10 +100,16 @@ def load_pending(feed: LandedFeed, raw: AppendTable, load_name: str | None = Non
 
 def backfill(feed: LandedFeed, raw: AppendTable, rejects_path: str) -> Backfill:
     """Append a document for every absent id that has a valid one; list the others with a reason."""
-    documents = materialize(feed.documents_for(absent_ids(raw.read(), feed.head)))
+    documents = materialize(absent_documents(feed, raw.read()))
     return Backfill(raw.append(raw_rows(documents)), store_rejects(documents, rejects_path))
 
 
+def absent_documents(feed: LandedFeed, raw: DataFrame) -> DataFrame:
+    """The parsed answer to every id up to the head that the raw table lacks."""
+    absent = materialize(absent_ids(raw, feed.head))
+    return feed.limited_to(absent).documents_for(absent)
+
+
 def store_rejects(documents: DataFrame, path: str) -> DataFrame:
     """Replace the table of skipped ids by the invalid ones among these parsed answers."""
     return replace_table(documents.where(~is_valid()).select(*schemas.REJECTS.names), path)
@@ -101,7 +129,8 @@ def backfill_until_stable(feed: LandedFeed, raw: AppendTable, open_ids_path: str
     response, so counting the failures before that response settles all passes at once.
     Returns one row per pass.
     """
-    fates = materialize(absent_ids(raw.read(), feed.head).join(_closing_passes(feed), "requested_id", "left"))
+    absent = materialize(absent_ids(raw.read(), feed.head))
+    fates = materialize(absent.join(_closing_passes(feed.limited_to(absent)), "requested_id", "left"))
     # Pass n needs an id with n responses, so r responses give fewer than sqrt(2r) different passes.
     passes = list(_tally_passes(dict(key_counts(fates, ["pass"]).collect())))
     loaded = F.coalesce(F.col("pass") < len(passes), F.lit(False))
@@ -111,11 +140,15 @@ def backfill_until_stable(feed: LandedFeed, raw: AppendTable, open_ids_path: str
     return local_rows(raw.spark, passes, PASSES)
 
 
-def reload_edited(responses: DataFrame, raw: AppendTable) -> DataFrame:
-    """Append the new version of each loaded comic that was edited at the source; say what changed."""
+def reload_edited(responses: DataFrame, raw: AppendTable) -> Reload:
+    """Append the new version of each loaded comic that was edited at the source.
+
+    A response that is older than the staged row goes on differing from it, but is appended only once.
+    """
     edits = materialize(edits_at_source(raw.read(), responses))
-    raw.append(edits.select("raw_row.*"))
-    return edits.drop("raw_row")
+    held = rows_with_keys(raw.read(), edits.select("raw_row.comic_id", "raw_row.fetched_at"))
+    unseen = lookup(edits.select("raw_row.*"), held.select(*_FETCH).distinct(), _FETCH, "left_anti")
+    return Reload(raw.append(unseen), edits.drop("raw_row"))
 
 
 def _closing_passes(feed: LandedFeed) -> DataFrame:

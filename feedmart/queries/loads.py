@@ -1,11 +1,11 @@
 """The loads, tried on a working raw table."""
 
-from dataclasses import astuple, replace
+from dataclasses import replace
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.ingest.documents import parse_responses, raw_rows
-from feedmart.ingest.position import absent_ids
 from feedmart.plans import inserts, loads
 from feedmart.queries import shared_sql as sql
 from feedmart.queries.dataset import Dataset
@@ -14,6 +14,7 @@ from feedmart.scratch import local_rows
 from feedmart.sources.json_lines import write_json_lines
 
 _SUMMARY = schema_of(latest_loaded_before_run=LONG, latest_api_comic_id=LONG, rows_loaded=LONG, failed_id=LONG)
+_figures = attrgetter(*_SUMMARY.names)
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ INCREMENTAL_LOAD_SQL = f"WITH {sql.POLLS}, {sql.PARSED}, {sql.strict_load('raw_c
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary of a strict load: mark before it, head, rows loaded and the id that blocked it."""
     data = Dataset(spark, folder)
-    return local_rows(spark, [astuple(loads.load_pending(data.feed, data.working_raw()))], _SUMMARY)
+    return local_rows(spark, [_figures(loads.load_pending(data.feed, data.working_raw()))], _SUMMARY)
 
 
 def _summary_sql(raw: str, load: str) -> str:
@@ -50,7 +51,7 @@ def incremental_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     raw, runs = data.working_raw(), []
     for run_no, feed in enumerate([replace(data.feed, answer="first"), data.feed, data.feed], 1):
         summary = loads.load_pending(feed, raw)
-        runs.append((run_no, summary.status, *astuple(summary), raw.read().count()))
+        runs.append((run_no, summary.status, *_figures(summary), raw.read().count()))
     return local_rows(spark, runs, schema_of(run_no=INT, status=STRING, **columns_of(_SUMMARY), raw_rows_after=LONG))
 
 
@@ -82,8 +83,7 @@ SELECT {sql.RAW_COLUMNS} FROM ({sql.answered(sql.absent_in("raw_comics"))}) WHER
 def backfill_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that a backfill would skip, stored with their reasons."""
     data = Dataset(spark, folder)
-    answers = data.feed.documents_for(absent_ids(data.raw, data.feed.head))
-    return loads.store_rejects(answers, data.output("rejects"))
+    return loads.store_rejects(loads.absent_documents(data.feed, data.raw), data.output("rejects"))
 
 
 BACKFILL_REJECTS_SQL = f"""
@@ -114,7 +114,7 @@ SELECT *, ids_requested - rows_loaded AS ids_left FROM passes"""
 def reload_changed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded comics that were edited at the source; their new versions are appended."""
     data = Dataset(spark, folder)
-    return loads.reload_edited(data.responses, data.working_raw())
+    return loads.reload_edited(data.responses, data.working_raw()).edits
 
 
 _CONTENT = ("alt", "img_url", "link", "news", "published_date", "safe_title", "title", "transcript")

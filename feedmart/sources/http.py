@@ -2,12 +2,13 @@
 
 import datetime
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from dataclasses import dataclass
 from http.client import HTTPException
-from typing import NamedTuple
-from urllib.error import HTTPError
+from time import sleep
+from typing import Any, NamedTuple
+from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ from feedmart.schemas import RESPONSES, columns_of, schema_of
 # How many bodies a task holds in memory at a time.
 _REQUESTS_PER_BATCH = 1_000
 
+# The statuses by which a server says that the same request may succeed later.
+_TRANSIENT_STATUSES = (408, 425, 429, 500, 502, 503, 504)
+
 # The code travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,21 +37,43 @@ class Answer(NamedTuple):
     error: str | None
 
 
-def request(url: str, timeout: float) -> Answer:
-    """Fetch one address. ``file:`` addresses work too, for a mirror of the feed."""
-    status = body = error = None
-    try:
-        with urlopen(url, timeout=timeout) as reply:
-            status = reply.status
-            body = reply.read().decode("utf-8-sig")
-    except HTTPError as refusal:
-        status, error = refusal.code, f"status {refusal.code}"
-    except (OSError, HTTPException, UnicodeDecodeError) as failure:
-        error = str(failure) or type(failure).__name__
-    return Answer(datetime.datetime.now(datetime.UTC), status, body, error)
+@dataclass(frozen=True)
+class Client:
+    """How requests are made. After a transient failure it asks again, with a pause that doubles each time.
+
+    ``opener`` takes the place of ``urlopen``, for a feed that needs a proxy or credentials.
+    """
+
+    timeout_seconds: float = 30.0
+    retries: int = 2
+    pause_seconds: float = 1.0
+    opener: Callable[..., Any] | None = None
+
+    def request(self, url: str) -> Answer:
+        """Fetch one address. ``file:`` addresses work too, for a mirror of the feed."""
+        for retry in range(self.retries):
+            answer, transient = self._attempt(url)
+            if not transient:
+                return answer
+            sleep(self.pause_seconds * 2**retry)
+        return self._attempt(url)[0]
+
+    def _attempt(self, url: str) -> tuple[Answer, bool]:
+        status, body, error, transient = None, None, None, False
+        try:
+            with (self.opener or urlopen)(url, timeout=self.timeout_seconds) as reply:
+                status = reply.status
+                body = reply.read().decode("utf-8-sig")
+        except HTTPError as refusal:
+            status, error, transient = refusal.code, f"status {refusal.code}", refusal.code in _TRANSIENT_STATUSES
+        except (OSError, HTTPException, UnicodeDecodeError) as failure:
+            cause = failure.reason if isinstance(failure, URLError) else failure
+            error = str(failure) or type(failure).__name__
+            transient = isinstance(cause, TimeoutError | ConnectionError | HTTPException)
+        return Answer(datetime.datetime.now(datetime.UTC), status, body, error), transient
 
 
-def request_all(addresses: DataFrame, tasks: int, connections: int, timeout: float) -> DataFrame:
+def request_all(addresses: DataFrame, tasks: int, connections: int, client: Client) -> DataFrame:
     """Add the fields of ``Answer`` for each ``source_url``, with ``connections`` open per task.
 
     Every action on the result asks again, so write it before using it.
@@ -60,7 +86,7 @@ def request_all(addresses: DataFrame, tasks: int, connections: int, timeout: flo
             for batch in batches:
                 for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
                     rows = batch.slice(start, _REQUESTS_PER_BATCH)
-                    answers = pool.map(partial(request, timeout=timeout), rows["source_url"].to_pylist())
+                    answers = pool.map(client.request, rows["source_url"].to_pylist())
                     for field, values in zip(answer_fields, zip(*answers, strict=True), strict=True):
                         rows = rows.append_column(field, pa.array(values, field.type))
                     yield rows

@@ -36,6 +36,10 @@ def test_from_a_live_feed_to_published_reports(spark, run, tmp_path):
     status, summary = run("refresh", **tables, model=model, run_id="monday")
     assert status == 1 and "no comic above 3" in summary["stderr"]
 
+    for command in ("fetch", "poll-and-load"):
+        status, summary = run(command, **feed, **tables, attempts=2, pause=0)
+        assert status == 1 and "no comic above 3 at attempt 2" in summary["stderr"]
+
     publish(4, title=None)
     assert run("fetch", **feed, **tables, tasks=2) == (0, {"responses_landed": 1})
     _, standing = run("status", polls=tables["polls"], raw=tables["raw"])
@@ -56,6 +60,12 @@ def test_from_a_live_feed_to_published_reports(spark, run, tmp_path):
     status, counts = run("stream-checks", landing=model / "fact_comic_metrics", model=model, **folders)
     assert status == 0 and set(counts.values()) == {0}
 
+    publish(5, day="32")
+    status, summary = run("poll-and-load", **feed, **tables, tasks=1)
+    assert status == 1 and "comic 5 has no valid document (bad_date)" in summary["stderr"]
+    publish(5)
+    assert run("poll-and-load", **feed, **tables, tasks=1)[1]["rows_loaded"] == 1
+
 
 # Each command with the options that name an input table, those that name a new folder, and its exit status.
 FEED = {"responses": "feed_responses", "polls": "head_polls"}
@@ -113,10 +123,19 @@ def test_a_raw_table_is_moved_through_load_files_and_compacted(spark, run, hosti
 
 def test_a_model_in_blocks_is_read_without_naming_its_block_size(run, hostile_folder, tmp_path):
     _, built = run("rebuild", raw=f"{hostile_folder}/raw_comics.parquet", model=tmp_path / "model", ids_per_block=25)
+    assert run("compact-model", model=tmp_path / "model")[0] == 0
     _, checked = run("check", model=tmp_path / "model", output=tmp_path / "report")
     assert checked["failed_checks"] == built["failed_checks"] != {}
 
 
+def test_a_published_model_is_found_by_name_after_the_catalog_has_lost_it(spark, run, hostile_folder, tmp_path):
+    model = {"model": tmp_path / "model", "database": "comics"}
+    assert run("publish-model", raw=f"{hostile_folder}/raw_comics.parquet", **model) == (0, {"database": "comics"})
+    spark.sql("DROP DATABASE comics CASCADE")
+    statement = "SELECT comic_id FROM comics.staged_comics JOIN comics.dim_comic USING (comic_id) WHERE comic_id = 5"
+    assert run("sql", statement=statement, **model, output=tmp_path / "answer") == (0, {"rows": 1})
+
+
 def test_a_query_is_run_by_its_name(run, hostile_folder, tmp_path):
     assert run("query", name="top_by_views", dataset=hostile_folder, output=tmp_path) == (0, {"rows": 5})
     status, summary = run("query", name="mistyped", dataset=hostile_folder)

@@ -1,8 +1,10 @@
 """What the loads leave in the raw table, and what they report."""
 
 from collections import Counter
+from dataclasses import replace
 from unittest import mock
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
+from urllib.request import urlopen
 
 import pytest
 
@@ -15,6 +17,7 @@ from feedmart.plans.fetch import LiveFeed
 from feedmart.plans.loads import LoadSummary
 from feedmart.sources import http
 from feedmart.sources.tables import AppendTable
+from tests.support.crashes import Crash
 from tests.support.rows import bag, data_files, document, feed_of, fetch, frame, raw_table, response, values
 
 
@@ -40,11 +43,18 @@ def test_a_strict_load_ignores_gaps_below_the_mark(spark, raw):
     assert loaded_ids(raw) == [1, 2, 5, 6, 7]
 
 
-@pytest.mark.parametrize("answers_to_7", [[], [response(7), response(7, minutes=1, body="{")]])
-def test_one_bad_id_stops_a_strict_load_and_the_smallest_is_named(spark, raw, answers_to_7):
+@pytest.mark.parametrize(
+    ("answers_to_7", "why"),
+    [
+        ([], "no_response"),
+        ([response(7), response(7, minutes=1, body="{")], "bad_json"),
+        ([response(7, error="timed out")], "fetch_failed: timed out"),
+    ],
+)
+def test_one_bad_id_stops_a_strict_load_and_the_smallest_is_named_with_its_reason(spark, raw, answers_to_7, why):
     written = data_files(raw.path)
     summary = loads.load_pending(feed_of(spark, 9, [response(6), *answers_to_7, response(8)]), raw)
-    with pytest.raises(JobFailure, match="comic 7"):
+    with pytest.raises(JobFailure, match=f"comic 7 .*{why}"):
         summary.raise_for_failure()
     assert (summary.status, data_files(raw.path)) == ("failed", written)
 
@@ -80,12 +90,18 @@ def test_only_edited_documents_are_reloaded_and_only_once(spark, raw):
         return response(comic_id, minutes=9, body=document(comic_id, title=title, year=2024, day=1))
 
     responses = frame(spark, schemas.RESPONSES, [refetch(1, " Title\n"), refetch(2, " Titles "), refetch(3, "New")])
-    edits = loads.reload_edited(responses, raw)
+    edits = loads.reload_edited(responses, raw).edits
     assert bag(edits, "comic_id", "changed_columns", "cost_change_eur") == Counter([(2, "title", 5)])
-    assert loads.reload_edited(responses, raw).isEmpty()
+    assert loads.reload_edited(responses, raw).edits.isEmpty()
     assert values(raw.read(), "title") == [" Titles ", "Title", "Title", "Title"]
 
 
+def test_a_response_older_than_the_staged_row_is_appended_once(spark, raw):
+    responses = frame(spark, schemas.RESPONSES, [response(1, minutes=-9)])
+    assert [loads.reload_edited(responses, raw).load.row_count for _ in range(2)] == [1, 0]
+    assert loaded_ids(raw) == [1, 1, 2, 5]
+
+
 @pytest.fixture
 def untyped(spark):
     rows = [(1, 1, "7"), (2, 1, "7"), (3, 2, "8"), (4, 2, " 9")]
@@ -125,26 +141,44 @@ def live(spark, mirror, tmp_path):
 
 
 def test_a_live_fetch_lands_one_answer_per_absent_id_for_the_backfill(live, raw, mirror, tmp_path):
-    landed = live.fetch_absent(raw.read()).read()
+    landed = live.fetch_absent(raw.read())
     assert bag(landed, "requested_id", "body") == Counter([(4, None), *((n, document(n)) for n in (3, 6, 7))])
     assert values(landed.where("error IS NOT NULL"), "requested_id") == [4]
     loads.backfill(LandedFeed(live.responses.read(), live.polls.read()), raw, str(tmp_path / "rejects"))
 
     (mirror / "4.json").write_text(document(4))
-    assert values(live.fetch_absent(raw.read()).read(), "body") == [document(4)]
+    assert values(live.fetch_absent(raw.read()), "body") == [document(4)]
     assert len(set(values(live.responses.read(), "response_id"))) == 5
 
 
+def test_a_stopped_fetch_keeps_its_landed_ranges_and_asks_only_for_the_rest(live, raw, mirror):
+    live, request_all = replace(live, ids_per_load=2), http.request_all
+
+    def only_the_first_range(addresses, *arguments):
+        if values(addresses, "requested_id") != [3, 4]:
+            raise Crash
+        return request_all(addresses, *arguments)
+
+    with mock.patch.object(http, "request_all", only_the_first_range), pytest.raises(Crash):
+        live.fetch_absent(raw.read(), "history")
+    for name in (3, 8, "head"):
+        (mirror / f"{name}.json").write_text(document(8))
+    landed = live.fetch_absent(raw.read(), "history")
+    assert bag(landed, "requested_id", "body") == Counter([(4, None), *((n, document(n)) for n in (3, 6, 7, 8))])
+    assert len(set(values(live.responses.read(), "response_id"))) == live.responses.read().count() == 5
+
+
 def test_loaded_ids_can_be_fetched_again(live, raw):
-    assert values(live.fetch_loaded(raw.read()).read(), "body") == [document(n) for n in (1, 2, 5)]
+    assert values(live.fetch_loaded(raw.read()), "body") == [document(n) for n in (1, 2, 5)]
 
 
 def test_polling_waits_until_a_new_comic_appears(live, raw, mirror):
     (mirror / "head.json").write_text(document(5))
-    assert live.fetch_pending(raw.read(), attempts=2, pause_seconds=0).row_count == 0
+    with pytest.raises(JobFailure, match="no comic above 5 at attempt 2"):
+        live.fetch_pending(raw.read(), attempts=2, pause_seconds=0)
 
     with mock.patch("feedmart.plans.fetch.sleep", lambda _: (mirror / "head.json").write_text(document(6))):
-        assert values(live.fetch_pending(raw.read(), attempts=9).read(), "requested_id") == [6]
+        assert values(live.fetch_pending(raw.read(), attempts=9), "requested_id") == [6]
     outcomes = run_outcomes(live.polls.read(), max_attempts=2)
     assert bag(outcomes, "run_id", "outcome", "decided_attempt") == Counter([(1, "nothing_new", None), (2, "new", 2)])
 
@@ -162,4 +196,18 @@ def test_an_unreadable_head_ends_the_fetch_but_is_landed(live, raw, mirror):
 )
 def test_a_failed_request_is_an_answer(failure, status, error):
     with mock.patch.object(http, "urlopen", side_effect=failure):
-        assert http.request("https://feed.example/1/doc.json", timeout=1)[1:] == (status, None, error)
+        assert http.Client(retries=0).request("https://feed.example/1/doc.json")[1:] == (status, None, error)
+
+
+@pytest.mark.parametrize(
+    ("failures", "pauses", "error"),
+    [
+        ([URLError(ConnectionResetError()), HTTPError("", 503, "Busy", None, None)], [1, 2], None),
+        ([TimeoutError()] * 3, [1, 2], "TimeoutError"),
+        ([HTTPError("", 404, "Not Found", None, None)], [], "status 404"),
+    ],
+)
+def test_only_transient_failures_are_retried_and_only_so_often(mirror, failures, pauses, error):
+    with urlopen((mirror / "1.json").as_uri()) as reply, mock.patch.object(http, "sleep") as sleep:
+        answer = http.Client(opener=mock.Mock(side_effect=[*failures, reply])).request("https://feed.example/1")
+    assert (answer.error, [call.args[0] for call in sleep.mock_calls]) == (error, pauses)

@@ -1,16 +1,19 @@
 """The shapes of physical plans, as Spark would run them on tables too large to broadcast."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedmart.ingest.documents import parse_responses, raw_rows
 from feedmart.operators.joins import broadcast_if_few, lookup
+from feedmart.plans import loads, maintenance
 from feedmart.plans.build import StoredModel
 from feedmart.queries import catalogue
 from feedmart.queries.dataset import Dataset
 from feedmart.reports.trends import yearly_trend
+from feedmart.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -64,6 +67,32 @@ def test_a_bucketed_model_is_replaced_like_any_other_and_joined_without_a_shuffl
     assert trend.collect() == catalogue()["raw_to_yearly_trend"](spark, data.folder).collect()
 
 
+def test_a_bucketed_model_outlasts_its_catalog_entries(spark, data, tmp_path, configure):
+    model = StoredModel(spark, str(tmp_path), database="default")
+    built = model.rebuild(data.raw)
+    for name in ("dim_comic", "fact_comic_metrics"):
+        spark.sql(f"DROP TABLE default.{name}")
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert model.check().failures == built.failures
+    assert "Exchange" not in plan_of(model.dim.read().join(model.fact.read(), "comic_id"))
+
+
+def test_a_backfill_filters_the_responses_by_id_before_it_shuffles_or_parses_them(data):
+    with mock.patch.object(loads, "materialize", wraps=materialize) as stored:
+        loads.backfill(data.feed, data.working_raw(), data.output("rejects"))
+        loads.backfill_until_stable(data.feed, data.working_raw(), data.output("open"))
+    plans = [text for text in (plan_of(call.args[0]) for call in stored.mock_calls) if "from_json" in text]
+    assert len(plans) == 2
+    for text in plans:
+        from_scan_to_filter = re.search("BroadcastHashJoin [^\n]*LeftSemi(.*?)FileScan", text, re.DOTALL)[1]
+        assert not re.search("from_json|Exchange", from_scan_to_filter)
+
+
+def test_compaction_shuffles_no_row_of_a_comic_that_was_fetched_once(data):
+    kept, superseded = map(plan_of, maintenance.split_superseded(data.raw))
+    assert "Exchange hashpartitioning" not in kept and "FileScan" not in superseded
+
+
 @pytest.mark.parametrize("name", ["top_by_views", "top_by_value", "most_recent"])
 def test_a_ranking_pushes_its_leading_ids_into_both_scans(plan, name):
     text = plan(name)
@@ -78,7 +107,8 @@ def test_the_relationship_checks_need_two_shuffles_by_key_and_no_join(plan):
 def test_filters_do_not_repeat_the_parser_and_its_code_is_small_enough_to_be_compiled(data, configure, capsys):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = raw_rows(parse_responses(data.responses)).where("comic_id > 1 AND title IS NOT NULL")
-    assert plan_of(rows).count("from_json") == 1 and "Python" not in plan_of(rows)
+    # One parser for every body, and one that tells a missing key from a null where a value is lacking.
+    assert plan_of(rows).count("from_json") == 2 and "Python" not in plan_of(rows)
     rows.explain("codegen")
     # The JVM only interprets a method of more than 8000 bytes.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
