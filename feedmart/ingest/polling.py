@@ -48,6 +48,7 @@ def run_outcomes(polls: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFram
         decisive["polled_at"].alias("decided_at"),
         F.coalesce(new_ids, F.lit(0)).alias("new_ids"),
         new_ids.isNotNull().alias("may_refresh"),
+        F.when(new_ids.isNotNull(), decisive["known_id"] + 1).alias("first_new_id"),
     )
 
 

@@ -149,7 +149,7 @@ FETCH_ABSENT_DOCUMENTS_SQL = _fetched_sql(sql.absent_in("raw_comics"))
 
 def freshness_gate(spark: SparkSession, folder: str) -> DataFrame:
     """For each polling run, whether a new comic appeared in time for its refresh to go on."""
-    return polling.run_outcomes(Dataset(spark, folder).polls)
+    return polling.run_outcomes(Dataset(spark, folder).polls).drop("first_new_id")
 
 
 FRESHNESS_GATE_SQL = f"""

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.plans.refresh import BLOCKED, FAILED, ScheduledRun, set_up
+from feedmart.plans.subscribers import RAW_BY_RUN, load_polling_runs
 from feedmart.queries import shared_sql as sql
 from feedmart.queries.dataset import HEAD_URL, Dataset
+from feedmart.queries.feed import FRESHNESS_GATE_SQL
 from feedmart.reports.trends import yearly_trend
 from feedmart.schemas import INT, LONG, STRING, columns_of, schema_of
 from feedmart.scratch import local_rows
+from feedmart.sources.tables import AppendTable
 
 _REFRESHED_SQL = f"""{sql.POLLS}, {sql.PARSED}, {sql.strict_load("raw_comics", "loaded")},
 {sql.model_of("loaded")}, {sql.checks_of("dim", "fact")}"""
@@ -19,6 +22,30 @@ def _scheduled_run(data: Dataset) -> ScheduledRun:
     return ScheduledRun(data.feed, data.working_raw(), data.working_model(), run_id="scheduled")
 
 
+def poll_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How each polling run ends: with its new comics loaded, or with why it loaded nothing."""
+    data = Dataset(spark, folder)
+    return load_polling_runs(data.feed, AppendTable(spark, data.output("raw_by_run"), RAW_BY_RUN))
+
+
+POLL_AND_LOAD_SQL = f"""
+WITH runs AS ({FRESHNESS_GATE_SQL}), {sql.POLLS}, {sql.PARSED},
+pending AS (
+    SELECT run_id, unnest(range(known_id, announced_id)) + 1 AS requested_id
+    FROM (FROM polls WHERE attempt <= 24 AND coalesce(announced_id > known_id, true)
+          QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY attempt, poll_id) = 1)),
+blockers AS (
+    SELECT run_id, requested_id AS failed_id, coalesce(reason, 'no_response') AS reason, error
+    FROM ({sql.answered("FROM pending", "from_first")}) WHERE NOT usable
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY requested_id) = 1)
+SELECT run_id,
+    CASE WHEN failed_id IS NOT NULL THEN 'load_failed' WHEN outcome = 'new' THEN 'loaded'
+         WHEN outcome = 'error' THEN 'head_failed' WHEN outcome = 'nothing_new' THEN 'window_used_up'
+         ELSE outcome END AS status,
+    CASE WHEN status = 'loaded' THEN new_ids ELSE 0 END AS rows_loaded, failed_id, reason, error
+FROM runs LEFT JOIN blockers USING (run_id)"""
+
+
 def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The model that a scheduled run leaves, with its number of failed checks; none if it was blocked."""
     run = _scheduled_run(Dataset(spark, folder))
