@@ -25,6 +25,8 @@ from feedmart.llm.batches import (
     whole_groups,
 )
 
+VALUE_BITS = 32
+
 # Blocks whose working arrays stay in the processor's cache.
 _BLOCK_BYTES = 1 << 19
 _BLOCK_PAIRS = 1 << 13
@@ -107,16 +109,18 @@ def count_collisions(batches: Iterator[pa.RecordBatch], similarity: Similarity)
     """Hold each probe against the members of its tile, which are sorted before it.
 
     Returns the documents of the pairs that collide often enough, each probe with its ``partners``. A pair is
-    skipped if it is connected already, if its sizes rule it out, or if it also collides in an ``earlier``
-    coordinate, whose list reports it. Of two probing documents, the smaller node reports the pair.
+    skipped if it is connected already, if its sizes rule it out, or if it also shares an ``earlier``
+    list, which reports it. Of two probing documents, the smaller node reports the pair. Collisions are
+    counted on the low byte of each value, which can only add some.
     """
     needed = similarity.min_matches
     for batch in whole_groups(batches, "tile"):
         tile, node, label, size = (batch[name].to_numpy() for name in ("tile", "node", "label", "size"))
         as_probe, probing = (batch[name].to_numpy(zero_copy_only=False) for name in ("as_probe", "probing"))
-        signatures = batch["signature"].flatten().to_numpy().reshape(len(batch), -1)
-        earlier = np.zeros(signatures.shape, bool)
-        earlier[owners(batch["earlier"].value_lengths().to_numpy()), batch["earlier"].flatten().to_numpy()] = True
+        signatures = to_bytes(batch["low_bytes"])[0].reshape(len(batch), -1)
+        # The earlier lists by coordinate. Where there is none, probes and members hold different fillers.
+        earlier, names = np.full(signatures.shape, -1) - as_probe[:, None], batch["earlier"].flatten().to_numpy()
+        earlier[owners(batch["earlier"].value_lengths().to_numpy()), names >> VALUE_BITS] = names
 
         probes, members = np.flatnonzero(as_probe), np.flatnonzero(~as_probe)
         firsts = np.searchsorted(tile[members], tile[probes])
@@ -128,8 +132,8 @@ def count_collisions(batches: Iterator[pa.RecordBatch], similarity: Similarity)
             is_open = (label[left] != label[right]) & (100 * smaller >= similarity.percent * larger)
             is_open &= ~probing[right] | (node[left] < node[right])
             left, right = left[is_open], right[is_open]
-            collisions = signatures[left] == signatures[right]
-            retained = (collisions.sum(axis=1) >= needed) & ~(collisions & earlier[left]).any(axis=1)
+            retained = np.count_nonzero(signatures[left] == signatures[right], axis=1) >= needed
+            retained[retained] = ~(earlier[left[retained]] == earlier[right[retained]]).any(axis=1)
             np.add.at(n_partners, left[retained], 1)
             involved[right[retained]] = True
             partners.append(node[right[retained]])

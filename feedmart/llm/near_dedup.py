@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedmart.llm.components import connected_components
 from feedmart.llm.frames import attach, keep_winners, positions, row_key, salted_lookup, stored, text_of
 from feedmart.llm.minhash import Similarity, confirm_links, count_collisions, sketch_texts
+from feedmart.llm.prefixes import find_prefixes
 from feedmart.operators.copies import spread
 from feedmart.operators.joins import broadcast_if_few
 from feedmart.operators.per_key import key_counts
@@ -72,35 +73,12 @@ def _decide(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Dat
 
         copies = rows.where(F.col("node") != F.col("original")).select("node")
         nodes = sketches.where(F.col("size") > 0).drop("digest").join(broadcast_if_few(copies), "node", "left_anti")
-        suspects = stored(_with_prefixes(nodes, similarity), files.join(folder, "suspects"))
+        suspects = stored(find_prefixes(nodes, rows.count(), similarity), files.join(folder, "suspects"))
         to_hubs = _links(_hub_lists(suspects), suspects, texts, similarity)
         others = _links(_unsettled_lists(suspects, to_hubs), suspects, texts, similarity)
     return _elect(rows, connected_components(to_hubs.union(others)))
 
 
-def _with_prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share enough lists to have a link, with those of the lists that lie in their ``prefix``.
-
-    A node is the more ``central`` the longer its lists are.
-    """
-    posted = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
-    name = F.col("value").cast("long") * similarity.coordinates + F.col("coordinate")
-    postings = posted.select("node", name.alias("list"))
-    lengths = materialize(key_counts(postings, ["list"], "length").where(F.col("length") > 1))
-    shared = (
-        salted_lookup(postings, lengths, "list", "length", "node")
-        .repartition("node")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("length", "list")).alias("lists"))
-        .where(F.size("lists") >= similarity.min_matches)
-        .withColumn("lists", F.sort_array("lists"))
-    )
-    prefix = F.slice("lists.list", 1, F.size("lists") - similarity.min_matches + 1)
-    central = F.aggregate("lists.length", F.lit(0.0), lambda total, length: total + F.log(length))
-    prefixes = materialize(shared.select("node", prefix.alias("prefix"), central.alias("central")))
-    return nodes.join(broadcast_if_few(prefixes.select("node")), "node", "left_semi").join(prefixes, "node")
-
-
 def _hub_lists(suspects: DataFrame) -> DataFrame:
     """The hub of a list is its most central node. Each node joins the hub that it collides with most often."""
     postings = suspects.select("node", "size", "central", F.explode("prefix").alias("list"))
@@ -135,9 +113,8 @@ def _links(entries: DataFrame, suspects: DataFrame, texts: DataFrame, similarity
 
     Texts are fetched only for the pairs whose signatures collide often enough, and once per tile.
     """
-    before = F.slice("prefix", 1, F.when(F.col("as_probe"), F.col("place")).otherwise(0))
-    earlier = F.transform(before, lambda name: F.pmod(name, F.lit(similarity.coordinates)).cast("short"))
-    signed = _in_tiles(materialize(entries)).join(suspects.select("node", "row", "signature", "prefix"), "node")
+    signed = _in_tiles(materialize(entries)).join(suspects.select("node", "row", "low_bytes", "prefix"), "node")
+    earlier = F.slice("prefix", 1, F.col("place"))
     tiles = spread(signed.withColumn("earlier", earlier).drop("prefix", "place"), ["tile"])
     candidates = materialize(
         tiles.sortWithinPartitions("tile", "as_probe").mapInArrow(
@@ -145,6 +122,8 @@ def _links(entries: DataFrame, suspects: DataFrame, texts: DataFrame, similarity
             f"tile long, node long, label long, {suspects.select('row').schema.toDDL()}, partners array<long>",
         )
     )
+    # With the stored rows' very type, the join below reuses the shuffle that drops repeated rows.
+    texts = texts.withColumn("row", F.col("row").cast(candidates.schema["row"].dataType))
     wanted = texts.join(broadcast_if_few(candidates.select("row")), "row", "left_semi").dropDuplicates(["row"])
     compared = spread(candidates.join(wanted, "row").drop("row"), ["tile"]).sortWithinPartitions("tile")
     return materialize(compared.mapInArrow(lambda batches: confirm_links(batches, similarity), "node long, other long"))
