@@ -100,7 +100,7 @@ def fit_classifier(
     texts = docs.select(column(key).alias("id"), text_of(text).alias("text"))
     targets = labels.select(column(key).alias("id"), column(label).cast("double").alias("target")).dropna()
     targets = targets.groupBy("id").agg(F.avg("target").alias("target")).join(texts.select("id").distinct(), "id")
-    chosen = materialize(targets.withColumn("draw", F.xxhash64("id")).orderBy("draw", "id").limit(max_examples))
+    chosen = _lowest_draws(materialize(targets), max_examples)
     examples = texts.join(broadcast_if_few(chosen), "id").groupBy(*chosen.columns).agg(F.max("text").alias("text"))
     sample = examples.select("draw", "target", features("text").alias("features")).toArrow().sort_by("draw")
     matrix = to_bytes(sample["features"].combine_chunks())[0].view(np.float32).reshape(-1, _FEATURES)
@@ -126,6 +126,13 @@ def classify(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _lowest_draws(rows: DataFrame, size: int) -> DataFrame:
+    """The rows whose ids hash lowest. A generous threshold first keeps nearly all others out of the sort."""
+    share = (2 * size + 100) / max(rows.count(), 1)
+    drawn = rows.withColumn("draw", F.xxhash64("id")).where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    return materialize(drawn.orderBy("draw", "id").limit(size))
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The spelling and the shape of each word, and each text's number of words.
 
