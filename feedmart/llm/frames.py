@@ -97,10 +97,9 @@ def salted_lookup(rows: DataFrame, per_key: DataFrame, key: str, size: str, salt
     """
     lanes = F.least(F.ceil(F.col(size) / ROWS_PER_LANE), F.lit(8 * shuffle_width(rows)))
     hottest = per_key.where(lanes > 1).orderBy(F.desc(size)).limit(MAX_HOT_KEYS).select(key, lanes.alias("_lanes"))
-    hot = hottest.toArrow()
-    if not len(hot):
+    hot = F.broadcast(materialize(hottest))
+    if hot.isEmpty():
         return rows.join(per_key, key, how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot, hottest.schema))
     count = F.coalesce("_lanes", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_lane", F.pmod(F.xxhash64(salt), count))
     offered = per_key.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
