@@ -115,7 +115,16 @@ def current(spark: SparkSession, path: str) -> str:
 def settle(spark: SparkSession, path: str) -> None:
     """End a switch: file the old content under a name of its own, or put it back if the new one never came."""
     if exists(spark, _replaced(path)):
-        rename(spark, _replaced(path), _replaced(path, f"until-{time.time_ns()}") if exists(spark, path) else path)
+        rename(spark, _replaced(path), _filed_now(path) if exists(spark, path) else path)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """File a folder with the replaced contents, out of its readers' sight."""
+    rename(spark, path, _filed_now(path))
+
+
+def _filed_now(path: str) -> str:
+    return _replaced(path, f"until-{time.time_ns()}")
 
 
 def _replaced(path: str, label: str = "outgoing") -> str:

@@ -32,7 +32,12 @@ def stored_block_size(spark: SparkSession, path: str) -> int | None:
 
 @dataclass(frozen=True)
 class UpsertTable(BlockLayout):
-    """Every write is all or nothing. The null id matches the null id."""
+    """Every write is all or nothing. The null id matches the null id.
+
+    Beyond ``max_versions`` the changes are folded together, so that a stream's reads do not slow down for ever.
+    """
+
+    max_versions: int = 50
 
     def read(self, blocks: list[int] | None = None) -> DataFrame:
         """The current rows of all blocks, or of these; none if nothing has been written yet."""
@@ -62,13 +67,25 @@ class UpsertTable(BlockLayout):
         an upsert writes nothing. ``rows`` is read more than once, and its other columns are passed on.
         """
         files.settle(self.spark, self.path)
-        versions = self._versions()
+        if len(versions := self._versions()) > self.max_versions:
+            self._fold(versions)
+            versions = self._versions()
         outcome = self._compared(rows, versions, order) if versions else rows.withColumn("action", F.lit(INSERTED))
         changed = outcome.where(F.col("action") != UNCHANGED)
         if not changed.isEmpty():
             self._version(max(versions, default=-1) + 1).create(changed)
         return outcome
 
+    def _fold(self, versions: list[int]) -> None:
+        """Make one version of all changes. The base is rewritten only once they outweigh it."""
+        changes = self._scan(versions[1:], None)
+        if changes.count() >= self._scan(versions[:1], None).count():
+            self.compact()
+            return
+        self._version(versions[-1] + 1).create(self._latest(changes))
+        for number in versions[1:]:
+            files.retire(self.spark, self._version(number).path)
+
     def _compared(self, rows: DataFrame, versions: list[int], order: Sequence[str]) -> DataFrame:
         whole, stored = F.struct(*self.schema.names), F.col("stored")
         candidates = rows_with_keys(self._scan(versions, self.blocks_of(rows)), rows.select(self.key))

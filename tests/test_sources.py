@@ -184,6 +184,17 @@ def test_an_upsert_spread_over_all_blocks_writes_only_the_rows_that_change(spark
     assert (bag(table.read()), spark.read.parquet(table.path).count()) == (expected, 1_002)
 
 
+@pytest.mark.parametrize(("base_rows", "versions"), [(9, [0, 3, 4]), (2, [0, 1])])
+def test_many_versions_are_folded_and_into_the_base_only_if_they_outweigh_it(spark, tmp_path, base_rows, versions):
+    table = UpsertTable(spark, str(tmp_path / "table"), SCHEMA, "id", max_versions=2)
+    expected = {}
+    for changes in (dict.fromkeys(range(base_rows), "old"), {0: "a", 1: "a"}, {1: "b"}, {20: "c"}):
+        table.upsert(rows_of(spark, changes))
+        expected |= changes
+    assert bag(table.read()) == Counter(expected.items())
+    assert files.visible_names(spark, table.path) == [f"version={number}" for number in versions]
+
+
 def test_a_write_with_another_block_size_is_refused(spark, blocks, tmp_path):
     versioned = UpsertTable(spark, str(tmp_path / "versioned"), SCHEMA, "id", ids_per_block=10)
     versioned.upsert(blocks.read())

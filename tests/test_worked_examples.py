@@ -1,4 +1,4 @@
-"""Queries on a few rows, against results that were worked out by hand."""
+"""Queries on a few made-up rows, against results that were worked out by hand."""
 
 import datetime
 from collections import Counter
