@@ -54,7 +54,7 @@ def mark_exact_duplicates(
 
     The largest id of a group stays, and a null id is the smallest. Null and empty texts form one group.
     Repeated rows all count in ``group_size``, and all rows of the group that bear ``keep_id`` are ``kept``.
-    Input columns with the added names are replaced, and an empty table stays empty.
+    A long text is compared whole. Input columns with the added names are replaced; an empty table stays empty.
     """
     decisions = _decide(docs, polynomial, key, text)
     kept = F.col("row.id").eqNullSafe(F.col("keep_id")).alias("kept")

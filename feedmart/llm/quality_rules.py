@@ -54,8 +54,9 @@ def assess(
 
     Lines are compared without regard to case, spacing and the values of digits; a line without a word is
     never removed. Copies of a document count once, so being copied does not make a text boilerplate. Null
-    hosts form one host. A null text has no words, fails, and stays null. Null and repeated ids are judged
-    like any other. Input columns with the added names are replaced, and an empty table stays empty.
+    hosts form one host. A null or empty text has no words and fails; a long one is counted whole. Null ids and
+    repeated rows are judged like any other. Input columns with the added names are replaced, and an empty table
+    stays empty.
     """
     assessed = _assessed(docs, limits, key, text, host)
     added = assessed.drop("document").columns
