@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.frames import salted_lookup
-from feedmart.scratch import materialize
+from feedmart.llm.frames import compacted, sized_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,22 +12,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Neither step adds a link, and the number of rounds is logarithmic in the size of a component in practice.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
-    downward = materialize(links.select(F.greatest(node, other), F.least(node, other)).toDF("node", "other").distinct())
+    downward = compacted(links.select(F.greatest(node, other), F.least(node, other)).toDF("node", "other").distinct())
     while True:
         upward = downward.select(other.alias("node"), node.alias("other"))
-        around = _neighbourhoods(downward.union(upward))
+        around = compacted(_neighbourhoods(downward.union(upward)))
         if around.where((least < node) & (F.col("degree") > 1)).isEmpty():
             return around.select(node, F.least(node, least).alias("component"))
 
         # Large star: a node hands its larger neighbours to the smallest node that it knows.
-        handed = salted_lookup(upward, around, "node", "degree", "other")
-        large = materialize(handed.select(other.alias("node"), F.least(node, least).alias("other")))
+        handed = sized_lookup(upward, around, "node", "degree", "other")
+        large = compacted(handed.select(other.alias("node"), F.least(node, least).alias("other")))
 
         # Small star: a node ties itself and its smaller neighbours to the smallest of them.
-        tied = salted_lookup(large, _neighbourhoods(large), "node", "degree", "other")
+        tied = sized_lookup(large, _neighbourhoods(large), "node", "degree", "other")
         small = tied.select(F.when(other == least, node).otherwise(other).alias("node"), least.alias("other"))
-        downward = materialize(small.distinct())
+        downward = compacted(small.distinct())
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree")))
+    return links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))

@@ -17,6 +17,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_LANE = 1_000
 MAX_HOT_KEYS = 1_000
 
+# Fewer narrow rows than this are not worth a task of their own.
+ROWS_PER_TASK = 20_000
+
+# A few megabytes. An operator makes a dozen lookups, and their broadcasts can all be alive at once.
+LOOKUP_BROADCAST_ROWS = 100_000
+
 
 def column(name: str) -> Column:
     """The column of this name, even if the name holds a dot."""
@@ -104,3 +110,26 @@ def salted_lookup(rows: DataFrame, per_key: DataFrame, key: str, size: str, salt
     dealt = rows.join(hot, key, "left").withColumn("_lane", F.pmod(F.xxhash64(salt), count))
     offered = per_key.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.drop("_lanes").join(offered.drop("_lanes"), [key, "_lane"], how).drop("_lane")
+
+
+def sized_lookup(rows: DataFrame, per_key: DataFrame, key: str, size: str, salt: str) -> DataFrame:
+    """Store and count a table of fixed width. Few rows are broadcast, and more go through ``salted_lookup``.
+
+    A session that has turned broadcasts off gets none.
+    """
+    per_key, count = _counted(per_key)
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if allowed and count <= LOOKUP_BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), key)
+    return salted_lookup(rows, per_key, key, size, salt)
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows, and read them back in no more tasks than their number calls for."""
+    return _counted(rows)[0]
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    kept = materialize(rows)
+    count = kept.coalesce(rows.sparkSession.sparkContext.defaultParallelism).count()
+    return kept.coalesce(count // ROWS_PER_TASK + 2), count

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import connected_components
-from feedmart.llm.frames import attach, keep_winners, positions, row_key, salted_lookup, stored, text_of
+from feedmart.llm.frames import attach, compacted, keep_winners, positions, row_key, sized_lookup, stored, text_of
 from feedmart.llm.minhash import Similarity, confirm_links, count_collisions, sketch_texts
 from feedmart.llm.prefixes import find_prefixes
 from feedmart.operators.copies import spread
 from feedmart.operators.joins import broadcast_if_few
 from feedmart.operators.per_key import key_counts
-from feedmart.scratch import materialize, shared_folder
+from feedmart.scratch import shared_folder
 from feedmart.sources import files
 
 # One side of a tile holds about this many shingles. A text weighs its own and a fixed amount on top.
@@ -68,8 +68,8 @@ def _decide(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Dat
     with files.own_folder(spark, shared_folder(spark)) as folder:
         sketches = stored(numbered, files.join(folder, "sketches"))
         classes = sketches.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("rows"))
-        rows = salted_lookup(sketches.drop("signature"), materialize(classes), "digest", "rows", "node")
-        rows = materialize(rows.drop("digest"))
+        rows = sized_lookup(sketches.drop("signature"), classes, "digest", "rows", "node")
+        rows = compacted(rows.drop("digest"))
 
         copies = rows.where(F.col("node") != F.col("original")).select("node")
         nodes = sketches.where(F.col("size") > 0).drop("digest").join(broadcast_if_few(copies), "node", "left_anti")
@@ -85,10 +85,9 @@ def _hub_lists(suspects: DataFrame) -> DataFrame:
     hubs = postings.groupBy("list").agg(
         F.max(F.struct("central", "node", "size")).alias("hub"), F.count("*").alias("length")
     )
-    hubs = materialize(hubs.where(F.col("length") > 1))
-    met = salted_lookup(postings.drop("central"), hubs, "list", "length", "node")
+    met = sized_lookup(postings.drop("central"), hubs.where(F.col("length") > 1), "list", "length", "node")
     collisions = key_counts(met.where(F.col("node") != F.col("hub.node")), ["node", "size", "hub"])
-    chosen = collisions.groupBy("node", "size").agg(F.max(F.struct("cnt", "hub"))["hub"].alias("hub"))
+    chosen = compacted(collisions.groupBy("node", "size").agg(F.max(F.struct("cnt", "hub"))["hub"].alias("hub")))
     members = chosen.select(F.col("hub.node").alias("list"), "node", "size", F.lit(False).alias("probing"))
     probes = chosen.select(F.col("hub.node").alias("list"), "hub.node", "hub.size", F.lit(True)).distinct()
     return members.union(probes).withColumns({"label": F.col("node"), "place": F.lit(0)})
@@ -104,7 +103,7 @@ def _unsettled_lists(suspects: DataFrame, to_hubs: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("cnt", "label")).alias("largest"), F.sum("cnt").alias("length"))
         .where(F.col("largest.cnt") < F.col("length"))
     )
-    unsettled = salted_lookup(postings, materialize(lists), "list", "length", "node")
+    unsettled = sized_lookup(postings, lists, "list", "length", "node")
     return unsettled.withColumn("probing", F.col("label") != F.col("largest.label")).drop("largest", "length")
 
 
@@ -113,10 +112,10 @@ def _links(entries: DataFrame, suspects: DataFrame, texts: DataFrame, similarity
 
     Texts are fetched only for the pairs whose signatures collide often enough, and once per tile.
     """
-    signed = _in_tiles(materialize(entries)).join(suspects.select("node", "row", "low_bytes", "prefix"), "node")
+    signed = _in_tiles(compacted(entries)).join(suspects.select("node", "row", "low_bytes", "prefix"), "node")
     earlier = F.slice("prefix", 1, F.col("place"))
     tiles = spread(signed.withColumn("earlier", earlier).drop("prefix", "place"), ["tile"])
-    candidates = materialize(
+    candidates = compacted(
         tiles.sortWithinPartitions("tile", "as_probe").mapInArrow(
             lambda batches: count_collisions(batches, similarity),
             f"tile long, node long, label long, {suspects.select('row').schema.toDDL()}, partners array<long>",
@@ -126,7 +125,7 @@ def _links(entries: DataFrame, suspects: DataFrame, texts: DataFrame, similarity
     texts = texts.withColumn("row", F.col("row").cast(candidates.schema["row"].dataType))
     wanted = texts.join(broadcast_if_few(candidates.select("row")), "row", "left_semi").dropDuplicates(["row"])
     compared = spread(candidates.join(wanted, "row").drop("row"), ["tile"]).sortWithinPartitions("tile")
-    return materialize(compared.mapInArrow(lambda batches: confirm_links(batches, similarity), "node long, other long"))
+    return compacted(compared.mapInArrow(lambda batches: confirm_links(batches, similarity), "node long, other long"))
 
 
 def _in_tiles(entries: DataFrame) -> DataFrame:
@@ -147,7 +146,7 @@ def _in_tiles(entries: DataFrame) -> DataFrame:
     as_member = F.transform(positions(F.col("probe_lanes")), lambda lane: seat(lane, own_lane("lanes"), False))
     probed_lanes = positions(F.when(F.col("probing"), F.col("lanes")))
     as_probe = F.transform(probed_lanes, lambda lane: seat(own_lane("probe_lanes"), lane, True))
-    shaped = salted_lookup(entries, materialize(shapes), "list", "length", "node")
+    shaped = sized_lookup(entries, shapes, "list", "length", "node")
     return shaped.select("node", "size", "label", "probing", "place", F.inline(F.concat(as_member, as_probe)))
 
 
@@ -155,15 +154,15 @@ def _elect(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Give each distinct row its ``copies``, ``n_shingles`` and ``component_id``, and say whether it ``wins``."""
     standing = F.struct(F.col("row.id").isNull().alias("unnamed"), "row")
     classes = rows.groupBy("original").agg(F.min(standing).alias("best"), F.count("*").alias("rows"))
-    classes = materialize(classes.join(components.withColumnRenamed("node", "original"), "original", "left"))
+    classes = compacted(classes.join(components.withColumnRenamed("node", "original"), "original", "left"))
     linked = classes.where(F.col("component").isNotNull())
     groups = linked.groupBy("component").agg(F.min("best").alias("best"), F.count("*").alias("nodes"))
-    led = salted_lookup(linked.drop("best"), materialize(groups), "component", "nodes", "original")
-    winners = materialize(led.drop("nodes").unionByName(classes.where(F.col("component").isNull())).drop("component"))
+    led = sized_lookup(linked.drop("best"), groups, "component", "nodes", "original")
+    winners = led.drop("nodes").unionByName(classes.where(F.col("component").isNull())).drop("component")
 
     distinct = key_counts(rows, ["row", "size", "original"], "copies")
     winner = F.when(F.col("size") > 0, F.col("best.row")).otherwise(F.col("row"))
-    return salted_lookup(distinct, winners, "original", "rows", "row").select(
+    return sized_lookup(distinct, winners, "original", "rows", "row").select(
         "row",
         "copies",
         F.col("size").alias("n_shingles"),
