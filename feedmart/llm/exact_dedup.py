@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import from_bytes, offsets_of, owners, ranges, to_bytes
-from feedmart.llm.frames import attach, keep_winners, row_key, salted_lookup, text_of
+from feedmart.llm.frames import attach, keep_winners, row_key, salted_lookup, small_batches, text_of
 from feedmart.operators.copies import spread
 from feedmart.operators.joins import broadcast_if_few
 from feedmart.operators.per_key import key_counts
@@ -85,10 +85,11 @@ def fingerprints(texts: DataFrame, polynomial: Polynomial) -> DataFrame:
 
 def _decide(docs: DataFrame, polynomial: Polynomial, key: str, text: str) -> DataFrame:
     texts = docs.select(row_key(key, text).alias("row"), text_of(text).alias("text"))
-    rows = materialize(fingerprints(texts, polynomial))
-    decisions = _elect(rows)
-    suspects = decisions.where(F.col("group_size") > F.col("copies")).select("row", "fingerprint")
-    variants = _variants(_chunks(texts.join(broadcast_if_few(suspects), "row"), polynomial))
+    with small_batches(docs.sparkSession):
+        rows = materialize(fingerprints(texts, polynomial))
+        decisions = _elect(rows)
+        suspects = decisions.where(F.col("group_size") > F.col("copies")).select("row", "fingerprint")
+        variants = _variants(_chunks(texts.join(broadcast_if_few(suspects), "row"), polynomial))
     if variants is None:
         return decisions
     return _elect(rows.join(variants, "row", "left").withColumn("fingerprint", F.struct("fingerprint", "variants")))

@@ -1,8 +1,9 @@
 """DataFrame and column helpers that the corpus operators share. None of them runs Python in a task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.copies import shuffle_width
@@ -86,6 +87,24 @@ def keep_winners(docs: DataFrame, row: Column, decisions: DataFrame) -> DataFram
     return kept.drop(spare)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs run within hand Python small batches, unless the session has its own limits.
+
+    A batch is held several times outside the heap, and at Spark's default of 64 MB that can cost an executor.
+    """
+    limits = {"maxBytesPerBatch": "4m", "maxRecordsPerBatch": "2000"}
+    settings = {f"spark.sql.execution.arrow.{name}": value for name, value in limits.items()}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows as Parquet to a new path, by default in the shared folder, and read them from there.
 

@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import connected_components
-from feedmart.llm.frames import attach, compacted, keep_winners, positions, row_key, sized_lookup, stored, text_of
+from feedmart.llm.frames import (
+    attach,
+    compacted,
+    keep_winners,
+    positions,
+    row_key,
+    sized_lookup,
+    small_batches,
+    stored,
+    text_of,
+)
 from feedmart.llm.minhash import Similarity, confirm_links, count_collisions, sketch_texts
 from feedmart.llm.prefixes import find_prefixes
 from feedmart.operators.copies import spread
@@ -65,7 +75,7 @@ def _decide(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Dat
     texts = docs.select(row_key(key, text).alias("row"), text_of(text).alias("text"))
     sketched = texts.select("row", F.unhex(F.sha2("text", 256)).alias("digest"), sketch("text").alias("sketch"))
     numbered = sketched.select("row", "digest", "sketch.*", F.monotonically_increasing_id().alias("node"))
-    with files.own_folder(spark, shared_folder(spark)) as folder:
+    with small_batches(spark), files.own_folder(spark, shared_folder(spark)) as folder:
         sketches = stored(numbered, files.join(folder, "sketches"))
         classes = sketches.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("rows"))
         rows = sized_lookup(sketches.drop("signature"), classes, "digest", "rows", "node")

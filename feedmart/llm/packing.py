@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from feedmart.llm.batches import ID_TYPE, cuts, to_bytes
-from feedmart.llm.frames import column, text_of
+from feedmart.llm.frames import column, small_batches, text_of
 from feedmart.llm.linear_grouping import Layout, Scheme, plan_layouts
 from feedmart.operators.copies import shuffle_width
 from feedmart.operators.joins import broadcast_if_few
@@ -54,6 +54,8 @@ def cut_pieces(
     end, width = _as_bytes([end_id]), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker still holds what earlier tasks freed, and the words cannot be kept in that.
+        pa.default_memory_pool().release_unused()
         words = _WordIds(Tokenizer.from_str(definition))
         encode = words.encode if by_word else words.encode_whole
         for batch in batches:
@@ -87,7 +89,9 @@ def pack(pieces: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
     own = pieces.drop("sequence_id", "offset")
     row = F.struct(*map(column, own.columns))
     lane = F.pmod(F.xxhash64(row.cast("string")), F.lit(shuffle_width(pieces)))
-    rows = materialize(own.select(row.alias("row"), F.col("length").cast("long").alias("length"), lane.alias("lane")))
+    rows = own.select(row.alias("row"), F.col("length").cast("long").alias("length"), lane.alias("lane"))
+    with small_batches(pieces.sparkSession):
+        rows = materialize(rows)
     lanes = materialize(key_counts(rows, ["length", "lane"]))
     # More lengths than the capacity cannot all be valid, so the first surplus one ends the job.
     histogram = dict(lanes.groupBy("length").agg(F.sum("cnt")).take(scheme.capacity + 1))
