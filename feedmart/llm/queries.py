@@ -27,9 +27,16 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+# From the smallest file that is worth a shuffle to the usual size of a row group.
+_LONE_BYTES = (4 << 20, 128 << 20)
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(files.join(folder, f"{name}.parquet"))
+    """A table of the folder. A lone file that may be one row group is dealt out, or one core would do all work."""
+    rows = spark.read.parquet(files.join(folder, f"{name}.parquet"))
+    if len(rows.inputFiles()) == 1 and not rows.where(F.col("_metadata.file_size").between(*_LONE_BYTES)).isEmpty():
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def is_held_out(folds: int) -> Column:
