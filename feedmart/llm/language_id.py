@@ -49,7 +49,8 @@ def fit_profiles(
     A language is a candidate for the scripts of ``min_script_share`` of its words, and for those that have
     no candidate. Repeated rows count each time. A language whose texts have no letter is not learned.
     """
-    labelled = docs.select(text_of(text).alias("text"), column(lang).cast("string").alias("lang")).dropna()
+    labelled = docs.select(text_of(text).alias("text"), column(lang).cast("string").alias("lang"))
+    labelled = labelled.where(F.col("lang").isNotNull())
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"cannot learn more than {MAX_LANGUAGES} languages")
