@@ -3,7 +3,8 @@
 No text is shuffled: a task replays the merges over the distinct words of each block of its documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from feedmart.llm.batches import ID_TYPE, as_lists, from_bytes, list_sums, offsets_of, text_blocks, to_bytes
 from feedmart.llm.frames import column, text_of, with_fields
 from feedmart.llm.merge_replay import Vocabulary, replay_merges
 
 # The words that merges stay within: English contractions, and runs of letters, digits, other signs or spaces.
-# What counts as a letter or a digit follows the Unicode version of the regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A block of texts shares its distinct words. A replay needs about 50 bytes of memory for each of their bytes.
@@ -70,8 +71,7 @@ def encode_block(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArr
     """The ids of the texts, in consecutive parts."""
     stretches, counts = zip(*map(_stretches, text_blocks([texts], _STEP_BYTES)), strict=True)
     coded = pa.chunked_array(stretches).dictionary_encode()
-    split = regex.compile(SPLIT_PATTERN).findall
-    words = pa.array(map(split, coded.chunk(0).dictionary.to_pylist()), pa.list_(pa.string()))
+    words = pa.array(_split(coded.chunk(0).dictionary.to_pylist()), pa.list_(pa.string()))
     stretch_ids = _joined(_encode_words(words.flatten(), vocabulary), words.value_lengths().to_numpy())
     for chunk, per_text in zip(coded.chunks, counts, strict=True):
         yield _joined(stretch_ids.take(chunk.indices), per_text)
@@ -92,6 +92,21 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return from_bytes(data, np.diff(np.insert(inner, places, offsets))).cast(pa.string()), np.diff(places) + 1
 
 
+def _split(stretches: Iterable[str]) -> Iterator[list[str]]:
+    """The matches of the split pattern in each stretch.
+
+    The regex package learns new letters before the tokenizer libraries do. A stretch with a code point that
+    Python does not know yet is therefore split by the slower engine of the tokenizers package.
+    """
+    find_words = regex.compile(SPLIT_PATTERN).findall
+    find_spans = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    for stretch in stretches:
+        if stretch.isascii() or stretch.isprintable() or "Cn" not in map(category, stretch):
+            yield find_words(stretch)
+        else:
+            yield [word for word, _ in find_spans(stretch)]
+
+
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each word. A word that is a token is taken as such, whether or not merges would reach it."""
     coded = words.cast(pa.binary()).dictionary_encode()

@@ -4,7 +4,6 @@ import hashlib
 import random
 import struct
 from collections import Counter
-from unicodedata import category
 
 import pyarrow as pa
 import pytest
@@ -60,9 +59,16 @@ def test_spaces_contractions_and_long_runs_are_split_and_merged_like_the_library
     assert_encoded_like_the_library([""], vocabulary)
 
 
-def test_every_assigned_code_point_is_classed_like_the_library_does():
+def test_a_letter_too_new_for_the_library_is_a_sign_among_spaces_and_contractions(vocabulary):
+    rng, new_letter = random.Random(2), "\ua7ce"
+    bits = [*"  \n\t'sa1!é\x00\x85\xa0", "'ll", new_letter]
+    noise = ["".join(rng.choices(bits, k=rng.randint(0, 20))) for _ in range(5_000)]
+    assert_encoded_like_the_library([*noise, " " * 5_000 + new_letter, new_letter * 3_000 + "'s"], vocabulary)
+
+
+def test_the_planes_that_hold_letters_are_classed_like_the_library_does():
     probes = Vocabulary([*BYTES, *(sign + byte for sign in (b"a", b"1", b"!") for byte in BYTES)])
-    points = [chr(point) for point in range(0x34000) if category(chr(point)) not in ("Cn", "Cs")]
+    points = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(f"a{char}1{char}!{char}" for char in points[at : at + 256]) for at in range(0, len(points), 256)]
     assert_encoded_like_the_library(texts, probes)
 
