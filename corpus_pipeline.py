@@ -1,17 +1,24 @@
 """From raw documents to packed training sequences: quality rules, exact and near deduplication, masking, packing.
 
-Each stage is written as Parquet under ``spark.checkpoint.dir`` and read again by the next, so a lost executor
-costs at most part of one stage. All but the last return the columns that they were given, extra ones included.
-Rows with null or repeated ids take part like any other, and an empty table stays empty.
+Each stage is written as Parquet and read again by the next, so a lost executor or a stopped run costs at most
+one stage. All but the last return the columns that they were given, extra ones included. Rows with null or
+repeated ids take part like any other, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py --dataset /lake/corpus --output /lake/prepared
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.errors import JobFailure
 from feedmart.llm import exact_dedup, near_dedup, pii, quality_rules
-from feedmart.llm.frames import stored
 from feedmart.llm.queries import packing_manifest, read_table
 from feedmart.scratch import new_folder
+from feedmart.session import build_session
 from feedmart.sources import files
 
 
@@ -49,15 +56,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Their tables stay, for you to inspect and to expire."""
-    docs, folder = read_table(spark, sf_dir), new_folder(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Their tables stay, for you to inspect and to expire.
+
+    Each appears whole or not at all in ``output``, by default a new folder under ``spark.checkpoint.dir``.
+    Running again with the same ``output`` continues at the first stage that has no table.
+    """
+    output = output or new_folder(spark, "corpus-pipeline")
+    docs = read_table(spark, sf_dir)
+    _claim(spark, output, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), files.join(folder, name))
+        table = files.join(output, name)
+        if not files.exists(spark, table):
+            with files.draft_for(spark, table) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+                files.rename(spark, draft, table)
+        docs = spark.read.parquet(table)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Start or continue a run, and print how many rows each stage has left, as JSON."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--dataset", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder that gets one table for each stage")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("feedmart corpus pipeline")
+    run(spark, options.dataset, options.output)
+    print(json.dumps({name: spark.read.parquet(files.join(options.output, name)).count() for name, _ in STAGES}))
+
+
+def _claim(spark: SparkSession, output: str, sf_dir: str) -> None:
+    """Tie the output to its dataset, and refuse one whose tables this run would not have made."""
+    record, dataset = files.join(output, "_dataset"), files.qualified(spark, sf_dir)
+    finished = [files.exists(spark, files.join(output, name)) for name, _ in STAGES]
+    if not any(finished) and not files.exists(spark, record):
+        files.write_text(spark, record, dataset)
+    if not files.exists(spark, record) or files.read_text(spark, record) != dataset:
+        raise JobFailure(f"{output} does not belong to a run on {dataset}")
+    if finished != sorted(finished, reverse=True):
+        raise JobFailure(f"{output} holds the table of a stage without those of all stages before it")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with the texts, if there is such a column."""
     types = dict(docs.dtypes)
     return docs.withColumn("n_chars", F.length("text").cast(types["n_chars"])) if "n_chars" in types else docs
+
+
+if __name__ == "__main__":
+    main()
