@@ -1,17 +1,18 @@
 """Tables that are partitioned into blocks of consecutive ids.
 
-Ids count up, so new rows gather in few blocks, and a merge reads and rewrites only those.
+Ids count up, so new rows gather in few blocks, and a writer reads and adds to only those.
 Any Parquet reader can open such a table.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmart.functions.arithmetic import whole_quotient
+from feedmart.operators.joins import lookup
 from feedmart.schemas import LONG, columns_of, schema_of
 from feedmart.sources import files
 from feedmart.sources.tables import PartitionedTable
@@ -50,14 +51,19 @@ class BlockLayout:
 
 @dataclass(frozen=True)
 class BlockTable(BlockLayout):
-    """A table whose blocks are rewritten whole, for state that is combined block by block."""
+    """A table that grows by appends, for state that is combined block by block.
+
+    A block is rewritten only once it has more than ``max_files`` files, so that reads do not slow down for ever.
+    """
+
+    max_files: int = 50
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
         return self._stored.read_or_empty().drop(self.block_column)
 
     def recover(self) -> None:
-        """What the table's writer does before reading: check the layout, and finish an interrupted merge."""
+        """What the table's writer does before reading: check the layout, and finish an interrupted rewrite."""
         for name in files.visible_names(self.spark, self.path):
             if not name.startswith(f"{self.block_column}="):
                 raise ValueError(f"{self.path} is not stored in blocks of {self.ids_per_block} ids")
@@ -68,6 +74,18 @@ class BlockTable(BlockLayout):
         self.recover()
         return self._stored.read_partitions(blocks).drop(self.block_column)
 
+    def read_run(self, first_id: int, arrivals: DataFrame) -> DataFrame:
+        """The stored rows of the blocks that an unbroken run of ids from ``first_id`` on can reach.
+
+        The run may go through stored rows and through ``arrivals``, but it cannot cross a block without either.
+        """
+        self.recover()
+        filled = {int(name.partition("=")[2]) for name in files.visible_names(self.spark, self.path)}
+        filled.update(self.blocks_of(arrivals))
+        first = abs(first_id) // self.ids_per_block * (-1 if first_id < 0 else 1)
+        onwards = (number % MAX_BLOCKS for number in range(first, first + MAX_BLOCKS))
+        return self.read_blocks(list(takewhile(filled.__contains__, onwards)))
+
     def replace_blocks(self, rows: DataFrame) -> None:
         """Replace the blocks that occur in the rows, which must not come from this table."""
         self._stored.replace_partitions(self.with_block(rows))
@@ -83,24 +101,27 @@ class BlockTable(BlockLayout):
         """Write rows in this table's layout to a path that does not exist yet."""
         self._stored.write_to(self.with_block(rows), new_path)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite the touched blocks as ``combine(stored, changes)``, and return their new rows.
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as new files of their blocks. A crash can leave a part added. ``rows`` is read twice."""
+        self.recover()
+        self._append(rows, self.blocks_of(rows))
+
+    def add_distinct(self, changes: DataFrame) -> DataFrame:
+        """Append the distinct rows that the table lacks, and return all rows of the touched blocks.
 
-        If combining the same changes twice does no harm, a merge can be repeated after a crash.
-        ``changes`` is read more than once.
+        This can be repeated after a crash. ``changes`` is read more than once.
         """
         changes = changes.select(*self.schema.names)
         blocks = self.blocks_of(changes)
-        stored = self.read_blocks(blocks)
-        if self._stored.folders_of(blocks):
-            self._stored.rewrite_partitions(self.with_block(combine(stored, changes)), blocks)
-        elif blocks:
-            self.replace_blocks(combine(stored, changes))
-        return self._stored.read_partitions(blocks).drop(self.block_column)
-
-    def add_distinct(self, changes: DataFrame) -> DataFrame:
-        """Merge rows into a table that holds every distinct row once."""
-        return self.merge(changes, lambda stored, new: stored.unionByName(new).distinct())
+        self._append(lookup(changes.distinct(), self.read_blocks(blocks), self.schema.names, "left_anti"), blocks)
+        return self.read_blocks(blocks)
+
+    def _append(self, rows: DataFrame, blocks: list[int]) -> None:
+        if not blocks:
+            return
+        self._stored.append(self.with_block(rows))
+        if crowded := [block for block in blocks if self._stored.count_files(block) > self.max_files]:
+            self._stored.rewrite_partitions(self._stored.read_partitions(crowded), crowded)
 
     @property
     def _stored(self) -> PartitionedTable:

@@ -173,6 +173,21 @@ class PartitionedTable(Table):
     def write_to(self, rows: DataFrame, new_path: str) -> None:
         self._clustered(rows).write.partitionBy(self.partition_by).parquet(new_path)
 
+    def count_files(self, value: int | None) -> int:
+        """The number of data files in one partition."""
+        return len(files.visible_names(self.spark, files.join(self.path, self._folder_name(value))))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as new files of their partitions, one file after the other.
+
+        Spark's own append would also commit the files that a killed job has left unfinished in the table.
+        """
+        with files.draft_for(self.spark, self.path) as draft:
+            self.write_to(rows, draft)
+            for folder in files.visible_names(self.spark, draft):
+                for name in files.visible_names(self.spark, files.join(draft, folder)):
+                    files.rename(self.spark, files.join(draft, folder, name), files.join(self.path, folder, name))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows, which must not come from this table."""
         self._writer(self._clustered(rows), "dynamic").parquet(self.path)

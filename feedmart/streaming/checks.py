@@ -21,7 +21,7 @@ from feedmart.streaming.runner import Progress
 
 _RULES = (*FACT_SUITE, *RELATIONSHIP_SUITE)
 
-# The batch in which an id was first seen, and the one in which it was first seen again.
+# A batch in which an id was seen, and that batch once more if it held the id more than once.
 _SEEN_IDS = schema_of(comic_id=LONG, first_batch=LONG, repeat_batch=LONG)
 
 
@@ -71,16 +71,13 @@ class LiveFactChecks:
         arrived = key_counts(fact, [KEY]).withColumns(
             {"first_batch": this_batch, "repeat_batch": F.when(F.col("cnt") > 1, this_batch)}
         )
-
-        def remember(stored: DataFrame, new: DataFrame) -> DataFrame:
-            returned_in = F.nullif(F.max("first_batch"), F.min("first_batch"))
-            return stored.union(new).groupBy(KEY).agg(
-                F.min("first_batch").alias("first_batch"),
-                F.least(F.min("repeat_batch"), returned_in).alias("repeat_batch"),
-            )
-
-        seen = self.progress.table("seen_ids", _SEEN_IDS, KEY).merge(arrived, remember)
-        return seen.agg(F.lit(DUPLICATE_ID.name), F.count_if(F.col("repeat_batch") == batch_id))
+        sightings = self.progress.table("seen_ids", _SEEN_IDS, KEY).add_distinct(arrived)
+        before = F.col("first_batch") < batch_id
+        times = F.when(F.col("repeat_batch").isNull(), 1).otherwise(2)
+        seen = sightings.groupBy(KEY).agg(
+            F.sum(times).alias("so_far"), F.sum(F.when(before, times).otherwise(0)).alias("before")
+        )
+        return seen.agg(F.lit(DUPLICATE_ID.name), F.count_if((F.col("so_far") > 1) & (F.col("before") <= 1)))
 
     def _publish(self, next_batch_id: int, totals: dict[str, int]) -> None:
         self.table.replace(local_rows(self.progress.spark, totals.items(), schemas.CHECK_COUNTS))

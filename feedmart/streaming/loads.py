@@ -37,8 +37,8 @@ _HANDLED = schema_of(
 class OrderedIngest:
     """Append each new id once, from its first valid response, and never past an id that has none.
 
-    Valid documents wait in a table until all lower ids are in. Record n of the ledger says up to
-    which id the load has come when batch n begins.
+    Valid documents wait in a table until all lower ids are in; its blocks below the load are not read
+    again. Record n of the ledger says up to which id the load has come when batch n begins.
     """
 
     raw: AppendTable
@@ -63,18 +63,14 @@ class OrderedIngest:
         if self._positions.has(batch_id + 1):
             return
         mark = self._positions.read(batch_id)["mark"]
-        not_loaded = F.col("requested_id") > mark
         waiting = self.progress.table("waiting", _WAITING, "requested_id")
-        waiting.recover()
-        at_hand = waiting.read().union(documents).where(not_loaded)
+        at_hand = waiting.read_run(mark + 1, documents).union(documents).where(F.col("requested_id") > mark)
         new_mark = end_of_run(distinct_keys(at_hand, "requested_id"), "requested_id", after=mark)
         held_back = F.col("requested_id") > new_mark
         if new_mark > mark:
             self.raw.append(first_responses(at_hand.where(~held_back)), self.progress.load_name(batch_id))
-        # What this batch released stays in the table for now, in case the batch is run again.
-        waiting.merge(
-            documents.where(held_back), lambda stored, new: first_responses(stored.where(not_loaded).union(new))
-        )
+        # A batch that is run again adds its documents again, but only the first of an id is ever loaded.
+        waiting.append(first_responses(documents.where(held_back)))
         self._positions.write(batch_id + 1, {"mark": new_mark})
         log.info("batch %d loaded %d comics; the load waits for id %d", batch_id, new_mark - mark, new_mark + 1)
 
@@ -123,7 +119,7 @@ class ContinuousBackfill:
             lambda: self.quarantine.append(unhandled.where(~is_valid()), load_name),
         )
         # Recorded last: until then, a batch that is run again finds the same responses unhandled.
-        self._handled.merge(unhandled, DataFrame.unionByName)
+        self._handled.append(unhandled)
 
 
 def _not_yet_handled(parsed: DataFrame, handled: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class Saboteur:
     def _crashing(self, step):
         def run(*arguments):
             step(*arguments)
-            path = Path(re.sub("(_draft|until)-[0-9a-f]+", r"\1", arguments[-1]))
+            path = Path(re.sub("(_draft|until|part)-[0-9a-f-]+", r"\1", arguments[-1]))
             for folder in path.parents:
                 if folder in self._reached and path not in self._reached[folder]:
                     self._reached[folder].add(path)

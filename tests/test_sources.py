@@ -149,8 +149,8 @@ def test_a_created_table_shows_its_schema_to_any_reader(spark, appended):
     assert spark.read.parquet(appended.path).drop("load").schema == SCHEMA
 
 
-def test_a_merge_rewrites_only_its_blocks_and_can_be_repeated(spark, blocks):
-    untouched = {name for name in data_files(blocks.path) if name.startswith("block_of_10=1/")}
+def test_adding_to_blocks_rewrites_no_file_and_can_be_repeated(spark, blocks):
+    untouched = data_files(blocks.path)
     before, changes = bag(blocks.read()), {None: "new", 2: "new", -25: "new"}
     for _ in range(2):
         blocks.add_distinct(rows_of(spark, changes))
@@ -158,10 +158,28 @@ def test_a_merge_rewrites_only_its_blocks_and_can_be_repeated(spark, blocks):
     assert untouched and untouched <= data_files(blocks.path)
 
 
+def test_only_a_block_of_too_many_files_is_folded(spark, blocks):
+    before, untouched = bag(blocks.read()), {name for name in data_files(blocks.path) if "block_of_10=1/" in name}
+    deliveries = [{3: "new", 16: "new"}, {4: "new"}]
+    for rows in deliveries:
+        replace(blocks, max_files=2).append(rows_of(spark, rows))
+    assert bag(blocks.read()) == before + Counter(row for rows in deliveries for row in rows.items())
+    folders = Counter(name.partition("/")[0] for name in data_files(blocks.path))
+    assert folders == {"block_of_10=0": 1, "block_of_10=1": 2}
+    assert untouched <= data_files(blocks.path)
+
+
+def test_a_run_reads_no_block_below_its_start_or_beyond_an_empty_one(spark, blocks):
+    blocks.append(rows_of(spark, {35: "beyond"}))
+    assert values(blocks.read_run(12, rows_of(spark, {})), "id") == [15]
+    assert values(blocks.read_run(12, rows_of(spark, {20: "bridge"})), "id") == [15, 35]
+    assert blocks.read_run(-4, rows_of(spark, {})).count() == 4
+
+
 def test_a_block_lost_in_the_middle_of_its_swap_is_restored(spark, blocks, tmp_path):
     before = bag(blocks.read())
     with mock.patch.object(PartitionedTable, "recover", side_effect=[None, Crash]), pytest.raises(Crash):
-        blocks.add_distinct(rows_of(spark, {3: "new"}))
+        replace(blocks, max_files=1).add_distinct(rows_of(spark, {3: "new"}))
     shutil.rmtree(tmp_path / "table" / "block_of_10=0")
     blocks.add_distinct(rows_of(spark, {16: "new"}))
     assert bag(blocks.read()) == before + Counter([(3, "new"), (16, "new")])
