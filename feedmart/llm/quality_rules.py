@@ -32,8 +32,9 @@ SYMBOL = r"[#*$%&|<>]"
 class Limits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line is boilerplate on a host if more than ``line_documents`` of its documents hold it, and more than
-    ``line_share`` of them. A text fails with fewer than ``min_words`` words, or with more than
+    A line is boilerplate on a host of any size if more than ``line_documents`` of its documents hold it. Lines
+    of at most ``short_line_words`` words, such as the end of a wrapped sentence, repeat by chance, so they must also
+    be in more than ``line_share`` of them. A text fails with fewer than ``min_words`` words, or with more than
     ``repeat_percent`` of them in windows of ``window_words`` words that it repeats. It is depleted if the
     removal of boilerplate leaves fewer than ``min_words`` words, or less than ``left_percent`` of them.
     """
@@ -44,6 +45,7 @@ class Limits:
     window_words: int = 5
     repeat_percent: int = 20
     left_percent: int = 20
+    short_line_words: int = 2
 
 
 def assess(
@@ -131,12 +133,12 @@ def _removals(rows: DataFrame, limits: Limits) -> DataFrame:
         .where(F.col("words") > 0)
     )
 
-    spread = key_counts(lines, ["line", "content"]).groupBy("line")
+    spread = key_counts(lines, ["line", "words", "content"]).groupBy("line", "words")
     counted = spread.agg(F.count("*").alias("documents"), F.sum("cnt").alias("uses"))
     common = counted.where(F.col("documents") > limits.line_documents).withColumn("host", F.col("line.host"))
     hosts = materialize(key_counts(documents.select("host", "content").distinct(), ["host"], "host_documents"))
     boilerplate = salted_lookup(common, hosts, "host", "host_documents", "line").where(
-        F.col("documents") > limits.line_share * F.col("host_documents")
+        (F.col("words") > limits.short_line_words) | (F.col("documents") > limits.line_share * F.col("host_documents"))
     )
     boilerplate = materialize(boilerplate.select("line", "uses"))
 

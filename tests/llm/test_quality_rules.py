@@ -58,7 +58,21 @@ def test_a_document_is_depleted_if_too_small_a_share_is_left(spark):
     assert bag(assessed, "n_words_left", "n_removed_lines", "depleted", "kept") == Counter(expected)
 
 
-def test_neither_copies_nor_a_small_share_of_a_host_make_a_line_boilerplate(spark):
-    rows = numbered([prose("copied", 30)] * 50 + [prose(n, 12) + f"\n{FOOTER}" * (n < 5) for n in range(19)])
+def test_copies_make_no_boilerplate_and_a_small_share_of_a_host_spares_only_short_lines(spark):
+    own = [prose("copied", 30)] * 50 + [prose(n, 12) + "\nof it." * (n < 5) for n in range(19)]
+    rows = numbered(text + f"\n{FOOTER}" * text.endswith("of it.") for text in own)
     cleaned = quality_rules.clean(frame_of(spark, rows), Limits(line_share=0.25))
-    assert bag(cleaned, "text") == Counter((row["text"],) for row in rows)
+    assert bag(cleaned, "text") == Counter((text,) for text in own)
+
+
+def test_lines_of_several_words_go_however_large_their_host_is(session_as_if_large):
+    # The licence and the other shared lines are made up for the test.
+    licence, passage = "Released under the Example Public Licence, version 2.", prose("passage", 50, words_per_line=50)
+    going = [licence] * 36 + [passage] * 36 + ["All rights reserved."] * 4 + ["Read more"] * 200
+    staying = [FOOTER] * 3 + ["and."] * 36 + ["of it."] * 36
+    own = [prose(n, 24) for n in range(10_000)] + [f"{prose(f'stays {n}', 12)}\n{s}" for n, s in enumerate(staying)]
+    texts = [f"{text}\n{line}" for text, line in zip(own, going)] + own[len(going) :] + [f"{licence}\n{passage}"]
+    assessed = quality_rules.assess(frame_of(session_as_if_large, numbered(texts)))
+    expected = [(n, text, int(n < len(going)), False, True) for n, text in enumerate(own)]
+    expected.append((len(own), "", 2, True, False))
+    assert bag(assessed, "doc_id", "clean_text", "n_removed_lines", "depleted", "kept") == Counter(expected)
