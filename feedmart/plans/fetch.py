@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from time import sleep
 
@@ -17,9 +18,9 @@ from feedmart.ingest.polling import MAX_ATTEMPTS, POLL_SECONDS
 from feedmart.ingest.position import absent_ids, largest_loaded_id, pending_ids
 from feedmart.operators.joins import distinct_keys
 from feedmart.plans.loads import LoadSummary, load_pending
-from feedmart.scratch import local_rows, materialize
+from feedmart.scratch import local_rows, shared_folder
 from feedmart.sources import files, http
-from feedmart.sources.tables import AppendTable
+from feedmart.sources.tables import AppendTable, scan
 
 
 @dataclass(frozen=True)
@@ -94,20 +95,30 @@ class LiveFeed:
         A task that is retried asks again, but only one of its attempts is kept.
         """
         run, requested = f"fetch/{files.safe_name(run_id or uuid.uuid4().hex)}/", F.col("requested_id")
-        remaining = materialize(ids.join(self.responses.read_loads(run), "requested_id", "left_anti"))
-        addresses = remaining.withColumns(
-            {
-                "response_id": requested + _largest(self.responses, "response_id"),
-                "source_url": document_url(self.url_template, requested),
-            }
-        )
-        for first, last in _id_ranges(remaining, self.ids_per_load):
-            part = addresses.where(requested.between(first, last))
-            answers = http.request_all(part, self.tasks, self.connections, self.client)
-            self.responses.append(answers, f"{run}{first}-{last}")
+        with _stored_in_order(ids.join(self.responses.read_loads(run), "requested_id", "left_anti")) as remaining:
+            addresses = remaining.withColumns(
+                {
+                    "response_id": requested + _largest(self.responses, "response_id"),
+                    "source_url": document_url(self.url_template, requested),
+                }
+            )
+            for first, last in _id_ranges(remaining, self.ids_per_load):
+                part = addresses.where(requested.between(first, last))
+                answers = http.request_all(part, self.tasks, self.connections, self.client, "requested_id")
+                self.responses.append(answers, f"{run}{first}-{last}")
         return self.responses.read_loads(run)
 
 
+@contextmanager
+def _stored_in_order(ids: DataFrame) -> Iterator[DataFrame]:
+    """The ids as sorted Parquet files, of which a range can be read without scanning the rest."""
+    spark, ordered = ids.sparkSession, ids.select("requested_id").orderBy("requested_id")
+    with files.own_folder(spark, shared_folder(spark)) as folder:
+        path = files.join(folder, "ids")
+        ordered.write.parquet(path)
+        yield scan(spark, ordered.schema, path)
+
+
 def _id_ranges(ids: DataFrame, size: int) -> Iterator[tuple[int, int]]:
     """Ascending ranges that cover the ids, each with fewer than twice ``size`` of them."""
     requested = F.col("requested_id")

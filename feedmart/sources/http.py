@@ -73,9 +73,13 @@ class Client:
         return Answer(datetime.datetime.now(datetime.UTC), status, body, error), transient
 
 
-def request_all(addresses: DataFrame, tasks: int, connections: int, client: Client) -> DataFrame:
+def request_all(
+    addresses: DataFrame, tasks: int, connections: int, client: Client, order: str = "source_url"
+) -> DataFrame:
     """Add the fields of ``Answer`` for each ``source_url``, with ``connections`` open per task.
 
+    Each task works through one ascending stretch of the column ``order``, so a feed that keeps
+    neighbouring documents together need not load them over and over.
     Every action on the result asks again, so write it before using it.
     """
     answer_columns = columns_of(RESPONSES, *Answer._fields)
@@ -92,4 +96,4 @@ def request_all(addresses: DataFrame, tasks: int, connections: int, client: Clie
                     yield rows
 
     schema = schema_of(**columns_of(addresses.schema), **answer_columns)
-    return addresses.repartition(tasks, "source_url").mapInArrow(fetch, schema)
+    return addresses.repartitionByRange(tasks, order).sortWithinPartitions(order).mapInArrow(fetch, schema)

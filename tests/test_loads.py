@@ -1,6 +1,6 @@
 """What the loads leave in the raw table, and what they report."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from unittest import mock
 from urllib.error import HTTPError, URLError
@@ -168,6 +168,33 @@ def test_a_stopped_fetch_keeps_its_landed_ranges_and_asks_only_for_the_rest(live
     assert len(set(values(live.responses.read(), "response_id"))) == live.responses.read().count() == 5
 
 
+def test_each_task_asks_for_one_ascending_stretch_of_ids(spark, live):
+    scattered = spark.range(120, numPartitions=4).selectExpr("id * 37 % 120 + 1 AS requested_id")
+    landed = replace(live, connections=1).fetch(scattered).select("_metadata.file_name", "fetched_at", "requested_id")
+    per_task = defaultdict(list)
+    for file_name, _, requested_id in sorted(landed.collect()):
+        per_task[file_name].append(requested_id)
+    lower, upper = sorted(per_task.values())
+    assert lower + upper == list(range(1, 121))
+
+
+def test_a_range_of_a_fetch_does_not_scan_the_ids_of_all_others(spark, live, as_if_large):
+    request_all, scanned = http.request_all, []
+
+    def count_scanned_ids(addresses, *arguments):
+        addresses.collect()
+        source = addresses._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(source.metrics().apply("numOutputRows").value())
+        return request_all(addresses, *arguments)
+
+    scattered = spark.range(199, numPartitions=4).selectExpr("id * 37 % 199 + 1 AS requested_id")
+    with mock.patch.object(http, "request_all", count_scanned_ids):
+        landed = replace(live, ids_per_load=40).fetch(scattered)
+    assert values(landed, "requested_id") == list(range(1, 200))
+    assert len(scanned) == 4
+    assert max(scanned) <= 100
+
+
 def test_loaded_ids_can_be_fetched_again(live, raw):
     assert values(live.fetch_loaded(raw.read()), "body") == [document(n) for n in (1, 2, 5)]
 
