@@ -15,9 +15,9 @@ def response_verdicts(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).select("requested_id", *RESPONSE_ORDER, "reason", "comic_id")
 
 
-def daily_health(verdicts: DataFrame) -> DataFrame:
-    """Count distinct verdicts per UTC day as valid, failed or malformed."""
-    return verdicts.groupBy(utc_date("fetched_at").alias("fetch_day")).agg(
+def daily_health(verdicts: DataFrame, *parts: str) -> DataFrame:
+    """Count distinct verdicts as valid, failed or malformed, per UTC day and value of the columns ``parts``."""
+    return verdicts.groupBy(*parts, utc_date("fetched_at").alias("fetch_day")).agg(
         F.count("*").alias("responses"),
         F.count_if(is_valid()).alias("valid"),
         F.count_if(F.col("reason") == FETCH_FAILED).alias("failed"),
@@ -26,6 +26,12 @@ def daily_health(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def total_health(parts: DataFrame) -> DataFrame:
+    """Add up the ``daily_health`` of parts that share no response."""
+    counts = (F.sum(name).alias(name) for name in ("responses", "valid", "failed", "malformed"))
+    return parts.groupBy("fetch_day").agg(*counts, F.max("newest_comic_id").alias("newest_comic_id"))
+
+
 def failure_streaks(responses: DataFrame) -> DataFrame:
     """Each run of consecutive invalid responses to one id, and when a valid one ended it."""
     verdicts = response_verdicts(responses).distinct()

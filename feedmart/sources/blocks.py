@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmart.functions.arithmetic import whole_quotient
-from feedmart.operators.joins import lookup
+from feedmart.operators.joins import lookup, union_all
+from feedmart.operators.per_key import earliest_per_key
 from feedmart.schemas import LONG, columns_of, schema_of
 from feedmart.sources import files
 from feedmart.sources.tables import PartitionedTable
@@ -116,6 +117,17 @@ class BlockTable(BlockLayout):
         self._append(lookup(changes.distinct(), self.read_blocks(blocks), self.schema.names, "left_anti"), blocks)
         return self.read_blocks(blocks)
 
+    def add_unseen(self, arrivals: DataFrame, identity: str) -> DataFrame:
+        """Append one row for each ``identity`` that the touched blocks lack, and return all their rows.
+
+        Null counts as one value. This can be repeated after a crash. ``arrivals`` is read twice.
+        """
+        blocks = self.blocks_of(arrivals)
+        held = self.read_blocks(blocks).select(identity, F.lit(False).alias("_new"))
+        sightings = union_all([arrivals.withColumn("_new", F.lit(True)), held])
+        self._append(earliest_per_key(sightings, [identity], ["_new"]).where("_new"), blocks)
+        return self.read_blocks(blocks)
+
     def _append(self, rows: DataFrame, blocks: list[int]) -> None:
         if not blocks:
             return

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmart.functions.arithmetic import whole_quotient
 from feedmart.ingest import polling
-from feedmart.ingest.feed_health import daily_health, response_verdicts
+from feedmart.ingest.feed_health import daily_health, response_verdicts, total_health
 from feedmart.schemas import BOOLEAN, DATE, LONG, TIMESTAMP, schema_of
 from feedmart.sources.blocks import BlockTable
 from feedmart.sources.tables import Table
@@ -19,10 +20,17 @@ DAILY_HEALTH = schema_of(
 WAITS = schema_of(run_id=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP, idle_polls=LONG, timed_out=BOOLEAN)
 LAGS = schema_of(poll_id=LONG, announced_id=LONG, polled_at=TIMESTAMP, response_id=LONG, lag_seconds=LONG)
 
+# Blocks of response ids wrap around early, so that ids which do not count up, such as hashes, fill few folders.
+RESPONSE_BLOCKS = 256
+
 
 @dataclass(frozen=True)
 class FetchHealth:
-    """Count each day's valid, failed and malformed responses."""
+    """Count each day's valid, failed and malformed responses.
+
+    The first verdict on each response is kept, in blocks of response ids. A batch counts the blocks that it
+    touched afresh, and the report adds up the counts of all blocks.
+    """
 
     path: str
     progress: Progress
@@ -33,15 +41,17 @@ class FetchHealth:
 
     def start(self, responses: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of responses."""
-        # Copies are first dropped per input partition, so that a flood of them meets in no one task.
-        distinct = (
-            response_verdicts(responses)
-            .withColumn("lane", F.spark_partition_id())
-            .dropDuplicates(["response_id", "lane"])
-            .dropDuplicates(["response_id"])
-        )
-        # The complete result is one row per day.
-        return self.progress.start(daily_health(distinct), lambda days, _: self.table.replace(days), "complete")
+        size = self.progress.ids_per_block
+        block = F.pmod(whole_quotient(F.col("response_id"), size), F.lit(RESPONSE_BLOCKS))
+        verdicts = response_verdicts(responses).drop("requested_id").withColumn("block_start", block * size)
+        return self.progress.start(verdicts, self._update)
+
+    def _update(self, verdicts: DataFrame, batch_id: int) -> None:
+        touched = self.progress.table("verdicts", verdicts.schema, "block_start").add_unseen(verdicts, "response_id")
+        fresh = daily_health(touched, "block_start")
+        counts = self.progress.table("counts", fresh.schema, "block_start")
+        counts.replace_blocks(fresh)
+        self.table.replace(total_health(counts.read()))
 
 
 @dataclass(frozen=True)

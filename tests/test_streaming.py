@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedmart import schemas
 from feedmart.model import star
@@ -20,7 +21,7 @@ from feedmart.sources.tables import AppendTable
 from feedmart.streaming.checks import LiveFactChecks
 from feedmart.streaming.loads import ContinuousBackfill, OrderedIngest
 from feedmart.streaming.model import LiveModel, LiveTopByCost, LiveYearlyTrend
-from feedmart.streaming.monitors import FetchHealth, FetchLag, PollWaits
+from feedmart.streaming.monitors import RESPONSE_BLOCKS, FetchHealth, FetchLag, PollWaits
 from feedmart.streaming.runner import Progress, read_landed
 from tests.support.rows import at, bag, data_files, document, fetch, frame, poll, raw_table, response, values
 
@@ -165,6 +166,46 @@ def test_daily_health_counts_a_response_once_however_late_its_copy(spark, tmp_pa
     assert bag(job.table.read()) == Counter(expected)
 
 
+def test_daily_health_needs_no_state_store_and_writes_only_to_touched_blocks(spark, tmp_path):
+    responses = Landing(spark, tmp_path, schemas.RESPONSES)
+    job = FetchHealth(str(tmp_path / "health"), progress(spark, tmp_path))
+    responses.deliver(response(1, response_id=1), response(2, response_id=25))
+    catch_up(job, responses)
+    written = data_files(job.progress.folder)
+
+    responses.deliver(*[responses.rows[0]] * 100, response(3, response_id=10 * RESPONSE_BLOCKS + 1))
+    query = job.start(responses.stream())
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    assert {Path(name).parent.name for name in data_files(job.progress.folder) ^ written} == {"block_of_10=0"}
+    assert bag(job.table.read(), "responses", "newest_comic_id") == Counter([(3, 3)])
+
+
+def test_daily_health_keeps_the_first_verdict_on_each_id_however_odd(spark, tmp_path):
+    responses = Landing(spark, tmp_path, schemas.RESPONSES)
+    job = FetchHealth(str(tmp_path / "health"), progress(spark, tmp_path))
+    responses.deliver({}, {}, response(1, response_id=2**63 - 1), response(2, response_id=-(2**63), body=""))
+    catch_up(job, responses)
+
+    reused = [response(9, 24 * 60, response_id=number) for number in (None, 2**63 - 1, -(2**63))]
+    responses.deliver(*reused, response(3, response_id=0, body=None))
+    catch_up(job, responses)
+    assert bag(job.table.read()) == Counter([(None, 1, 0, 1, 0, None), (datetime.date(2025, 1, 6), 3, 1, 1, 1, 1)])
+
+
+def test_daily_health_does_not_resume_from_a_state_store_with_its_counts_lost(spark, tmp_path):
+    responses = Landing(spark, tmp_path, schemas.RESPONSES)
+    job = FetchHealth(str(tmp_path / "health"), progress(spark, tmp_path))
+    responses.deliver(response(1))
+    job.progress.start(responses.stream().dropDuplicates(["response_id"]), lambda *_: None).awaitTermination()
+
+    responses.deliver(response(2))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="STATEFUL_OPERATOR_NOT_MATCH"):
+            catch_up(job, responses)
+    assert not job.table.exists()
+
+
 def test_a_late_poll_joins_two_waits(spark, tmp_path, saboteur):
     polls = Landing(spark, tmp_path, schemas.POLLS)
     job = PollWaits(str(tmp_path / "waits"), progress(spark, tmp_path))
