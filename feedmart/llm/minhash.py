@@ -109,9 +109,10 @@ def count_collisions(batches: Iterator[pa.RecordBatch], similarity: Similarity)
     """Hold each probe against the members of its tile, which are sorted before it.
 
     Returns the documents of the pairs that collide often enough, each probe with its ``partners``. A pair is
-    skipped if it is connected already, if its sizes rule it out, or if it also shares an ``earlier``
-    list, which reports it. Of two probing documents, the smaller node reports the pair. Collisions are
-    counted on the low byte of each value, which can only add some.
+    skipped if it is connected already, if its sizes rule it out, if it shares none of the tile's lists (which
+    go by their ``coordinates``), or if it also shares an ``earlier`` list, which reports it. Of two probing
+    documents, the smaller node reports the pair. Collisions are counted on the low byte of each value, which
+    can only add some.
     """
     needed = similarity.min_matches
     for batch in whole_groups(batches, "tile"):
@@ -121,6 +122,8 @@ def count_collisions(batches: Iterator[pa.RecordBatch], similarity: Similarity)
         # The earlier lists by coordinate. Where there is none, probes and members hold different fillers.
         earlier, names = np.full(signatures.shape, -1) - as_probe[:, None], batch["earlier"].flatten().to_numpy()
         earlier[owners(batch["earlier"].value_lengths().to_numpy()), names >> VALUE_BITS] = names
+        listed, coordinates = np.zeros(signatures.shape, bool), batch["coordinates"]
+        listed[owners(coordinates.value_lengths().to_numpy()), coordinates.flatten().to_numpy()] = True
 
         probes, members = np.flatnonzero(as_probe), np.flatnonzero(~as_probe)
         firsts = np.searchsorted(tile[members], tile[probes])
@@ -133,6 +136,7 @@ def count_collisions(batches: Iterator[pa.RecordBatch], similarity: Similarity)
             is_open &= ~probing[right] | (node[left] < node[right])
             left, right = left[is_open], right[is_open]
             retained = np.count_nonzero(signatures[left] == signatures[right], axis=1) >= needed
+            retained[retained] = (listed[left[retained]] & listed[right[retained]]).any(axis=1)
             retained[retained] = ~(earlier[left[retained]] == earlier[right[retained]]).any(axis=1)
             np.add.at(n_partners, left[retained], 1)
             involved[right[retained]] = True

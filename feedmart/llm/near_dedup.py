@@ -7,12 +7,14 @@ merged; the long lists are skipped, and their collisions are counted on the sign
 A group of near copies must not be paired all with all, so the lists are merged twice. First every text is
 compared with one hub, which links a group in linear time. Then the members of a list that are still outside
 its largest group probe the whole list, which finds all remaining links. Long lists are cut into tiles.
+
+Similar texts meet in dozens of lists. These are bundled first, so that both passes move a text once per bundle.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import connected_components
@@ -27,7 +29,7 @@ from feedmart.llm.frames import (
     stored,
     text_of,
 )
-from feedmart.llm.minhash import Similarity, confirm_links, count_collisions, sketch_texts
+from feedmart.llm.minhash import VALUE_BITS, Similarity, confirm_links, count_collisions, sketch_texts
 from feedmart.llm.prefixes import find_prefixes
 from feedmart.operators.copies import spread
 from feedmart.operators.joins import broadcast_if_few
@@ -84,29 +86,62 @@ def _decide(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Dat
         copies = rows.where(F.col("node") != F.col("original")).select("node")
         nodes = sketches.where(F.col("size") > 0).drop("digest").join(broadcast_if_few(copies), "node", "left_anti")
         suspects = stored(find_prefixes(nodes, rows.count(), similarity), files.join(folder, "suspects"))
-        to_hubs = _links(_hub_lists(suspects), suspects, texts, similarity)
-        others = _links(_unsettled_lists(suspects, to_hubs), suspects, texts, similarity)
+        bundles = _bundles(_postings(suspects, similarity))
+        to_hubs = _links(_hub_lists(bundles), suspects, texts, similarity)
+        others = _links(_unsettled_lists(bundles, to_hubs), suspects, texts, similarity)
     return _elect(rows, connected_components(to_hubs.union(others)))
 
 
-def _hub_lists(suspects: DataFrame) -> DataFrame:
-    """The hub of a list is its most central node. Each node joins the hub that it collides with most often."""
-    postings = suspects.select("node", "size", "central", F.explode("prefix").alias("list"))
-    hubs = postings.groupBy("list").agg(
-        F.max(F.struct("central", "node", "size")).alias("hub"), F.count("*").alias("length")
+def _postings(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node under the prefix lists in which it may have a partner, with their ``first`` node and ``hub``.
+
+    The hub of a list is its most central node. Short lists take one shuffle, after which a node is dropped
+    unless a neighbour in size is close enough. Long lists must not meet in one task, and are looked up.
+    """
+    postings = suspects.select("node", "size", "central", "n_short", F.posexplode("prefix").alias("place", "list"))
+    hub, first, size = F.max(F.struct("central", "node", "size")), F.min("node"), F.col("size")
+    is_short = F.col("place") < F.col("n_short")
+
+    by_size = Window.partitionBy("list").orderBy(size)
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    smaller, larger = F.lag(size).over(by_size), F.lead(size).over(by_size)
+    fits = (100 * smaller >= similarity.percent * size) | (100 * size >= similarity.percent * larger)
+    short = postings.where(is_short).withColumns({"hub": hub.over(whole), "first": first.over(whole), "fits": fits})
+
+    long = postings.where(~is_short)
+    lists = long.groupBy("list").agg(hub.alias("hub"), first.alias("first"), F.count("*").alias("length"))
+    long = sized_lookup(long, lists.where(F.col("length") > 1), "list", "length", "node")
+    return short.where("fits").drop("fits").unionByName(long.drop("length"))
+
+
+def _bundles(postings: DataFrame) -> DataFrame:
+    """Make one ``list`` of those with the same hub and first node, in which each node stands once.
+
+    Lists that agree in two nodes mostly agree in the others; by the hub alone, unrelated ones would be joined.
+    A node keeps the ``coordinates`` of its lists, which tell them apart, and the ``place`` of the earliest.
+    """
+    coordinate = F.shiftright("list", VALUE_BITS).cast("int")
+    entries = postings.groupBy("hub", "first", "node", "size").agg(
+        F.collect_list(coordinate).alias("coordinates"), F.min("place").alias("place")
     )
-    met = sized_lookup(postings.drop("central"), hubs.where(F.col("length") > 1), "list", "length", "node")
-    collisions = key_counts(met.where(F.col("node") != F.col("hub.node")), ["node", "size", "hub"])
+    return compacted(entries.withColumn("list", F.xxhash64("hub.node", "first")).drop("first"))
+
+
+def _hub_lists(bundles: DataFrame) -> DataFrame:
+    """Each node joins the hub that it collides with most often."""
+    met = bundles.where(F.col("node") != F.col("hub.node"))
+    collisions = met.groupBy("node", "size", "hub").agg(F.sum(F.size("coordinates")).alias("cnt"))
     chosen = compacted(collisions.groupBy("node", "size").agg(F.max(F.struct("cnt", "hub"))["hub"].alias("hub")))
     members = chosen.select(F.col("hub.node").alias("list"), "node", "size", F.lit(False).alias("probing"))
     probes = chosen.select(F.col("hub.node").alias("list"), "hub.node", "hub.size", F.lit(True)).distinct()
-    return members.union(probes).withColumns({"label": F.col("node"), "place": F.lit(0)})
+    as_one_list = {"place": F.lit(0), "coordinates": F.array(F.lit(0))}
+    return members.union(probes).withColumns({"label": F.col("node"), **as_one_list})
 
 
-def _unsettled_lists(suspects: DataFrame, to_hubs: DataFrame) -> DataFrame:
-    """The prefix lists whose nodes hang on more than one hub. All but the largest group of a list probe it."""
-    labelled = suspects.join(to_hubs, "node", "left").withColumn("label", F.coalesce("other", "node"))
-    postings = labelled.select("node", "size", "label", F.posexplode("prefix").alias("place", "list"))
+def _unsettled_lists(bundles: DataFrame, to_hubs: DataFrame) -> DataFrame:
+    """The bundled lists whose nodes hang on more than one hub. All but the largest group of a list probe it."""
+    labelled = bundles.join(to_hubs, "node", "left").withColumn("label", F.coalesce("other", "node"))
+    postings = compacted(labelled.drop("hub", "other"))
     lists = (
         key_counts(postings, ["list", "label"])
         .groupBy("list")
@@ -157,7 +192,8 @@ def _in_tiles(entries: DataFrame) -> DataFrame:
     probed_lanes = positions(F.when(F.col("probing"), F.col("lanes")))
     as_probe = F.transform(probed_lanes, lambda lane: seat(own_lane("probe_lanes"), lane, True))
     shaped = sized_lookup(entries, shapes, "list", "length", "node")
-    return shaped.select("node", "size", "label", "probing", "place", F.inline(F.concat(as_member, as_probe)))
+    seats = F.inline(F.concat(as_member, as_probe))
+    return shaped.select("node", "size", "label", "probing", "place", "coordinates", seats)
 
 
 def _elect(rows: DataFrame, components: DataFrame) -> DataFrame:

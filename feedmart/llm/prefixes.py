@@ -20,12 +20,16 @@ _BLOCK_BITS = 13
 _BUCKET_VALUES = 1 << 21
 _NAME_BITS = 48
 
+# A list of fewer nodes than this fits in the buffer of one window.
+SHORT_LIST = 1 << 12
+
 
 def find_prefixes(nodes: DataFrame, n_nodes: int, similarity: Similarity) -> DataFrame:
     """Of ``(node, row, size, signature)``, those that share enough lists to have a partner.
 
     Each gets the shared lists of its ``prefix``, shortest first, and the ``low_bytes`` of its signature. It is
-    the more ``central`` the longer all its lists are. ``n_nodes`` is an upper bound that sizes the buckets.
+    the more ``central`` the longer all its lists are. The first ``n_short`` lists of its prefix have fewer than
+    ``SHORT_LIST`` nodes. ``n_nodes`` is an upper bound that sizes the buckets.
     """
     buckets = ceil(n_nodes / _BUCKET_VALUES)
     blocks = spread(nodes.withColumn("block", F.shiftright("node", _BLOCK_BITS)), ["block"])
@@ -33,7 +37,7 @@ def find_prefixes(nodes: DataFrame, n_nodes: int, similarity: Similarity) -> Dat
         lambda block: _ask(block, buckets), "block long, bucket long, values binary, counts binary"
     )
     answered = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, grades binary")
-    fields = "low_bytes binary, prefix array<long>, central long"
+    fields = "low_bytes binary, prefix array<long>, n_short long, central long"
     answered_blocks = blocks.toDF(*blocks.columns).groupBy("block").cogroup(answered.groupBy("block"))
     return answered_blocks.applyInArrow(
         lambda block, answers: _cut_prefixes(block, answers, similarity),
@@ -56,12 +60,16 @@ def _ask(block: pa.Table, buckets_per_coordinate: int) -> pa.Table:
     return pa.table([sender, buckets[starts], *packed], ["block", "bucket", "values", "counts"])
 
 
-def _answer(asked: pa.Table) -> pa.Table:
+def _grade(length: np.ndarray | int) -> np.ndarray:
     """The grade of a list is the logarithm of its length, which is 0 only if no other node shares it."""
+    return (4 * np.log2(length)).astype(np.uint8)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
     values, lengths = to_bytes(asked["values"].combine_chunks())
     counts = to_bytes(asked["counts"].combine_chunks())[0].view(np.uint16)
     lists = np.unique(values.view(np.uint32), return_inverse=True)[1]
-    grades = (4 * np.log2(np.bincount(lists, counts))).astype(np.uint8)
+    grades = _grade(np.bincount(lists, counts))
     return asked.select(["block", "bucket"]).append_column("grades", from_bytes(grades[lists], lengths // 4))
 
 
@@ -76,6 +84,7 @@ def _cut_prefixes(block: pa.Table, answers: pa.Table, similarity: Similarity) ->
     found = {
         "low_bytes": from_bytes(names.astype(np.uint8).ravel(), np.full(len(names), similarity.coordinates)),
         "prefix": as_lists(shortest[shared] % (1 << _NAME_BITS), shared.sum(axis=1)),
+        "n_short": (shared & (shortest >> _NAME_BITS < _grade(SHORT_LIST))).sum(axis=1),
         "central": grades.sum(axis=1),
     }
     return pa.table({name: block[name].filter(suspect) for name in ("node", "row", "size")} | found)
