@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmart.scratch import local_rows
@@ -127,9 +128,11 @@ class AppendTable:
         name = name or uuid.uuid4().hex
         if self.has_load(name):
             return Load(self, name, self.read_load(name).count())
+        written = Observation()
+        counted = rows.select(*self.schema.names).to(self.schema).observe(written, F.count("*").alias("rows"))
         with files.draft_for(self.spark, self._load_path(name)) as draft:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(draft)
-            row_count = scan(self.spark, self.schema, draft).count()
+            counted.write.parquet(draft)
+            row_count = written.get["rows"]
             if row_count:
                 files.rename(self.spark, draft, self._load_path(name))
         log.info("appended %d rows to %s", row_count, self.path)

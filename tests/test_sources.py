@@ -117,6 +117,14 @@ def test_an_empty_load_writes_nothing(spark, appended, tmp_path):
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
+def test_a_load_counts_no_rows_wherever_spark_finds_it_empty(spark, appended):
+    rows = spark.range(100, numPartitions=2).withColumn("text", F.lit("a"))
+    emptied_while_running = rows.join(rows.where("id % 2 = 2").select("id").distinct(), "id")
+    for empty in (rows.where("false"), rows.where("id < 0"), emptied_while_running):
+        load = appended.append(empty)
+        assert load.row_count == 0 and not appended.has_load(load.name)
+
+
 def test_a_load_that_fails_in_its_last_task_leaves_no_rows(spark, appended, tmp_path):
     text = F.when(F.col("id") < 99, "fine").otherwise(F.raise_error("the last row is bad"))
     with pytest.raises(JOB_ERRORS):
@@ -133,7 +141,7 @@ def test_a_task_that_dies_midway_and_is_retried_adds_its_rows_once(spark, append
 
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     rows = spark.range(100, numPartitions=2).withColumn("text", F.lit("a"))
-    appended.append(rows.mapInArrow(die_at_first_attempt, rows.schema))
+    assert appended.append(rows.mapInArrow(die_at_first_attempt, rows.schema)).row_count == 100
     assert values(appended.read(), "id") == list(range(100))
 
 
@@ -241,6 +249,20 @@ def test_load_files_carry_every_value_there_and_back(spark, tmp_path):
     assert any('"2025-01-06T09:00:00.000001Z"' in path.read_text() for path in (tmp_path / "files").glob("*.json"))
 
 
+def test_load_files_are_parsed_written_and_counted_in_one_job(spark, tmp_path):
+    (tmp_path / "load.json").write_text('{"comic_id": 1, "title": ""}\n' * 2 + '\n{}\n{"comic_id": null}\n')
+    raw, context = raw_table(spark, tmp_path), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "import")
+    try:
+        load = import_json_lines(str(tmp_path / "load.json"), raw)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert load.row_count == 4
+    assert bag(raw.read(), "comic_id", "title") == Counter({(1, ""): 2, (None, None): 2})
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("import")) == 1
+
+
 # The broken lines are made up for the test.
 @pytest.mark.parametrize(
     "line",
